@@ -15,7 +15,10 @@ from tillhouse.schemas import MONEY
 # A sign, digits, a fraction and an exponent, all but the digits optional, perhaps with spaces around.
 DECIMAL_NUMBER = r"\A *[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)? *\z"
 
-_WHOLE = DecimalType(16, 0)
+# Everything in such a number except the digits before its exponent.
+NOT_DIGITS = r"[eE].*|\D"
+
+WHOLE_NUMBER = DecimalType(16, 0)
 _WIDE = DecimalType(37, 20)
 
 
@@ -44,7 +47,7 @@ def to_decimal(text: Column, decimal_type: DecimalType = MONEY) -> Column:
 
 def to_count(text: Column) -> Column:
     """The number as a bigint, if it is whole (`3`, `3.0`, `0.3E1`) and has at most 16 digits."""
-    rounded = to_decimal(text, _WHOLE).cast("bigint")
+    rounded = to_decimal(text, WHOLE_NUMBER).cast("bigint")
     # Comparing digits instead of values notices a fraction however far behind the point it starts.
     return F.when(_significant_digits(text) == _significant_digits(rounded.cast("string")), rounded)
 
@@ -62,8 +65,8 @@ def exact_sum(texts: Column) -> Column:
         close = F.aggregate(found, F.lit(0.0), lambda total, text: total + text.cast("double"))
         return F.when(F.size(found) > 0, F.coalesce(exact.cast("double"), close))
 
-    return let(F.filter(texts, is_number), add_up)
+    return let(F.filter(texts, lambda text: to_double(text).isNotNull()), add_up)
 
 
 def _significant_digits(text: Column) -> Column:
-    return F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0"))
+    return F.btrim(F.regexp_replace(text, NOT_DIGITS, ""), F.lit("0"))

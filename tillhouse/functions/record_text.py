@@ -72,14 +72,14 @@ def _parse_json(text: Column, schema: str) -> Column:
 def _mixed_json_list(text: Column, fields: Sequence[str]) -> Column:
     """A JSON list read element by element, for lists that hold other things besides records.
 
-    Reading elements as text gives `{"a":"b"}` both for a record and for a string that spells one. Only a string
-    changes when spaces are added to the list's text, which tells the two apart.
+    Read as text, a record and a string that spells one look the same. They are told apart by a second reading
+    with a space after every opening brace, which is dropped from a record but stays in a string.
     """
-    spaced = F.replace(text, F.lit("{"), F.lit("{ "))
+    spaced = F.regexp_replace(text, r"\{|\\u007[bB]", "$0 ")
     return F.zip_with(
         _parse_json(text, "array<string>"),
         _parse_json(spaced, "array<string>"),
-        lambda element, respaced: F.when(element == respaced, parse_whole(element, _struct(fields))),
+        lambda element, respaced: F.when(respaced.startswith('{"'), parse_whole(element, _struct(fields))),
     )
 
 

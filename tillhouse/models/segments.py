@@ -34,13 +34,13 @@ def customer_segments(orders: DataFrame, today: date, segments: int = 5) -> Data
     # Orders and spend have long tails; without the logarithm a few customers would get clusters to themselves.
     measures = [F.col("recency_days"), F.log1p("order_count"), F.log1p(F.greatest("spend", F.lit(0)))]
     moments = customers.select(*[F.array(F.avg(measure), F.stddev_pop(measure)) for measure in measures]).first()
-    if moments[0][0] is None:
-        return customers.withColumn("segment", F.lit(0))
-
     scaled = [
-        (measure - mean) / deviation if deviation > 1e-9 else F.lit(0.0)
+        (measure - mean) / deviation
         for measure, (mean, deviation) in zip(measures, moments, strict=True)
+        if (deviation or 0) > 1e-9
     ]
+    if not scaled:
+        return customers.withColumn("segment", F.lit(0))
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
 
     def fit(seed: int):

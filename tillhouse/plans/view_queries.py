@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import union_all, with_doubles
 from tillhouse.plans import views
 from tillhouse.plans.views import View
-from tillhouse.schemas import SOURCES
-from tillhouse.session import concurrently
 from tillhouse.sources.catalog import Catalog
 
 # The column of each view whose sum serves as a control total.
@@ -70,17 +68,12 @@ def stored_price_list_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return _through_view(Catalog.for_run(spark, "reporting"), data_dir, views.PRICE_LIST)
 
 
-def deploy_over_folder(catalog: Catalog, data_dir: str) -> None:
-    """Register the five nested tables of a data folder, and deploy all views over them."""
-    concurrently(catalog.spark, lambda source: catalog.register_source(data_dir, source), SOURCES)
-    views.deploy_views(catalog)
-
-
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deploy all views, redeploy them as a later release would, and return each view's rows and control total."""
     catalog = Catalog.for_run(spark, "reporting")
-    deploy_over_folder(catalog, data_dir)
-    deploy_over_folder(catalog, data_dir)
+    for _ in range(2):
+        catalog.register_sources(data_dir)
+        views.deploy_views(catalog)
     return union_all(
         catalog.table(view.name).select(
             F.lit(view.name).alias("view_name"),

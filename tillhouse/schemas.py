@@ -1,7 +1,7 @@
 """The five source tables and the six warehouse tables that they flatten into."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import (
     ArrayType,
@@ -125,3 +125,13 @@ PRODUCTS = Target(
     "Productos", "products", struct(product_id=TEXT, tenant_id=TEXT, name=TEXT, price=MONEY, description=TEXT)
 )
 TARGETS = (REPORTS, BILLING, INVENTORY, ORDERS, ORDER_PRODUCTS, PRODUCTS)
+
+
+def keyed(target: Target) -> Target:
+    """`target` with its natural key declared, so that a load can be run again without doubling any row."""
+    own_id = ID_COLUMNS.get(target.source, DEFAULT_ID_COLUMN)
+    key = target.schema.names if target.distinct else ["tenant_id", own_id]
+    return replace(target, constraints=Constraints(key=tuple(key)))
+
+
+KEYED_TARGETS = tuple(map(keyed, TARGETS))

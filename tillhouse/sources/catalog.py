@@ -15,8 +15,10 @@ from pyspark.sql.types import (
 
 from tillhouse import schemas
 from tillhouse.functions.columns import quoted
-from tillhouse.functions.numbers import DECIMAL_NUMBER
+from tillhouse.functions.numbers import DECIMAL_NUMBER, NOT_DIGITS
+from tillhouse.session import concurrently
 from tillhouse.sources.tables import table_path
+from tillhouse.storage import Storage
 from tillhouse.workspace import shared_folder, unique_name
 
 
@@ -57,7 +59,9 @@ class Catalog:
         """Make `name` an external table over `path`. Without `columns`, the files state their own schema."""
         table = self.identifier(name)
         declared = f"({columns})" if columns else ""
-        definition = f"{table} {declared} USING {file_format} OPTIONS (path {sql_string(path)})"
+        # The catalog would take a relative path as relative to the database's folder.
+        location = sql_string(Storage(self.spark, path).root)
+        definition = f"{table} {declared} USING {file_format} OPTIONS (path {location})"
         if not self.database:
             self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {definition}")
             return
@@ -73,6 +77,10 @@ class Catalog:
         name = schemas.catalog_name(source)
         self.register(name, table_path(data_dir, name))
 
+    def register_sources(self, data_dir: str) -> None:
+        """Register all five nested tables of a data folder."""
+        concurrently(self.spark, lambda source: self.register_source(data_dir, source), schemas.SOURCES)
+
     def register_lake_folder(self, name: str, folder: str, schema: StructType) -> None:
         """Make `name` a nested table with the declared types over a folder of JSON Lines.
 
@@ -139,12 +147,13 @@ def _number(text: str, data_type: NumericType) -> str:
     """The rules of `functions.numbers` as SQL, which is the only form that a stored view can hold."""
     target = data_type.simpleString()
     size = f"abs(try_cast({text} AS double))"
-    significant = f"IF({size} < 1E-39, '0', {text})"
+    castable = f"IF({size} < 1E-39, '0', {text})"
     if isinstance(data_type, IntegralType):
-        exact = f"try_cast({significant} AS decimal(38,19))"
-        number = f"CASE WHEN {exact} = floor({exact}) THEN try_cast({exact} AS {target}) END"
+        rounded = f"try_cast(try_cast({castable} AS decimal(19,0)) AS {target})"
+        digits = [f"btrim(regexp_replace({value}, {sql_string(NOT_DIGITS)}, ''), '0')" for value in (text, rounded)]
+        number = f"CASE WHEN {' = '.join(digits)} THEN {rounded} END"
     elif isinstance(data_type, DecimalType):
-        number = f"try_cast({significant} AS {target})"
+        number = f"try_cast({castable} AS {target})"
     else:
         number = f"CASE WHEN {size} < double('inf') THEN try_cast({text} AS {target}) END"
     return f"CASE WHEN {text} RLIKE {sql_string(DECIMAL_NUMBER)} THEN {number} END"
