@@ -133,7 +133,8 @@ def test_tags_are_removed_without_touching_text_that_looks_like_them(spark):
         ({"L": [{"S": "ñ😀"}, {"BOOL": False}, {"B": "AAH/"}]}, '["ñ😀",false,"AAH/"]'),
         ({"S": "[ñ😀]\n"}, '"[ñ😀]\\n"'),
         ({"NULL": True}, "null"),
+        ({"L": [{"S": "a"}, {"NEW": {}}]}, '{"L":[{"S":"a"},{"NEW":{}}]}'),
         (deep, plain_deep),
     ]
-    expected = {json.dumps(value): plain for value, plain in cases}
-    check(spark, lambda text: tagged.plain_json(F.from_json(text, tagged.VALUE)), expected)
+    expected = {json.dumps({"name": value}): plain for value, plain in cases}
+    check(spark, lambda text: tagged.plain_json(F.from_json(text, tagged.DOCUMENT)["name"]), expected)

@@ -43,8 +43,8 @@ def test_lookup_keeps_facts_with_null_or_unknown_keys(spark):
     assert_same_rows(lookup(facts, dimension, ["key"]), [("a", 1), ("a", 1), ("b", None), (None, None)])
 
 
-@pytest.mark.parametrize("period_seconds", [1, 3600, 10**9])
-def test_as_of_join_takes_the_latest_earlier_reading(spark, period_seconds):
+@pytest.mark.parametrize(("max_listed", "period_seconds"), [(64, 3600), (0, 1), (0, 3600), (0, 10**9), (12, 3600)])
+def test_as_of_join_takes_the_latest_earlier_reading(spark, max_listed, period_seconds):
     random = Random(1)
     moments = [None, *[utc(1969, 12, 31, 12) + timedelta(minutes=37 * step) for step in range(50)]]
     events, readings = (
@@ -61,6 +61,7 @@ def test_as_of_join_takes_the_latest_earlier_reading(spark, period_seconds):
         literal_table(spark, readings, "key string, at timestamp, value int"),
         ["key"],
         "at",
+        max_listed,
         period_seconds,
     )
     assert_same_rows(joined, expected)

@@ -90,22 +90,19 @@ def valuation(inventory: DataFrame, products: DataFrame) -> DataFrame:
 
 def stock_when_ordered(orders: DataFrame, inventory: DataFrame) -> DataFrame:
     """Per product, the units sold while a stock level was known, and those sold while it was 0 or less."""
-    moment = [*PRODUCT_KEY, "at"]
-    # One row per product and instant on both sides, so that a burst at a single instant is one row too.
-    sales = units_sold(orders, "tenant_id", F.col("created_at").alias("at")).groupBy(*moment).count()
-    levels = (
-        stock_readings(inventory)
-        .withColumnRenamed("updated_at", "at")
-        .groupBy(*moment)
-        .agg(F.min("stock_available").alias("stock"))
+    sales = units_sold(orders, "tenant_id", F.col("created_at").alias("at"))
+    # Of readings at one instant the greatest counts, which for the negated level is the lowest stock.
+    levels = stock_readings(inventory).select(
+        *PRODUCT_KEY, F.col("updated_at").alias("at"), (-F.col("stock_available")).alias("shortfall")
     )
+    stock = -F.col("shortfall")
     return (
         as_of_join(sales, levels, PRODUCT_KEY, "at")
         .groupBy(*PRODUCT_KEY)
         .agg(
-            F.sum("count").alias("units_sold"),
-            F.sum(F.when(F.col("stock") <= 0, F.col("count")).otherwise(0)).alias("units_without_stock"),
-            F.min("stock").alias("lowest_stock"),
+            F.count("*").alias("units_sold"),
+            F.count_if(stock <= 0).alias("units_without_stock"),
+            F.min(stock).alias("lowest_stock"),
         )
     )
 

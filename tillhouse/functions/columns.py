@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` evaluated once per row.
 
-    Spark inlines a column wherever it is mentioned, which would repeat a costly parse for each field read.
+    Spark inlines a column wherever it is mentioned, which would repeat a costly parse for each field read. A fold
+    over nothing binds its start value to a name, and unlike `transform` it does not copy the result.
     """
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _nothing: bound, lambda bound: use(bound))
 
 
 def quoted(name: str) -> str:

@@ -43,8 +43,3 @@ def quote_numbers(text: Column) -> Column:
 def json_string(text: Column) -> Column:
     """`text` as a JSON string with non-ASCII characters left as they are, or `null` for null."""
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
-
-
-def json_object(members: Column) -> Column:
-    """The JSON object made of an array of `"name":value` texts."""
-    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))

@@ -85,7 +85,8 @@ def _mixed_json_list(text: Column, fields: Sequence[str]) -> Column:
 
 def _pair_fields(text: Column, fields: Sequence[str]) -> Column:
     def last_value(name: str) -> Column:
-        return F.nullif(F.regexp_extract(text, rf"(?s)\A.*[{{,] *+\Q{name}\E=(?:null|([^,}}]++))[,}}]", 1), F.lit(""))
+        found = F.regexp_extract(text, rf"(?:[{{,] *+(?:\Q{name}\E=([^,}}]++)|[^,}}]++))++", 1)
+        return let(found, lambda value: F.when((value != "") & (value != "null"), value))
 
     return F.struct(*[last_value(name).alias(name) for name in fields])
 

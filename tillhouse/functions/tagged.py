@@ -1,7 +1,7 @@
-"""Decoding the document store's type-tagged values, such as `{"N": "7.9"}` or `{"M": {...}}`.
+"""Decoding the document store's type-tagged values.
 
-Here a *value* is a one-entry map from tag to text, and a *document* is a map from attribute name to value. The
-text of a map, list or set is its compact JSON, still tagged, and is opened only by the jobs that look inside.
+Here a *value* is compact JSON text that still has its tags, such as `{"N":"7.9"}` or `{"M":{"a":{"S":"b"}}}`, and a
+*document* is a map from attribute name to value. A value is opened only by the jobs that look inside it.
 """
 
 from collections.abc import Callable
@@ -10,72 +10,88 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import let
-from tillhouse.functions.json_text import STRING, json_string
+from tillhouse.functions.json_text import STRING
 
-VALUE = "map<string,string>"
-DOCUMENT = f"map<string,{VALUE}>"
+DOCUMENT = "map<string,string>"
 
 SET_TAGS = ("SS", "NS", "BS")
 LIST_TAGS = ("L", *SET_TAGS)
-CONTAINER_TAGS = ("M", *LIST_TAGS)
 
 # How the store writes numbers: at most 38 digits, no exponent and no padding zeros. Other number text becomes a
 # JSON string, because a reader would refuse it or would not give it back as it was written.
-_PLAIN_NUMBER = r"(?!-0(?!\.))-?(?!(?:\d\.?+){39})(?:0|[1-9]\d*+)(?:\.\d*[1-9])?"
+_PLAIN_NUMBER = r'(?!-0")-?(?![\d.]{40}|\d{39})(?:0|[1-9]\d*+)(?:\.\d*[1-9])?'
 
-# Outside a string a quote is never escaped, so in compact JSON the openings below can only be real tags.
+# Inside a string every quote is escaped, so in compact JSON the openings below can only be real tags.
+_NULL = r'\{"NULL":\w++\}'
 _NUMBER_SET_MEMBER = rf'(\{{"NS":\[|\G(?!\A),)(?:"({_PLAIN_NUMBER})"|({STRING}))'
 _SET_MEMBERS = rf'(?<=\{{"[SNB]S":\[)(?:,?{STRING})++'
+_CONTENT = rf'(\{{"[SNB]S?":\[?+)(?:,?{STRING})++'
 _NEXT_WRAPPER = (
     rf'\G((?:{STRING}|[^"{{}}\]]++)*+)(?:'
-    rf'\{{"N":"({_PLAIN_NUMBER})"\}}'
-    rf'|\{{"(?:S|N|B|BOOL)":({STRING}|[\w.+-]++)\}}'
-    r'|\{"(?:M|L|SS|NS|BS)":([{\[])'
+    rf'\{{"(?:N":"({_PLAIN_NUMBER})"\}}'
+    rf'|(?:[SNB]|BOOL)":({STRING}|[\w.+-]++)\}}'
+    r'|(?:[ML]|[SNB]S)":([{\[]))'
     r"|([}\]])\})"
 )
+
+_NODES = "array<struct<path:string,value:string>>"
 _SHORTEST_LEVEL = len('{"L":[]}')
 
 
 def tag_of(value: Column) -> Column:
-    return F.get(F.map_keys(value), 0)
+    return F.substring_index(F.substring(value, 3, len("BOOL")), '"', 1)
+
+
+def has_tag(value: Column, tag: str) -> Column:
+    return value.startswith(f'{{"{tag}":')
+
+
+def or_null(value: Column) -> Column:
+    """The value, or null if a damaged document holds bare text in its place, which could not be put into JSON."""
+    return let(value, lambda bound: F.when(bound.startswith('{"'), bound))
 
 
-def content_of(value: Column) -> Column:
-    """The text under the tag, whichever tag it is."""
-    return F.get(F.map_values(value), 0)
+def scalar_text(value: Column) -> Column:
+    """The text of a string, number, binary or boolean value. Only one with escapes needs the JSON parser."""
+    inner = F.substring_index(F.substring_index(value, '"', -2), '"', 1)
+    is_plain = value.endswith('"}') & ~value.contains("\\")
+    return F.when(is_plain, inner).otherwise(F.get(F.map_values(F.from_json(value, "map<string,string>")), 0))
 
 
 def text_of(value: Column) -> Column:
     """The text of a string or a number, unchanged. Null for every other value."""
-    return F.coalesce(value["S"], value["N"])
+    return let(value, lambda bound: F.when(has_tag(bound, "S") | has_tag(bound, "N"), scalar_text(bound)))
 
 
-def entries_of(value: Column) -> Column:
-    """The entries of a map value, as a document. Null for every other value."""
-    return F.from_json(value["M"], DOCUMENT)
+def set_members(value: Column) -> Column:
+    """The texts in a set, in written order. Null for every other value."""
+    members = F.from_json(F.when(tag_of(value).isin(*SET_TAGS), value), "map<string,array<string>>")
+    return F.get(F.map_values(members), 0)
 
 
-def plain_json(value: Column) -> Column:
-    """The value as ordinary JSON text, with the tags removed at every depth. A missing value gives `null`.
+def shape_of(value: Column) -> Column:
+    """The value with all of its texts emptied. Very many values share a shape, so shapes are cheap to study."""
+    return F.regexp_replace(value, _CONTENT, '$1""')
 
-    Sets become lists, binary values stay base64 text, and numbers keep every digit.
-    """
-    tag, content = tag_of(value), content_of(value)
-    return (
-        F.when((tag == "N") & content.rlike(rf"\A{_PLAIN_NUMBER}\z"), content)
-        .when((tag == "BOOL") & content.isin("true", "false"), content)
-        .when(tag.isin(*CONTAINER_TAGS) & content.rlike(r"\A[{\[]"), _without_tags(tag, content))
-        .when(tag != "NULL", json_string(content))
-        .otherwise("null")
-    )
+
+def map_of(members: Column) -> Column:
+    """The map value made of an array of `"name":value` texts. Bare numbers and `null` may stand for values."""
+    return F.concat(F.lit('{"M":{'), F.array_join(members, ","), F.lit("}}"))
 
 
-def _without_tags(tag: Column, content: Column) -> Column:
-    """Strip a container's wrappers from left to right, which needs no knowledge of how deep they go."""
-    text = F.concat(F.lit('{"'), tag, F.lit('":'), content, F.lit("}"))
-    text = F.regexp_replace(text, r'\{"NULL":\w++\}', "null")
+def plain_json(value: Column) -> Column:
+    """The value as ordinary JSON text, with the tags removed at every depth.
+
+    Sets become lists, binary values stay base64 text, and numbers keep every digit. Wrappers are stripped from left
+    to right, which needs no knowledge of how deep they go. A value with an unknown tag is left as it is.
+    """
+    text = F.regexp_replace(F.concat(F.lit('{"L":['), value, F.lit("]}")), _NULL, "null")
     text = _rewrite_if_contains(text, '"NS"', lambda sets: F.regexp_replace(sets, _NUMBER_SET_MEMBER, "$1$2$3"))
-    text = F.regexp_replace(text, _NEXT_WRAPPER, "$1$2$3$4$5")
+    # The list put around the value loses its closing brace only if the stripping got all the way through.
+    text = let(
+        F.regexp_replace(text, _NEXT_WRAPPER, "$1$2$3$4$5"),
+        lambda listed: F.when(listed.endswith("]"), listed.substr(F.lit(2), F.length(listed) - 2)).otherwise(value),
+    )
     # Spark hands over nested JSON with emoji escaped as surrogate pairs; a variant writes them plainly.
     return _rewrite_if_contains(text, r"\uD", lambda escaped: F.coalesce(F.to_json(F.try_parse_json(escaped)), escaped))
 
@@ -86,17 +102,12 @@ def _rewrite_if_contains(text: Column, marker: str, rewrite: Callable[[Column],
 
 def same_value(left: Column, right: Column) -> Column:
     """Whether tags and texts match at every depth. The order of map entries and set members does not matter."""
-    return (
-        F.when(~tag_of(left).eqNullSafe(tag_of(right)), False)
-        .when(content_of(left).eqNullSafe(content_of(right)), True)
-        .when(tag_of(left).isin(*CONTAINER_TAGS), _unordered(left) == _unordered(right))
-        .otherwise(False)
-    )
+    is_container = tag_of(left).isin("M", *LIST_TAGS)
+    return left.eqNullSafe(right) | (is_container & (_unordered(left) == _unordered(right))).eqNullSafe(True)
 
 
-def _unordered(container: Column) -> Column:
-    """A container in a form that ignores order where it means nothing: keys sorted, and sets sorted apart."""
-    text = F.concat(F.lit('{"'), tag_of(container), F.lit('":'), content_of(container), F.lit("}"))
+def _unordered(value: Column) -> Column:
+    """A value in a form that ignores order where it means nothing: keys sorted, and sets sorted apart."""
 
     def split_off_sets(keys_sorted: Column) -> Column:
         sets = F.regexp_extract_all(keys_sorted, F.lit(_SET_MEMBERS), 0)
@@ -105,50 +116,44 @@ def _unordered(container: Column) -> Column:
             F.transform(sets, lambda found: F.sort_array(F.regexp_extract_all(found, F.lit(STRING), 0))).alias("sets"),
         )
 
-    return let(F.coalesce(F.to_json(F.try_parse_json(text)), text), split_off_sets)
+    return let(F.coalesce(F.to_json(F.try_parse_json(value)), value), split_off_sets)
 
 
-def descendants(document: Column, element_suffix: Callable[[Column], Column] | None = None) -> Column:
-    """Every value in a document at any depth, containers included, as an array of (path, value).
+def descendants(path: Column, value: Column, element_suffix: Callable[[Column], Column] | None = None) -> Column:
+    """A value and every value inside its maps at any depth, as an array of (path, value).
 
-    Paths join names with dots. Lists and sets are entered only if `element_suffix` is given: it turns a
-    member's position, from 1, into what the member adds to the path. `in_set` marks the members of sets.
+    Paths start at `path`, which may be null, and join names with dots. Lists are entered only if `element_suffix`
+    is given: it turns an element's position, from 1, into what the element adds to the path.
     """
+    no_nodes = F.array().cast(_NODES)
 
-    def node(path: Column, value: Column, in_set: bool = False) -> Column:
-        return F.struct(path.alias("path"), value.alias("value"), F.lit(in_set).alias("in_set"))
+    def node(node_path: Column, node_value: Column) -> Column:
+        return F.struct(node_path.alias("path"), node_value.alias("value"))
 
-    nodes_type = f"array<struct<path:string,value:{VALUE},in_set:boolean>>"
-    no_nodes = F.array().cast(nodes_type)
+    def can_enter(parent: Column) -> Column:
+        return has_tag(parent, "M") | has_tag(parent, "L") if element_suffix else has_tag(parent, "M")
 
     def children(parent: Column) -> Column:
-        path, value = parent["path"], parent["value"]
+        prefix, container = parent["path"], parent["value"]
         entries = F.transform(
-            F.map_entries(entries_of(value)), lambda entry: node(F.concat_ws(".", path, entry["key"]), entry["value"])
+            F.map_entries(F.from_json(container, f"M {DOCUMENT}")["M"]),
+            lambda entry: node(F.concat_ws(".", prefix, entry["key"]), entry["value"]),
         )
-        if element_suffix is None:
-            return F.coalesce(entries, no_nodes)
-        elements = F.transform(
-            F.from_json(value["L"], f"array<{VALUE}>"),
-            lambda element, index: node(F.concat(path, element_suffix(index + 1)), element),
-        )
-        member_tag = F.substring(tag_of(value), 1, 1)
-        members = F.transform(
-            F.from_json(F.coalesce(*[value[tag] for tag in SET_TAGS]), "array<string>"),
-            lambda text, index: node(F.concat(path, element_suffix(index + 1)), F.create_map(member_tag, text), True),
-        )
-        return F.coalesce(entries, elements, members, no_nodes)
-
-    def state(level: Column, visited: Column) -> Column:
-        return F.struct(level.alias("level"), visited.alias("visited"))
-
-    def descend(walk: Column, _step: Column) -> Column:
-        level = walk["level"]
-        deeper = state(F.flatten(F.transform(level, children)), F.concat(walk["visited"], level))
-        return F.when(F.size(level) == 0, walk).otherwise(deeper)
+        if element_suffix:
+            elements = F.transform(
+                F.from_json(container, "L array<string>")["L"],
+                lambda element, index: node(F.concat(prefix, element_suffix(index + 1)), element),
+            )
+            entries = F.when(has_tag(container, "M"), entries).otherwise(elements)
+        return F.coalesce(entries, no_nodes)
+
+    def descend(levels: Column, _step: Column) -> Column:
+        parents = F.filter(levels[0], lambda found: can_enter(found["value"]))
+        deeper = F.concat(F.array(F.flatten(F.transform(parents, children))), levels)
+        return F.when(F.size(levels[0]) == 0, levels).otherwise(deeper)
 
     # An expression cannot recurse, but it can fold: one step per level, as many as the text has room for.
-    longest = F.array_max(F.transform(F.map_values(document), lambda value: F.octet_length(content_of(value))))
-    steps = F.sequence(F.lit(0), (longest / _SHORTEST_LEVEL).cast("int") + 1)
-    top = F.transform(F.map_entries(document), lambda entry: node(entry["key"], entry["value"])).cast(nodes_type)
-    return F.coalesce(F.aggregate(steps, state(top, no_nodes), descend, lambda walk: walk["visited"]), no_nodes)
+    steps = F.array_repeat(F.lit(0), (F.octet_length(value) / _SHORTEST_LEVEL).cast("int"))
+    top = F.array(node(path.cast("string"), value))
+    walked = F.aggregate(steps, F.array(top).cast(f"array<{_NODES}>"), descend, lambda levels: F.flatten(levels))
+    return F.when(can_enter(value), walked).otherwise(top)

@@ -57,13 +57,17 @@ def _differing_attributes(before: Column, after: Column) -> Column:
 
 def schema_drift(pages: DataFrame) -> DataFrame:
     """The attribute paths (`items[].price`) that appear, vanish or change their tags between scans."""
-    tag = tagged.tag_of(F.col("value"))
+    value = F.col("value")
+    tag = tagged.tag_of(value)
+    # Only the distinct shapes of each attribute are walked, not every document.
     seen = (
         documents(pages)
-        .select(*SNAPSHOT_KEY, F.inline(tagged.descendants(F.col("document"), lambda _position: F.lit("[]"))))
-        .where(~F.col("in_set") & (tag != "NULL"))
-        .select(*SNAPSHOT_KEY, F.col("path").alias("attr_path"), tag.alias("tag"))
+        .select(*SNAPSHOT_KEY, F.explode("document").alias("path", "value"))
+        .withColumn("value", tagged.shape_of(value))
         .distinct()
+        .select(*SNAPSHOT_KEY, F.inline(tagged.descendants(F.col("path"), value, lambda _position: F.lit("[]"))))
+        .where(tag != "NULL")
+        .select(*SNAPSHOT_KEY, F.col("path").alias("attr_path"), tag.alias("tag"))
     )
     # A scan is the new side of its own comparison, unless it is the first, and the old side of the next one.
     sides = F.create_map(

@@ -25,6 +25,9 @@ MIN_CONFIDENCE = 0.05
 # Added to a product's orders when computing confidence, so that two orders out of two do not mean certainty.
 PRIOR_ORDERS = 10
 
+_PLACE_KEY = ["tenant_id", "place"]
+_SHORT_RANGE = 20
+
 
 def recommend(orders: DataFrame, train_before: date, count: int = 5) -> DataFrame:
     """Each customer's `count` best products among those they have not bought, learned from earlier orders.
@@ -34,45 +37,62 @@ def recommend(orders: DataFrame, train_before: date, count: int = 5) -> DataFram
     """
     training = orders.where(F.col("created_at") < midnight(train_before)).dropna(subset=CUSTOMER_KEY)
     units = units_sold(training, *CUSTOMER_KEY, "order_id").where(is_present(F.col("product_id")))
-    purchases = checkpointed(units.select(*CUSTOMER_KEY, "product_id").distinct())
-    popularity = checkpointed(_popularity(purchases))
-
-    suggested = lookup(purchases, _rules(units), PRODUCT_KEY, "inner").select(
-        *CUSTOMER_KEY, F.col("suggested").alias("product_id"), "confidence"
+    bought = checkpointed(units.select(*CUSTOMER_KEY, "product_id").distinct())
+    customers = bought.groupBy(*CUSTOMER_KEY).agg(F.count("*").alias("products"))
+    popularity = checkpointed(_popularity(bought, customers))
+
+    # From here on a product is known by its place in its tenant's popularity list.
+    purchases = checkpointed(_by_place(bought, popularity, "product_id", "place"))
+    rules = _by_place(_by_place(_rules(units), popularity, "product_id", "place"), popularity, "suggested", "next")
+    suggested = lookup(purchases, rules, _PLACE_KEY, "inner").select(
+        *CUSTOMER_KEY, F.col("next").alias("place"), "confidence"
     )
-    bought = purchases.withColumn("bought", F.lit(True))
     candidates = (
-        union_all([suggested, _popular_candidates(purchases, popularity, count), bought])
-        .groupBy(*CUSTOMER_KEY, "product_id")
+        union_all([suggested, _popular_places(purchases, customers, count), purchases.withColumn("bought", F.lit(True))])
+        .groupBy(*CUSTOMER_KEY, "place")
         .agg(F.zeroifnull(F.sum("confidence")).alias("affinity"), F.count("bought").alias("bought"))
         .where(F.col("bought") == 0)
     )
-    scored = lookup(candidates, popularity, PRODUCT_KEY).withColumn("score", F.col("affinity") + F.col("buyer_share"))
+    scored = lookup(candidates, popularity, _PLACE_KEY, "inner").select(
+        *CUSTOMER_KEY, "product_id", (F.col("affinity") + F.col("buyer_share")).alias("score")
+    )
     best = top_per_group(scored, CUSTOMER_KEY, [F.desc("score"), F.asc("product_id")], count, "rec_rank")
     return best.select(*CUSTOMER_KEY, "rec_rank", "product_id", "score")
 
 
-def _popularity(purchases: DataFrame) -> DataFrame:
+def _popularity(bought: DataFrame, customers: DataFrame) -> DataFrame:
     """Each product's `buyer_share`, and its `place` by that share within its tenant."""
-    buyers = purchases.groupBy(*PRODUCT_KEY).agg(F.count("*").alias("buyers"))
-    customers = purchases.groupBy("tenant_id").agg(F.count_distinct("user_id").alias("customers"))
+    buyers = bought.groupBy(*PRODUCT_KEY).agg(F.count("*").alias("buyers"))
     order = [F.asc("tenant_id"), F.desc("buyers"), F.asc("product_id")]
     placed = with_running_sums(buyers, order, place=RunningSum(within=("tenant_id",)))
-    return lookup(placed, customers, ["tenant_id"]).select(
-        *PRODUCT_KEY, "place", (F.col("buyers") / F.col("customers")).alias("buyer_share")
+    return lookup(placed, customers.groupBy("tenant_id").count(), ["tenant_id"]).select(
+        *PRODUCT_KEY, "place", (F.col("buyers") / F.col("count")).alias("buyer_share")
     )
 
 
-def _popular_candidates(purchases: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    """Products that include each customer's `count` most popular unbought ones.
+def _by_place(rows: DataFrame, popularity: DataFrame, product: str, place: str) -> DataFrame:
+    """Replace the product ids in the column `product` with their places, in the column `place`."""
+    places = popularity.select(*PRODUCT_KEY, "place").toDF("tenant_id", product, place)
+    return lookup(rows, places, ["tenant_id", product], "inner").drop(product)
+
 
-    Each of those is at most `count` places behind the top of the list or behind a product that was bought.
+def _popular_places(purchases: DataFrame, customers: DataFrame, count: int) -> DataFrame:
+    """Places that include each customer's `count` most popular unbought products.
+
+    Those lie within the first `products + count` places. A customer with very many products would need that whole
+    range in one task. So beyond a short one, each purchase adds the `count` places behind it, which finds the same.
     """
-    at_top = purchases.select(*CUSTOMER_KEY, F.lit(0).alias("place")).distinct()
-    at_bought = lookup(purchases, popularity, PRODUCT_KEY).select(*CUSTOMER_KEY, "place")
-    behind = F.explode(F.sequence(F.col("place") + 1, F.col("place") + count))
-    places = at_bought.union(at_top).withColumn("place", behind)
-    return lookup(places, popularity, ["tenant_id", "place"], "inner").select(*CUSTOMER_KEY, "product_id")
+    place = F.col("place")
+    from_top = customers.select(
+        *CUSTOMER_KEY, F.explode(F.sequence(F.lit(1), F.least("products", F.lit(_SHORT_RANGE)) + count)).alias("place")
+    )
+    big_buyers = customers.where(F.col("products") > _SHORT_RANGE)
+    behind_purchases = (
+        lookup(purchases.where(place > _SHORT_RANGE), big_buyers, CUSTOMER_KEY, "inner")
+        .where(place < F.col("products") + count)
+        .select(*CUSTOMER_KEY, F.explode(F.sequence(place + 1, place + count)))
+    )
+    return from_top.union(behind_purchases)
 
 
 def _rules(units: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import SECONDS_PER_DAY, period_no
-from tillhouse.operators.frames import union_all
+from tillhouse.functions.times import period_no
+from tillhouse.operators.frames import union_all, with_computed
+from tillhouse.workspace import checkpointed
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -29,37 +30,57 @@ def as_of_join(
     readings: DataFrame,
     key: Sequence[str],
     time: str,
-    period_seconds: int = SECONDS_PER_DAY,
+    max_listed: int = 64,
+    period_seconds: int = 3600,
 ) -> DataFrame:
     """Give each event the other columns of its key's latest reading at or before its `time`.
 
     Events without such a reading are left out, and null keys and times match nothing. Of readings at the same
     instant, the one with the greatest values counts.
 
-    Events are never paired with all readings of their key. Both are laid on one timeline that is cut into
-    periods, so a hot key spreads over many tasks. An event takes the last reading before it in its period, or
-    else the one that closed an earlier period.
+    A key with up to `max_listed` readings has them looked up as one short list, however many events it has. Keys
+    with more are matched on a timeline, which is cut into periods so that they spread over many tasks.
     """
     values = [name for name in readings.columns if name not in (*key, time)]
-    timeline = (
-        union_all([events, readings.select(*key, time, F.struct(time, *values).alias("_reading"))])
-        .dropna(subset=[*key, time])
-        .withColumn("_period", period_no(F.col(time), period_seconds))
+    stored = checkpointed(readings.dropna(subset=[*key, time]).select(*key, F.struct(time, *values).alias("_reading")))
+    busy = checkpointed(stored.groupBy(*key).count().where(F.col("count") > max_listed).select(*key))
+    if busy.isEmpty():
+        matched = _match_from_lists(events, stored, key, time)
+    else:
+        from_lists = _match_from_lists(events, lookup(stored, busy, key, "left_anti"), key, time)
+        busy_events, busy_readings = (lookup(rows, busy, key, "left_semi") for rows in (events, stored))
+        matched = from_lists.unionByName(_match_on_timeline(busy_events, busy_readings, key, time, period_seconds))
+    return matched.where(F.col("_matched").isNotNull()).select(
+        *events.columns, *[F.col("_matched")[name].alias(name) for name in values]
     )
-    is_event = F.col("_reading").isNull()
 
+
+def _match_from_lists(events: DataFrame, readings: DataFrame, key: Sequence[str], time: str) -> DataFrame:
+    lists = readings.groupBy(*key).agg(F.collect_list("_reading").alias("_readings"))
+    latest = F.array_max(F.filter("_readings", lambda reading: reading[time] <= F.col(time)))
+    return with_computed(lookup(events, lists, key, "inner"), _matched=latest).drop("_readings")
+
+
+def _match_on_timeline(
+    events: DataFrame, readings: DataFrame, key: Sequence[str], time: str, period_seconds: int
+) -> DataFrame:
+    """Each instant takes the last reading up to it in its period, or else the one that closed an earlier period."""
+    instants = checkpointed(
+        union_all([events.select(*key, time), readings.withColumn(time, F.col("_reading")[time])])
+        .groupBy(*key, time)
+        .agg(F.max("_reading").alias("_reading"))
+        .withColumn("_period", period_no(F.col(time), period_seconds))
+    )
     earlier_periods = Window.partitionBy(*key).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
-        timeline.groupBy(*key, "_period")
+        instants.groupBy(*key, "_period")
         .agg(F.max("_reading").alias("_closing"))
         .select(*key, "_period", F.max("_closing").over(earlier_periods).alias("_opening"))
     )
     period_so_far = Window.partitionBy(*key, "_period").orderBy(time)
-    return (
-        timeline.withColumn("_latest", F.max("_reading").over(period_so_far))
-        .where(is_event)
+    answers = (
+        instants.withColumn("_latest", F.max("_reading").over(period_so_far))
         .join(openings, [*key, "_period"])
-        .withColumn("_matched", F.coalesce("_latest", "_opening"))
-        .where(F.col("_matched").isNotNull())
-        .select(*events.columns, *[F.col("_matched")[name].alias(name) for name in values])
+        .select(*key, time, F.coalesce("_latest", "_opening").alias("_matched"))
     )
+    return lookup(events, answers, [*key, time], "inner")

@@ -103,7 +103,8 @@ def load_target(source: DataFrame, target: Target, warehouse: Warehouse) -> Load
     counts = tally.get
 
     offered = rows.where(~rejected).select(*target.schema.names)
-    loaded, refused = warehouse.load(target, offered.distinct() if target.distinct else offered)
+    is_empty = counts["read"] == counts["rejected"]
+    loaded, refused = warehouse.load(target, offered.distinct() if target.distinct else offered, is_empty)
     return LoadResult(
         target=target.name,
         status="loaded" if loaded else "skipped",

@@ -8,6 +8,7 @@ from tillhouse.plans.ingest import publish_newest
 from tillhouse.plans.load import LoadResult, load_warehouse
 from tillhouse.plans.views import deploy_views
 from tillhouse.schemas import SOURCES, TARGETS, Target, catalog_name
+from tillhouse.session import concurrently
 from tillhouse.sinks.lake import Lake
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.catalog import Catalog
@@ -15,9 +16,12 @@ from tillhouse.sources.catalog import Catalog
 
 def register_lake(lake: Lake, catalog: Catalog, sources: Iterable[str] = SOURCES) -> None:
     """Register each source's current folder as a nested table. A source not published yet is an empty table."""
-    for source in sources:
+
+    def register(source: str) -> None:
         catalog.register_lake_folder(catalog_name(source), lake.current.reserve(source), SOURCES[source])
 
+    concurrently(catalog.spark, register, sources)
+
 
 def load_from_lake(catalog: Catalog, warehouse: Warehouse, targets: Iterable[Target] = TARGETS) -> list[LoadResult]:
     """Load the warehouse from registered lake folders. A junk number rejects its row instead of counting as 0."""

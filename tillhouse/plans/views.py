@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillhouse.schemas import catalog_name
+from tillhouse.session import concurrently
 from tillhouse.sources.catalog import Catalog
 
 LOW_STOCK_LIMIT = 50
@@ -96,5 +97,4 @@ VIEWS = (SALES_SUMMARY, LOW_INVENTORY, BILLING_SUMMARY, TOP_SELLERS, PRICE_LIST)
 
 def deploy_views(catalog: Catalog) -> None:
     """Create or replace all five views. Deploying again changes nothing."""
-    for view in VIEWS:
-        view.deploy(catalog)
+    concurrently(catalog.spark, lambda view: view.deploy(catalog), VIEWS)

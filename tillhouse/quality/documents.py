@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions import tagged
 from tillhouse.functions.columns import comma_list, let
 from tillhouse.operators.frames import with_computed
-from tillhouse.plans.ingest import CREATED_AT, created_millis, payload_leaves
-from tillhouse.sources.scan_pages import SNAPSHOT_KEY, documents, id_attribute, parse_page
+from tillhouse.plans.lake_lines import CREATED_AT, PAYLOAD, created_millis, payload_leaves
+from tillhouse.sources.scan_pages import SNAPSHOT_KEY, documents, id_attribute, parsed_page
 
 SCALAR_TYPES = {"S": "string", "N": "number", "B": "binary", "BOOL": "boolean"}
 LEAF_TYPES = {**SCALAR_TYPES, "NULL": "null", "M": "map", **dict.fromkeys(tagged.LIST_TAGS, "list")}
@@ -33,7 +33,7 @@ def page_contents(pages: DataFrame) -> DataFrame:
             )
         )
 
-    return pages.select("page_id", *SNAPSHOT_KEY, F.inline(let(parse_page(F.col("body")), describe)))
+    return pages.select("page_id", *SNAPSHOT_KEY, F.inline(let(parsed_page(), describe)))
 
 
 def leaf_values(pages: DataFrame) -> DataFrame:
@@ -41,21 +41,29 @@ def leaf_values(pages: DataFrame) -> DataFrame:
 
     Numbers keep every digit, binary values are shown in hexadecimal, and empty containers count as leaves.
     """
-    nodes = tagged.descendants(F.col("document"), lambda position: F.concat(F.lit("["), position, F.lit("]")))
-    tag, content = tagged.tag_of(F.col("value")), tagged.content_of(F.col("value"))
-    text = F.when(tag.isin("S", "N", "BOOL"), content).when(
-        tag == "B", F.lower(F.hex(F.try_to_binary(content, F.lit("base64"))))
-    )
+
+    def subscript(position: Column) -> Column:
+        return F.concat(F.lit("["), position, F.lit("]"))
+
+    value, member_no = F.col("value"), F.col("member_index") + 1
+    in_set = member_no.isNotNull()
+    tag = F.when(in_set, F.substring(value, 3, 1)).otherwise(tagged.tag_of(value))
+    text = F.when(in_set, F.col("member")).when(F.col("tag").isin(*SCALAR_TYPES), tagged.scalar_text(value))
+    as_hex = F.lower(F.hex(F.try_to_binary("text", F.lit("base64"))))
+    place = ["page_id", "item_no"]
     return (
         documents(pages)
-        .select("page_id", "item_no", F.inline(nodes))
-        .where(~tag.isin(*tagged.CONTAINER_TAGS) | content.isin("{}", "[]"))
+        .select(*place, F.explode("document").alias("path", "value"))
+        .select(*place, F.inline(tagged.descendants(F.col("path"), value, subscript)))
+        .where(~tagged.tag_of(value).isin("M", "L") | value.isin('{"M":{}}', '{"L":[]}'))
+        .select("*", F.posexplode_outer(tagged.set_members(value)).alias("member_index", "member"))
+        .withColumn("tag", tag)
+        .withColumn("text", text)
         .select(
-            "page_id",
-            "item_no",
-            F.col("path").alias("attr_path"),
-            _translate(tag, LEAF_TYPES).alias("value_type"),
-            text.alias("value_text"),
+            *place,
+            F.concat_ws("", "path", subscript(member_no)).alias("attr_path"),
+            _translate(F.col("tag"), LEAF_TYPES).alias("value_type"),
+            F.when(F.col("tag") == "B", as_hex).otherwise(F.col("text")).alias("value_text"),
         )
     )
 
@@ -65,7 +73,7 @@ def flattened_payloads(pages: DataFrame) -> DataFrame:
     position = ["source_table", "page_id", "item_no"]
     return (
         documents(pages)
-        .select(*position, F.inline(payload_leaves(F.col("document"))))
+        .select(*position, F.inline(payload_leaves(F.col("document")[PAYLOAD])))
         .select(*position, F.col("name").alias("column_name"), tagged.plain_json(F.col("value")).alias("value_json"))
     )
 
@@ -103,7 +111,7 @@ def creation_times(pages: DataFrame) -> DataFrame:
     times = with_computed(
         documents(pages),
         millis=created_millis(document),
-        absent=F.coalesce(tagged.tag_of(document[CREATED_AT]) == "NULL", F.lit(True)),
+        absent=F.coalesce(tagged.has_tag(document[CREATED_AT], "NULL"), F.lit(True)),
     )
     return times.groupBy(*SNAPSHOT_KEY).agg(
         F.count("millis").alias("parsed"),

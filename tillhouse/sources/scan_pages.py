@@ -1,5 +1,7 @@
 """Saved scans of the document store. A page's body is `{"Items": [document, ...], "LastEvaluatedKey": ...}`."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,15 +42,16 @@ def _as_pages(lines: DataFrame, body: Column, table: str, scan_no: int) -> DataF
     )
 
 
-def parse_page(body: Column) -> Column:
-    """A struct of the page's `Items` and `LastEvaluatedKey`.
+@cache
+def parsed_page() -> Column:
+    """A struct of the `Items` and the `LastEvaluatedKey` in a page's `body`.
 
     `Items` is null unless the whole body is a JSON object with such a list, so a cut-off page gives no documents.
     Only a page with an entry that is no document is parsed entry by entry; that entry keeps its place as null.
     """
 
     def page_of(entry_type: str) -> Column:
-        return parse_whole(body, f"struct<Items:array<{entry_type}>,LastEvaluatedKey:string>")
+        return parse_whole(F.col("body"), f"struct<Items:array<{entry_type}>,LastEvaluatedKey:string>")
 
     def parse_entries(page: Column) -> Column:
         return page.withField("Items", F.transform(page["Items"], lambda entry: parse_whole(entry, tagged.DOCUMENT)))
@@ -58,7 +61,7 @@ def parse_page(body: Column) -> Column:
 
 def documents(pages: DataFrame) -> DataFrame:
     """One row per document: its page's columns except the body, `item_no` from 1, and the tagged `document`."""
-    entries = F.posexplode(parse_page(F.col("body"))["Items"]).alias("item_no", "document")
+    entries = F.posexplode(parsed_page()["Items"]).alias("item_no", "document")
     return pages.select("*", entries).withColumn("item_no", F.col("item_no") + 1).drop("body")
 
 

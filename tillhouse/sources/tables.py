@@ -1,10 +1,13 @@
 """A data folder: one Parquet file or folder per input table, named `<table>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 
+PAGES_PER_RUN = 128
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
@@ -33,7 +36,7 @@ def read_scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved CSV pages of all extract queries."""
-    return _over_all_cores(_read(spark, data_dir, "result_pages", schemas.RESULT_PAGES))
+    return _read(spark, data_dir, "result_pages", schemas.RESULT_PAGES)
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
@@ -41,6 +44,11 @@ def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType) ->
 
 
 def _over_all_cores(pages: DataFrame) -> DataFrame:
-    """Pages are small on disk and costly to parse, so a table with fewer splits than cores is spread out."""
+    """Pages are small on disk and costly to parse, so a table with fewer splits than cores is spread out.
+
+    Runs of neighbouring pages stay together, so that a task writes few files. Larger tables are not shuffled.
+    """
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages.repartition(cores, "page_id") if pages.rdd.getNumPartitions() < cores else pages
+    if pages.rdd.getNumPartitions() >= cores:
+        return pages
+    return pages.repartitionById(cores, F.pmod(F.floor(F.col("page_id") / PAGES_PER_RUN), cores).cast("int"))

@@ -9,9 +9,9 @@ from tillhouse import schemas
 from tillhouse.functions import tagged
 from tillhouse.functions.columns import let
 from tillhouse.functions.json_text import json_string
-from tillhouse.plans.ingest import document_json
+from tillhouse.plans.lake_lines import document_record
 from tillhouse.sources.catalog import typed_columns
-from tillhouse.sources.scan_pages import KEY_ATTRIBUTES, own_id, parse_page
+from tillhouse.sources.scan_pages import KEY_ATTRIBUTES, own_id, parsed_page
 from tillhouse.streaming.job import StreamJob
 
 _DOCUMENTS = "documents"
@@ -28,7 +28,7 @@ class PageIngest(StreamJob):
     def writer(self, pages: DataFrame) -> DataStreamWriter:
         # An unreadable page is given one placeholder entry, so that it is set aside in the same pass.
         entries = let(
-            parse_page(F.col("body"))["Items"],
+            parsed_page()["Items"],
             lambda items: F.transform(
                 F.coalesce(items, F.array(F.lit(None).cast(tagged.DOCUMENT))),
                 lambda document, index: F.when(items.isNull(), _unreadable_line()).otherwise(
@@ -69,7 +69,7 @@ def _document_line(document: Column, item_no: Column) -> Column:
         "page_id",
         item_no,
         "scan_no",
-        document_json(document, names, F.transform(names, json_string)),
+        tagged.plain_json(document_record(document, names, F.transform(names, json_string))),
     )
     return F.struct(F.lit(_DOCUMENTS).alias("part"), line.alias("line"))
 
