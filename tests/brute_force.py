@@ -59,7 +59,8 @@ def loose_json(text: str | None) -> object:
 
     def double_quoted(string: re.Match) -> str:
         inner = string.group()[1:-1]
-        return '"' + re.sub(r'\\.|"', lambda part: {"\\'": "'", '"': '\\"'}.get(part.group(), part.group()), inner) + '"'
+        escapes = {"\\'": "'", '"': '\\"'}
+        return '"' + re.sub(r'\\.|"', lambda part: escapes.get(part.group(), part.group()), inner) + '"'
 
     def refuse(constant: str):
         raise ValueError(constant)
@@ -113,7 +114,7 @@ def page_items(body: str) -> list | None:
 def documents(data_dir: str) -> list[Document]:
     """All documents in the order of their pages."""
     return [
-        Document(page["source_table"], page["scan_no"], page["page_id"], item_no, item if isinstance(item, dict) else {})
+        Document(page["source_table"], page["scan_no"], page["page_id"], item_no, item if type(item) is dict else {})
         for page in sorted(table(data_dir, "scan_pages"), key=lambda page: page["page_id"])
         for item_no, item in enumerate(page_items(page["body"]) or [], start=1)
     ]

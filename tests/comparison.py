@@ -56,7 +56,8 @@ def _same_value(got: object, wanted: object) -> bool:
 def _sort_key(row: Sequence) -> tuple:
     """Doubles sort last, so that their rounding errors cannot pair up different rows."""
     exact = [(value is not None, "" if isinstance(value, float) else _comparable(value)) for value in row]
-    return exact, [(math.isnan(value), 0.0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
+    doubles = [value for value in row if isinstance(value, float)]
+    return exact, [(math.isnan(value), 0.0 if math.isnan(value) else value) for value in doubles]
 
 
 def _comparable(value: object) -> str:

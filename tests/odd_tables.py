@@ -165,11 +165,14 @@ class _Maker(Random):
         items += [self.choice([None, 5, {}])] if self.random() < 0.1 else []
         cursor = self.choice([{}, {"LastEvaluatedKey": None}, {"LastEvaluatedKey": {"id": {"S": "x"}}}])
         body = json.dumps({"Items": items, **cursor}, ensure_ascii=self.random() < 0.5, indent=self.choice([None, 1]))
-        damaged = [body[:-1], body[: len(body) // 2], f"{body} x", f"[{body}]", '{"Items":{}}', "{'Items':[]}", "{}", ""]
+        damaged = [body[:-1], body[: len(body) // 2], f"{body} x", f"[{body}]"]
+        damaged += ['{"Items":{}}', "{'Items':[]}", "{}", ""]
         return self.choice(damaged) if unreadable else body
 
     def document(self, columns) -> dict:
-        entries = [("data" if name == "payload" else name, self.tagged(name)) for name in columns if self.random() < 0.93]
+        entries = [
+            ("data" if name == "payload" else name, self.tagged(name)) for name in columns if self.random() < 0.93
+        ]
         if self.random() < 0.3:
             entries.append((self.choice(["extra", "Extra", "S", 'a"b.c', "ñ😀"]), self.any_tagged(3)))
         self.shuffle(entries)
@@ -179,7 +182,8 @@ class _Maker(Random):
         if self.random() < 0.05:
             return self.choice([{"BOOL": True}, {"M": {}}, {"L": [{"S": "x"}]}, {"S": '{"a":1}'}, {"N": "12.50"}])
         if column == "payload":
-            return {"M": {name: self.any_tagged(3) for name in self.sample(["product_id", "spec", "data", "M", "ñ"], 2)}}
+            names = self.sample(["product_id", "spec", "data", "M", "ñ"], 2)
+            return {"M": {name: self.any_tagged(3) for name in names}}
         if column == "items":
             return {"L": [self.tagged("item") for _ in range(self.randrange(4))]}
         if column in ("item", "data", "payment_details"):

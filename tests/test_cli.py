@@ -25,7 +25,8 @@ def test_exported_items_reach_the_views_and_the_warehouse(spark, run, warehouse,
     dump, lake, database = tmp_path / "dump.json", tmp_path / "lake", unique_name("shop")
     dump.write_text('{"Item":{"tenant_id":{"S":"t"},"product_id":{"S":"p"},"stock_available":{"N":"3"}}}\n')
 
-    assert run("ingest", "--pages", dump, "--format=items", "--table=inventory", "--scan=1", "--lake", lake, "--current") == 0
+    export = ["--pages", dump, "--format=items", "--table=inventory", "--scan=1"]
+    assert run("ingest", *export, "--lake", lake, "--current") == 0
     assert run("views", "--lake", lake, "--database", database) == 0
     for _ in range(2):
         assert run("load", "--lake", lake, "--keyed", *load_options) == 0

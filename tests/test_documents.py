@@ -71,7 +71,8 @@ def unordered(value):
 def test_change_feed_lists_every_difference(spark, data_dir):
     snapshots = defaultdict(dict)
     for table, scan_no, _, _, attributes in brute.documents(data_dir):
-        key = tuple(brute.text_of(attributes.get(name)) for name in ("tenant_id", brute.OWN_IDS.get(table, "product_id")))
+        own_id = brute.OWN_IDS.get(table, "product_id")
+        key = brute.text_of(attributes.get("tenant_id")), brute.text_of(attributes.get(own_id))
         if None not in key:
             snapshots[table, scan_no][key] = attributes
 

@@ -78,7 +78,8 @@ def test_extra_time_formats_are_read_as_utc(spark):
 
 
 def test_json_must_be_whole(spark):
-    broken = ['{"a":"x"} y', '{"a":"x"}}', '{"a":"x"},{"a":"y"}', '{"a":"x"', '{"b":tru,"a":"x"}', "{'a':'x'}", "[]", ""]
+    broken = ['{"a":"x"} y', '{"a":"x"}}', '{"a":"x"},{"a":"y"}', '{"a":"x"', '{"b":tru,"a":"x"}']
+    broken += ["{'a':'x'}", "[]", ""]
     cases = {' {"a": "x"}\n': {"a": "x"}, "{}": {"a": None}, **dict.fromkeys(broken)}
     check(spark, lambda text: parse_whole(text, "struct<a:string>"), cases)
 

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tests import brute_force as brute
 from tests.comparison import assert_same_rows, rows_of
@@ -73,7 +74,7 @@ def test_result_pages_load_all_six_tables(spark, data_dir):
 def test_newest_scans_load_all_six_tables(spark, data_dir):
     def fields(entries):
         numbers = ("price", "amount", "total_sales", "total_items", "stock_available")
-        return {name: brute.plain(value) if name in numbers else brute.text_of(value) for name, value in entries.items()}
+        return {name: (brute.plain if name in numbers else brute.text_of)(value) for name, value in entries.items()}
 
     sources, scans = defaultdict(list), brute.scans(data_dir)
     for table, scan_no, _, _, attributes in brute.documents(data_dir):
@@ -89,7 +90,8 @@ def test_refresh_deploys_views_and_skips_tables_that_were_never_scanned(spark, t
     def invoice(amount):
         return tagged(status="PAID") | {"payment_details": {"M": {"amount": amount}}}
 
-    pages = scan_pages(spark, ("billing", 1, [invoice({"N": "1.005"}), invoice({"S": "junk"}), invoice({"NULL": True})]))
+    invoices = [invoice({"N": "1.005"}), invoice({"S": "junk"}), invoice({"NULL": True})]
+    pages = scan_pages(spark, ("billing", 1, invoices))
     catalog, warehouse = Catalog.for_run(spark, "shop"), CatalogWarehouse.for_run(spark)
     results = refresh_all(pages, Lake(spark, str(tmp_path)), catalog, warehouse)
 
@@ -142,11 +144,24 @@ def test_orders_keep_their_header_and_report_invalid_items(spark):
 
 
 def test_sources_with_other_number_types_or_fewer_fields_are_flattened(spark):
-    reports = spark.sql("SELECT 't' tenant_id, 7 report_id, named_struct('total_items', n) data FROM VALUES 3d, 2.5d v(n)")
+    columns = "tenant_id string, report_id int, data struct<total_items:double>"
+    reports = literal_table(spark, [("t", 7, {"total_items": count}) for count in (3.0, 2.5)], columns)
     flat = flatten(reports, schemas.REPORTS).where(F.col("rejection").isNull()).select(*schemas.REPORTS.schema.names)
     assert rows_of(flat) == [("t", "7", Decimal(0), 3)]
 
 
+def test_target_may_keep_finer_prices_or_refuse_any_bad_row(spark):
+    columns = "product_id string, tenant_id string, name string, description string, price string"
+    products = literal_table(spark, [("p", "t", None, None, "0.12345"), ("q", "t", None, None, "n/a")], columns)
+    finer = replace(schemas.PRODUCTS, schema=schemas.struct(product_id=schemas.TEXT, price=DecimalType(18, 4)))
+    warehouse = CatalogWarehouse.for_run(spark, [finer])
+
+    with pytest.raises(ValueError, match="all rows or none"):
+        load_target(products, replace(finer, strict=True), warehouse)
+    load_target(products, finer, warehouse)
+    assert rows_of(warehouse.read(finer.name)) == [("p", Decimal("0.1235"))]
+
+
 def test_one_bad_source_does_not_stop_the_others(spark, odd_dir, caplog):
     sources = read_sources(spark, odd_dir)
     sources["reports"] = sources["reports"].limit(0)

@@ -176,13 +176,15 @@ def test_demand_forecast_counts_units_and_never_looks_ahead(spark, data_dir):
     forecast = models.product_demand_forecast(spark, data_dir)
     assert_same_rows(forecast.drop("forecast_units"), expected)
 
-    blind = forecasts.demand_forecast(read_source(spark, data_dir, "orders").where(F.col("created_at") < start), start.date())
+    earlier_orders = read_source(spark, data_dir, "orders").where(F.col("created_at") < start)
+    blind = forecasts.demand_forecast(earlier_orders, start.date())
     assert_same_rows(forecast.drop("actual_units"), rows_of(blind.drop("actual_units")))
 
 
 def test_demand_forecast_beats_repeating_the_last_four_weeks(spark, sample_dir):
     result = models.product_demand_forecast(spark, sample_dir).toArrow().to_pandas()
-    error, naive_error = ((result[name] - result.actual_units).abs().sum() for name in ("forecast_units", "recent_units"))
+    error = (result.forecast_units - result.actual_units).abs().sum()
+    naive_error = (result.recent_units - result.actual_units).abs().sum()
     assert (result.forecast_units >= 0).all()
     assert error <= 0.9 * naive_error
 
@@ -278,7 +280,8 @@ def test_heavy_sellers_are_all_found(spark, data_dir):
 
 def test_heavy_sellers_are_found_among_more_products_than_the_sketch_holds(spark):
     number = F.col("id")
-    product = F.when(number % 1000 == 0, "just enough").when(number % 2002 == 1, "too few").otherwise(number.cast("string"))
+    frequent = F.when(number % 1000 == 0, "just enough").when(number % 2002 == 1, "too few")
+    product = frequent.otherwise(number.cast("string"))
     orders = spark.range(1_000_000).select(F.array(F.struct(product.alias("product_id"))).alias("items"))
     units = Counter(product for (product,) in rows_of(orders.select(F.col("items")[0]["product_id"])))
     assert_heavy_sellers(rows_of(estimates.heavy_sellers(orders)), units)

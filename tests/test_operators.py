@@ -53,7 +53,8 @@ def test_as_of_join_takes_the_latest_earlier_reading(spark, max_listed, period_s
     )
     expected = []
     for key, at, number in events:
-        earlier = [(then, value) for other, then, value in readings if key and at and then and other == key and then <= at]
+        own = [(then, value) for other, then, value in readings if key and then and other == key]
+        earlier = [(then, value) for then, value in own if at and then <= at]
         expected += [(key, at, number, max(earlier)[1])] if earlier else []
 
     joined = as_of_join(
@@ -67,7 +68,8 @@ def test_as_of_join_takes_the_latest_earlier_reading(spark, max_listed, period_s
     assert_same_rows(joined, expected)
 
 
-def test_running_sums_span_blocks_and_spread_equal_rows(spark):
+def test_running_sums_span_blocks_and_spread_equal_rows(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     random = Random(2)
     values = [(random.choice(["a", "b", "b", "c", None]), random.randrange(9)) for _ in range(400)] + [("b", 4)] * 600
     rows = checkpointed(literal_table(spark, values, "team string, score int").repartition(16))
@@ -116,7 +118,8 @@ def test_pairs_are_counted_exactly_whatever_counts_as_a_large_basket(spark, min_
 @pytest.mark.parametrize(("min_baskets", "max_size", "block_size"), [(4, 4, 500), (5, 5, 5), (99, 4, 500)])
 def test_itemsets_are_counted_exactly(spark, min_baskets, max_size, block_size):
     baskets, memberships = random_baskets(spark)
-    counts = Counter(found for basket in baskets for size in range(2, max_size + 1) for found in combinations(basket, size))
+    sizes = range(2, max_size + 1)
+    counts = Counter(members for basket in baskets for size in sizes for members in combinations(basket, size))
     expected = [(list(members), count) for members, count in counts.items() if count >= min_baskets]
     assert_same_rows(frequent_itemsets(memberships, min_baskets, max_size, block_size), expected)
 

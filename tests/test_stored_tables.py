@@ -36,7 +36,16 @@ def test_keyed_table_upserts_removes_and_compacts(spark, tmp_path):
     assert (tmp_path / "v00000004.whole").is_dir()
     for version, state in enumerate(states):
         assert_same_rows(table.read(as_of=version), state.items())
-    assert_same_rows(table.read(keys=literal_table(spark, [("a",), ("b",), (None,)], "key string")), [("b", 5), (None, 3)])
+    some_keys = literal_table(spark, [("a",), ("b",), (None,)], "key string")
+    assert_same_rows(table.read(keys=some_keys), [("b", 5), (None, 3)])
+
+
+def test_keyed_table_keeps_only_the_commits_of_its_last_two_versions_in_service(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    for version in range(4):
+        table.replace(literal_table(spark, [("a", version)], PAIRS), version)
+    assert sorted(path.name for path in tmp_path.glob("v*")) == ["v00000002.whole", "v00000003.whole"]
+    assert rows_of(table.read(as_of=2)) == [("a", 2)]
 
 
 def test_keyed_table_stays_readable_when_a_commit_fails(spark, tmp_path):
@@ -88,7 +97,8 @@ def test_monthly_folders_hold_each_order_in_its_utc_month(spark, odd_dir, tmp_pa
 
 def test_backfill_replaces_the_chosen_months_only(spark, tmp_path):
     def orders(*months):
-        rows = [{"created_at": month and utc(2024, month, 1), "items": items(("p", 2), ("q", None))} for month in months]
+        basket = items(("p", 2), ("q", None))
+        rows = [{"created_at": month and utc(2024, month, 1), "items": basket} for month in months]
         return source_table(spark, "orders", rows)
 
     def untouched_files():
@@ -107,7 +117,8 @@ def test_backfill_replaces_the_chosen_months_only(spark, tmp_path):
     )
 
 
-def test_export_is_sorted_across_its_files_and_replaces_the_last_one(spark, sample_dir, odd_dir, tmp_path):
+def test_export_is_sorted_across_its_files_and_replaces_the_last_one(spark, configure, sample_dir, odd_dir, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"})
     for data_dir in (sample_dir, odd_dir):
         products = read_source(spark, data_dir, "products")
         export_price_list(products, str(tmp_path))
@@ -122,7 +133,8 @@ def test_lake_folder_is_read_by_name_in_its_declared_types(spark, tmp_path, stor
     folder = tmp_path / "it's a lake"
     folder.mkdir()
     (folder / "chunk.json").write_text(
-        '{"id": 12, "data": {"count": 3.0, "price": "1.005"}, "at": -1, "tags": [1, {}, "x"], "raw": "AAH/", "ok": true}\n'
+        '{"id": 12, "data": {"count": 3.0, "price": "1.005"}, "at": -1,'
+        ' "tags": [1, {}, "x"], "raw": "AAH/", "ok": true}\n'
         '{"id": true, "data": {"count": 9007199254740993.0, "price": "NaN"}, "at": "soon", "tags": "x"}\n'
         '{"data": "plain text"}\n'
     )
@@ -130,8 +142,9 @@ def test_lake_folder_is_read_by_name_in_its_declared_types(spark, tmp_path, stor
     catalog = Catalog.for_run(spark, "lake") if stored else Catalog(spark)
     for _ in range(2):
         catalog.register_lake_folder("things", str(folder), schemas.StructType.fromDDL(f"{columns}, ok boolean"))
+    before_epoch = utc(1969, 12, 31, 23, 59, 59, 999000)
     assert rows_of(catalog.table("things")) == [
-        ("12", {"count": 3, "price": Decimal("1.01")}, utc(1969, 12, 31, 23, 59, 59, 999000), ["1", None, "x"], b"\0\1\xff", True),
+        ("12", {"count": 3, "price": Decimal("1.01")}, before_epoch, ["1", None, "x"], b"\0\1\xff", True),
         (None, {"count": 2**53 + 1, "price": None}, None, None, None, None),
         (None, None, None, None, None, None),
     ]
@@ -145,11 +158,22 @@ def test_registering_never_drops_a_table_that_owns_its_data(spark, odd_dir):
     assert catalog.table("src_orders").count() == 3
 
 
+def test_partitioned_folder_is_registered_with_its_rows(spark, odd_dir, tmp_path):
+    billing = read_source(spark, odd_dir, "billing")
+    billing.withColumn("year", F.year("created_at")).write.parquet(
+        f"{tmp_path}/src_billing.parquet", partitionBy="year"
+    )
+    catalog = Catalog.for_run(spark, "shop")
+    catalog.register_source(str(tmp_path), "billing")
+    assert catalog.table("src_billing").count() == billing.count()
+
+
 def test_views_are_stored_without_their_data(spark, odd_dir):
     catalog = Catalog.for_run(spark, "shop")
     catalog.register_sources(odd_dir)
     views.deploy_views(catalog)
-    kinds = {table.name: table.tableType for table in spark.catalog.listTables(catalog.database) if not table.isTemporary}
+    listed = spark.catalog.listTables(catalog.database)
+    kinds = {table.name: table.tableType for table in listed if not table.isTemporary}
     assert kinds == {
         **{schemas.catalog_name(source): "EXTERNAL" for source in schemas.SOURCES},
         **{view.name: "VIEW" for view in views.VIEWS},

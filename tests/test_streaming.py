@@ -52,7 +52,8 @@ def order(order_id, *pairs, at=None):
 
 def invoice(invoice_id, status=None, amount=None, at=None):
     payment = {"amount": None if amount is None else Decimal(amount)}
-    return dict(tenant_id="t", order_id="o", invoice_id=invoice_id, status=status, payment_details=payment, created_at=at)
+    key = {"tenant_id": "t", "order_id": "o", "invoice_id": invoice_id}
+    return key | {"status": status, "payment_details": payment, "created_at": at}
 
 
 def test_pages_are_ingested_once_and_unreadable_ones_set_aside(spark, deliver, tmp_path):
@@ -61,7 +62,8 @@ def test_pages_are_ingested_once_and_unreadable_ones_set_aside(spark, deliver, t
 
     document = tagged(tenant_id="ñ", order_id="o", created_at="1970-01-02") | {"lots": {"NS": ["1"]}}
     # The cut-off page is made up for the test.
-    deliver(PageIngest, pages=[page(1, "orders", json.dumps({"Items": [document] * 2})), page(2, "orders", '{"Items":[')])
+    first = [page(1, "orders", json.dumps({"Items": [document] * 2})), page(2, "orders", '{"Items":[')]
+    deliver(PageIngest, pages=first)
     later = [page(3, "billing", json.dumps({"Items": [tagged(invoice_id="i"), 5]})), page(4, "billing", '{"Items":[]}')]
     assert_same_rows(
         deliver(PageIngest, pages=later, crash=True),
@@ -101,7 +103,8 @@ def test_orders_and_invoices_match_in_either_order_within_a_week(deliver):
 
 def test_price_alerts_name_every_item_off_the_list(spark, deliver):
     prices = [("a", Decimal(4)), ("a", Decimal(5)), ("b", None)]
-    products = source_table(spark, "products", [dict(tenant_id="t", product_id=key, price=price) for key, price in prices])
+    catalog = [{"tenant_id": "t", "product_id": product_id, "price": price} for product_id, price in prices]
+    products = source_table(spark, "products", catalog)
     deliver(feeds.PriceAlerts, products, orders=[order("o1", ("", 1), ("a", 5), ("a", 4), ("a", None))])
     alerts = deliver(feeds.PriceAlerts, products, orders=[order("o2", ("a", 6), ("b", 1), ("c", 1))], crash=True)
     assert_same_rows(
@@ -152,4 +155,5 @@ def test_late_reports_correct_their_windows(deliver):
     deliver(summaries.SalesWindows, reports=[report(utc(2024, 3, 12), 1), report(None, 50)])
     windows = deliver(summaries.SalesWindows, reports=[report(utc(2024, 3, 9, 23, 59, 59), 10)], crash=True)
     sales = {day: 10 * (day <= 9) + (day >= 6) for day in range(3, 13)}
-    assert_same_rows(windows, [(None, utc(2024, 3, day), 1 + (total == 11), total, None) for day, total in sales.items()])
+    expected = [(None, utc(2024, 3, day), 1 + (total == 11), total, None) for day, total in sales.items()]
+    assert_same_rows(windows, expected)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.operators.frames import with_doubles
-from tillhouse.operators.unnest import order_lines, order_products, units_sold
+from tillhouse.operators.unnest import order_lines, units_sold, valid_pairs
 from tillhouse.plans.flatten import flatten
 from tillhouse.sources.tables import read_source
 
@@ -22,7 +22,7 @@ def order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct pairs of an order and a valid product in it, whatever the tenant."""
-    return order_products(read_source(spark, data_dir, "orders"))
+    return valid_pairs(read_source(spark, data_dir, "orders")).distinct()
 
 
 def orders_per_status(spark: SparkSession, data_dir: str) -> DataFrame:

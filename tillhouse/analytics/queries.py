@@ -16,7 +16,8 @@ REPORTING_DAY = date(2025, 1, 1)
 
 def price_list_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the price list as files in one global order, and return the export."""
-    return with_doubles(products.export_price_list(read_source(spark, data_dir, "products"), run_folder(spark, "export")))
+    catalog = read_source(spark, data_dir, "products")
+    return with_doubles(products.export_price_list(catalog, run_folder(spark, "export")))
 
 
 def order_line_facts(spark: SparkSession, data_dir: str) -> DataFrame:

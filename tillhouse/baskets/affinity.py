@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.cooccurrence import frequent_itemsets, frequent_pairs, with_item_counts
 from tillhouse.operators.graph import connected_components, page_rank
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.unnest import order_products
+from tillhouse.operators.unnest import valid_pairs
 from tillhouse.workspace import checkpointed
 
 
@@ -47,7 +47,7 @@ def centrality(orders: DataFrame, min_baskets: int = 2, iterations: int = 20) ->
 
 
 def _memberships(orders: DataFrame) -> DataFrame:
-    return checkpointed(order_products(orders.dropna(subset=["order_id"])).toDF("basket", "item"))
+    return checkpointed(valid_pairs(orders.dropna(subset=["order_id"])).distinct().toDF("basket", "item"))
 
 
 def _links(memberships: DataFrame, min_baskets: int) -> DataFrame:

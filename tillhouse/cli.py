@@ -5,6 +5,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -91,8 +92,14 @@ def _views(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
-    lake, catalog = Lake(spark, options.lake), Catalog(spark, options.database)
-    results = refresh.refresh_all(_pages(spark, options), lake, catalog, _warehouse(spark, options), _targets(options))
+    results = refresh.refresh_all(
+        _pages(spark, options),
+        Lake(spark, options.lake, options.chunk_rows),
+        Catalog(spark, options.database),
+        _warehouse(spark, options),
+        _targets(options),
+        options.time_format,
+    )
     return _show_results(spark, results)
 
 
@@ -106,7 +113,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job_type, stream_schemas = STREAMS[options.name]
-    streams = [read_arrivals(spark, folder, schema) for folder, schema in zip(options.inputs, stream_schemas, strict=False)]
+    streams = [read_arrivals(spark, *source) for source in zip(options.inputs, stream_schemas, strict=False)]
     fixed = [spark.read.parquet(path) for path in options.inputs[len(streams) :]]
     job_type(spark, options.folder).start(*streams, *fixed, interval=options.every).awaitTermination()
 
@@ -123,7 +130,8 @@ def _pages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _targets(options: argparse.Namespace) -> Sequence[schemas.Target]:
-    return schemas.KEYED_TARGETS if options.keyed else schemas.TARGETS
+    targets = map(schemas.keyed, schemas.TARGETS) if options.keyed else schemas.TARGETS
+    return [replace(target, strict=options.strict) for target in targets]
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
@@ -162,17 +170,18 @@ def _parser() -> argparse.ArgumentParser:
     scans.add_argument("--table", help="only this table")
     scans.add_argument("--scan", type=int, help="only this scan")
     scans.add_argument("--lake", required=True, help="the lake's root folder")
+    scans.add_argument("--chunk-rows", type=int, default=DEFAULT_CHUNK_ROWS, help="the most lines in one file")
+    scans.add_argument("--time-format", action="append", default=[], help="another pattern for created_at")
 
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--warehouse", required=True, help="a JDBC URL, or a database in Spark's catalog")
     target.add_argument("--log", required=True, help="the folder for rejected, flagged and refused rows")
     target.add_argument("--create-tables", action="store_true", help="create warehouse tables that do not exist")
     target.add_argument("--keyed", action="store_true", help="load each key only once, so that reruns are safe")
+    target.add_argument("--strict", action="store_true", help="load nothing into a table that has a rejected row")
 
     added = command("ingest", _ingest, "Snapshot scans into the lake", scans)
     added.add_argument("--current", action="store_true", help="replace the current folders instead of archiving")
-    added.add_argument("--chunk-rows", type=int, default=DEFAULT_CHUNK_ROWS, help="the most lines in one file")
-    added.add_argument("--time-format", action="append", default=[], help="another pattern for created_at")
 
     origin = command("load", _load, "Load the six warehouse tables", target).add_mutually_exclusive_group(required=True)
     origin.add_argument("--database", help="from the nested tables in this database")

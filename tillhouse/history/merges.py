@@ -66,5 +66,6 @@ def upsert_stock(batch: DataFrame, table: KeyedTable, rejects_folder: str) -> No
 
     incoming = checkpointed(current_stock(batch))
     stored = table.read(keys=incoming).select(*PRODUCT_KEY, staleness().alias("to_beat"))
-    newer = incoming.join(stored, PRODUCT_KEY, "left").where(F.col("to_beat").isNull() | (staleness() < F.col("to_beat")))
+    to_beat = F.col("to_beat")
+    newer = incoming.join(stored, PRODUCT_KEY, "left").where(to_beat.isNull() | (staleness() < to_beat))
     table.upsert(newer, (table.version() or 0) + 1)

@@ -30,7 +30,8 @@ def weekly_sales_forecast(reports: DataFrame, min_days: int = 28) -> DataFrame:
         .agg(
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
-            F.struct(F.sum(sales).alias("sales"), F.sum(sales * F.col("day").cast("int")).alias("moment")).alias("sums"),
+            F.sum(sales).alias("sales"),
+            F.sum(sales * F.col("day").cast("int")).alias("moment"),
         )
     )
     series = (
@@ -38,7 +39,7 @@ def weekly_sales_forecast(reports: DataFrame, min_days: int = 28) -> DataFrame:
         .agg(
             F.min("first_day").alias("first_day"),
             F.max("last_day").alias("last_day"),
-            F.map_from_entries(F.collect_list(F.struct("weekday", "sums"))).alias("by_weekday"),
+            F.map_from_entries(F.collect_list(F.struct("weekday", F.struct("sales", "moment")))).alias("by_weekday"),
         )
         .where(F.col("last_day") - F.col("first_day") + 1 >= max(min_days, WEEK + 1))
     )

@@ -47,8 +47,9 @@ def recommend(orders: DataFrame, train_before: date, count: int = 5) -> DataFram
     suggested = lookup(purchases, rules, _PLACE_KEY, "inner").select(
         *CUSTOMER_KEY, F.col("next").alias("place"), "confidence"
     )
+    popular = _popular_places(purchases, customers, count)
     candidates = (
-        union_all([suggested, _popular_places(purchases, customers, count), purchases.withColumn("bought", F.lit(True))])
+        union_all([suggested, popular, purchases.withColumn("bought", F.lit(True))])
         .groupBy(*CUSTOMER_KEY, "place")
         .agg(F.zeroifnull(F.sum("confidence")).alias("affinity"), F.count("bought").alias("bought"))
         .where(F.col("bought") == 0)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, lookup, size_in_bytes
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.workspace import checkpointed
 
@@ -31,9 +31,11 @@ def frequent_pairs(memberships: DataFrame, min_baskets: int, block_size: int = B
     square of its size.
     """
     large = checkpointed(_basket_sizes(memberships).where(F.col("size") > block_size))
-    if large.isEmpty():
+    large_bytes = size_in_bytes(large)
+    if not large_bytes:
         return _count_pairs(_pairs_of_small_baskets(memberships)).where(F.col("baskets") >= min_baskets)
 
+    large = broadcast_if_small(large, large_bytes)
     in_large = checkpointed(lookup(memberships, large, ["basket"], "inner"))
     largest_first = [F.desc("size"), F.asc("basket")]
     set_aside = top_per_group(in_large, ["item"], largest_first, min_baskets - 1, "place").select("basket", "item")

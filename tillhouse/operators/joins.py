@@ -9,6 +9,19 @@ from tillhouse.functions.times import period_no
 from tillhouse.operators.frames import union_all, with_computed
 from tillhouse.workspace import checkpointed
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+
+def size_in_bytes(rows: DataFrame) -> int:
+    """Roughly how much memory the rows take, measured by a Spark job. It is 0 only if there are none."""
+    as_text = F.struct("*").cast("string")
+    return rows.select(F.zeroifnull(F.sum(F.octet_length(as_text) + 16 * len(rows.columns)))).first()[0]
+
+
+def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark `rows` for broadcast if they were measured to be small, which saves shuffling what they are joined to."""
+    return F.broadcast(rows) if measured_bytes <= MAX_BROADCAST_BYTES else rows
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join `facts`, which may be skewed on `key`, to `dimension`. Null keys match nothing.
@@ -44,9 +57,11 @@ def as_of_join(
     values = [name for name in readings.columns if name not in (*key, time)]
     stored = checkpointed(readings.dropna(subset=[*key, time]).select(*key, F.struct(time, *values).alias("_reading")))
     busy = checkpointed(stored.groupBy(*key).count().where(F.col("count") > max_listed).select(*key))
-    if busy.isEmpty():
+    busy_bytes = size_in_bytes(busy)
+    if not busy_bytes:
         matched = _match_from_lists(events, stored, key, time)
     else:
+        busy = broadcast_if_small(busy, busy_bytes)
         from_lists = _match_from_lists(events, lookup(stored, busy, key, "left_anti"), key, time)
         busy_events, busy_readings = (lookup(rows, busy, key, "left_semi") for rows in (events, stored))
         matched = from_lists.unionByName(_match_on_timeline(busy_events, busy_readings, key, time, period_seconds))

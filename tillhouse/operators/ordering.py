@@ -30,17 +30,19 @@ def with_running_sums(rows: DataFrame, order: Sequence[Column], **sums: RunningS
     The table is cut into blocks by range and checkpointed, because the cut points are sampled and a retry must
     not move them. Each block then sums its own rows, starting from the total of the blocks before it.
     """
-    block_count = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_BLOCKS)
+    # Left to itself, adaptive execution fits the number of blocks to the data.
+    most_blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fixed_count = [MAX_BLOCKS] if most_blocks > MAX_BLOCKS else []
     # Equal rows are first told apart by the partition they come from, which a retry cannot change, so a long run
     # of them can span blocks. Inside its block, every row then gets a place of its own.
     total_order = [*order, F.col("_tie")]
     blocks = checkpointed(
         rows.withColumn("_tie", F.spark_partition_id())
-        .repartitionByRange(block_count, *total_order)
+        .repartitionByRange(*fixed_count, *total_order)
         .withColumns({"_block": F.spark_partition_id(), "_tie": F.monotonically_increasing_id()})
     )
 
-    result = blocks.repartitionById(block_count, "_block")
+    result = blocks.repartitionById(max(blocks.rdd.getNumPartitions(), 1), "_block")
     for name, running in sums.items():
         amount = F.col(running.of) if running.of else F.lit(1)
         so_far = (

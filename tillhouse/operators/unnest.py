@@ -9,7 +9,8 @@ from tillhouse.functions.items import valid_products
 def order_lines(orders: DataFrame, *keep: str | Column) -> DataFrame:
     """The `keep` columns of each order with `item_no` (from 1), `product_id` and `price`."""
     items = orders.select(*keep, F.posexplode("items").alias("index", "item"))
-    return items.select("*", (F.col("index") + 1).alias("item_no"), "item.product_id", "item.price").drop("index", "item")
+    item_no = (F.col("index") + 1).alias("item_no")
+    return items.select("*", item_no, "item.product_id", "item.price").drop("index", "item")
 
 
 def units_sold(orders: DataFrame, *keep: str | Column) -> DataFrame:
@@ -17,6 +18,6 @@ def units_sold(orders: DataFrame, *keep: str | Column) -> DataFrame:
     return orders.select(*keep, F.explode("items.product_id").alias("product_id"))
 
 
-def order_products(orders: DataFrame) -> DataFrame:
-    """The distinct (order_id, product_id) pairs of the valid items, whatever the tenant. Works on a stream too."""
-    return orders.select("order_id", F.explode(valid_products(F.col("items"))).alias("product_id")).distinct()
+def valid_pairs(orders: DataFrame) -> DataFrame:
+    """The `order_id` and `product_id` of every valid item, whatever the tenant."""
+    return orders.select("order_id", F.explode(valid_products(F.col("items"))).alias("product_id"))

@@ -160,7 +160,8 @@ account(target, rows_read, rows_loaded, rows_rejected, total) AS (
     UNION ALL
     SELECT 'Orders', count(*), count(*), 0, NULL FROM src_orders
     UNION ALL
-    SELECT 'OrderProductos', count(*), (SELECT count(*) FROM bridge), count(*) - (SELECT count(*) FROM valid_lines), NULL
+    SELECT 'OrderProductos', count(*), (SELECT count(*) FROM bridge),
+        count(*) - (SELECT count(*) FROM valid_lines), NULL
     FROM lines
 )
 SELECT target, if(rows_loaded = 0, 'skipped', 'loaded') AS status, * EXCLUDE (target) FROM account

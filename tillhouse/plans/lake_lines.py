@@ -10,13 +10,13 @@ from tillhouse.functions import tagged
 from tillhouse.functions.columns import let
 from tillhouse.functions.json_text import json_string
 from tillhouse.functions.times import parse_time
+from tillhouse.schemas import CREATED_AT
 
 # A table that has both of these attributes gets its payload moved to a side table.
 PAYLOAD = "data"
 PAYLOAD_KEY = "product_id"
 # The side table's column for a payload that is no map, and so has no leaves.
 UNFLATTENED = "_unflattened"
-CREATED_AT = "created_at"
 
 
 def document_record(document: Column, names: Column, json_names: Column, time_formats: Sequence[str] = ()) -> Column:

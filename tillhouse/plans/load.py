@@ -101,6 +101,8 @@ def load_target(source: DataFrame, target: Target, warehouse: Warehouse) -> Load
     )
     warehouse.log_issues(target.name, issues)
     counts = tally.get
+    if target.strict and counts["rejected"]:
+        raise ValueError(f"{counts['rejected']} rows were rejected, and {target.name} takes all rows or none")
 
     offered = rows.where(~rejected).select(*target.schema.names)
     is_empty = counts["read"] == counts["rejected"]

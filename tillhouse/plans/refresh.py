@@ -1,6 +1,6 @@
 """The whole chain in one call: newest scans, lake, catalog, warehouse and views."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -29,10 +29,15 @@ def load_from_lake(catalog: Catalog, warehouse: Warehouse, targets: Iterable[Tar
 
 
 def refresh_all(
-    pages: DataFrame, lake: Lake, catalog: Catalog, warehouse: Warehouse, targets: Iterable[Target] = TARGETS
+    pages: DataFrame,
+    lake: Lake,
+    catalog: Catalog,
+    warehouse: Warehouse,
+    targets: Iterable[Target] = TARGETS,
+    time_formats: Sequence[str] = (),
 ) -> list[LoadResult]:
     """Publish each table's newest scan, register it, deploy the views over it and append it to the warehouse."""
-    publish_newest(pages, lake)
+    publish_newest(pages, lake, time_formats=time_formats)
     register_lake(lake, catalog)
     deploy_views(catalog)
     return load_from_lake(catalog, warehouse, targets)

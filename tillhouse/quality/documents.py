@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions import tagged
 from tillhouse.functions.columns import comma_list, let
 from tillhouse.operators.frames import with_computed
-from tillhouse.plans.lake_lines import CREATED_AT, PAYLOAD, created_millis, payload_leaves
+from tillhouse.plans.lake_lines import PAYLOAD, created_millis, payload_leaves
+from tillhouse.schemas import CREATED_AT
 from tillhouse.sources.scan_pages import SNAPSHOT_KEY, documents, id_attribute, parsed_page
 
 SCALAR_TYPES = {"S": "string", "N": "number", "B": "binary", "BOOL": "boolean"}

@@ -13,7 +13,7 @@ from tillhouse.functions.items import item_problem
 from tillhouse.functions.numbers import is_number, to_double
 from tillhouse.operators.frames import union_all, with_computed
 from tillhouse.operators.unnest import order_lines
-from tillhouse.plans.flatten import ITEM_FIELDS, PAYMENT_FIELDS, REPORT_FIELDS, item_list
+from tillhouse.plans.flatten import PAYMENT_FIELDS, REPORT_FIELDS, item_list
 
 
 def payment_fields(billing: DataFrame) -> DataFrame:

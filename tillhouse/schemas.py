@@ -75,6 +75,9 @@ SOURCES = {
 ID_COLUMNS = {"reports": "report_id", "billing": "invoice_id", "orders": "order_id"}
 DEFAULT_ID_COLUMN = "product_id"
 
+# The one attribute that the ingest parses as a time.
+CREATED_AT = "created_at"
+
 PRODUCT_KEY = ["tenant_id", "product_id"]
 ORDER_KEY = ["tenant_id", "order_id"]
 INVOICE_KEY = ["tenant_id", "invoice_id"]
@@ -110,6 +113,8 @@ class Target:
     # Whether equal rows within one load collapse into one.
     distinct: bool = False
     constraints: Constraints | None = None
+    # Whether one rejected row fails the table's whole load.
+    strict: bool = False
 
 
 REPORTS = Target("Reports", "reports", struct(tenant_id=TEXT, report_id=TEXT, total_sales=MONEY, total_items=COUNT))
@@ -132,6 +137,3 @@ def keyed(target: Target) -> Target:
     own_id = ID_COLUMNS.get(target.source, DEFAULT_ID_COLUMN)
     key = target.schema.names if target.distinct else ["tenant_id", own_id]
     return replace(target, constraints=Constraints(key=tuple(key)))
-
-
-KEYED_TARGETS = tuple(map(keyed, TARGETS))

@@ -17,8 +17,8 @@ class KeyedTable:
 
     A commit appears completely or not at all and never alters an earlier one, so a stopped job leaves the previous
     version readable. Committing a version again does nothing, which makes replays safe. An upsert writes only
-    its own rows; after `max_changes` of them the next one writes the whole table, to keep reads short.
-    One job at a time may write.
+    its own rows; after `max_changes` of them the next one writes the whole table, to keep reads short. The newest
+    version and the one before it can always be read. One job at a time may write.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], max_changes: int = 16):
@@ -50,9 +50,13 @@ class KeyedTable:
         return self._live(rows if len(folders) == 1 else self._newest_per_key(rows))
 
     def replace(self, rows: DataFrame, version: int) -> None:
-        """Commit `rows` as the whole table."""
-        if not self.has_version(version):
-            self._commit(self._stamped(rows, version), version, _WHOLE)
+        """Commit `rows` as the whole table. Commits that even the previous version does not need are set aside."""
+        if self.has_version(version):
+            return
+        outdated = set(self._commits().values()) - set(self._folders())
+        self._commit(self._stamped(rows, version), version, _WHOLE)
+        for folder in outdated:
+            self._storage.set_aside(folder)
 
     def upsert(self, rows: DataFrame, version: int, remove_if: Column | None = None) -> None:
         """Commit changed rows, at most one per key. Those that meet `remove_if` take their key out instead."""

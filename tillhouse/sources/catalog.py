@@ -60,8 +60,8 @@ class Catalog:
         table = self.identifier(name)
         declared = f"({columns})" if columns else ""
         # The catalog would take a relative path as relative to the database's folder.
-        location = sql_string(Storage(self.spark, path).root)
-        definition = f"{table} {declared} USING {file_format} OPTIONS (path {location})"
+        files = Storage(self.spark, path)
+        definition = f"{table} {declared} USING {file_format} OPTIONS (path {sql_string(files.root)})"
         if not self.database:
             self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {definition}")
             return
@@ -71,6 +71,9 @@ class Catalog:
                 raise ValueError(f"{table} exists and is not an external table")
             self.spark.sql(f"DROP TABLE {table}")
         self.spark.sql(f"CREATE TABLE {definition}")
+        if files.glob("*=*"):
+            # A partitioned table looks empty until the catalog has been told about its partitions.
+            self.spark.catalog.recoverPartitions(table)
 
     def register_source(self, data_dir: str, source: str) -> None:
         """Register one nested table of a data folder under its catalog name."""
@@ -124,8 +127,8 @@ def _convert(value: str, data_type: DataType, parse_numbers: bool) -> str:
         case StructType():
             members = f"try_cast({value} AS struct<{untyped_columns(data_type)}>)"
             fields = [
-                f"{sql_string(field.name)}, {_convert(f'{members}.{quoted(field.name)}', field.dataType, parse_numbers)}"
-                for field in data_type
+                f"{sql_string(name)}, " + _convert(f"{members}.{quoted(name)}", data_type[name].dataType, parse_numbers)
+                for name in data_type.names
             ]
             return f"CASE WHEN {members} IS NOT NULL THEN named_struct({', '.join(fields)}) END"
         case ArrayType():

@@ -7,9 +7,9 @@ from tillhouse.analytics.products import list_prices
 from tillhouse.functions.items import item_problem
 from tillhouse.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, period_no
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.unnest import order_lines, order_products
+from tillhouse.operators.unnest import order_lines, valid_pairs
 from tillhouse.schemas import ORDER_KEY, PRODUCT_KEY
-from tillhouse.streaming.job import AppendJob
+from tillhouse.streaming.job import AppendJob, first_occurrences
 from tillhouse.workspace import checkpointed
 
 MAX_BILLING_DELAY_SECONDS = 7 * SECONDS_PER_DAY
@@ -21,7 +21,7 @@ class OrderProducts(AppendJob):
     schema = "order_id string, product_id string"
 
     def new_rows(self, orders: DataFrame) -> DataFrame:
-        return order_products(orders)
+        return first_occurrences(valid_pairs(orders))
 
 
 class InvoiceMatches(AppendJob):
@@ -34,8 +34,8 @@ class InvoiceMatches(AppendJob):
 
     def new_rows(self, orders: DataFrame, billing: DataFrame) -> DataFrame:
         # Repeats are dropped before the join, where they would multiply each other.
-        ordered = orders.select(*ORDER_KEY, F.col("created_at").alias("ordered_at")).dropna().distinct()
-        invoiced = billing.select(*ORDER_KEY, "invoice_id", F.col("created_at").alias("invoiced_at")).dropna().distinct()
+        ordered = first_occurrences(orders.selectExpr(*ORDER_KEY, "created_at AS ordered_at").dropna())
+        invoiced = first_occurrences(billing.selectExpr(*ORDER_KEY, "invoice_id", "created_at AS invoiced_at").dropna())
 
         # An invoice falls in its order's week or the next. With the week in the key, an order id that is used over
         # and over spreads across tasks, and only rows that are close in time are compared.

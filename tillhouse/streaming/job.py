@@ -4,13 +4,14 @@ No job sets a watermark. Records come weeks late and must still count, so state
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillhouse.session import default_settings
 from tillhouse.sinks.keyed_table import KeyedTable
 
 # Used where the session does not choose otherwise.
@@ -19,6 +20,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 DEFAULT_BATCH_BYTES = 64 * 2**30
@@ -33,6 +36,21 @@ def read_arrivals(
     return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
+def first_occurrences(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once.
+
+    Unlike in a batch, Spark's deduplication of a stream does not combine before its shuffle, so all copies of a hot
+    row would go to one task. They are thinned out first, within each Arrow batch.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return stream.mapInArrow(without_copies, stream.schema).distinct()
+
+
 class StreamJob(ABC):
     """A job that keeps its progress and its output under `folder`. Started again, it goes on where it stopped."""
 
@@ -52,7 +70,8 @@ class StreamJob(ABC):
         """Run a batch every `interval`, such as `1 minute`. Without one, handle what has arrived and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)
-        with _defaults(self.spark, STATE_SETTINGS):
+        # The query copies the session's settings when it starts.
+        with default_settings(self.spark, STATE_SETTINGS):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> None:
@@ -106,16 +125,3 @@ class UpsertJob(StreamJob):
             changed.write.format("noop").mode("append").save()
         else:
             table.upsert(changed, batch_no, self.remove_if())
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset. A query copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

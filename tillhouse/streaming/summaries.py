@@ -20,7 +20,9 @@ INVOICE_STAGES = ["OTHER", "PENDING", "FAILED", "PAID", "REFUNDED"]
 class ProductTotals(UpsertJob):
     """Units, revenue and the latest sale per tenant and product, from a stream of orders."""
 
-    schema = "tenant_id string, product_id string, total_sold bigint, total_revenue decimal(28,2), last_sold_at timestamp"
+    schema = (
+        "tenant_id string, product_id string, total_sold bigint, total_revenue decimal(28,2), last_sold_at timestamp"
+    )
     key = PRODUCT_KEY
 
     def aggregate(self, orders: DataFrame) -> DataFrame:
