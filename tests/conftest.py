@@ -8,11 +8,14 @@ from tillhouse.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session. Its time zone has daylight saving and a half-hour offset, to expose any reliance on it."""
+    """A local session that retries a failed task once.
+
+    Its time zone has daylight saving and a half-hour offset, to expose any reliance on it.
+    """
     home = tmp_path_factory.mktemp("spark")
     session = build_session(
         "tillhouse-tests",
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -70,3 +70,8 @@ def test_stream_catches_up_and_stops(spark, run, odd_dir, tmp_path):
     inputs = [tmp_path / "inbox", f"{odd_dir}/src_products.parquet"]
     assert run("stream", "price-alerts", *inputs, "--folder", tmp_path / "job") == 0
     assert not spark.read.parquet(str(tmp_path / "job" / "table")).isEmpty()
+
+
+def test_stream_says_which_inputs_it_takes(run, tmp_path):
+    with pytest.raises(SystemExit, match="orders, billing"):
+        run("stream", "invoice-matches", tmp_path, "--folder", tmp_path / "job")

@@ -214,6 +214,22 @@ def test_keyed_table_takes_each_key_once_across_runs(spark, warehouse):
     assert_same_rows(reasons, [("duplicate_key", 5), ("null_value", 1), ("too_long", 1)])
 
 
+def test_rows_that_the_database_would_refuse_are_kept_out_and_the_rest_load(spark, jdbc_warehouse):
+    jdbc_warehouse.execute(
+        "CREATE TABLE Productos (tenant_id VARCHAR(9), product_id VARCHAR(9), name VARCHAR(4) NOT NULL,"
+        " price DECIMAL(5, 2), description CLOB, note INT DEFAULT 1 NOT NULL, PRIMARY KEY (tenant_id, product_id))"
+    )
+    offered = [("a", "fits", "999.99")] * 2 + [("b", "wider", "1"), ("c", None, "1"), ("d", "", "1000")]
+    rows = [dict(tenant_id="t", product_id=key, name=name, price=Decimal(price)) for key, name, price in offered]
+    result = load_target(source_table(spark, "products", rows), schemas.PRODUCTS, jdbc_warehouse)
+
+    assert (result.status, result.rows_loaded) == ("loaded", 1)
+    assert_same_rows(
+        jdbc_warehouse.refused("Productos").select("product_id", "reason"),
+        [("a", "duplicate_key"), ("b", "too_long"), ("c", "null_value"), ("d", "out_of_range")],
+    )
+
+
 def test_jdbc_batch_is_loaded_completely_or_not_at_all(spark, jdbc_warehouse):
     jdbc_warehouse.execute("CREATE TABLE Stock (units BIGINT CHECK (units < 99))")
     with pytest.raises(Exception, match="check constraint"):

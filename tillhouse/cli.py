@@ -40,17 +40,18 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 DUMP_READERS = {"pages": scan_pages.read_page_files, "items": scan_pages.read_item_files}
 
-# Each job with the schemas of the streams that it takes. Any inputs after those are fixed tables.
+# Each job, with the sources that it reads as streams and those that it reads as fixed tables.
 STREAMS = {
-    "ingest": (PageIngest, [schemas.SCAN_PAGES]),
-    "order-products": (feeds.OrderProducts, [schemas.SOURCES["orders"]]),
-    "invoice-matches": (feeds.InvoiceMatches, [schemas.SOURCES["orders"], schemas.SOURCES["billing"]]),
-    "price-alerts": (feeds.PriceAlerts, [schemas.SOURCES["orders"]]),
-    "product-totals": (summaries.ProductTotals, [schemas.SOURCES["orders"]]),
-    "billing-status": (summaries.BillingStatus, [schemas.SOURCES["billing"]]),
-    "low-stock": (summaries.LowStockList, [schemas.SOURCES["inventory"]]),
-    "sales-windows": (summaries.SalesWindows, [schemas.SOURCES["reports"]]),
+    "ingest": (PageIngest, ["pages"], []),
+    "order-products": (feeds.OrderProducts, ["orders"], []),
+    "invoice-matches": (feeds.InvoiceMatches, ["orders", "billing"], []),
+    "price-alerts": (feeds.PriceAlerts, ["orders"], ["products"]),
+    "product-totals": (summaries.ProductTotals, ["orders"], []),
+    "billing-status": (summaries.BillingStatus, ["billing"], []),
+    "low-stock": (summaries.LowStockList, ["inventory"], []),
+    "sales-windows": (summaries.SalesWindows, ["reports"], []),
 }
+STREAM_SCHEMAS = {**schemas.SOURCES, "pages": schemas.SCAN_PAGES}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -112,9 +113,13 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    job_type, stream_schemas = STREAMS[options.name]
-    streams = [read_arrivals(spark, *source) for source in zip(options.inputs, stream_schemas, strict=False)]
-    fixed = [spark.read.parquet(path) for path in options.inputs[len(streams) :]]
+    job_type, streamed, unchanging = STREAMS[options.name]
+    sources = streamed + unchanging
+    if len(options.inputs) != len(sources):
+        raise SystemExit(f"{options.name} takes one input each for: {', '.join(sources)}")
+    paths = dict(zip(sources, options.inputs, strict=True))
+    streams = [read_arrivals(spark, paths[source], STREAM_SCHEMAS[source]) for source in streamed]
+    fixed = [spark.read.parquet(paths[source]) for source in unchanging]
     job_type(spark, options.folder).start(*streams, *fixed, interval=options.every).awaitTermination()
 
 

@@ -1,17 +1,19 @@
 """Invoices that do not fit their tenant's usual billing.
 
 Each aspect of an invoice gets a surprise: minus the logarithm of how likely the tenant is to produce something
-that unusual. Surprises add up to the score, so a score of 14 is roughly a one-in-a-million invoice.
+that unusual. The surprises add up to the score.
 
-- `amount` and `delay` (from order to invoice): distance from the tenant's median on a logarithmic scale.
-  Medians and percentiles are used because the anomalies themselves would distort a mean.
+- `amount`: its distance from the tenant's median, on a logarithmic scale.
+- `delay`: the same for the time from order to invoice, plus how rarely an invoice comes before its order.
 - `method`: how rarely the tenant is paid that way.
 - `order_total`: how rarely the tenant's invoices miss their order's total or have no order, and by how much.
+
+Habits are learned as medians and deciles, because the anomalies themselves would distort a mean.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.billing import order_totals
@@ -21,33 +23,41 @@ from tillhouse.operators.ordering import RunningSum, with_running_sums
 from tillhouse.schemas import ORDER_KEY
 from tillhouse.workspace import checkpointed
 
+# An ordinary invoice scores about 4.
 ALERT_SCORE = 14.0
 # A tenant's habits are blended with this many invoices' worth of the platform's, which steadies small tenants.
 PRIOR_INVOICES = 10
 # The least spread assumed on the logarithmic scale, for tenants who always bill alike.
 MIN_SPREAD = 0.1
+# Every time that amount and order total differ by this factor again, the surprise grows by 1.
+MISMATCH_FACTOR = 1.5
 
 ASPECTS = ("amount", "delay", "method", "order_total")
 
+_CATEGORIES = ("method", "order_fit", "before_order")
+_MEASURES = ("log_amount", "log_delay")
+
 
 def rank_invoices(billing: DataFrame, orders: DataFrame, alert_score: float = ALERT_SCORE) -> DataFrame:
     """Every distinct invoice row, ranked from the most unusual, with its score and the aspect that stands out."""
     invoices = checkpointed(_with_orders(billing, orders))
-    rows = _with_distance_surprises(invoices, {"amount": F.col("amount"), "delay": F.col("delay_hours") * 60})
-    rows = _with_rarity_surprise(rows, invoices, "method", "method")
-    rows = _with_rarity_surprise(rows, invoices, "order_total", "order_fit")
-    gap = F.zeroifnull(F.abs(_compressed(F.col("amount")) - _compressed(F.col("order_total"))))
-    rows = rows.withColumn("order_total_surprise", F.col("order_total_surprise") + gap)
-
-    surprises = {aspect: F.col(f"{aspect}_surprise") for aspect in ASPECTS}
+    platform = invoices.select(*_deciles(), F.count("*").alias("invoices")).first()
+    mismatch = F.abs(F.col("log_amount") - _compressed(F.col("order_total"))) / math.log(MISMATCH_FACTOR)
+    surprises = {
+        "amount": _distance("log_amount", platform),
+        "delay": _distance("log_delay", platform) + F.col("before_order_rarity"),
+        "method": F.col("method_rarity"),
+        "order_total": F.col("order_fit_rarity") + F.zeroifnull(mismatch),
+    }
     strongest = F.greatest(
-        *[F.struct(surprise.alias("surprise"), F.lit(aspect).alias("aspect")) for aspect, surprise in surprises.items()]
+        *[F.struct(surprises[name].alias("surprise"), F.lit(name).alias("aspect")) for name in ASPECTS]
     )
+
     shown = ["tenant_id", "invoice_id", "order_id", "method", "amount", "order_total", "delay_hours"]
-    scored = rows.select(
+    scored = lookup(invoices, _habits(invoices, platform), ["peer_group", *_CATEGORIES]).select(
         *shown, F.round(sum(surprises.values()), 4).alias("score"), strongest["aspect"].alias("main_reason")
     )
-    ranked = with_running_sums(checkpointed(scored), [F.desc("score"), *map(F.asc, shown)], anomaly_rank=RunningSum())
+    ranked = with_running_sums(scored, [F.desc("score"), *map(F.asc, shown)], anomaly_rank=RunningSum())
     return ranked.select("anomaly_rank", *scored.columns, (F.col("score") >= alert_score).alias("needs_attention"))
 
 
@@ -56,6 +66,7 @@ def _with_orders(billing: DataFrame, orders: DataFrame) -> DataFrame:
         *ORDER_KEY, "invoice_id", payment_method().alias("method"), "payment_details.amount", "created_at"
     ).distinct()
     amount, total = F.col("amount"), F.col("order_total")
+    delay_minutes = (F.unix_seconds("created_at") - F.unix_seconds("ordered_at")) / 60
     order_fit = (
         F.when(total.isNull(), "no_order")
         .when(amount.isNull(), "no_amount")
@@ -65,10 +76,13 @@ def _with_orders(billing: DataFrame, orders: DataFrame) -> DataFrame:
     )
     return lookup(invoices, order_totals(orders), ORDER_KEY).withColumns(
         {
-            "delay_hours": (F.unix_seconds("created_at") - F.unix_seconds("ordered_at")) / 3600,
-            "order_fit": order_fit,
             # Invoices without a tenant are compared with each other.
             "peer_group": F.coalesce("tenant_id", F.lit("")),
+            "delay_hours": delay_minutes / 60,
+            "order_fit": order_fit,
+            "before_order": (delay_minutes < 0).eqNullSafe(True),
+            "log_amount": _compressed(amount),
+            "log_delay": _compressed(delay_minutes),
         }
     )
 
@@ -78,27 +92,31 @@ def _compressed(value: Column) -> Column:
     return F.asinh(value.cast("double"))
 
 
-def _with_distance_surprises(invoices: DataFrame, measures: dict[str, Column]) -> DataFrame:
-    """Add `peers`, the size of the peer group, and each measure's surprise under a Laplace distribution."""
-    deciles = [
-        F.percentile_approx(_compressed(value), [0.1, 0.5, 0.9]).alias(f"{name}_deciles")
-        for name, value in measures.items()
-    ]
-    platform = invoices.select(*deciles).first()
-    habits = invoices.groupBy("peer_group").agg(F.count("*").alias("peers"), *deciles)
-    own_weight = F.col("peers") / (F.col("peers") + PRIOR_INVOICES)
+def _deciles() -> list[Column]:
+    return [F.percentile_approx(name, [0.1, 0.5, 0.9]).alias(f"{name}_deciles") for name in _MEASURES]
 
-    surprises = {}
-    for name, value in measures.items():
-        own, overall = F.col(f"{name}_deciles"), platform[f"{name}_deciles"] or [0.0] * 3
-        low, median, high = (own_weight * own[index] + (1 - own_weight) * overall[index] for index in range(3))
-        # A Laplace distribution's outer deciles lie ln(5) spreads from its median.
-        spread = F.greatest((high - low) / (2 * math.log(5)), F.lit(MIN_SPREAD))
-        surprises[f"{name}_surprise"] = F.zeroifnull(F.abs(_compressed(value) - median) / spread)
-    return lookup(invoices, habits, ["peer_group"]).withColumns(surprises)
 
+def _habits(invoices: DataFrame, platform: Row) -> DataFrame:
+    """Per peer group and combination of categories: the rarity of each, and the group's size and deciles."""
+    combinations = checkpointed(invoices.groupBy("peer_group", *_CATEGORIES).count())
+    groups = invoices.groupBy("peer_group").agg(F.count("*").alias("peers"), *_deciles())
+    habits = lookup(combinations, groups, ["peer_group"])
+    for name in _CATEGORIES:
+        own = combinations.groupBy("peer_group", name).agg(F.sum("count").alias("own_uses"))
+        overall = combinations.groupBy(name).agg((F.sum("count") / platform.invoices).alias("overall_share"))
+        # An invoice is left out of its own evidence, or it would vouch for itself in a small group.
+        uses = F.col("own_uses") - 1 + PRIOR_INVOICES * F.col("overall_share")
+        share = uses / (F.col("peers") - 1 + PRIOR_INVOICES)
+        habits = lookup(lookup(habits, own, ["peer_group", name]), overall, [name])
+        habits = habits.withColumn(f"{name}_rarity", -F.log(share)).drop("own_uses", "overall_share")
+    return habits
 
-def _with_rarity_surprise(rows: DataFrame, invoices: DataFrame, aspect: str, category: str) -> DataFrame:
-    uses = invoices.groupBy("peer_group", category).agg(F.count("*").alias("uses"))
-    surprise = F.log(F.col("peers") / F.col("uses"))
-    return lookup(rows, uses, ["peer_group", category]).withColumn(f"{aspect}_surprise", surprise).drop("uses")
+
+def _distance(measure: str, platform: Row) -> Column:
+    """A measure's surprise under a Laplace distribution. An unknown value gets the average one, which is 1."""
+    own, overall = F.col(f"{measure}_deciles"), platform[f"{measure}_deciles"] or [0.0] * 3
+    own_weight = F.col("peers") / (F.col("peers") + PRIOR_INVOICES)
+    low, median, high = (own_weight * own[index] + (1 - own_weight) * overall[index] for index in range(3))
+    # Such a distribution's outer deciles lie ln(5) spreads from its median.
+    spread = F.greatest((high - low) / (2 * math.log(5)), F.lit(MIN_SPREAD))
+    return F.coalesce(F.abs(F.col(measure) - median) / spread, F.lit(1.0))

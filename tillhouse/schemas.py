@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from decimal import Decimal
 
 from pyspark.sql.types import (
     ArrayType,
@@ -96,7 +97,7 @@ class Constraints:
     not_null: tuple[str, ...] = ()
     max_chars: Mapping[str, int] = field(default_factory=dict)
     # A value must be smaller than its bound, in absolute terms.
-    below: Mapping[str, float] = field(default_factory=dict)
+    below: Mapping[str, int | Decimal] = field(default_factory=dict)
     # Key columns may not be null, and a key is loaded only once.
     key: tuple[str, ...] = ()
     # Among new rows that share a key, the one lowest in these columns is loaded.
