@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.items import items_total
 from tillhouse.functions.times import utc_date
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import lookup
 from tillhouse.schemas import INVOICE_KEY, ORDER_KEY
+from tillhouse.workspace import checkpointed
 
 AMOUNT = "payment_details.amount"
 
@@ -50,16 +53,29 @@ def cube(billing: DataFrame) -> DataFrame:
 
     `totalled` tells a subtotal's null from a null value: it adds 4 for all tenants, 2 for all statuses and 1 for
     all methods.
+
+    Counting distinct orders in a cube shuffles every row eight times. Most orders have all their invoices in one
+    cell, where they simply add up, so they are summed first. Only the other orders keep their id in the cube.
     """
     dimensions = ["tenant_id", "status", "method"]
+    cell = F.struct(*dimensions)
+    rows = billing.select("tenant_id", "status", "order_id", "payment_details.*", F.lit(1).alias("invoices"))
+    totals = [F.sum(name).alias(name) for name in ("invoices", "amount")]
+    orders = checkpointed(
+        rows.groupBy("order_id", F.when(F.col("order_id").isNull(), cell).alias("cell_without_order")).agg(
+            F.min(cell).alias("cell"), (F.min(cell) == F.max(cell)).alias("in_one_cell"), *totals
+        )
+    )
+    summed = orders.where("in_one_cell").groupBy("cell").agg(F.count("order_id").alias("orders"), *totals)
+    others = lookup(rows, orders.where(~F.col("in_one_cell")).select("order_id"), ["order_id"], "left_semi")
     return (
-        billing.select("tenant_id", "status", "order_id", "payment_details.*")
+        union_all([summed.select("cell.*", "orders", "invoices", "amount"), others])
         .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("totalled"),
-            F.count("*").alias("total_transactions"),
+            F.sum("invoices").alias("total_transactions"),
             F.sum("amount").alias("total_amount"),
-            F.count_distinct("order_id").alias("orders_billed"),
+            (F.zeroifnull(F.sum("orders")) + F.count_distinct("order_id")).alias("orders_billed"),
         )
         .select("totalled", *dimensions, "total_transactions", "total_amount", "orders_billed")
     )

@@ -3,7 +3,7 @@
 Windows here hold one row per scan of a key, so they stay small however often the key repeats within a scan.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions import tagged
@@ -116,7 +116,7 @@ def price_history(pages: DataFrame) -> DataFrame:
     )
 
 
-def _key_history():
+def _key_history() -> WindowSpec:
     return Window.partitionBy("source_table", "tenant_id", "document_id").orderBy("scan_no")
 
 

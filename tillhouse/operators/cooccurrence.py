@@ -97,9 +97,13 @@ def _pairs_by_block(memberships: DataFrame, block_size: int) -> DataFrame:
 
 
 def _add_baskets_set_aside(pairs: DataFrame, set_aside: DataFrame, in_large: DataFrame, min_baskets: int) -> DataFrame:
+    # What was set aside is a part of `in_large`, so one measurement bounds all three tables that are looked up.
+    large_bytes = size_in_bytes(in_large)
+    held = broadcast_if_small(in_large.select("basket", "item", F.lit(True).alias("held")), large_bytes)
     for side in "ab":
         aside = set_aside.groupBy(F.col("item").alias(f"item_{side}")).agg(F.collect_list("basket").alias(side))
-        pairs = lookup(pairs, aside, [f"item_{side}"]).withColumn(side, F.coalesce(side, F.array()))
+        pairs = lookup(pairs, broadcast_if_small(aside, large_bytes), [f"item_{side}"])
+        pairs = pairs.withColumn(side, F.coalesce(side, F.array()))
 
     # A basket that one item set aside is shared if it also holds the other item.
     other_item = F.when(F.array_contains("a", F.col("basket")), F.col("item_b")).otherwise(F.col("item_a"))
@@ -110,7 +114,7 @@ def _add_baskets_set_aside(pairs: DataFrame, set_aside: DataFrame, in_large: Dat
         .select("item_a", "item_b", "baskets", "basket", other_item.alias("item"))
     )
     return (
-        lookup(questions, in_large.select("basket", "item", F.lit(True).alias("held")), ["basket", "item"])
+        lookup(questions, held, ["basket", "item"])
         .groupBy("item_a", "item_b")
         .agg((F.max("baskets") + F.count("held")).alias("baskets"))
         .where(F.col("baskets") >= min_baskets)

@@ -1,6 +1,6 @@
 """Iterative algorithms on an undirected graph, given as one row per edge between `node_a` and `node_b`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -49,7 +49,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def _lowest_draws(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's `group`: whichever of itself and its neighbours has the lowest hash in this pass."""
 
-    def draw(name: str):
+    def draw(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), name).alias("hash"), F.col(name).alias("id"))
 
     lowest = F.min(F.least(draw("node"), draw("neighbour")))

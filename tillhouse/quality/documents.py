@@ -46,26 +46,26 @@ def leaf_values(pages: DataFrame) -> DataFrame:
     def subscript(position: Column) -> Column:
         return F.concat(F.lit("["), position, F.lit("]"))
 
-    value, member_no = F.col("value"), F.col("member_index") + 1
-    in_set = member_no.isNotNull()
-    tag = F.when(in_set, F.substring(value, 3, 1)).otherwise(tagged.tag_of(value))
-    text = F.when(in_set, F.col("member")).when(F.col("tag").isin(*SCALAR_TYPES), tagged.scalar_text(value))
-    as_hex = F.lower(F.hex(F.try_to_binary("text", F.lit("base64"))))
-    place = ["page_id", "item_no"]
-    return (
+    value, place = F.col("value"), ["page_id", "item_no"]
+    own_tag = tagged.tag_of(value)
+    leaves = (
         documents(pages)
         .select(*place, F.explode("document").alias("path", "value"))
         .select(*place, F.inline(tagged.descendants(F.col("path"), value, subscript)))
-        .where(~tagged.tag_of(value).isin("M", "L") | value.isin('{"M":{}}', '{"L":[]}'))
-        .select("*", F.posexplode_outer(tagged.set_members(value)).alias("member_index", "member"))
-        .withColumn("tag", tag)
-        .withColumn("text", text)
-        .select(
-            *place,
-            F.concat_ws("", "path", subscript(member_no)).alias("attr_path"),
-            _translate(F.col("tag"), LEAF_TYPES).alias("value_type"),
-            F.when(F.col("tag") == "B", as_hex).otherwise(F.col("text")).alias("value_text"),
-        )
+        .where(~own_tag.isin("M", "L") | value.isin('{"M":{}}', '{"L":[]}'))
+        .withColumns({"tag": own_tag, "text": F.when(own_tag.isin(*SCALAR_TYPES), tagged.scalar_text(value))})
+        .select(*place, "path", "tag", "text", F.posexplode_outer(tagged.set_members(value)).alias("index", "member"))
+    )
+
+    # A member of an SS, NS or BS set is an S, N or B value.
+    tag = F.when(F.col("index").isNull(), F.col("tag")).otherwise(F.substring("tag", 1, 1))
+    text = F.coalesce("member", "text")
+    as_hex = F.lower(F.hex(F.try_to_binary(text, F.lit("base64"))))
+    return leaves.select(
+        *place,
+        F.concat_ws("", "path", subscript(F.col("index") + 1)).alias("attr_path"),
+        _translate(tag, LEAF_TYPES).alias("value_type"),
+        F.when(tag == "B", as_hex).otherwise(text).alias("value_text"),
     )
 
 
