@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.ui.showConsoleProgress": "false",
+            # Hundreds of small queries share generated code, and compiling it again costs more than running them.
+            "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
     session.sparkContext.setLogLevel("FATAL")

@@ -264,6 +264,14 @@ def test_quantile_estimates_are_amounts_near_the_right_position(spark, data_dir)
             assert first <= last and first - slack <= share * size <= last + slack
 
 
+def test_quantile_estimates_stay_close_for_far_more_invoices_than_a_sketch_holds(spark):
+    size = 1_000_003
+    shuffled = (F.col("id") * 7919 % size).alias("amount")
+    billing = spark.range(size).select(F.lit("t").alias("tenant_id"), F.struct(shuffled).alias("payment_details"))
+    expected = pytest.approx((size, 0.5 * size, 0.9 * size, 0.99 * size), abs=0.005 * size)
+    assert {row[0]: row[1:] for row in rows_of(estimates.invoice_quantiles(billing))} == {"t": expected, None: expected}
+
+
 def assert_heavy_sellers(found, units):
     total = units.total()
     estimated = {product: count for product, count, _ in found}

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import utc_month
@@ -11,13 +11,16 @@ from tillhouse.operators.unnest import units_sold
 # 2^14 HyperLogLog buckets: at most 16 KB per sketch, for a standard error of 0.8%.
 BUYER_SKETCH_BITS = 14
 
-# A quantile's position is off by at most 1 in this many rows.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size misplaces a quantile by less than 0.15% of the rows, 99 times out of 100.
+QUANTILE_SKETCH_SIZE = 2_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # A frequent-items sketch with M slots miscounts an item by at most 3.5 / M of all items.
 FREQUENT_ITEMS_ERROR = 3.5
 
+# A large scan has far more tasks than one task could merge sketches of, so they are first merged in this many lanes.
+MERGE_LANES = 256
+
 
 def buyer_sketches(orders: DataFrame) -> DataFrame:
     """One mergeable sketch of the buyers per tenant and month."""
@@ -37,12 +40,17 @@ def buyer_counts(sketches: DataFrame) -> DataFrame:
 
 def invoice_quantiles(billing: DataFrame) -> DataFrame:
     """The median and upper percentiles of invoice amounts per tenant, and overall under a null tenant."""
-    quantiles = F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    count = F.sum("invoices").alias("invoices")
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_double(merged, F.lit(list(QUANTILES.values())))
     return (
         billing.select("tenant_id", F.col("payment_details.amount").cast("double").alias("amount"))
         .dropna()
-        .rollup("tenant_id")
-        .agg(F.count("*").alias("invoices"), *[quantiles[index].alias(name) for index, name in enumerate(QUANTILES)])
+        .withColumn("lane", _merge_lane())
+        .groupingSets([["lane", "tenant_id"], ["lane"]], "lane", "tenant_id")
+        .agg(F.count("*").alias("invoices"), F.kll_sketch_agg_double("amount", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy("tenant_id")
+        .agg(count, *[quantiles[index].alias(name) for index, name in enumerate(QUANTILES)])
     )
 
 
@@ -53,13 +61,24 @@ def heavy_sellers(orders: DataFrame, share: float = 0.001) -> DataFrame:
     two limits. Orders are read once, and only sketches are shuffled.
     """
     tolerance = share / 4
-    slots = math.ceil(FREQUENT_ITEMS_ERROR / tolerance)
-    most_that_can_qualify = math.ceil(2 / share)
-    leaders = F.call_function("approx_top_k", F.col("product_id"), F.lit(most_that_can_qualify), F.lit(slots))
+    slots = F.lit(math.ceil(FREQUENT_ITEMS_ERROR / tolerance))
+    most_that_can_qualify = F.lit(math.ceil(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("product_id"), slots)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), slots)
+    leaders = F.call_function("approx_top_k_estimate", merged, most_that_can_qualify)
     return (
         units_sold(orders)
         .dropna()
-        .agg(leaders.alias("leaders"), F.count("*").alias("all_units"))
+        .withColumn("lane", _merge_lane())
+        .groupBy("lane")
+        .agg(sketch.alias("sketch"), F.count("*").alias("units"))
+        # Grouped by a constant because Spark cannot combine zero sketches, as a plain total would on no input.
+        .groupBy(F.lit("all"))
+        .agg(leaders.alias("leaders"), F.sum("units").alias("all_units"))
         .select(F.inline("leaders").alias("product_id", "total_sold"), "all_units")
         .where(F.col("total_sold") >= F.col("all_units") * (share - tolerance))
     )
+
+
+def _merge_lane() -> Column:
+    return F.pmod(F.spark_partition_id(), MERGE_LANES)

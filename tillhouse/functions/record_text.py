@@ -34,6 +34,11 @@ def record_list(text: Column, fields: Sequence[str]) -> Column:
     return F.when(text.rlike(_PAIR_LIST), from_pairs).otherwise(from_json)
 
 
+def is_list(text: Column) -> Column:
+    """Whether `record_list` would give a list, without the cost of reading its fields."""
+    return text.isNotNull() & (text.rlike(_PAIR_LIST) | _parse_json(text, "array<string>").isNotNull())
+
+
 def non_list_kind(text: Column) -> Column:
     """What a text that is not a list is instead: `missing`, `lone_record` or `malformed`."""
     return (

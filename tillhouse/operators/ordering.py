@@ -60,7 +60,10 @@ def with_running_sums(rows: DataFrame, order: Sequence[Column], **sums: RunningS
 
 
 def _offsets(blocks: DataFrame, amount: Column, within: Sequence[str]) -> DataFrame:
-    """What each group carries into a block. Only a block's first group can, so there is one row per block at most."""
+    """What each group carries into a block. Only a block's first group can, so there is one row per block at most.
+
+    The window runs over block totals, so even without `within` it holds no more than `MAX_BLOCKS` rows.
+    """
     earlier_blocks = Window.partitionBy(*within).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     return (
         blocks.groupBy("_block", *within)

@@ -67,8 +67,12 @@ def _products(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def _orders(rows: DataFrame, _schema: StructType) -> DataFrame:
     """Every order keeps its header, with a warning if its items are not a list."""
-    kind = record_text.non_list_kind(F.col("items").cast("string"))
-    return rows.withColumn("warning", F.when(item_list(rows).isNull(), F.concat(F.lit("items: "), kind)))
+    if isinstance(rows.schema["items"].dataType, ArrayType):
+        problem = F.when(F.col("items").isNull(), "missing")
+    else:
+        text = F.col("items").cast("string")
+        problem = F.when(~record_text.is_list(text), record_text.non_list_kind(text))
+    return rows.withColumn("warning", F.concat(F.lit("items: "), problem))
 
 
 def _order_products(rows: DataFrame, _schema: StructType) -> DataFrame:

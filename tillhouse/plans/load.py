@@ -15,7 +15,8 @@ from tillhouse.session import concurrently
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources import result_pages
 from tillhouse.sources.catalog import Catalog
-from tillhouse.workspace import run_folder
+from tillhouse.storage import Storage
+from tillhouse.workspace import shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -130,14 +131,15 @@ def load_from_result_pages(
     """Load the warehouse from paged text results. The pages are split into records once, for all targets."""
     spark = pages.sparkSession
     records = result_pages.records(pages).select("header", "cells", "source_table")
-    folder = run_folder(spark, "result_records")
-    records.write.partitionBy("source_table").parquet(folder)
-    staged = spark.read.schema(records.schema).parquet(folder)
+    storage = Storage(spark, shared_folder(spark))
+    with storage.staging() as folder:
+        records.write.partitionBy("source_table").parquet(storage.url(folder))
+        staged = spark.read.schema(records.schema).parquet(storage.url(folder))
 
-    def read_source(source: str) -> DataFrame:
-        return result_pages.as_table(staged.where(F.col("source_table") == source), schemas.SOURCES[source].names)
+        def read_source(source: str) -> DataFrame:
+            return result_pages.as_table(staged.where(F.col("source_table") == source), schemas.SOURCES[source].names)
 
-    return load_warehouse(read_source, warehouse, targets)
+        return load_warehouse(read_source, warehouse, targets)
 
 
 def raise_on_failure(results: Iterable[LoadResult]) -> None:

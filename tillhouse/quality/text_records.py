@@ -49,8 +49,9 @@ def json_reports(reports: DataFrame) -> DataFrame:
 
 def orders_without_list(orders: DataFrame) -> DataFrame:
     """The orders whose item text is not a list, and what it is instead."""
-    problem = record_text.non_list_kind(F.col("items"))
-    return orders.where(item_list(orders).isNull()).select("tenant_id", "order_id", "items", problem.alias("problem"))
+    items = F.col("items")
+    problem = record_text.non_list_kind(items).alias("problem")
+    return orders.where(~record_text.is_list(items)).select("tenant_id", "order_id", items, problem)
 
 
 def outcome_counts(sources: Mapping[str, DataFrame]) -> DataFrame:

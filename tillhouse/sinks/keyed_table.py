@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import literal_table
+from tillhouse.operators.joins import broadcast_if_small, size_in_bytes
 from tillhouse.storage import Storage
 
 _WHOLE = "whole"
@@ -39,13 +40,17 @@ class KeyedTable:
         return newest is not None and newest >= version
 
     def read(self, as_of: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The rows after commit `as_of`, or after the newest. `keys` narrows them before commits are merged."""
+        """The rows after commit `as_of`, or after the newest.
+
+        `keys` narrows them before commits are merged, so for a small batch of keys the table is not shuffled.
+        """
         folders = self._folders(as_of)
         if not folders:
             return self._empty
         rows = self.spark.read.schema(self._stored_schema).parquet(*map(self._storage.url, folders))
         if keys is not None:
             wanted = keys.select(F.struct(*self.key).alias("_wanted"))
+            wanted = broadcast_if_small(wanted, size_in_bytes(wanted))
             rows = rows.join(wanted, F.struct(*self.key) == F.col("_wanted"), "left_semi")
         return self._live(rows if len(folders) == 1 else self._newest_per_key(rows))
 

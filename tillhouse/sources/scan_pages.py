@@ -22,7 +22,7 @@ MAX_SCANS = 100_000
 
 
 def read_page_files(spark: SparkSession, path: str, table: str, scan_no: int) -> DataFrame:
-    """A scan saved as files with one page per line."""
+    """A scan saved as files with one page per line. Page ids are unique, and rise within a file."""
     return _as_pages(spark.read.text(path), F.col("value"), table, scan_no)
 
 

@@ -1,10 +1,13 @@
 """The shared folder in which jobs keep checkpoints and the output of one-off runs."""
 
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,7 +31,9 @@ def unique_name(label: str) -> str:
 
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new path in the shared folder. It outlives the call, because results are read from it lazily."""
-    return f"{shared_folder(spark)}/{unique_name(label)}"
+    folder = f"{shared_folder(spark)}/{unique_name(label)}"
+    log.info("Writing to %s", folder)
+    return folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
