@@ -13,7 +13,7 @@ from tillhouse.operators.ordering import top_per_group
 from tillhouse.workspace import checkpointed
 
 # About the most items that are ever gathered in one row and paired with each other.
-BLOCK_SIZE = 500
+BLOCK_SIZE = 100
 
 
 def item_counts(memberships: DataFrame) -> DataFrame:
@@ -58,16 +58,20 @@ def _basket_sizes(memberships: DataFrame) -> DataFrame:
 
 
 def _count_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
+    return pairs.groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
 
 
 def _pairs_of_small_baskets(memberships: DataFrame) -> DataFrame:
+    """Baskets with the same items are merged first, so that a standing order proposes its pairs only once."""
     later_items = F.slice("items", F.col("index") + 2, F.size("items"))
     return (
         memberships.groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .select("items", F.posexplode("items").alias("index", "item_a"))
-        .select("item_a", F.explode(later_items).alias("item_b"))
+        .where(F.size("items") > 1)
+        .groupBy("items")
+        .agg(F.count("*").alias("baskets"))
+        .select("*", F.posexplode("items").alias("index", "item_a"))
+        .select("item_a", F.explode(later_items).alias("item_b"), "baskets")
     )
 
 
@@ -93,6 +97,7 @@ def _pairs_by_block(memberships: DataFrame, block_size: int) -> DataFrame:
         .select("low", "high", "one", F.explode("high_items").alias("other"))
         .where((F.col("low") < F.col("high")) | (F.col("one") < F.col("other")))
         .select(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
+        .withColumn("baskets", F.lit(1))
     )
 
 
