@@ -52,6 +52,14 @@ class Storage:
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
 
+    def write(self, path: str, content: bytes) -> None:
+        """Write one small file."""
+        stream = self._files.create(self._path(path))
+        try:
+            stream.write(bytearray(content))
+        finally:
+            stream.close()
+
     def move(self, source: str, target: str) -> None:
         target_path = self._path(target)
         self._files.mkdirs(target_path.getParent())
@@ -72,11 +80,7 @@ class Storage:
 
         The manifest takes its name last, so it vouches for the folder even where a folder's move is not atomic.
         """
-        stream = self._files.create(self._path(f"{staged}/{MANIFEST}.pending"))
-        try:
-            stream.write(bytearray(json.dumps(manifest or {}), "utf-8"))
-        finally:
-            stream.close()
+        self.write(f"{staged}/{MANIFEST}.pending", json.dumps(manifest or {}).encode())
         self.set_aside(folder)
         self.move(staged, folder)
         self.move(f"{folder}/{MANIFEST}.pending", f"{folder}/{MANIFEST}")
