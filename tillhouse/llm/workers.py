@@ -1,0 +1,29 @@
+"""Making the library importable in the executors' Python workers."""
+
+import io
+import zipfile
+from pathlib import Path
+from weakref import WeakSet
+
+from pyspark.sql import SparkSession
+
+from tillhouse.storage import Storage
+from tillhouse.workspace import run_folder
+
+_PACKAGE = Path(__file__).resolve().parents[1]
+_supplied = WeakSet()
+
+
+def supply_library(spark: SparkSession) -> None:
+    """Send a checkout of the library to the executors, once per context. One loaded from an archive is already there."""
+    context = spark.sparkContext
+    if context in _supplied or not _PACKAGE.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for source in sorted(_PACKAGE.rglob("*.py")):
+            archive.write(source, source.relative_to(_PACKAGE.parent))
+    storage, name = Storage(spark, run_folder(spark, "library")), f"{_PACKAGE.name}_source.zip"
+    storage.write(name, content.getvalue())
+    context.addPyFile(storage.url(name))
+    _supplied.add(context)
