@@ -80,15 +80,14 @@ class TokenizerRules:
     def _extend(self, openings: tuple[Opening, ...], byte: bytes) -> tuple[tuple[Opening, ...], int]:
         """Add a byte to a piece. Exactly one opening now yields a token that merging would leave beside its forerunner."""
         grown = [(since + byte, before, count) for since, before, count in openings]
-        last, count = next((since, count) for since, before, count in grown if self._can_follow(before, since))
+        tokens = (opening for opening in grown if opening[0] in self._made_from)
+        last, _, count = next((token for token in tokens if self._can_follow(token[1], token[0])), grown[-1])
         alive = [opening for opening in grown if opening[0] in self._prefixes] + [(b"", last, count + 1)]
         certain = min(count for _, _, count in alive)
         return tuple((since, before, count - certain) for since, before, count in alive), certain
 
     def _can_follow(self, left: bytes, right: bytes) -> bool:
         """Undo both tokens' merges, latest first, to see whether one across their border would have come earlier."""
-        if len(right) > 1 and right not in self._made_from:
-            return False
         single_byte, deadline = (-1, b"", b""), len(self._made_from)
         while left and right:
             rank, first_part, _ = self._made_from.get(left + right, single_byte)

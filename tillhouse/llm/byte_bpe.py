@@ -2,8 +2,8 @@
 
 import json
 import os
-from array import array
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +15,7 @@ from tillhouse.llm.arrays import binaries, bytes_of
 # A definition is sent to every executor.
 MAX_DEFINITION_BYTES = 64 * 2**20
 MAX_REMEMBERED_WORDS = 600_000
+_WORDS_PER_CALL = 256
 
 # The bytes with which a white space character can begin in UTF-8.
 _WHITE_SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
@@ -59,9 +60,13 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
-        added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        added_tokens = self._tokenizer.get_added_tokens_decoder()
+        added = [token.content.encode() for token in added_tokens.values()]
         self._opens_word = np.full(256, not any(b" " in token for token in added))
         self._opens_word[[*_WHITE_SPACE_LEADS, *(token[0] for token in added)]] = False
+        widths = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        widths |= dict(zip(added_tokens, map(len, added), strict=True))
+        self._token_bytes = np.array([widths.get(number, 0) for number in range(max(widths) + 1)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, without special tokens added, and how many each text has."""
@@ -74,18 +79,33 @@ class Encoder:
         word_offsets = np.flatnonzero(cuts)
 
         words = binaries(data, word_offsets).view(pa.string()).dictionary_encode()
-        ids, id_offsets = bytes_of(self._ids_of(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices))
+        ids, id_offsets = bytes_of(self._ids_of(words.dictionary).take(words.indices))
         return ids.view(np.uint32), np.diff(id_offsets[np.searchsorted(word_offsets, offsets)]) // 4
 
-    def _ids_of(self, words: np.ndarray) -> pa.Array:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """Each distinct word's ids, packed. The words that came first stay remembered, since frequent ones come early."""
+        spellings = words.to_numpy(zero_copy_only=False)
+        found = np.fromiter(map(self._known.get, spellings), object, len(spellings))
+        new = np.flatnonzero(np.equal(found, None))
+        if len(new):
+            found[new] = self._ask_library(words.take(new)).to_numpy(zero_copy_only=False)
+            self._known.update(zip(spellings[new], found[new], strict=True))
         if len(self._known) > MAX_REMEMBERED_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, words))
-        for place in [place for place, ids in enumerate(found) if ids is None]:
-            ids = self._tokenizer.encode(words[place], add_special_tokens=False).ids
-            found[place] = self._known[words[place]] = array("I", ids).tobytes()
+            for _ in range(len(self._known) - MAX_REMEMBERED_WORDS * 3 // 4):
+                self._known.popitem()
         return pa.array(found, pa.large_binary())
 
+    def _ask_library(self, words: pa.Array) -> pa.Array:
+        """Calls are costly, so words are joined again wherever they could be cut, and their ids parted by byte count."""
+        data, offsets = bytes_of(words)
+        starts = offsets[:-1]
+        joins = (np.diff(offsets) > 1) & (data[starts] == ord(" ")) & self._opens_word[data.take(starts + 1, mode="clip")]
+        joins[::_WORDS_PER_CALL] = False
+        runs = binaries(data, np.append(starts[~joins], len(data))).view(pa.string()).to_pylist()
+        encodings = (self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids for run in runs)
+        ids = np.fromiter(chain.from_iterable(encodings), np.uint32)
+        return binaries(ids, 4 * np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, "right"))
+
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:

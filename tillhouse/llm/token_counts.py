@@ -6,6 +6,7 @@ side. Each gets a state map, from entry state to exit state and count, and a par
 text. Documents are counted where they lie, without a shuffle.
 """
 
+import marshal
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import starts_of, text_portions
-from tillhouse.llm.bpe_states import END, START, TokenizerRules
+from tillhouse.llm.bpe_states import END, START, State, TokenizerRules
 from tillhouse.llm.byte_bpe import read_definition
 from tillhouse.llm.documents import text_or_empty
 from tillhouse.llm.workers import supply_library
@@ -25,8 +26,10 @@ CHUNK_BYTES = 192
 LOOK_BACK_BYTES = 24
 
 # A worker starts its table afresh, between portions of text, once it has this many transitions.
-MAX_TRANSITIONS = 600_000
-_SLOT_BITS = 22
+MAX_TRANSITIONS = 1_500_000
+
+_SCATTER = 0x9E3779B1
+_FREE = 0xFFFFFFFF
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -53,15 +56,17 @@ class Transducer:
     """The transition table. It is finite but vast, so each transition is compiled when a text first needs it.
 
     States are numbered from 0, the start. An *input* is `state << 8 | byte` and an *outcome* `state << 8 | tokens`.
+    The table holds such pairs in an open-addressed array, which NumPy and plain Python can both search.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, slot_bits: int = 22):
         self._rules = TokenizerRules(definition)
+        self._first_slot_bits = slot_bits
         self._forget()
 
     def count(self, texts: list[bytes]) -> np.ndarray:
         """The number of tokens in each of some UTF-8 texts."""
-        if len(self._outcomes) > MAX_TRANSITIONS:
+        if self._transitions > MAX_TRANSITIONS:
             self._forget()
         chunk_counts = np.array([len(text) // CHUNK_BYTES + 1 for text in texts])
         padded = (text.ljust(count * CHUNK_BYTES, bytes([END])) for text, count in zip(texts, chunk_counts, strict=True))
@@ -101,35 +106,57 @@ class Transducer:
         return state, total
 
     def _run_side_by_side(self, states: np.ndarray, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Like `_run` for many chunks at once. NumPy finds recent transitions in slots that are addressed by hash."""
+        """Like `_run` for many chunks at once. Only inputs that are not in their first slot are handled one by one."""
         outcomes, totals = states << 8, np.zeros(len(states), np.uint32)
         for column in np.ascontiguousarray(chunks.T):
-            inputs = outcomes & np.uint32(0xFFFFFF00) | column
-            slots = inputs * np.uint32(0x9E3779B1) >> (32 - _SLOT_BITS)
-            found = self._slots.take(slots, axis=0)
-            outcomes = found[:, 1]
+            inputs = outcomes & 0xFFFFFF00 | column
+            found = self._slots.take(inputs * _SCATTER >> (32 - self._slot_bits), axis=0)
+            outcomes = found[:, 1].copy()
             missed = np.flatnonzero(found[:, 0] != inputs)
-            if len(missed):
-                fresh = np.column_stack([inputs[missed], list(map(self._outcome, inputs[missed].tolist()))])
-                self._slots[slots[missed]] = found[missed] = fresh
+            outcomes[missed] = list(map(self._outcome, inputs[missed].tolist()))
             totals += outcomes & 0xFF
         return outcomes >> 8, totals
 
     def _outcome(self, given: int) -> int:
-        outcome = self._outcomes.get(given)
-        if outcome is None:
-            state, count = self._rules.step(self._states[given >> 8], given & 0xFF)
-            number = self._numbers.setdefault(state, len(self._states))
-            if number == len(self._states):
-                self._states.append(state)
-            if count > 0xFF or number >= 0xFFFFFF:
-                raise OverflowError("A transition does not fit the table")
-            outcome = self._outcomes[given] = number << 8 | count
+        at = self._find(given)
+        if self._cells[at] == given:
+            return self._cells[at + 1]
+        state, count = self._rules.step(marshal.loads(self._states[given >> 8]), given & 0xFF)
+        if count > 0xFF or len(self._states) >= _FREE >> 8:
+            raise OverflowError("A transition does not fit the table")
+        outcome = self._number(state) << 8 | count
+        self._cells[at], self._cells[at + 1] = given, outcome
+        self._transitions += 1
+        if 2 * self._transitions > len(self._slots):
+            self._lay_out(self._slot_bits + 1, self._slots[self._slots[:, 0] != _FREE].tolist())
         return outcome
 
+    def _find(self, given: int) -> int:
+        """Where an input is stored, or else the free place for it."""
+        at = 2 * ((given * _SCATTER & _FREE) >> (32 - self._slot_bits))
+        while self._cells[at] not in (given, _FREE):
+            at = (at + 2) % len(self._cells)
+        return at
+
+    def _number(self, state: State) -> int:
+        # Packed states take a third of the memory. This version of the format packs equal values alike.
+        packed = marshal.dumps(state, 2)
+        if packed not in self._numbers:
+            self._numbers[packed] = len(self._states)
+            self._states.append(packed)
+        return self._numbers[packed]
+
+    def _lay_out(self, slot_bits: int, transitions: list[list[int]]) -> None:
+        self._slot_bits, self._slots = slot_bits, np.full((2**slot_bits, 2), _FREE, np.uint32)
+        self._cells = memoryview(self._slots.reshape(-1))
+        for given, outcome in transitions:
+            at = self._find(given)
+            self._cells[at], self._cells[at + 1] = given, outcome
+
     def _forget(self) -> None:
-        self._states, self._numbers, self._outcomes = [START], {START: 0}, {}
-        self._slots = np.full((2**_SLOT_BITS, 2), 0xFFFFFFFF, np.uint32)
+        self._states, self._numbers, self._transitions = [], {}, 0
+        self._number(START)
+        self._lay_out(self._first_slot_bits, [])
 
 
 def compose(counts: np.ndarray, links: np.ndarray) -> np.ndarray:
