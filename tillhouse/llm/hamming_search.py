@@ -10,6 +10,7 @@ merged after every round, so a query stops at the radius that the whole table ca
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -63,7 +64,10 @@ def nearest_codes(
     codes, queries = (rows.withColumn("code", F.rpad("code", width, F.lit(b"\0"))) for rows in (codes, queries))
 
     shards = max(math.ceil(code_count / shard_rows), min(spark.sparkContext.defaultParallelism, code_count // 1024), 1)
-    search = _Search(k, width, segment_bits=min(max(round(math.log2(code_count / shards + 1)), 4), 22))
+    # Segments are as long as leaves about one code in each bucket of a shard's tables.
+    segment_bits = min(max(round(math.log2(code_count / shards + 1)), 4), 22)
+    k = min(k, max(code_count, 1))
+    search = _Search(k, width, segment_bits)
     # Of equal codes only the k lowest ids can ever be chosen, which keeps a very common code from crowding its buckets.
     eligible = top_per_group(codes, ["code"], [F.col("id")], k, "rank")
     sharded = checkpointed(eligible.select(F.pmod(F.xxhash64("code"), shards).alias("shard"), "id", "code"))
@@ -73,7 +77,7 @@ def nearest_codes(
     finished = [active.limit(0)]
     for radius in range(search.segment_bits + 1):
         blocks = math.ceil(active.count() / block_queries)
-        if not blocks:
+        if not blocks or not code_count:
             break
         merged = checkpointed(_widened(sharded, shards, active, blocks, search, radius))
         unseen_from = search.segments * (radius + 1)
@@ -88,7 +92,9 @@ def nearest_codes(
     )
 
 
-def _widened(codes: DataFrame, shards: int, active: DataFrame, blocks: int, search: "_Search", radius: int) -> DataFrame:
+def _widened(
+    codes: DataFrame, shards: int, active: DataFrame, blocks: int, search: "_Search", radius: int
+) -> DataFrame:
     """Each active `query` with its `best` neighbours so far, after probing all shards at one more radius."""
     visits = active.select(
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1))).alias("shard"),
@@ -105,13 +111,14 @@ def _widened(codes: DataFrame, shards: int, active: DataFrame, blocks: int, sear
         )
     )
     # A dense rank, because a code can be found again at a later radius. Spark applies the limit before the shuffle.
-    rank = F.dense_rank().over(Window.partitionBy("query").orderBy("distance", "id", "code"))
+    rank = F.dense_rank().over(Window.partitionBy("query").orderBy(F.asc_nulls_last("distance"), "id", "code"))
+    neighbour = F.when(F.col("distance").isNotNull(), F.struct("distance", "id", "code"))
     return (
-        found.unionByName(active.select("query", F.inline("best")))
+        found.unionByName(active.select("query", F.inline_outer("best")))
         .withColumn("rank", rank)
         .where(F.col("rank") <= search.k)
         .groupBy("query")
-        .agg(F.sort_array(F.collect_set(F.struct("distance", "id", "code"))).alias("best"))
+        .agg(F.sort_array(F.collect_set(neighbour)).alias("best"))
     )
 
 
@@ -131,16 +138,21 @@ class _Search:
         """Per query, the best `k` codes within its bound that differ from it by just `radius` bits in some segment."""
         shard = shard.sort_by([("id", "ascending"), ("code", "ascending")])
         best = np.empty((3, 0), np.int64)
-        if len(shard) and len(block):
-            codes, queries = (bytes_of(column)[0].reshape(-1, self.code_bytes) for column in (shard["code"], block["query"]))
-            bounds = block["bound"].to_numpy()
-            for bits in np.array_split(np.arange(8 * self.code_bytes), self.segments):
-                for asking, rows in _candidates(_segment(codes, bits), _segment(queries, bits), len(bits), radius):
-                    distances = np.bitwise_count(codes[rows] ^ queries[asking]).sum(axis=1, dtype=np.int64)
-                    best = self._best(np.hstack([best, np.stack([asking, distances, rows])[:, distances <= bounds[asking]]]))
+        for finds in self._verified(shard, block, radius) if len(shard) and len(block) else ():
+            best = self._best(np.hstack([best, finds]))
         asking, distances, rows = best
-        chosen = shard.select(["id", "code"]).take(rows)
-        return pa.table([block["query"].take(asking), distances.astype(np.int32), *chosen.columns], ["query", "distance", "id", "code"])
+        found = {"query": block["query"].take(asking), "distance": distances.astype(np.int32)}
+        return pa.table(found | {name: shard[name].take(rows) for name in ("id", "code")})
+
+    def _verified(self, shard: pa.Table, block: pa.Table, radius: int) -> Iterator[np.ndarray]:
+        """Columns of (query, distance, row) for the candidates whose full distance is within their query's bound."""
+        codes = bytes_of(shard["code"])[0].reshape(-1, self.code_bytes)
+        queries = bytes_of(block["query"])[0].reshape(-1, self.code_bytes)
+        bounds = block["bound"].to_numpy()
+        for bits in np.array_split(np.arange(8 * self.code_bytes), self.segments):
+            for asking, rows in _candidates(_segment(codes, bits), _segment(queries, bits), len(bits), radius):
+                distances = np.bitwise_count(codes[rows] ^ queries[asking]).sum(axis=1, dtype=np.int64)
+                yield np.stack([asking, distances, rows])[:, distances <= bounds[asking]]
 
     def _best(self, finds: np.ndarray) -> np.ndarray:
         """Of columns (query, distance, row), the first `k` distinct ones of each query."""
@@ -156,7 +168,7 @@ def _segment(codes: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return joined >> (7 - bits[-1] % 8) & (2 ** len(bits) - 1)
 
 
-def _candidates(keys: np.ndarray, query_keys: np.ndarray, bits: int, radius: int):
+def _candidates(keys: np.ndarray, query_keys: np.ndarray, bits: int, radius: int) -> Iterator[tuple]:
     """Positions of queries and of codes whose keys differ by exactly `radius` bits, in portions of bounded size."""
     sizes = np.bincount(keys, minlength=2**bits)
     by_key, starts = np.argsort(keys, kind="stable"), starts_of(sizes)

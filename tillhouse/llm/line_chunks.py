@@ -92,12 +92,17 @@ def _chunks_sharing_a_hash(texts: DataFrame, chunking: Chunking) -> DataFrame:
         .select("key", F.inline(chunks))
         .where((_length(F.col("span")) >= chunking.min_lines) & (F.octet_length(content) >= chunking.min_bytes))
         .where(content.rlike(WORD))
-        .select("key", "span", F.xxhash64(content).alias("hash"))
+        .select("key", "span", _chunk_hash(content).alias("hash"))
     )
     shared = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
     return lookup(hashed, shared, ["hash"], "left_semi").select("key", "span")
 
 
+def _chunk_hash(content: Column) -> Column:
+    """With 64 bits, some of the chunks of a large corpus are bound to collide."""
+    return F.xxhash64(content)
+
+
 def _first_of_equal_bytes(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     """Group the suspects by their content itself. Tasks combine first, so a very common chunk is no hot key."""
     chunks = let(F.split("text", "\n"), lambda lines: _with_content(lines, F.col("found.spans")))
