@@ -23,6 +23,12 @@ def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     return F.broadcast(rows) if measured_bytes <= MAX_BROADCAST_BYTES else rows
 
 
+def stored_for_lookup(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared folder, and mark them for broadcast if they turn out small."""
+    stored = checkpointed(rows)
+    return broadcast_if_small(stored, size_in_bytes(stored))
+
+
 def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join `facts`, which may be skewed on `key`, to `dimension`. Null keys match nothing.
 
