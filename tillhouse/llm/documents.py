@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted
-from tillhouse.operators.joins import broadcast_if_small, size_in_bytes
-from tillhouse.workspace import checkpointed, unique_name
+from tillhouse.operators.joins import stored_for_lookup
+from tillhouse.workspace import unique_name
 
 # Only ASCII white space separates words: in Java this is `[^\x20\x09-\x0D]+`.
 WORD = r"\S+"
@@ -59,7 +59,7 @@ def with_facts(
     `facts` has at most one row per value of its column `key`.
     """
     found = unique_name("facts")
-    stored = _measured(facts.select(F.struct("*").alias(found)))
+    stored = stored_for_lookup(facts.select(F.struct("*").alias(found)))
     return rows.join(stored, key == F.col(found)["key"], "left").withColumns(dict(use(F.col(found)))).drop(found)
 
 
@@ -75,9 +75,4 @@ def unlisted_rows(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
 
 def _filtered(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
     listed = unique_name("key")
-    return rows.join(_measured(keys.select(F.col("key").alias(listed))), key == F.col(listed), how)
-
-
-def _measured(rows: DataFrame) -> DataFrame:
-    stored = checkpointed(rows)
-    return broadcast_if_small(stored, size_in_bytes(stored))
+    return rows.join(stored_for_lookup(keys.select(F.col("key").alias(listed))), key == F.col(listed), how)

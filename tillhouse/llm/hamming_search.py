@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bytes_of, portions, ranges, starts_of
-from tillhouse.llm.workers import supply_library
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import top_per_group
+from tillhouse.workers import supply_library
 from tillhouse.workspace import checkpointed
 
 _CANDIDATES_AT_ONCE = 2**19

@@ -26,9 +26,9 @@ from tillhouse.llm.arrays import binaries, bytes_of, ranges, starts_of, text_por
 from tillhouse.llm.documents import document_key, listed_rows, text_or_empty, unlisted_rows
 from tillhouse.llm.set_sketch import REGISTER_TYPE, REGISTERS, JointEstimate
 from tillhouse.llm.shingles import hashed_shingles, numbered_shingles
-from tillhouse.llm.workers import supply_library
 from tillhouse.operators.graph import both_ways, connected_components
 from tillhouse.operators.joins import lookup
+from tillhouse.workers import supply_library
 from tillhouse.workspace import checkpointed
 
 # What a text weighs in a cell besides its own bytes. This bounds the number of texts in a cell too.

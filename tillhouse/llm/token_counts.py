@@ -19,7 +19,7 @@ from tillhouse.llm.arrays import starts_of, text_portions
 from tillhouse.llm.bpe_states import END, START, State, TokenizerRules
 from tillhouse.llm.byte_bpe import read_definition
 from tillhouse.llm.documents import text_or_empty
-from tillhouse.llm.workers import supply_library
+from tillhouse.workers import supply_library
 
 CHUNK_BYTES = 192
 # The state hardly ever depends on more bytes than this, so they predict a chunk's entry state.

@@ -10,10 +10,8 @@ the folder must be one that `pyarrow.fs` can open on every executor.
 """
 
 import json
-import uuid
 import zlib
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from itertools import accumulate, chain
 
@@ -21,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,7 +28,8 @@ from tillhouse.llm.arrays import portions, starts_of, text_portions
 from tillhouse.llm.byte_bpe import encoder_for, read_definition
 from tillhouse.llm.documents import text_or_empty
 from tillhouse.llm.perfect_hash import PILOT
-from tillhouse.llm.workers import supply_library
+from tillhouse.task_files import TaskFiles
+from tillhouse.workers import supply_library
 from tillhouse.workspace import checkpointed
 
 MANIFEST = "manifest.json"
@@ -54,7 +52,7 @@ class TokenStore:
 
     @classmethod
     def open(cls, folder: str) -> "TokenStore":
-        with _reading(folder, MANIFEST) as manifest:
+        with TaskFiles(folder).reading(MANIFEST) as manifest:
             return cls(**{**json.loads(manifest.read()), "folder": folder})
 
     def get(self, doc_id: int | str | None) -> np.ndarray | None:
@@ -63,7 +61,7 @@ class TokenStore:
         record = self._records(int(place[0] % len(self.part_sizes)), place, fingerprint)[0]
         if not record["length"]:
             return None
-        with _reading(self.folder, _shard_name(record["shard"])) as shard:
+        with TaskFiles(self.folder).reading(_shard_name(record["shard"])) as shard:
             return _read_items(shard, np.dtype(self.id_type), record["offset"], record["length"])
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
@@ -101,7 +99,7 @@ class TokenStore:
         if not keys:
             return np.zeros(len(places), RECORD)
         header = perfect_hash.bucket_count(keys) * PILOT.itemsize
-        with _reading(self.folder, _index_name(part)) as index:
+        with TaskFiles(self.folder).reading(_index_name(part)) as index:
             pilots = _read_each(index, PILOT, perfect_hash.buckets_of(places, keys))
             records = _read_each(index, RECORD, perfect_hash.slots_of(fingerprints, pilots, keys), header)
         records["length"][records["fingerprint"] != fingerprints] = 0
@@ -116,7 +114,7 @@ class TokenStore:
     def _load(self, batches: Iterator[pa.RecordBatch], convert: Callable) -> Iterator[pa.RecordBatch]:
         width = np.dtype(self.id_type).itemsize
         for number, run in _runs(batches, "shard"):
-            with _reading(self.folder, _shard_name(number)) as shard:
+            with TaskFiles(self.folder).reading(_shard_name(number)) as shard:
                 for rows in portions(run["length"].to_numpy(), _IDS_AT_ONCE):
                     offsets, lengths = run["offset"][rows].to_numpy(), run["length"][rows].to_numpy()
                     payloads = map(shard.read_at, (lengths * width).tolist(), (offsets * width).tolist())
@@ -134,14 +132,12 @@ def write_token_store(
     `doc_id` are all stored, side by side, and that key gives them as one run. The null id is a key too, and sorts
     first. Other columns are ignored, and an empty table gives an empty store.
     """
-    files, path = _resolve(folder)
-    if files.get_file_info(f"{path}/{MANIFEST}").is_file:
+    if TaskFiles(folder).exists(MANIFEST):
         raise FileExistsError(f"{folder} already holds a token store")
     definition = read_definition(tokenizer_file)
     if not 0 <= end_id < 2**32:
         raise ValueError("The end id must fit 32 bits without a sign")
     id_type = "<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 2**16 else "<u4"
-    files.create_dir(path)
     supply_library(docs.sparkSession)
 
     entries = checkpointed(_write_shards(docs, folder, definition, end_id, id_type))
@@ -153,7 +149,7 @@ def write_token_store(
     needed = -(-sum(total.documents for total in totals) // keys_per_part)
     parts = min(max(needed, len(starts)), MAX_INDEX_PARTS)
     store = TokenStore(folder, id_type, starts, _write_index(entries, folder, parts))
-    with _writing(folder, MANIFEST) as manifest:
+    with TaskFiles(folder).writing(MANIFEST) as manifest:
         manifest.write(json.dumps(asdict(store)).encode())
     return store
 
@@ -168,7 +164,7 @@ def _write_shards(docs: DataFrame, folder: str, definition: str, end_id: int, id
         first = next(batches, None)
         if first is None:
             return
-        with _writing(folder, _shard_name(first["shard"][0].as_py())) as shard:
+        with TaskFiles(folder).writing(_shard_name(first["shard"][0].as_py())) as shard:
             for batch in chain([first], batches):
                 ids, counts = encoder_for(shared_definition.value).encode(batch["text"])
                 shard.write(np.insert(ids.astype(id_type), np.cumsum(counts), end_id))
@@ -199,7 +195,7 @@ def _write_index(entries: DataFrame, folder: str, parts: int) -> list[int]:
         records = np.empty(len(keys), RECORD)
         for field in RECORD.names:
             records[field][slots] = keys[field].to_numpy()
-        with _writing(folder, _index_name(keys["part"][0].as_py())) as index:
+        with TaskFiles(folder).writing(_index_name(keys["part"][0].as_py())) as index:
             index.write(pilots.tobytes() + records.tobytes())
         return pa.table({"part": keys["part"][:1], "keys": [len(keys)]})
 
@@ -259,23 +255,3 @@ def _read_each(file: pa.NativeFile, item: np.dtype, numbers: np.ndarray, header:
         return np.frombuffer(file.read_at(span * item.itemsize, header + first * item.itemsize), item)[numbers - first]
     pieces = [file.read_at(item.itemsize, header + number * item.itemsize) for number in numbers.tolist()]
     return np.frombuffer(bytearray().join(pieces), item)
-
-
-def _resolve(folder: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop's name for the S3 scheme is accepted too."""
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-
-
-def _reading(folder: str, name: str) -> pa.NativeFile:
-    files, path = _resolve(folder)
-    return files.open_input_file(f"{path}/{name}")
-
-
-@contextmanager
-def _writing(folder: str, name: str) -> Iterator[pa.NativeFile]:
-    """A file that gets its name only when it is complete, so that a lost or duplicate task leaves no torn one."""
-    files, path = _resolve(folder)
-    attempt = f"{path}/_{name}.{uuid.uuid4().hex}"
-    with files.open_output_stream(attempt) as stream:
-        yield stream
-    files.move(attempt, f"{path}/{name}")
