@@ -15,6 +15,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, words
 from tillhouse.llm import queries, set_sketch
 from tillhouse.llm.arrays import mixed
 from tillhouse.llm.near_duplicates import Similarity, find_groups, keep_one_per_group
+from tillhouse.llm.set_sketch import JointEstimate
 
 
 def sketches(*sets):
@@ -47,12 +48,12 @@ def test_sketches_merge_and_do_not_depend_on_their_batch():
 @pytest.mark.parametrize("similarity", [0.2, 0.5, 0.8, 0.95])
 def test_registers_estimate_the_similarity(similarity):
     shared, own = round(400 * similarity), round(200 * (1 - similarity))
-    others = [[*range(shared), *range(1000 * number, 1000 * number + own)] for number in range(1, 200)]
-    first, *rest = sketches(range(shared + own), *others)
-    estimate = set_sketch.JointEstimate(first, shared + own, np.stack(rest), np.full(len(rest), shared + own))
-    assert estimate.similarity.mean() == pytest.approx(similarity, abs=0.06)
-    assert (first == np.stack(rest)).mean() == pytest.approx(similarity, abs=0.06)
-    assert (estimate.may_reach(0.8) == (similarity >= 0.8)).all()
+    size, starts = shared + own, range(0, 200_000, 1000)
+    left, right = (sketches(*[range(start + shift, start + shift + size) for start in starts]) for shift in (0, own))
+    estimates = [JointEstimate(one, size, other[None], np.array([size])) for one, other in zip(left, right, strict=True)]
+    assert np.mean([estimate.similarity for estimate in estimates]) == pytest.approx(similarity, abs=0.01)
+    assert (left == right).mean() == pytest.approx(similarity, abs=0.01)
+    assert all(estimate.may_reach(0.8)[0] == (similarity >= 0.8) for estimate in estimates)
 
 
 def test_sample_documents(spark, sample_dir):
