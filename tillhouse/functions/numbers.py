@@ -3,8 +3,10 @@
 A bare cast would let `NaN`, `Infinity` and `1d` through, and would refuse `3.0` as a count.
 """
 
+import decimal
 import sys
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -19,7 +21,6 @@ DECIMAL_NUMBER = r"\A *[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)? *\z"
 NOT_DIGITS = r"[eE].*|\D"
 
 WHOLE_NUMBER = DecimalType(16, 0)
-_WIDE = DecimalType(37, 20)
 
 
 def is_number(text: Column) -> Column:
@@ -53,19 +54,21 @@ def to_count(text: Column) -> Column:
 
 
 def exact_sum(texts: Column) -> Column:
-    """The sum of the numbers in an array of text, as a double; null if there are none.
+    """The sum of the numbers in an array of text, rounded once to a double; null if there are none.
 
-    They are added as decimals, so 0.1 and 0.2 give 0.3. Only numbers too large for that are added as doubles.
+    Spark's decimals end at 38 digits, which cannot hold both 1E17 and 1E-25, so Python's add them up.
     """
 
-    def add_up(found: Column) -> Column:
-        exact = F.aggregate(
-            found, F.lit(0).cast(_WIDE), lambda total, text: (total + to_decimal(text, _WIDE)).try_cast(_WIDE)
-        )
-        close = F.aggregate(found, F.lit(0.0), lambda total, text: total + text.cast("double"))
-        return F.when(F.size(found) > 0, F.coalesce(exact.cast("double"), close))
+    @F.arrow_udf("double")
+    def add_up(lists: pa.Array) -> pa.Array:
+        def total(found: list[str]) -> float:
+            # Writing out the zeros of a value such as 1E-99999999 would take minutes, and as a double it is 0.
+            return float(sum(decimal.Decimal(text) for text in found if float(text)))
 
-    return let(F.filter(texts, lambda text: to_double(text).isNotNull()), add_up)
+        with decimal.localcontext(decimal.Context(prec=decimal.MAX_PREC)):
+            return pa.array([total(found) if found else None for found in lists.to_pylist()], pa.float64())
+
+    return add_up(F.filter(texts, lambda text: to_double(text).isNotNull()))
 
 
 def _significant_digits(text: Column) -> Column:
