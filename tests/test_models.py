@@ -66,6 +66,20 @@ def test_recommendations_reach_past_everything_that_a_customer_has_bought(spark)
     assert_same_rows(found, [("most", 1, "p03"), ("most", 2, "p37"), ("most", 3, "p38")])
 
 
+def test_giant_orders_are_not_paired_but_still_count_as_evidence(spark):
+    def order(user, products):
+        bought = items(*[(product, 1) for product in products])
+        return {"tenant_id": "t", "user_id": user, "order_id": user, "created_at": utc(2024, 1, 1), "items": bought}
+
+    catalog = [f"p{number:05d}" for number in range(20_000)]
+    orders = [order("all", catalog), order("again", catalog), order("pair", catalog[-2:]), order("one", catalog[-1:])]
+    orders += [order(f"fan {number}", catalog[:1]) for number in range(2)]
+    orders += [order(f"other {number}", [f"q{number}"]) for number in range(30)]
+    found = recommendations.recommend(source_table(spark, "orders", orders), date(2025, 1, 1), count=2)
+    # The rule behind the first choice has one small order, and the two giant ones to bring it up to the minimum.
+    assert_same_rows(found.where("user_id = 'one'").select("rec_rank", "product_id"), [(1, "p19998"), (2, "p00000")])
+
+
 def test_every_later_settled_invoice_gets_a_probability(spark, odd_dir):
     scored = rows_of(models.invoice_failure_scores(spark, odd_dir))
     expected = [

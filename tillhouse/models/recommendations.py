@@ -1,17 +1,17 @@
 """Which of its tenant's products each customer is likely to buy next.
 
 A product's score for a customer is the share of the tenant's customers who bought it, plus the confidence of
-every rule "orders with A also hold this product" for which the customer has bought A.
+every rule "orders with A also hold this product" for which the customer has bought A. A large order says
+little about any two of its products, so its evidence for a rule falls with its size.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.items import is_present
 from tillhouse.functions.times import midnight
-from tillhouse.operators.cooccurrence import frequent_pairs, with_item_counts
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import RunningSum, top_per_group, with_running_sums
@@ -24,6 +24,8 @@ MIN_RULE_ORDERS = 2
 MIN_CONFIDENCE = 0.05
 # Added to a product's orders when computing confidence, so that two orders out of two do not mean certainty.
 PRIOR_ORDERS = 10
+# An order counts in full for up to this many other products. Beyond that they share this much evidence.
+FULL_COMPANIONS = 5
 
 _PLACE_KEY = ["tenant_id", "place"]
 _SHORT_RANGE = 20
@@ -97,21 +99,59 @@ def _popular_places(purchases: DataFrame, customers: DataFrame, count: int) -> D
 
 
 def _rules(units: DataFrame) -> DataFrame:
-    """Rows of a tenant's `product_id`, the product `suggested` by it, and the `confidence`."""
-    memberships = checkpointed(
-        units.dropna(subset=["order_id"])
-        .select(F.struct(*ORDER_KEY).alias("basket"), F.struct(*PRODUCT_KEY).alias("item"))
-        .distinct()
+    """Rows of a tenant's `product_id`, the product `suggested` by it, and the `confidence`.
+
+    Confidence is less than the mean evidence of a product's orders, so orders whose evidence is below
+    `MIN_CONFIDENCE` cannot make a rule on their own. They are never paired up, and are only asked about the rules
+    that smaller orders propose. No product has more than `FULL_COMPANIONS / MIN_CONFIDENCE` of those, so the work
+    grows in proportion to the purchases.
+    """
+    held = units.dropna(subset=["order_id"]).select(*ORDER_KEY, "product_id").distinct()
+    sizes = held.groupBy(*ORDER_KEY).agg(_evidence(F.count("*")).alias("evidence"))
+    held = checkpointed(lookup(held, sizes, ORDER_KEY, "inner"))
+    weak = F.col("evidence") < MIN_CONFIDENCE
+    products = held.groupBy(*PRODUCT_KEY).agg(
+        (F.count("*") + PRIOR_ORDERS).alias("base"),
+        F.count_if(weak).alias("weak_orders"),
+        F.zeroifnull(F.sum(F.when(weak, F.col("evidence")))).alias("weak_evidence"),
+    )
+
+    def holds(orders: Column, evidence: Column) -> Column:
+        return (orders >= MIN_RULE_ORDERS) & (evidence / F.col("base") >= MIN_CONFIDENCE)
+
+    rule = [*PRODUCT_KEY, "suggested", "base"]
+    proposed = checkpointed(
+        lookup(_pairs(held.where(~weak)), products, PRODUCT_KEY, "inner")
+        .where(holds(F.col("orders") + F.col("weak_orders"), F.col("evidence") + F.col("weak_evidence")))
+        .select(*rule, "orders", "evidence")
     )
+    asked = lookup(held.where(weak), proposed.select(*rule), PRODUCT_KEY, "inner")
+    also_held = held.where(weak).select(*ORDER_KEY, F.col("product_id").alias("suggested"))
+    confirmed = lookup(asked, also_held, [*ORDER_KEY, "suggested"], "left_semi").select(*rule, F.lit(1), "evidence")
     # Decimal confidences add up to the same score in any order, so that ties are broken the same way in every run.
-    directions = [
-        F.struct(
-            F.col(f"item_{given}.tenant_id"),
-            F.col(f"item_{given}.product_id"),
-            F.col(f"item_{other}.product_id").alias("suggested"),
-            (F.col("baskets") / (F.col(f"baskets_{given}") + PRIOR_ORDERS)).cast("decimal(7,6)").alias("confidence"),
-        )
-        for given, other in ("ab", "ba")
-    ]
-    pairs = with_item_counts(frequent_pairs(memberships, MIN_RULE_ORDERS), memberships)
-    return pairs.select(F.inline(F.array(*directions))).where(F.col("confidence") >= MIN_CONFIDENCE)
+    return (
+        proposed.union(confirmed)
+        .groupBy(*rule)
+        .agg(F.sum("orders").alias("orders"), F.sum("evidence").alias("evidence"))
+        .where(holds(F.col("orders"), F.col("evidence")))
+        .select(*PRODUCT_KEY, "suggested", (F.col("evidence") / F.col("base")).cast("decimal(7,6)").alias("confidence"))
+    )
+
+
+def _evidence(order_size: Column) -> Column:
+    return (FULL_COMPANIONS / F.greatest(order_size - 1, F.lit(FULL_COMPANIONS))).cast("decimal(8,7)")
+
+
+def _pairs(held: DataFrame) -> DataFrame:
+    """Every two products of an order, both ways round, with their `orders` and `evidence`. Equal orders merge first."""
+    return (
+        held.groupBy(*ORDER_KEY, "evidence")
+        .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
+        .groupBy("tenant_id", "products")
+        .agg(F.count("*").alias("orders"), F.sum("evidence").alias("evidence"))
+        .withColumn("product_id", F.explode("products"))
+        .select(*PRODUCT_KEY, F.explode("products").alias("suggested"), "orders", "evidence")
+        .where(F.col("product_id") != F.col("suggested"))
+        .groupBy(*PRODUCT_KEY, "suggested")
+        .agg(F.sum("orders").alias("orders"), F.sum("evidence").alias("evidence"))
+    )
