@@ -76,12 +76,15 @@ def _pairs_of_small_baskets(memberships: DataFrame) -> DataFrame:
 
 
 def _pairs_by_block(memberships: DataFrame, block_size: int) -> DataFrame:
-    """The pairs that the filter left in large baskets. Every two blocks of a basket meet in a task of their own."""
+    """The pairs that the filter left in large baskets. Every two blocks of a basket meet in a task of their own.
+
+    Equal baskets give equal meetings, which are merged before their items are paired.
+    """
     block_counts = _basket_sizes(memberships).select("basket", F.ceil(F.col("size") / block_size).alias("blocks"))
     blocks = (
         lookup(memberships, block_counts, ["basket"], "inner")
         .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
-        .agg(F.collect_list("item").alias("items"))
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
     block = F.col("block")
     meeting = ["basket", "low", "high"]
@@ -91,13 +94,14 @@ def _pairs_by_block(memberships: DataFrame, block_size: int) -> DataFrame:
     as_high = blocks.select("basket", F.explode(F.sequence(F.lit(0), block)), block, "items")
     return (
         as_low.toDF(*meeting, "low_items")
-        .repartition(tasks, *meeting)
-        .join(as_high.toDF(*meeting, "high_items").repartition(tasks, *meeting), meeting)
-        .select("low", "high", "high_items", F.explode("low_items").alias("one"))
-        .select("low", "high", "one", F.explode("high_items").alias("other"))
-        .where((F.col("low") < F.col("high")) | (F.col("one") < F.col("other")))
-        .select(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
-        .withColumn("baskets", F.lit(1))
+        .join(as_high.toDF(*meeting, "high_items"), meeting)
+        .groupBy("low_items", "high_items", (F.col("low") < F.col("high")).alias("apart"))
+        .agg(F.count("*").alias("baskets"))
+        .repartition(tasks, "low_items", "high_items")
+        .select("apart", "baskets", "high_items", F.explode("low_items").alias("one"))
+        .select("apart", "baskets", "one", F.explode("high_items").alias("other"))
+        .where(F.col("apart") | (F.col("one") < F.col("other")))
+        .select(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"), "baskets")
     )
 
 
