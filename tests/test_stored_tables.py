@@ -192,3 +192,29 @@ def test_cluster_needs_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="all executors share"):
         workspace.shared_folder(spark)
+
+
+def numbered_pairs(spark, count):
+    return spark.range(count).selectExpr("string(id) AS key", "int(id) AS value")
+
+
+def test_reading_a_few_keys_skips_most_of_an_ordered_table(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], ordered=True)
+    table.upsert(numbered_pairs(spark, 800_000), 1)
+    found = table.read(keys=numbered_pairs(spark, 3))
+    assert_same_rows(found.collect(), [("0", 0), ("1", 1), ("2", 2)])
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "parquet" in scan.nodeName() and 3 <= scan.metrics().apply("numOutputRows").value() < 80_000
+
+
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_changes=2)
+    table.replace(numbered_pairs(spark, 20_000), 0)
+    for version in range(1, 7):
+        changes = literal_table(spark, [(str(version), -1), ("0", version)], PAIRS)
+        table.upsert(changes, version, remove_if=F.col("value") < 0)
+    assert [path.name for path in tmp_path.glob("*.whole")] == ["v00000000.whole"]
+    assert len(list(tmp_path.glob("*.merged"))) == 2
+    assert_same_rows(table.read().where("value < 8"), [("0", 6), ("7", 7)])
+    assert table.read(as_of=5).count() == 20_000 - 5

@@ -11,24 +11,41 @@ from tillhouse.storage import Storage
 
 _WHOLE = "whole"
 _CHANGES = "changes"
+# All changes since the last whole commit.
+_MERGED = "merged"
+
+# A read by keys asks Parquet for at most one range of hashes in each of 2**8 stretches.
+_STRETCH_BITS = 8
 
 
 class KeyedTable:
     """Every commit is a numbered folder that holds either the whole table or only the rows that changed.
 
     A commit appears completely or not at all and never alters an earlier one, so a stopped job leaves the previous
-    version readable. Committing a version again does nothing, which makes replays safe. An upsert writes only
-    its own rows; after `max_changes` of them the next one writes the whole table, to keep reads short. The newest
-    version and the one before it can always be read. One job at a time may write.
+    version readable. Committing a version again does nothing, which makes replays safe. The newest version and the
+    one before it can always be read. One job at a time may write.
+
+    An upsert writes only its own rows. To keep reads short, the one after `max_changes` of them merges all changes,
+    and it rewrites the whole table only once they have grown to half its size. An `ordered` table stores its rows in
+    the order of their keys' hashes, so that reading a few keys skips nearly all files and pages.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], max_changes: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: Sequence[str],
+        max_changes: int = 16,
+        ordered: bool = False,
+    ):
         self.spark = spark
         self.key = list(key)
         self._storage = Storage(spark, folder)
         self._empty = literal_table(spark, [], schema)
-        self._stored_schema = f"{schema}, _version bigint, _removed boolean"
+        self._stored_schema = f"{schema}, _version bigint, _removed boolean, _hash int"
         self._max_changes = max_changes
+        self._ordered = ordered
 
     def version(self) -> int | None:
         """The number of the newest commit, or None for a table that has none."""
@@ -47,32 +64,46 @@ class KeyedTable:
         folders = self._folders(as_of)
         if not folders:
             return self._empty
-        rows = self.spark.read.schema(self._stored_schema).parquet(*map(self._storage.url, folders))
+        rows = self._stored(folders)
         if keys is not None:
             wanted = keys.select(F.struct(*self.key).alias("_wanted"))
             wanted = broadcast_if_small(wanted, size_in_bytes(wanted))
-            rows = rows.join(wanted, F.struct(*self.key) == F.col("_wanted"), "left_semi")
+            rows = rows.where(self._near(keys)).join(wanted, F.struct(*self.key) == F.col("_wanted"), "left_semi")
         return self._live(rows if len(folders) == 1 else self._newest_per_key(rows))
 
     def replace(self, rows: DataFrame, version: int) -> None:
-        """Commit `rows` as the whole table. Commits that even the previous version does not need are set aside."""
-        if self.has_version(version):
-            return
-        outdated = set(self._commits().values()) - set(self._folders())
-        self._commit(self._stamped(rows, version), version, _WHOLE)
-        for folder in outdated:
-            self._storage.set_aside(folder)
+        """Commit `rows` as the whole table."""
+        if not self.has_version(version):
+            self._commit(self._stamped(rows, version), version, _WHOLE)
 
     def upsert(self, rows: DataFrame, version: int, remove_if: Column | None = None) -> None:
         """Commit changed rows, at most one per key. Those that meet `remove_if` take their key out instead."""
         if self.has_version(version):
             return
-        changes = self._stamped(rows, version, remove_if)
-        if len(self._folders()) <= self._max_changes:
+        changes, folders = self._stamped(rows, version, remove_if), self._folders()
+        earlier_changes = [folder for folder in folders if not folder.endswith(_WHOLE)]
+        if len(folders) <= self._max_changes or not earlier_changes:
             self._commit(changes, version, _CHANGES)
+        elif 3 * self._bytes_in(earlier_changes) < self._bytes_in(folders):
+            self._commit(self._newest_per_key(self._stored(earlier_changes).unionByName(changes)), version, _MERGED)
         else:
-            merged = self._newest_per_key(self._stamped(self.read(), version - 1).unionByName(changes))
-            self.replace(self._live(merged), version)
+            self.replace(self._live(self._newest_per_key(self._stored(folders).unionByName(changes))), version)
+
+    def _stored(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema).parquet(*map(self._storage.url, folders))
+
+    def _bytes_in(self, folders: Sequence[str]) -> int:
+        return sum(self._storage.usage(folder).bytes for folder in folders)
+
+    def _near(self, keys: DataFrame) -> Column:
+        """A filter that all rows with these keys pass, in a form that Parquet checks against its statistics."""
+        hashes = keys.to(self._empty.select(*self.key).schema).select(F.hash(*self.key).alias("hash"))
+        stretches = hashes.groupBy(F.shiftright("hash", 32 - _STRETCH_BITS)).agg(F.min("hash"), F.max("hash")).collect()
+        if sum(highest - lowest for _, lowest, highest in stretches) > 2**31:
+            return F.lit(True)
+        ranges = [f"_hash >= {lowest} AND _hash <= {highest}" for _, lowest, highest in stretches]
+        # Commits from before the hash was stored have none.
+        return F.expr(" OR ".join([*ranges, "_hash IS NULL"]))
 
     def _stamped(self, rows: DataFrame, version: int, remove_if: Column | None = None) -> DataFrame:
         removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
@@ -80,7 +111,7 @@ class KeyedTable:
             *[F.col(field.name).cast(field.dataType) for field in self._empty.schema],
             F.lit(version).cast("bigint").alias("_version"),
             removed.alias("_removed"),
-        )
+        ).withColumn("_hash", F.hash(*self.key))
 
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self.key]
@@ -90,19 +121,26 @@ class KeyedTable:
         return rows.where(~F.col("_removed")).select(*self._empty.columns)
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
+        """After a commit that sums up earlier ones, those that even the previous version does not need are set aside."""
+        outdated = set() if kind == _CHANGES else set(self._commits().values()) - set(self._folders())
         with self._storage.staging() as staged:
-            rows.write.parquet(self._storage.url(staged))
+            (rows.orderBy("_hash") if self._ordered else rows).write.parquet(self._storage.url(staged))
             self._storage.publish(staged, f"v{version:08d}.{kind}")
+        for folder in outdated:
+            self._storage.set_aside(folder)
 
     def _commits(self) -> dict[int, str]:
         return {int(folder[1:].split(".")[0]): folder for folder in self._storage.published("v*")}
 
     def _folders(self, as_of: int | None = None) -> list[str]:
         """The commits that make up a version: from it back to the last one that holds the whole table."""
-        needed = []
+        needed, merged = [], False
         for version, folder in sorted(self._commits().items(), reverse=True):
-            if as_of is None or version <= as_of:
+            if as_of is not None and version > as_of:
+                continue
+            if folder.endswith(_WHOLE):
+                return [*needed, folder]
+            if not merged:
                 needed.append(folder)
-                if folder.endswith(_WHOLE):
-                    break
+                merged = folder.endswith(_MERGED)
         return needed

@@ -6,8 +6,9 @@ writes to a staging folder, which then takes the old folder's place. The old fol
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,13 @@ MANIFEST = "_manifest"
 STAGING_AREA = "_staging"
 REPLACED_AREA = "_replaced"
 
+Move = tuple[str, str]
+
+
+class Usage(NamedTuple):
+    files: int
+    bytes: int
+
 
 def escape_name(value: object) -> str:
     """`value` as part of a file name, with separators and wildcards escaped the way Spark unescapes them."""
@@ -76,19 +84,45 @@ class Storage:
             self._files.delete(self._path(folder), True)
 
     def publish(self, staged: str, folder: str, manifest: dict | None = None) -> None:
-        """Put `staged` in the place of `folder`, and mark it as complete.
+        """Put `staged` in the place of `folder`, and mark it as complete. If that fails, `folder` stays as it was."""
+        self.move_all(self.steps_to_publish(staged, folder, manifest))
+
+    def set_aside(self, folder: str) -> None:
+        """Take `folder` out of service, keeping its files so that it can be put back."""
+        self.move_all(self.steps_to_set_aside(folder))
+
+    def steps_to_publish(self, staged: str, folder: str, manifest: dict | None = None) -> list[Move]:
+        """Give `staged` its manifest, and list the moves that publish it. There are three at most, whatever it holds.
 
         The manifest takes its name last, so it vouches for the folder even where a folder's move is not atomic.
         """
         self.write(f"{staged}/{MANIFEST}.pending", json.dumps(manifest or {}).encode())
-        self.set_aside(folder)
-        self.move(staged, folder)
-        self.move(f"{folder}/{MANIFEST}.pending", f"{folder}/{MANIFEST}")
+        naming = f"{folder}/{MANIFEST}.pending", f"{folder}/{MANIFEST}"
+        return [*self.steps_to_set_aside(folder), (staged, folder), naming]
 
-    def set_aside(self, folder: str) -> None:
-        """Take `folder` out of service, keeping its files so that it can be put back."""
-        if self.exists(folder):
-            self.move(folder, f"{REPLACED_AREA}/{folder}/{unique_name('version')}")
+    def steps_to_set_aside(self, folder: str) -> list[Move]:
+        return [(folder, f"{REPLACED_AREA}/{folder}/{unique_name('version')}")] if self.exists(folder) else []
+
+    def move_all(self, moves: Sequence[Move]) -> None:
+        """Make the moves in turn. If one fails, those before it are undone."""
+        done = []
+        try:
+            for source, target in moves:
+                self.move(source, target)
+                done.append((source, target))
+        except BaseException:
+            for source, target in reversed(done):
+                # Where moving means copying, the failed move may have left part of a folder in the way.
+                for step in [*self.steps_to_set_aside(source), (target, source)]:
+                    self.move(*step)
+            raise
+
+    def usage(self, folder: str) -> Usage:
+        """What lies below `folder`, as the file system sums it up."""
+        if not self.exists(folder):
+            return Usage(0, 0)
+        summary = self._files.getContentSummary(self._path(folder))
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def published(self, pattern: str) -> list[str]:
         """The complete folders that match a glob pattern."""

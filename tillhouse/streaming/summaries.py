@@ -108,7 +108,7 @@ class BillingStatus(StreamJob):
 
     def _invoices(self) -> KeyedTable:
         schema = "tenant_id string, invoice_id string, stage int, amount decimal(18,2)"
-        return KeyedTable(self.spark, f"{self.folder}/invoices", schema, INVOICE_KEY)
+        return KeyedTable(self.spark, f"{self.folder}/invoices", schema, INVOICE_KEY, ordered=True)
 
     def _summary(self) -> KeyedTable:
         schema = "stage int, invoices bigint, with_amount bigint, amount decimal(38,2)"
