@@ -146,17 +146,27 @@ def walk(attributes: dict, prefix: str = "") -> Iterator[tuple[str, str, object]
 
 
 def plain(value: dict | None) -> object:
-    """The value without tags. Numbers stay text, as `plain_line` gives them too."""
+    """The value without tags. Numbers are marked as in `plain_line`, so that no string can pass for one."""
     tag, content = unwrap(value or {"NULL": True})
     if tag == "M":
         return {name: plain(entry) for name, entry in content.items()}
     if tag == "L":
         return [plain(element) for element in content]
+    if tag == "NS":
+        return [plain({"N": member}) for member in content]
+    if tag == "N" and number(content) is not None:
+        return json_number(content)
     return None if tag == "NULL" else content
 
 
+def json_number(text: str | int) -> dict:
+    return {"the number": str(Decimal(text))}
+
+
 def plain_line(line: str) -> object:
-    return json.loads(line, parse_int=str, parse_float=str)
+    """What any reader of JSON sees in a line, leaving aside the member that the lake keeps for itself."""
+    value = json.loads(line, parse_int=json_number, parse_float=json_number)
+    return {name: member for name, member in value.items() if name != "_exact"} if isinstance(value, dict) else value
 
 
 def payload_leaves(attributes: dict) -> dict[str, dict]:

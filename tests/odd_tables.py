@@ -174,15 +174,17 @@ class _Maker(Random):
             ("data" if name == "payload" else name, self.tagged(name)) for name in columns if self.random() < 0.93
         ]
         if self.random() < 0.3:
-            entries.append((self.choice(["extra", "Extra", "S", 'a"b.c', "ñ😀"]), self.any_tagged(3)))
+            entries.append((self.choice(["extra", "Extra", "S", 'a"b.c', "ñ😀", "_exact"]), self.any_tagged(3)))
         self.shuffle(entries)
         return dict(entries)
 
     def tagged(self, column: str) -> dict:
         if self.random() < 0.05:
             return self.choice([{"BOOL": True}, {"M": {}}, {"L": [{"S": "x"}]}, {"S": '{"a":1}'}, {"N": "12.50"}])
+        if self.random() < 0.05:
+            return self.choice([{"B": "QUJD"}, {"B": "1234"}, {"SS": ["a", "b"]}, {"NS": ["1"]}])
         if column == "payload":
-            names = self.sample(["product_id", "spec", "data", "M", "ñ"], 2)
+            names = self.sample(["product_id", "spec", "data", "M", "ñ", "_unflattened", "_exact", "__exact"], 2)
             return {"M": {name: self.any_tagged(3) for name in names}}
         if column == "items":
             return {"L": [self.tagged("item") for _ in range(self.randrange(4))]}

@@ -46,6 +46,7 @@ def test_counts_must_be_whole(spark):
 
 def test_sums_of_text_are_exact(spark):
     cases = {"0.1;0.2": 0.3, "0.1;junk;-0.1": 0.0, "junk": None, "1E30;1E30": 2e30, None: None}
+    cases |= {"1e17;5;-1e17": 5.0, "1E-25": 1e-25, "1E300; 1E-300 ;-1E300": 1e-300, "1;1E-99999999": 1.0}
     check(spark, lambda text: numbers.exact_sum(F.split(text, ";")), cases)
 
 
@@ -128,7 +129,7 @@ def test_tags_are_removed_without_touching_text_that_looks_like_them(spark):
         deep, plain_deep = {"M": {"L": {"L": [deep]}}}, f'{{"L":[{plain_deep}]}}'
     cases = [
         ({"N": "123456789012345678901234567890.5"}, "123456789012345678901234567890.5"),
-        ({"L": [{"N": "7.90"}, {"N": "junk"}, {"N": "-0.5"}]}, '["7.90","junk",-0.5]'),
+        ({"L": [{"N": "7.90"}, {"N": "junk"}, {"N": "-0.5"}, {"N": "+01E3"}]}, '[7.90,"junk",-0.5,1E3]'),
         ({"M": {"S": {"S": '{"S":"x"}]}'}, "NULL": {"NULL": True}}}, r'{"S":"{\"S\":\"x\"}]}","NULL":null}'),
         ({"L": [{"NS": ["1", "x", "2"]}, {"SS": ["1", "2"]}, {"BS": []}, {"M": {}}]}, '[[1,"x",2],["1","2"],[],{}]'),
         ({"L": [{"S": "ñ😀"}, {"BOOL": False}, {"B": "AAH/"}]}, '["ñ😀",false,"AAH/"]'),

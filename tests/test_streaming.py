@@ -3,17 +3,19 @@
 import json
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.comparison import assert_same_rows, rows_of
 from tests.inputs import items, source_table, tagged, utc
 from tillhouse import schemas
 from tillhouse.streaming import feeds, summaries
-from tillhouse.streaming.ingest import PageIngest
+from tillhouse.streaming.ingest import CurrentSnapshots, PageIngest
 from tillhouse.streaming.job import STATE_SETTINGS, read_arrivals
 
 SCHEMAS = {**schemas.SOURCES, "pages": schemas.SCAN_PAGES}
@@ -76,7 +78,8 @@ def test_pages_are_ingested_once_and_unreadable_ones_set_aside(spark, deliver, t
     )
     assert rows_of(PageIngest(spark, str(tmp_path / "job")).unreadable_pages()) == [(2, 1, '{"Items":[', "orders")]
     (chunk,) = tmp_path.glob("job/lake/part=documents/source_table=orders/part-*")
-    assert '"document":{"tenant_id":"ñ","order_id":"o","created_at":86400000,"lots":[1]}' in chunk.read_text("utf-8")
+    written = '{"tenant_id":"ñ","order_id":"o","created_at":86400000,"lots":[1],"_exact":{"lots":{"NS":["1"]}}}'
+    assert f'"document":{written}' in chunk.read_text("utf-8")
 
 
 def test_bridge_gets_each_valid_pair_once(spark, deliver):
@@ -157,3 +160,32 @@ def test_late_reports_correct_their_windows(deliver):
     sales = {day: 10 * (day <= 9) + (day >= 6) for day in range(3, 13)}
     expected = [(None, utc(2024, 3, day), 1 + (total == 11), total, None) for day, total in sales.items()]
     assert_same_rows(windows, expected)
+
+
+def test_invoices_of_one_order_spread_over_tasks_whatever_a_restart_asks_for(deliver):
+    at = utc(2024, 3, 6)
+    invoices = [invoice(f"i{number}", at=at + timedelta(seconds=number)) for number in range(40_000)]
+    deliver(feeds.InvoiceMatches, orders=[], billing=invoices[:30_000])
+    matches = deliver(partial(feeds.InvoiceMatches, salts=1), orders=[order("o", at=at)], billing=invoices[20_000:])
+    assert_same_rows(matches.select("delay_seconds"), [(number,) for number in range(40_000)])
+    per_task = [count for _, count in rows_of(matches.groupBy(F.input_file_name()).count())]
+    assert len(per_task) >= 3 and max(per_task) < 21_000
+
+
+def test_current_snapshot_waits_for_the_last_page_takes_late_ones_and_never_goes_back(spark, deliver, tmp_path):
+    def page(scan_no, order_id, last=False):
+        cursor = {} if last else {"LastEvaluatedKey": tagged(order_id=order_id)}
+        body = json.dumps({"Items": [tagged(order_id=order_id, created_at="02/01/1970")], **cursor})
+        return {"page_id": scan_no, "source_table": "orders", "scan_no": scan_no, "body": body}
+
+    def served(*pages, crash=False):
+        found = rows_of(deliver(partial(CurrentSnapshots, time_formats=["dd/MM/yyyy"]), pages=pages, crash=crash))
+        assert all(row[-1] == 86_400_000 for row in found)
+        return sorted(row[3] for row in found)
+
+    # The cut-off page is made up for the test.
+    assert served(page(2, "a"), page(3, "x") | {"body": '{"Items":['}) == []
+    assert served(page(2, "b", last=True), page(3, "c"), crash=True) == ["a", "b"]
+    assert served(page(1, "older", last=True), page(2, "late")) == ["a", "b", "late"]
+    assert served(page(3, "d", last=True), page(2, "too late"), crash=True) == ["c", "d"]
+    assert CurrentSnapshots(spark, str(tmp_path / "job")).unreadable_pages().count() == 1

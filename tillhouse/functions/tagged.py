@@ -17,22 +17,19 @@ DOCUMENT = "map<string,string>"
 SET_TAGS = ("SS", "NS", "BS")
 LIST_TAGS = ("L", *SET_TAGS)
 
-# How the store writes numbers: at most 38 digits, no exponent and no padding zeros. Other number text becomes a
-# JSON string, because a reader would refuse it or would not give it back as it was written.
-_PLAIN_NUMBER = r'(?!-0")-?(?![\d.]{40}|\d{39})(?:0|[1-9]\d*+)(?:\.\d*[1-9])?'
+# A decimal number, with groups for the sign and the digits that make it a JSON number. Spark's JSON parser would
+# refuse a whole line over a number of more than 1,000 characters, so such text does not count as one.
+_NUMBER = r'(?=[^"]{1,1000}+") *+(?:\+|(-))?0*(\d++(?:\.\d++)?+(?:[eE][+-]?\d++)?+) *+'
+# The numbers that Spark reads back just as they were written, with the same groups.
+_SELF_SPELLING_NUMBER = r'(?!-0")(-?)(?![\d.]{40}|\d{39})((?:0|[1-9]\d*+)(?:\.\d*[1-9])?)'
 
 # Inside a string every quote is escaped, so in compact JSON the openings below can only be real tags.
 _NULL = r'\{"NULL":\w++\}'
-_NUMBER_SET_MEMBER = rf'(\{{"NS":\[|\G(?!\A),)(?:"({_PLAIN_NUMBER})"|({STRING}))'
+_NUMBER_SET_MEMBER = rf'(\{{"NS":\[|\G(?!\A),)(?:"{_NUMBER}"|({STRING}))'
 _SET_MEMBERS = rf'(?<=\{{"[SNB]S":\[)(?:,?{STRING})++'
 _CONTENT = rf'(\{{"[SNB]S?":\[?+)(?:,?{STRING})++'
-_NEXT_WRAPPER = (
-    rf'\G((?:{STRING}|[^"{{}}\]]++)*+)(?:'
-    rf'\{{"(?:N":"({_PLAIN_NUMBER})"\}}'
-    rf'|(?:[SNB]|BOOL)":({STRING}|[\w.+-]++)\}}'
-    r'|(?:[ML]|[SNB]S)":([{\[]))'
-    r"|([}\]])\})"
-)
+_BINARY_OR_SET = rf'\{{"(?:B":{STRING}|[SNB]S":\[(?:,?{STRING})*+\])\}}'
+_LOST_IN_PLAIN_JSON = rf'\{{"(?:B":"|[SNB]S":\[|N":"(?!{_SELF_SPELLING_NUMBER}"))'
 
 _NODES = "array<struct<path:string,value:string>>"
 _SHORTEST_LEVEL = len('{"L":[]}')
@@ -82,18 +79,40 @@ def map_of(members: Column) -> Column:
 def plain_json(value: Column) -> Column:
     """The value as ordinary JSON text, with the tags removed at every depth.
 
-    Sets become lists, binary values stay base64 text, and numbers keep every digit. Wrappers are stripped from left
-    to right, which needs no knowledge of how deep they go. A value with an unknown tag is left as it is.
+    Sets become lists, binary values stay base64 text, and every number becomes a JSON number with all its digits.
+    Number text that is no number stays a string. A value with an unknown tag is left as it is.
     """
+    # Spark hands over nested JSON with emoji escaped as surrogate pairs; a variant writes them plainly.
+    text = _rewrite_if_contains(value, r"\uD", lambda text: F.coalesce(F.to_json(F.try_parse_json(text)), text))
+    text = _rewrite_if_contains(text, '"NS"', lambda sets: F.regexp_replace(sets, _NUMBER_SET_MEMBER, "$1$2$3$4"))
+    return _without_wrappers(text, _NUMBER, untouched=STRING, fallback=value)
+
+
+def loses_detail(value: Column) -> Column:
+    """Whether `plain_json` hides something: that a value is binary or a set, or how a number was spelt."""
+    return value.rlike(_LOST_IN_PLAIN_JSON)
+
+
+def exact_json(value: Column) -> Column:
+    """Like `plain_json`, but binary values and sets keep their tags, and numbers are strings where spelling needs it."""
+    return _without_wrappers(value, _SELF_SPELLING_NUMBER, untouched=f"{STRING}|{_BINARY_OR_SET}", fallback=value)
+
+
+def _without_wrappers(value: Column, number: str, untouched: str, fallback: Column) -> Column:
+    """Wrappers are stripped from left to right, which needs no knowledge of how deep they go."""
+    next_wrapper = (
+        rf'\G((?:{untouched}|[^"{{}}\]]++)*+)(?:'
+        rf'\{{"(?:N":"{number}"\}}'
+        rf'|(?:[SNB]|BOOL)":({STRING}|[\w.+-]++)\}}'
+        r'|(?:[ML]|[SNB]S)":([{\[]))'
+        r"|([}\]])\})"
+    )
     text = F.regexp_replace(F.concat(F.lit('{"L":['), value, F.lit("]}")), _NULL, "null")
-    text = _rewrite_if_contains(text, '"NS"', lambda sets: F.regexp_replace(sets, _NUMBER_SET_MEMBER, "$1$2$3"))
     # The list put around the value loses its closing brace only if the stripping got all the way through.
-    text = let(
-        F.regexp_replace(text, _NEXT_WRAPPER, "$1$2$3$4$5"),
-        lambda listed: F.when(listed.endswith("]"), listed.substr(F.lit(2), F.length(listed) - 2)).otherwise(value),
+    return let(
+        F.regexp_replace(text, next_wrapper, "$1$2$3$4$5$6"),
+        lambda listed: F.when(listed.endswith("]"), listed.substr(F.lit(2), F.length(listed) - 2)).otherwise(fallback),
     )
-    # Spark hands over nested JSON with emoji escaped as surrogate pairs; a variant writes them plainly.
-    return _rewrite_if_contains(text, r"\uD", lambda escaped: F.coalesce(F.to_json(F.try_parse_json(escaped)), escaped))
 
 
 def _rewrite_if_contains(text: Column, marker: str, rewrite: Callable[[Column], Column]) -> Column:

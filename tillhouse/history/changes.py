@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions import tagged
 from tillhouse.functions.columns import comma_list
 from tillhouse.functions.numbers import to_double
-from tillhouse.operators.frames import literal_table
+from tillhouse.operators.joins import lookup, stored_for_lookup
 from tillhouse.sources.scan_pages import (
     SNAPSHOT_KEY,
     attribute_text,
     documents,
     latest_documents,
-    list_scans,
+    neighbouring_scans,
     pages_of,
 )
 
@@ -121,11 +121,4 @@ def _key_history() -> WindowSpec:
 
 
 def _with_neighbouring_scans(rows: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add the table's `previous_scan` and `next_scan`. `list_scans` bounds the size of what is broadcast."""
-    neighbours = [
-        (table, scan_no, previous, following)
-        for table, scans in list_scans(pages).items()
-        for scan_no, previous, following in zip(scans, [None, *scans[:-1]], [*scans[1:], None], strict=True)
-    ]
-    schema = "source_table string, scan_no int, previous_scan int, next_scan int"
-    return rows.join(F.broadcast(literal_table(pages.sparkSession, neighbours, schema)), SNAPSHOT_KEY)
+    return lookup(rows, stored_for_lookup(neighbouring_scans(pages)), SNAPSHOT_KEY, "inner")

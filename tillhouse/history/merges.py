@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.stock import current_stock, staleness, stock_problem
 from tillhouse.schemas import ORDER_KEY, PRODUCT_KEY
 from tillhouse.sinks.keyed_table import KeyedTable
-from tillhouse.sources.scan_pages import attribute_text, latest_documents, list_scans, pages_of
+from tillhouse.sources.scan_pages import attribute_text, latest_documents, pages_of, scan_numbers
 from tillhouse.workspace import checkpointed
 
 ORDER_VALUES = ("user_id", "status")
@@ -25,8 +25,7 @@ def orders_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def merge_order_scans(pages: DataFrame, table: KeyedTable) -> None:
     """Apply, oldest first, the scans of the orders that the table has not seen. Only their pages are parsed."""
-    order_pages = pages_of(pages, "orders")
-    for scan_no in list_scans(order_pages).get("orders", []):
+    for scan_no in scan_numbers(pages_of(pages, "orders")):
         if not table.has_version(scan_no):
             table.replace(_merged(table.read(), pages_of(pages, "orders", scan_no)), scan_no)
 
@@ -54,7 +53,7 @@ def _merged(stored: DataFrame, scan: DataFrame) -> DataFrame:
 def stock_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The current stock record of every product."""
     schema = "tenant_id string, product_id string, stock_available double, last_update string, updated_at timestamp"
-    return KeyedTable(spark, folder, schema, PRODUCT_KEY)
+    return KeyedTable(spark, folder, schema, PRODUCT_KEY, ordered=True)
 
 
 def upsert_stock(batch: DataFrame, table: KeyedTable, rejects_folder: str) -> None:

@@ -10,30 +10,48 @@ from tillhouse.functions import tagged
 from tillhouse.functions.columns import let
 from tillhouse.functions.json_text import json_string
 from tillhouse.functions.times import parse_time
+from tillhouse.lake_format import EXACT, UNFLATTENED, to_stored_name
 from tillhouse.schemas import CREATED_AT
 
 # A table that has both of these attributes gets its payload moved to a side table.
 PAYLOAD = "data"
 PAYLOAD_KEY = "product_id"
-# The side table's column for a payload that is no map, and so has no leaves.
-UNFLATTENED = "_unflattened"
 
 
-def document_record(document: Column, names: Column, json_names: Column, time_formats: Sequence[str] = ()) -> Column:
-    """The attributes `names` of a document as one map value, with `created_at` in epoch milliseconds or null.
+def json_line(members: Column) -> Column:
+    """The lake's line for an array of `"name":value` texts with tagged values."""
 
-    `json_names` holds the same names as JSON strings, so that they need not be escaped again for every row.
+    def exact_member(inexact: Column) -> Column:
+        return F.when(F.size(inexact) > 0, F.concat(F.lit(f',"{EXACT}":'), tagged.exact_json(tagged.map_of(inexact))))
+
+    def line(bound: Column) -> Column:
+        unclosed = let(tagged.plain_json(tagged.map_of(bound)), lambda plain: F.left(plain, F.length(plain) - 1))
+        return F.concat_ws("", unclosed, let(F.filter(bound, tagged.loses_detail), exact_member), F.lit("}"))
+
+    return let(members, line)
+
+
+def standalone_line(document: Column, time_formats: Sequence[str] = ()) -> Column:
+    """A document's line with just its own attributes, for when the columns of its whole scan are not known."""
+    names = F.coalesce(F.map_keys(document), F.array())
+    return json_line(document_members(document, names, F.transform(names, _json_name), time_formats))
+
+
+def document_members(document: Column, names: Column, json_names: Column, time_formats: Sequence[str] = ()) -> Column:
+    """The attributes `names` of a document as members, with `created_at` in epoch milliseconds or null.
+
+    `json_names` holds their stored names as JSON strings, so that these need not be escaped again for every row.
     """
     millis = created_millis(document, time_formats).cast("string")
 
     def member(name: Column, json_name: Column) -> Column:
         return _member(json_name, F.when(name == CREATED_AT, millis).otherwise(tagged.or_null(document[name])))
 
-    return tagged.map_of(F.zip_with(names, json_names, member))
+    return F.zip_with(names, json_names, member)
 
 
-def payload_record(document: Column, names: Column) -> Column:
-    """The document's product id and the leaves of its payload as one map value, with null for the other `names`."""
+def payload_members(document: Column, names: Column) -> Column:
+    """The document's product id and the leaves of its payload as members, with null for the other `names`."""
     payload = document[PAYLOAD]
 
     def member(name: Column, value: Column) -> Column:
@@ -41,12 +59,12 @@ def payload_record(document: Column, names: Column) -> Column:
 
     def members(leaves: Column) -> Column:
         key = member(F.lit(json.dumps(PAYLOAD_KEY)), document[PAYLOAD_KEY])
-        flattened = F.transform(leaves, lambda leaf: member(json_string(leaf["name"]), leaf["value"]))
+        flattened = F.transform(leaves, lambda leaf: member(_json_name(leaf["name"]), leaf["value"]))
         whole = F.array(member(F.lit(json.dumps(UNFLATTENED)), payload))
-        gaps = F.transform(F.array_except(names, leaves["name"]), lambda name: _member(json_string(name), F.lit(None)))
+        gaps = F.transform(F.array_except(names, leaves["name"]), lambda name: _member(_json_name(name), F.lit(None)))
         return F.concat(F.array(key), F.when(tagged.has_tag(payload, "M"), flattened).otherwise(whole), gaps)
 
-    return tagged.map_of(let(payload_leaves(payload), members))
+    return let(payload_leaves(payload), members)
 
 
 def created_millis(document: Column, time_formats: Sequence[str] = ()) -> Column:
@@ -68,5 +86,9 @@ def payload_leaves(payload: Column) -> Column:
     return F.transform(F.filter(tagged.descendants(F.lit(None), payload), is_leaf), named)
 
 
+def _json_name(name: Column) -> Column:
+    return json_string(to_stored_name(name))
+
+
 def _member(json_name: Column, value: Column) -> Column:
     return F.concat(json_name, F.lit(":"), F.coalesce(value, F.lit("null")))

@@ -1,13 +1,20 @@
 """Reading back what the ingest wrote."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import let
+from tillhouse.functions.items import items_total
+from tillhouse.lake_format import EXACT, UNFLATTENED, from_stored_name
 from tillhouse.operators.frames import literal_table
-from tillhouse.plans.lake_lines import PAYLOAD_KEY, UNFLATTENED
+from tillhouse.plans.lake_lines import PAYLOAD_KEY
+from tillhouse.schemas import CREATED_AT
 from tillhouse.sinks.lake import DOCUMENTS, PAYLOADS, Lake
-from tillhouse.sources.scan_pages import SNAPSHOT_KEY
+from tillhouse.sources.scan_pages import SNAPSHOT_KEY, id_attribute
+
+_MEMBERS = "map<string,variant>"
 
 
 def snapshot_report(lake: Lake) -> DataFrame:
@@ -37,23 +44,63 @@ def snapshot_report(lake: Lake) -> DataFrame:
 def payload_cells(lake: Lake) -> DataFrame:
     """The non-null cells of every scan's side table, one row each, since the tables differ in their columns."""
 
-    def scalar_text(value: Column, *excluded_types: str) -> Column:
-        return F.when(~F.substring(F.schema_of_variant(value), 1, 3).isin(*excluded_types), value.cast("string"))
-
-    def cells(row: Column) -> Column:
-        key = scalar_text(row[PAYLOAD_KEY], "ARR", "OBJ", "BOO")
+    def cells(row: Column, exact: Column) -> Column:
+        key = _scalar_text(F.coalesce(exact[PAYLOAD_KEY], row[PAYLOAD_KEY]), "BOO")
         return F.transform(
-            F.map_entries(F.map_filter(row, lambda name, _: ~name.isin(PAYLOAD_KEY, UNFLATTENED))),
+            F.map_entries(F.map_filter(row, lambda name, _: ~name.isin(PAYLOAD_KEY, UNFLATTENED, EXACT))),
             lambda cell: F.struct(
                 key.alias(PAYLOAD_KEY),
-                cell["key"].alias("column_name"),
-                scalar_text(cell["value"], "ARR").alias("value_text"),
+                from_stored_name(cell["key"]).alias("column_name"),
+                F.coalesce(_scalar_text(exact[cell["key"]]), _scalar_text(cell["value"])).alias("value_text"),
                 F.array_size(cell["value"].try_cast("array<variant>")).alias("list_size"),
             ),
         )
 
+    found = let(F.from_json("line", _MEMBERS), lambda row: let(row[EXACT].cast(_MEMBERS), partial(cells, row)))
     return (
         lake.scans.read_lines(PAYLOADS)
-        .select(*SNAPSHOT_KEY, F.inline(let(F.from_json("line", "map<string,variant>"), cells)))
+        .select(*SNAPSHOT_KEY, F.inline(found))
         .dropna(how="all", subset=["value_text", "list_size"])
     )
+
+
+def chunk_contents(chunks: DataFrame) -> DataFrame:
+    """Replace each chunk's `source_table` and `content` with its `line_count` and its `document_ids` in order."""
+    lines = F.regexp_extract_all(F.col("content").cast("string"), F.lit(r"[^\n]++"), 0)
+
+    def own_id(document: Column) -> Column:
+        exact = document[EXACT].cast(_MEMBERS)
+        return _scalar_text(F.coalesce(exact[id_attribute()], document[id_attribute()]), "BOO")
+
+    ids = F.transform(lines, lambda line: let(F.from_json(line, _MEMBERS), own_id))
+    summary = {"line_count": F.array_size(lines).cast("long"), "document_ids": F.array_join(ids, ",")}
+    return chunks.withColumns(summary).drop("source_table", "content")
+
+
+def tenant_contents(table: DataFrame, source: str) -> DataFrame:
+    """Figures per tenant that change if a row of a nested table does, and the table's number of files."""
+    amounts = {
+        "reports": F.col("data.total_sales"),
+        "billing": F.col("payment_details.amount"),
+        "inventory": F.col("stock_available"),
+        "orders": F.when(F.size(F.array_compact("items.price")) > 0, items_total(F.col("items"))),
+        "products": F.col("price"),
+    }
+    created = F.unix_millis(CREATED_AT) if CREATED_AT in table.columns else F.lit(None).cast("long")
+    return (
+        table.groupBy(*table.columns)
+        .agg(F.count("*").alias("copies"))
+        .groupBy(F.lit(source).alias("source_table"), "tenant_id")
+        .agg(
+            F.sum("copies").alias("row_count"),
+            F.count("*").alias("distinct_rows"),
+            F.sum(amounts[source] * F.col("copies")).cast("double").alias("total"),
+            F.max(created).alias("latest_ms"),
+        )
+        .withColumn("file_count", F.lit(len(table.inputFiles())).cast("long"))
+    )
+
+
+def _scalar_text(value: Column, *excluded_types: str) -> Column:
+    kind = F.substring(F.schema_of_variant(value), 1, 3)
+    return F.when(~kind.isin("ARR", "OBJ", *excluded_types), value.cast("string"))

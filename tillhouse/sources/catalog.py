@@ -1,5 +1,7 @@
 """Giving folders of data a name that SQL can use. Registering never reads or copies the rows."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
@@ -9,6 +11,7 @@ from pyspark.sql.types import (
     IntegralType,
     NumericType,
     StringType,
+    StructField,
     StructType,
     TimestampType,
 )
@@ -16,6 +19,7 @@ from pyspark.sql.types import (
 from tillhouse import schemas
 from tillhouse.functions.columns import quoted
 from tillhouse.functions.numbers import DECIMAL_NUMBER, NOT_DIGITS
+from tillhouse.lake_format import EXACT, stored_name
 from tillhouse.session import concurrently
 from tillhouse.sources.tables import table_path
 from tillhouse.storage import Storage
@@ -50,10 +54,11 @@ class Catalog:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.identifier(name))
 
-    def create_view(self, name: str, query: str) -> None:
+    def create_view(self, name: str, query: str, comment: str | None = None) -> None:
         """Store `query` under `name`, replacing an earlier definition. Its result is not materialized."""
         scope = "" if self.database else "TEMPORARY "
-        self.spark.sql(f"CREATE OR REPLACE {scope}VIEW {self.identifier(name)} AS {query}")
+        note = f" COMMENT {sql_string(comment)}" if comment else ""
+        self.spark.sql(f"CREATE OR REPLACE {scope}VIEW {self.identifier(name)}{note} AS {query}")
 
     def register(self, name: str, path: str, file_format: str = "parquet", columns: str | None = None) -> None:
         """Make `name` an external table over `path`. Without `columns`, the files state their own schema."""
@@ -90,8 +95,8 @@ class Catalog:
         The files are registered as `<name>_files` with untyped columns, and `name` is a view that converts them.
         `<name>_unparsed` is the same view with numbers left as written, so that a load can tell junk from a gap.
         """
-        self.register(f"{name}_files", folder, "json", untyped_columns(schema))
-        files = self.identifier(f"{name}_files")
+        self.register(f"{name}_files", folder, "json", stored_columns(schema))
+        files = f"(SELECT {', '.join(exact_columns(schema))} FROM {self.identifier(f'{name}_files')})"
         for view, parse_numbers in ((name, True), (f"{name}_unparsed", False)):
             self.create_view(view, f"SELECT {', '.join(typed_columns(schema, parse_numbers))} FROM {files}")
 
@@ -104,13 +109,29 @@ class Catalog:
         self.spark.catalog.refreshTable(self.identifier(f"{name}_files"))
 
 
-def untyped_columns(schema: StructType) -> str:
-    """The schema with which to read lake files: any JSON value for each top-level column."""
-    return ", ".join(f"{quoted(name)} variant" for name in schema.names)
+def stored_columns(schema: StructType) -> str:
+    """The schema with which to read lake files: any JSON value for each top-level column, and the exact values."""
+    return f"{_variants(map(stored_name, schema.names))}, {EXACT} map<string,variant>"
+
+
+def exact_columns(schema: StructType) -> list[str]:
+    """SQL expressions that give each of those columns its exact value. Records are opened here, once per row."""
+
+    def exact(field: StructField) -> str:
+        name = stored_name(field.name)
+        value = f"coalesce({EXACT}[{sql_string(name)}], {quoted(name)})"
+        return _members(value, field.dataType) if isinstance(field.dataType, StructType) else value
+
+    return [f"{exact(field)} AS {quoted(field.name)}" for field in schema]
+
+
+def with_declared_types(files: DataFrame, schema: StructType, *keep: str, parse_numbers: bool = True) -> DataFrame:
+    """The `keep` columns of lake files that were read with `stored_columns`, and the attributes in their types."""
+    return files.selectExpr(*keep, *exact_columns(schema)).selectExpr(*keep, *typed_columns(schema, parse_numbers))
 
 
 def typed_columns(schema: StructType, parse_numbers: bool = True) -> list[str]:
-    """SQL expressions that turn those columns into the declared types. A value that does not fit becomes null.
+    """SQL expressions that turn exact values into the declared types. A value that does not fit becomes null.
 
     Spark's JSON reader cannot do this itself: it reads `3.0` as a null count and `"12.5"` as a null double, takes
     epoch milliseconds for seconds, and drops a whole list over one odd element.
@@ -125,7 +146,7 @@ def _convert(value: str, data_type: DataType, parse_numbers: bool) -> str:
     text = f"CAST({value} AS string)"
     match data_type:
         case StructType():
-            members = f"try_cast({value} AS struct<{untyped_columns(data_type)}>)"
+            members = _members(value, data_type)
             fields = [
                 f"{sql_string(name)}, " + _convert(f"{members}.{quoted(name)}", data_type[name].dataType, parse_numbers)
                 for name in data_type.names
@@ -141,11 +162,19 @@ def _convert(value: str, data_type: DataType, parse_numbers: bool) -> str:
         case TimestampType():
             return f"timestamp_micros(try_multiply(try_cast({text} AS bigint), 1000))"
         case BinaryType():
-            return f"try_to_binary({text}, 'base64')"
+            return f"try_to_binary(coalesce(try_variant_get({value}, '$.B', 'string'), {text}), 'base64')"
         case _:
             return f"try_cast({value} AS {data_type.simpleString()})"
 
 
+def _members(value: str, record: StructType) -> str:
+    return f"try_cast({value} AS struct<{_variants(record.names)}>)"
+
+
+def _variants(names: Iterable[str]) -> str:
+    return ", ".join(f"{quoted(name)} variant" for name in names)
+
+
 def _number(text: str, data_type: NumericType) -> str:
     """The rules of `functions.numbers` as SQL, which is the only form that a stored view can hold."""
     target = data_type.simpleString()

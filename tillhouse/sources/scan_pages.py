@@ -1,8 +1,9 @@
 """Saved scans of the document store. A page's body is `{"Items": [document, ...], "LastEvaluatedKey": ...}`."""
 
+from collections.abc import Iterator
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import tagged
@@ -17,9 +18,6 @@ SNAPSHOT_KEY = ["source_table", "scan_no"]
 _ID_ATTRIBUTES = [*ID_COLUMNS.values(), DEFAULT_ID_COLUMN]
 KEY_ATTRIBUTES = struct(**dict.fromkeys(["tenant_id", *_ID_ATTRIBUTES], TEXT))
 
-# Jobs plan their work from the list of scans, so it has to fit in memory.
-MAX_SCANS = 100_000
-
 
 def read_page_files(spark: SparkSession, path: str, table: str, scan_no: int) -> DataFrame:
     """A scan saved as files with one page per line. Page ids are unique, and rise within a file."""
@@ -99,15 +97,21 @@ def latest_documents(pages: DataFrame, **values: Column) -> DataFrame:
     )
 
 
-def list_scans(pages: DataFrame) -> dict[str, list[int]]:
-    """Each table's scan numbers in rising order, including scans without a readable page. No body is read."""
-    found = pages.select(*SNAPSHOT_KEY).distinct().limit(MAX_SCANS + 1).collect()
-    if len(found) > MAX_SCANS:
-        raise ValueError(f"The pages hold more than {MAX_SCANS} scans; process them in several runs")
-    scans: dict[str, list[int]] = {}
-    for table, scan_no in sorted(found):
-        scans.setdefault(table, []).append(scan_no)
-    return scans
+def scan_numbers(pages: DataFrame) -> Iterator[int]:
+    """The scan numbers in rising order, fetched as they are needed, for jobs that take one scan after another."""
+    return (row.scan_no for row in pages.select("scan_no").distinct().orderBy("scan_no").toLocalIterator())
+
+
+def newest_scans(pages: DataFrame) -> DataFrame:
+    """Each `source_table` with its highest `scan_no`. No body is read."""
+    return pages.groupBy("source_table").agg(F.max("scan_no").alias("scan_no"))
+
+
+def neighbouring_scans(pages: DataFrame) -> DataFrame:
+    """Each scan, readable or not, with its table's `previous_scan` and `next_scan`. No body is read."""
+    in_order = Window.partitionBy("source_table").orderBy("scan_no")
+    neighbours = {"previous_scan": F.lag("scan_no").over(in_order), "next_scan": F.lead("scan_no").over(in_order)}
+    return pages.select(*SNAPSHOT_KEY).distinct().withColumns(neighbours)
 
 
 def pages_of(pages: DataFrame, table: str, scan_no: int | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Tables that only grow as orders and invoices arrive: the bridge, billing matches and price alerts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.products import list_prices
@@ -9,6 +9,7 @@ from tillhouse.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, period
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.unnest import order_lines, valid_pairs
 from tillhouse.schemas import ORDER_KEY, PRODUCT_KEY
+from tillhouse.storage import Storage
 from tillhouse.streaming.job import AppendJob, first_occurrences
 from tillhouse.workspace import checkpointed
 
@@ -25,27 +26,47 @@ class OrderProducts(AppendJob):
 
 
 class InvoiceMatches(AppendJob):
-    """Orders with the invoices that followed within seven days. Either side may arrive first."""
+    """Orders with the invoices that followed within seven days. Either side may arrive first.
+
+    An order's invoices are spread over `salts` tasks, each of which keeps a copy of the order. The stored state
+    depends on that number, so a job goes on with the one that it first started with.
+    """
 
     schema = (
         "tenant_id string, order_id string, invoice_id string,"
         " ordered_at timestamp, invoiced_at timestamp, delay_seconds bigint"
     )
 
+    def __init__(self, spark: SparkSession, folder: str, salts: int = 4):
+        super().__init__(spark, folder)
+        storage = Storage(spark, folder)
+        if not storage.published("settings"):
+            with storage.staging() as staged:
+                storage.publish(staged, "settings", {"salts": salts})
+        self._salts = storage.manifest("settings")["salts"]
+
     def new_rows(self, orders: DataFrame, billing: DataFrame) -> DataFrame:
         # Repeats are dropped before the join, where they would multiply each other.
         ordered = first_occurrences(orders.selectExpr(*ORDER_KEY, "created_at AS ordered_at").dropna())
         invoiced = first_occurrences(billing.selectExpr(*ORDER_KEY, "invoice_id", "created_at AS invoiced_at").dropna())
 
-        # An invoice falls in its order's week or the next. With the week in the key, an order id that is used over
-        # and over spreads across tasks, and only rows that are close in time are compared.
-        order_week = period_no(F.col("ordered_at"), MAX_BILLING_DELAY_SECONDS)
-        ordered = ordered.withColumn("week", F.explode(F.array(order_week, order_week + 1)))
-        invoiced = invoiced.withColumn("week", period_no(F.col("invoiced_at"), MAX_BILLING_DELAY_SECONDS))
+        # An order falls in its invoice's week or the one before. With the week in the key, an order id that is used
+        # over and over spreads across tasks, and only rows that are close in time are compared.
+        invoice_week = period_no(F.col("invoiced_at"), MAX_BILLING_DELAY_SECONDS)
+        invoiced = invoiced.select(
+            "*",
+            F.explode(F.array(invoice_week - 1, invoice_week)).alias("week"),
+            F.pmod(F.hash("invoice_id", "invoiced_at"), self._salts).alias("salt"),
+        )
+        ordered = ordered.select(
+            "*",
+            period_no(F.col("ordered_at"), MAX_BILLING_DELAY_SECONDS).alias("week"),
+            F.explode(F.lit(list(range(self._salts)))).alias("salt"),
+        )
 
         delay = F.unix_micros("invoiced_at") - F.unix_micros("ordered_at")
         return (
-            ordered.join(invoiced, [*ORDER_KEY, "week"])
+            ordered.join(invoiced, [*ORDER_KEY, "week", "salt"])
             .where(delay.between(0, MAX_BILLING_DELAY_SECONDS * MICROS_PER_SECOND))
             .withColumn("delay_seconds", F.floor(delay / MICROS_PER_SECOND))
             .select(*ORDER_KEY, "invoice_id", "ordered_at", "invoiced_at", "delay_seconds")

@@ -1,78 +1,133 @@
-"""Continuous ingest of scan pages."""
+"""Continuous ingest of scan pages: into an ever-growing archive, or into each table's current snapshot.
 
-from pyspark.sql import Column, DataFrame
+A line holds the decoded `document` and where it came from. A stream has no last page by which a table's columns would
+be known, so each document has just its own attributes. Unreadable pages are kept whole, apart.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
-from tillhouse.functions import tagged
 from tillhouse.functions.columns import let
-from tillhouse.functions.json_text import json_string
-from tillhouse.plans.lake_lines import document_record
-from tillhouse.sources.catalog import typed_columns
+from tillhouse.operators.frames import literal_table
+from tillhouse.plans.lake_lines import standalone_line
+from tillhouse.sources.catalog import stored_columns, with_declared_types
 from tillhouse.sources.scan_pages import KEY_ATTRIBUTES, own_id, parsed_page
+from tillhouse.storage import MANIFEST, Storage
 from tillhouse.streaming.job import StreamJob
 
 _DOCUMENTS = "documents"
 _UNREADABLE = "unreadable"
+_LAST_PAGES = "last_pages"
+
+_POSITION = ["page_id", "item_no", "source_table", "scan_no"]
+_PAGE_LINE = "page_id bigint, scan_no int, body string, source_table string"
+_KEY_AND_TIME = StructType([*KEY_ATTRIBUTES, *schemas.struct(created_at=schemas.COUNT)])
 
 
 class PageIngest(StreamJob):
     """Appends every document of the arriving pages exactly once, as JSON Lines in one folder per table.
 
-    A line holds the decoded `document` and where it came from. A stream has no last page by which a table's
-    columns would be known, so each document has just its own attributes. Unreadable pages are kept whole, apart.
+    `time_formats` are further patterns for `created_at`, as in the batch ingest.
     """
 
+    def __init__(self, spark: SparkSession, folder: str, time_formats: Sequence[str] = ()):
+        super().__init__(spark, folder)
+        self._time_formats = time_formats
+
     def writer(self, pages: DataFrame) -> DataStreamWriter:
-        # An unreadable page is given one placeholder entry, so that it is set aside in the same pass.
-        entries = let(
-            parsed_page()["Items"],
-            lambda items: F.transform(
-                F.coalesce(items, F.array(F.lit(None).cast(tagged.DOCUMENT))),
-                lambda document, index: F.when(items.isNull(), _unreadable_line()).otherwise(
-                    _document_line(document, index + 1)
-                ),
-            ),
-        )
-        lines = pages.select("source_table", F.inline(entries))
-        return lines.writeStream.format("text").partitionBy("part", "source_table").option("path", self._lake_folder())
+        lines = pages.select("source_table", F.inline(self._lines_of_page())).where(F.col("part") != _LAST_PAGES)
+        return lines.writeStream.format("text").partitionBy("part", "source_table").option("path", f"{self.folder}/lake")
 
     def documents(self, schema: StructType) -> DataFrame:
         """The ingested documents, with the attributes in `schema` and the page and position that they came from."""
-        lines = self._read("page_id bigint, item_no int, scan_no int, document variant", _DOCUMENTS)
-        position = ["page_id", "item_no", "source_table", "scan_no"]
-        typed = lines.selectExpr(*position, *typed_columns(schemas.struct(document=schema)))
-        return typed.select(*position, "document.*")
+        line = f"page_id bigint, item_no int, scan_no int, document struct<{stored_columns(schema)}>, source_table string"
+        return with_declared_types(self._read(_DOCUMENTS, line).select(*_POSITION, "document.*"), schema, *_POSITION)
 
     def unreadable_pages(self) -> DataFrame:
-        return self._read("page_id bigint, scan_no int, body string", _UNREADABLE)
+        return self._read(_UNREADABLE, _PAGE_LINE)
 
     def result(self) -> DataFrame:
         """Every ingested document's position, key and creation time in epoch milliseconds."""
-        documents = self.documents(StructType([*KEY_ATTRIBUTES, *schemas.struct(created_at=schemas.COUNT)]))
-        return documents.select("page_id", "item_no", "source_table", "scan_no", "tenant_id", own_id(), "created_at")
+        return self.documents(_KEY_AND_TIME).select(*_POSITION, "tenant_id", own_id(), "created_at")
 
-    def _lake_folder(self) -> str:
-        return f"{self.folder}/lake"
-
-    def _read(self, columns: str, part: str) -> DataFrame:
-        lines = self.spark.read.schema(f"{columns}, part string, source_table string").json(self._lake_folder())
+    def _read(self, part: str, columns: str) -> DataFrame:
+        lines = self.spark.read.schema(f"{columns}, part string").json(f"{self.folder}/lake")
         return lines.where(F.col("part") == part).drop("part")
 
+    def _lines_of_page(self) -> Column:
+        """An array of (part, line): the page's documents, and a note on the page if it is unreadable or has no cursor."""
+
+        def entry(part: str, line: Column) -> Column:
+            return F.struct(F.lit(part).alias("part"), line.alias("line"))
+
+        def document_entry(document: Column, index: Column) -> Column:
+            layout = '{"page_id":%d,"item_no":%d,"scan_no":%d,"document":%s}'
+            decoded = standalone_line(document, self._time_formats)
+            return entry(_DOCUMENTS, F.format_string(layout, "page_id", index + 1, "scan_no", decoded))
 
-def _document_line(document: Column, item_no: Column) -> Column:
-    names = F.coalesce(F.map_keys(document), F.array())
-    line = F.format_string(
-        '{"page_id":%d,"item_no":%d,"scan_no":%d,"document":%s}',
-        "page_id",
-        item_no,
-        "scan_no",
-        tagged.plain_json(document_record(document, names, F.transform(names, json_string))),
-    )
-    return F.struct(F.lit(_DOCUMENTS).alias("part"), line.alias("line"))
+        def entries(page: Column) -> Column:
+            note = F.when(
+                page["Items"].isNull(), entry(_UNREADABLE, F.to_json(F.struct("page_id", "scan_no", "body")))
+            ).when(page["LastEvaluatedKey"].isNull(), entry(_LAST_PAGES, F.to_json(F.struct("page_id"))))
+            documents = F.transform(F.coalesce(page["Items"], F.array()), document_entry)
+            return F.concat(documents, F.array_compact(F.array(note)))
 
+        return let(parsed_page(), entries)
 
-def _unreadable_line() -> Column:
-    return F.struct(F.lit(_UNREADABLE).alias("part"), F.to_json(F.struct("page_id", "scan_no", "body")).alias("line"))
+
+class CurrentSnapshots(PageIngest):
+    """Serves each table's highest closed scan from `current/source_table=<table>`.
+
+    A scan is closed by a readable page without a cursor. Until then its documents gather under `waiting`. Closing it
+    moves that folder into place, unless a newer scan is already there, and its late pages are then added in place.
+    So each page is decoded and written once, and a batch costs only what it holds.
+    """
+
+    def writer(self, pages: DataFrame) -> DataStreamWriter:
+        lines = pages.select("source_table", F.col("scan_no").alias("scan"), F.inline(self._lines_of_page()))
+        return lines.writeStream.foreachBatch(self._store)
+
+    def result(self) -> DataFrame:
+        """The scan, key and creation time of every document that is being served."""
+        return super().result().drop("page_id", "item_no")
+
+    def _store(self, lines: DataFrame, batch_no: int) -> None:
+        """Folders are named after their batch and skipped if they are there, so a replayed batch adds nothing twice."""
+        storage = Storage(self.spark, self.folder)
+
+        def served_scan(table: str) -> int | None:
+            folder = f"current/{table}"
+            return storage.manifest(folder)["scan_no"] if storage.exists(f"{folder}/{MANIFEST}") else None
+
+        def written(part: str) -> list[tuple[int, str, str]]:
+            """The scan number, table folder and path of everything staged in one part, newest scans first."""
+            paths = storage.glob(f"{staged}/part={part}/*/*")
+            return sorted(((int(path.rpartition("=")[2]), path.split("/")[-2], path) for path in paths), reverse=True)
+
+        def add(path: str, folder: str, scan_no: int) -> None:
+            target = f"{folder}/batch={batch_no}_{scan_no}"
+            if not storage.exists(f"{target}/{MANIFEST}"):
+                storage.publish(path, target)
+
+        with storage.staging() as staged:
+            lines.write.partitionBy("part", "source_table", "scan").text(storage.url(staged))
+            for scan_no, table, path in written(_UNREADABLE):
+                add(path, f"{_UNREADABLE}/{table}", scan_no)
+            for scan_no, table, path in written(_DOCUMENTS):
+                add(path, f"current/{table}" if scan_no == served_scan(table) else f"waiting/{table}/{scan_no}", scan_no)
+            for scan_no, table, _ in written(_LAST_PAGES):
+                served = served_scan(table)
+                if served is None or served < scan_no:
+                    storage.publish(f"waiting/{table}/{scan_no}", f"current/{table}", {"scan_no": scan_no})
+
+    def _read(self, part: str, columns: str) -> DataFrame:
+        storage, area = Storage(self.spark, self.folder), "current" if part == _DOCUMENTS else part
+        batches = [storage.url(folder) for folder in storage.published(f"{area}/*/batch=*")]
+        if not batches:
+            return literal_table(self.spark, [], columns)
+        return self.spark.read.load(batches, "json", f"{columns}, batch string", basePath=storage.url(area)).drop("batch")
