@@ -16,7 +16,7 @@ from tillhouse import schemas
 from tillhouse.operators.frames import literal_table
 from tillhouse.plans import load_queries, views
 from tillhouse.plans.flatten import flatten
-from tillhouse.plans.load import load_target, load_warehouse, raise_on_failure
+from tillhouse.plans.load import load_from_result_pages, load_target, load_warehouse, raise_on_failure
 from tillhouse.plans.refresh import refresh_all
 from tillhouse.quality.tables import invalid_items
 from tillhouse.schemas import Constraints
@@ -72,9 +72,13 @@ def test_result_pages_load_all_six_tables(spark, data_dir):
 
 
 def test_newest_scans_load_all_six_tables(spark, data_dir):
+    def as_written(value):
+        tag, content = brute.unwrap(value)
+        return {"S": content, "N": content, "NULL": None}.get(tag, value)
+
     def fields(entries):
         numbers = ("price", "amount", "total_sales", "total_items", "stock_available")
-        return {name: (brute.plain if name in numbers else brute.text_of)(value) for name, value in entries.items()}
+        return {name: (as_written if name in numbers else brute.text_of)(value) for name, value in entries.items()}
 
     sources, scans = defaultdict(list), brute.scans(data_dir)
     for table, scan_no, _, _, attributes in brute.documents(data_dir):
@@ -252,3 +256,49 @@ def test_jdbc_rows_that_a_retried_task_wrote_twice_are_loaded_once(spark, jdbc_w
     assert jdbc_warehouse.append("Stock", spark.range(100).toDF("units")) == 100
     assert not repeats
     assert_same_rows(jdbc_warehouse.read("Stock"), [(units,) for units in range(100)])
+
+
+def test_keyed_load_also_honours_the_sizes_and_foreign_keys_of_the_database(spark, jdbc_warehouse):
+    jdbc_warehouse.execute(
+        "CREATE TABLE Orders (order_id VARCHAR(4) PRIMARY KEY, tenant_id VARCHAR(4), user_id CLOB, status CLOB)"
+    )
+    jdbc_warehouse.execute("CREATE TABLE OrderProductos (order_id VARCHAR(4) REFERENCES Orders, product_id VARCHAR(4))")
+    baskets = [("t", "o1", items(("p", 1), ("too long", 1))), ("u", "o1", []), ("too long", "o2", items(("p", 1)))]
+    orders = source_table(spark, "orders", [dict(tenant_id=t, order_id=o, items=bought) for t, o, bought in baskets])
+    targets = [schemas.keyed(schemas.ORDER_PRODUCTS), schemas.keyed(schemas.ORDERS)]
+    raise_on_failure(load_warehouse({"orders": orders}.get, jdbc_warehouse, targets))
+
+    assert rows_of(jdbc_warehouse.read("OrderProductos")) == [("o1", "p")]
+    assert_same_rows(jdbc_warehouse.refused("Orders").select("reason"), [("duplicate_key",), ("too_long",)])
+    refused = [("o1", "too long", "too_long"), ("o2", "p", "no_parent")]
+    assert_same_rows(jdbc_warehouse.refused("OrderProductos"), refused)
+
+
+def test_rule_that_only_the_database_knows_costs_just_the_rows_that_break_it(spark, jdbc_warehouse):
+    jdbc_warehouse.execute("CREATE TABLE Stock (units BIGINT NOT NULL UNIQUE CHECK (units NOT IN (0, 41, 99)))")
+    target = schemas.Target("Stock", "inventory", schemas.struct(units=schemas.COUNT))
+    assert jdbc_warehouse.load(target, spark.range(100).union(spark.range(7, 8)).toDF("units")) == (97, 4)
+    assert_same_rows(jdbc_warehouse.read("Stock"), [(units,) for units in range(1, 99) if units != 41])
+    failed_checks = [(units, "sqlstate_23513") for units in (0, 41, 99)]
+    assert_same_rows(jdbc_warehouse.refused("Stock"), [*failed_checks, (7, "sqlstate_23505")])
+
+
+@pytest.mark.parametrize(
+    "values", ["'same' AS kind, nullif('o-' || id, 'o-7') AS code", "if(id = 7, 1E15, id) AS amount"], ids=["text", "skewed"]
+)
+def test_tables_are_read_back_in_even_parts(spark, jdbc_warehouse, values):
+    rows = spark.sql(f"SELECT {values} FROM range(400)")
+    jdbc_warehouse.create(schemas.Target("Things", "products", rows.schema))
+    jdbc_warehouse.append("Things", rows)
+    stored = jdbc_warehouse.read("Things")
+    assert_same_rows(stored, rows_of(rows))
+    assert max(count for _, count in rows_of(stored.groupBy(F.spark_partition_id()).count())) <= 51
+
+
+def test_result_pages_without_a_header_are_logged(spark, caplog):
+    pages = [(1, 1, "orders", 0, '"order_id"\n"a"\n'), (2, 2, "orders", 1, '"b"\n'), (3, 2, "orders", 2, "")]
+    warehouse = CatalogWarehouse.for_run(spark, [schemas.ORDERS])
+    load_from_result_pages(literal_table(spark, pages, schemas.RESULT_PAGES.toDDL()), warehouse, [schemas.ORDERS])
+    (issue,) = warehouse.issues("result_pages").collect()
+    assert (issue.reason, json.loads(issue.record)["body"]) == ("no_header", '"b"\n')
+    assert "1 result pages" in caplog.text and warehouse.read("Orders").count() == 1

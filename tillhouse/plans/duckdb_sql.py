@@ -182,3 +182,31 @@ SELECT tenant_id, product_id, price::DOUBLE AS price, coalesce(broken, CASE
 END) AS outcome
 FROM checked
 """
+
+LINKED_LOAD_OUTCOMES = f"""
+WITH {ORDER_LINES},
+offered(target, record_id, linked_product, valid, to_order, to_product) AS (
+    SELECT 'Reports', report_id, NULL::VARCHAR, true, NULL::VARCHAR, NULL::VARCHAR FROM src_reports
+    UNION ALL SELECT 'Orders', order_id, NULL, true, NULL, NULL FROM src_orders
+    UNION ALL SELECT 'Productos', product_id, NULL, price IS NOT NULL, NULL, NULL FROM src_products
+    UNION ALL SELECT 'Billing', invoice_id, NULL, true, order_id, NULL FROM src_billing
+    UNION ALL SELECT 'Inventory', product_id, NULL, isfinite(stock_available), NULL, product_id FROM src_inventory
+    UNION ALL SELECT 'OrderProductos', order_id, product_id, true, order_id, product_id FROM bridge
+),
+usable AS (SELECT target, record_id FROM offered WHERE valid AND record_id IS NOT NULL),
+checked AS (
+    SELECT target, record_id, linked_product, CASE
+        WHEN record_id IS NULL OR valid IS NOT TRUE THEN 'invalid'
+        WHEN to_order IS NOT NULL AND to_order NOT IN (SELECT record_id FROM usable WHERE target = 'Orders')
+            THEN 'no_order'
+        WHEN to_product IS NOT NULL AND to_product NOT IN (SELECT record_id FROM usable WHERE target = 'Productos')
+            THEN 'no_product'
+    END AS problem
+    FROM offered
+)
+SELECT target, record_id, linked_product, coalesce(
+    problem,
+    if(row_number() OVER (PARTITION BY target, record_id, linked_product, problem) = 1, 'loaded', 'duplicate_key')
+) AS outcome
+FROM checked
+"""

@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, DataType, DecimalType, StructType
 
 from tillhouse import schemas
 from tillhouse.functions import numbers, record_text
+from tillhouse.functions.columns import quoted
 from tillhouse.functions.items import item_problem
 from tillhouse.operators.frames import with_computed
 from tillhouse.schemas import Target
@@ -27,6 +28,23 @@ REPORT_FIELDS = ("total_sales", "total_items")
 PAYMENT_FIELDS = ("method", "amount")
 ITEM_FIELDS = ("product_id", "price")
 
+_RESTORED = "_restored"
+
+
+def with_restored(records: Column, source: str) -> Column:
+    """A struct of one source's text columns, with its nested text parsed into a further field.
+
+    Stored like that, the text is not parsed again by `flatten`, however many targets and passes read it.
+    """
+    match source:
+        case "reports":
+            return records.withField(_RESTORED, record_text.record(records["data"], REPORT_FIELDS))
+        case "billing":
+            return records.withField(_RESTORED, record_text.record(records["payment_details"], PAYMENT_FIELDS))
+        case "orders":
+            return records.withField(_RESTORED, record_text.record_list(records["items"], ITEM_FIELDS))
+    return records
+
 
 def flatten(source: DataFrame, target: Target) -> DataFrame:
     """The rows that `source` gives for `target`, none of them dropped. Raises if the source lacks a column.
@@ -42,7 +60,9 @@ def flatten(source: DataFrame, target: Target) -> DataFrame:
     if missing:
         raise ValueError(f"Source {target.source} lacks the column {', '.join(missing)}")
     fine = F.lit(None).cast("string")
-    rows = source.select(*required, fine.alias("rejection"), fine.alias("warning"), F.struct("*").alias("record"))
+    record = F.struct(*map(quoted, source.drop(_RESTORED).columns)).alias("record")
+    used = [name for name in (*required, _RESTORED) if name in source.columns]
+    rows = source.select(*used, fine.alias("rejection"), fine.alias("warning"), record)
     return _FLATTENERS[target.name](rows, target.schema).select(
         *[F.col(field.name).cast(field.dataType) for field in target.schema], "rejection", "warning", "record"
     )
@@ -71,7 +91,8 @@ def _orders(rows: DataFrame, _schema: StructType) -> DataFrame:
         problem = F.when(F.col("items").isNull(), "missing")
     else:
         text = F.col("items").cast("string")
-        problem = F.when(~record_text.is_list(text), record_text.non_list_kind(text))
+        is_list = F.col(_RESTORED).isNotNull() if _RESTORED in rows.columns else record_text.is_list(text)
+        problem = F.when(~is_list, record_text.non_list_kind(text))
     return rows.withColumn("warning", F.concat(F.lit("items: "), problem))
 
 
@@ -101,6 +122,8 @@ def item_list(orders: DataFrame) -> Column:
     """The orders' items as an array of structs, null where they are not a list."""
     if isinstance(orders.schema["items"].dataType, ArrayType):
         return F.col("items")
+    if _RESTORED in orders.columns:
+        return F.col(_RESTORED)
     return record_text.record_list(F.col("items").cast("string"), ITEM_FIELDS)
 
 
@@ -109,6 +132,8 @@ def _lift_fields(rows: DataFrame, name: str, fields: Sequence[str]) -> DataFrame
     nested = F.col(name)
     if isinstance(rows.schema[name].dataType, StructType):
         rows = rows.withColumn("restored", nested)
+    elif _RESTORED in rows.columns:
+        rows = rows.withColumnRenamed(_RESTORED, "restored")
     else:
         rows = with_computed(rows, restored=record_text.record(nested.cast("string"), fields))
     restored, known = F.col("restored"), rows.schema["restored"].dataType.names

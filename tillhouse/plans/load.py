@@ -1,22 +1,24 @@
 """The warehouse load: flatten each source, keep what is wrong with it, append the rest, and account for every row."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import astuple, dataclass
+from graphlib import TopologicalSorter
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.operators.frames import literal_table, union_all
-from tillhouse.plans.flatten import flatten
+from tillhouse.plans.flatten import flatten, with_restored
 from tillhouse.schemas import TARGETS, Target
 from tillhouse.session import concurrently
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources import result_pages
 from tillhouse.sources.catalog import Catalog
 from tillhouse.storage import Storage
-from tillhouse.workspace import shared_folder
+from tillhouse.workspace import shared_folder, unique_name
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +54,8 @@ def load_warehouse(
 ) -> list[LoadResult]:
     """Load all targets side by side. One that fails is reported in its result and does not stop the others.
 
-    `read_source` gives a source's rows by name, and is called once for each source.
+    `read_source` gives a source's rows by name, and is called once for each source. A target with foreign keys,
+    whether declared or its table's own, waits for the targets that it refers to.
     """
     targets = list(targets)
 
@@ -74,7 +77,30 @@ def load_warehouse(
         except Exception as error:
             return _failure(target, error)
 
-    return concurrently(warehouse.spark, attempt, targets)
+    results = {}
+    for wave in _parents_first(targets, warehouse):
+        results |= {result.target: result for result in concurrently(warehouse.spark, attempt, wave)}
+    return [results[target.name] for target in targets]
+
+
+def _parents_first(targets: list[Target], warehouse: Warehouse) -> Iterator[list[Target]]:
+    """The targets in waves, each of which refers only to earlier ones."""
+    by_name = {target.name.lower(): target for target in targets}
+
+    def parents(target: Target) -> set[str]:
+        try:
+            references = warehouse.constraints(target).references
+        except Exception:
+            # The target's own load meets the same error, and reports it.
+            return set()
+        named = {reference.parent.rpartition(".")[2].strip('"`').lower() for reference in references}
+        return named & by_name.keys() - {target.name.lower()}
+
+    order = TopologicalSorter({name: parents(target) for name, target in by_name.items()})
+    order.prepare()
+    while ready := order.get_ready():
+        yield [by_name[name] for name in ready]
+        order.done(*ready)
 
 
 def _failure(target: Target, error: Exception) -> LoadResult:
@@ -86,7 +112,7 @@ def load_target(source: DataFrame, target: Target, warehouse: Warehouse) -> Load
     """Load one table.
 
     The source is scanned twice instead of being cached: once to count its rows and log their issues, and once,
-    for the target's columns only, to append.
+    for the target's columns only, to append. A source that is costly to parse should go through `parsed_once`.
     """
     rows = flatten(source, target)
     rejected = F.col("rejection").isNotNull()
@@ -128,18 +154,51 @@ def load_from_catalog(catalog: Catalog, warehouse: Warehouse, targets: Iterable[
 def load_from_result_pages(
     pages: DataFrame, warehouse: Warehouse, targets: Iterable[Target] = TARGETS
 ) -> list[LoadResult]:
-    """Load the warehouse from paged text results. The pages are split into records once, for all targets."""
-    spark = pages.sparkSession
-    records = result_pages.records(pages).select("header", "cells", "source_table")
+    """Load the warehouse from paged text results. One pass splits the pages and parses all their nested text.
+
+    Pages of a query without a header cannot be loaded. They are kept whole, as the issues of `result_pages`.
+    """
+    with parsed_once(pages.sparkSession) as store:
+        records, _ = concurrently(
+            pages.sparkSession,
+            lambda step: step(),
+            [lambda: store(_restored_records(pages), "source_table"), lambda: _log_headless_pages(pages, warehouse)],
+        )
+        return load_warehouse(
+            lambda source: records.where(F.col("source_table") == source).select(f"{source}.*"), warehouse, targets
+        )
+
+
+def _restored_records(pages: DataFrame) -> DataFrame:
+    """Every record's `source_table`, and its values in a struct named after that source."""
+
+    def values(source: str) -> Column:
+        cells = result_pages.named_record(schemas.SOURCES[source].names)
+        return F.when(F.col("source_table") == source, with_restored(cells, source)).alias(source)
+
+    return result_pages.records(pages).select("source_table", *map(values, schemas.SOURCES))
+
+
+def _log_headless_pages(pages: DataFrame, warehouse: Warehouse) -> None:
+    lost = result_pages.pages_without_header(pages)
+    if count := lost.count():
+        log.warning("%d result pages belong to queries without a header, and are not loaded", count)
+        verdict = F.lit("rejected").alias("outcome"), F.lit("no_header").alias("reason")
+        warehouse.log_issues("result_pages", lost.select(*verdict, F.to_json(F.struct("*")).alias("record")))
+
+
+@contextmanager
+def parsed_once(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """A function that stores rows as Parquet, perhaps partitioned, and gives them back for the length of a block."""
     storage = Storage(spark, shared_folder(spark))
     with storage.staging() as folder:
-        records.write.partitionBy("source_table").parquet(storage.url(folder))
-        staged = spark.read.schema(records.schema).parquet(storage.url(folder))
 
-        def read_source(source: str) -> DataFrame:
-            return result_pages.as_table(staged.where(F.col("source_table") == source), schemas.SOURCES[source].names)
+        def store(rows: DataFrame, *partition_by: str) -> DataFrame:
+            url = storage.url(f"{folder}/{unique_name('rows')}")
+            rows.write.partitionBy(*partition_by).parquet(url)
+            return spark.read.schema(rows.schema).parquet(url)
 
-        return load_warehouse(read_source, warehouse, targets)
+        yield store
 
 
 def raise_on_failure(results: Iterable[LoadResult]) -> None:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.operators.frames import with_doubles
+from tillhouse.operators.frames import union_all, with_doubles
 from tillhouse.plans import load
 from tillhouse.plans.refresh import refresh_all
-from tillhouse.schemas import Constraints, Target
+from tillhouse.schemas import Constraints, ForeignKey, Target
 from tillhouse.sinks.lake import Lake
 from tillhouse.sinks.warehouse import CatalogWarehouse
 from tillhouse.sources.catalog import Catalog
@@ -28,6 +28,22 @@ CONSTRAINED_PRODUCTS = replace(
     ),
 )
 
+_TO_ORDER = ForeignKey(("order_id",), schemas.ORDERS.name, ("order_id",), "no_order")
+_TO_PRODUCT = ForeignKey(("product_id",), schemas.PRODUCTS.name, ("product_id",), "no_product")
+
+# All six tables, keyed by their own ids and linked to their parents.
+LINKED_TARGETS = [
+    replace(target, constraints=Constraints(key=key, references=references))
+    for target, key, references in [
+        (schemas.REPORTS, ("report_id",), ()),
+        (schemas.ORDERS, ("order_id",), ()),
+        (schemas.PRODUCTS, ("product_id",), ()),
+        (schemas.BILLING, ("invoice_id",), (_TO_ORDER,)),
+        (schemas.INVENTORY, ("product_id",), (_TO_PRODUCT,)),
+        (schemas.ORDER_PRODUCTS, ("order_id", "product_id"), (_TO_ORDER, _TO_PRODUCT)),
+    ]
+]
+
 
 def load_nested_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all six tables from the five nested tables, and account for every row."""
@@ -100,6 +116,29 @@ def load_constrained_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(loaded.union(warehouse.refused(target.name).select(*shown, "reason")))
 
 
+def load_linked_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all six tables under keys and foreign keys, and return the key and the outcome of every row offered."""
+    warehouse = CatalogWarehouse.for_run(spark, LINKED_TARGETS)
+    results = load.load_warehouse(lambda source: read_source(spark, data_dir, source), warehouse, LINKED_TARGETS)
+    load.raise_on_failure(results)
+
+    def outcomes(target: Target) -> DataFrame:
+        key = target.constraints.key
+        parts = [
+            warehouse.read(target.name).select(*key, F.lit("loaded").alias("reason")),
+            warehouse.refused(target.name).select(*key, "reason").replace("null_value", "invalid", "reason"),
+        ]
+        # What the bridge rejects are items, which never became rows of it.
+        if not target.distinct:
+            rejected = warehouse.issues(target.name).where(F.col("outcome") == "rejected")
+            parts.append(rejected.select(F.json_tuple("record", *key), F.lit("invalid")).toDF(*key, "reason"))
+        second = F.col(key[1]) if len(key) > 1 else F.lit(None).cast("string")
+        return union_all(parts).select(F.lit(target.name), key[0], second, "reason")
+
+    columns = ["target", "record_id", "linked_product", "outcome"]
+    return union_all(outcomes(target).toDF(*columns) for target in LINKED_TARGETS)
+
+
 def _load_text(spark: SparkSession, data_dir: str, target: Target, *companions: Target) -> DataFrame:
     targets = [target, *companions]
     warehouse = CatalogWarehouse.for_run(spark, targets)

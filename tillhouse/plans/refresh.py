@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.plans.ingest import publish_newest
-from tillhouse.plans.load import LoadResult, load_warehouse
+from tillhouse.plans.load import LoadResult, load_warehouse, parsed_once
 from tillhouse.plans.views import deploy_views
 from tillhouse.schemas import SOURCES, TARGETS, Target, catalog_name
 from tillhouse.session import concurrently
@@ -25,7 +25,8 @@ def register_lake(lake: Lake, catalog: Catalog, sources: Iterable[str] = SOURCES
 
 def load_from_lake(catalog: Catalog, warehouse: Warehouse, targets: Iterable[Target] = TARGETS) -> list[LoadResult]:
     """Load the warehouse from registered lake folders. A junk number rejects its row instead of counting as 0."""
-    return load_warehouse(lambda source: catalog.unparsed_table(catalog_name(source)), warehouse, targets)
+    with parsed_once(catalog.spark) as store:
+        return load_warehouse(lambda source: store(catalog.unparsed_table(catalog_name(source))), warehouse, targets)
 
 
 def refresh_all(

@@ -90,6 +90,17 @@ def catalog_name(source: str) -> str:
     return f"src_{source}"
 
 
+@dataclass(frozen=True)
+class ForeignKey:
+    """Unless one of them is null, a row's `columns` must equal the `parent_columns` of a row in the table `parent`."""
+
+    columns: tuple[str, ...]
+    parent: str
+    parent_columns: tuple[str, ...]
+    # What is logged for a row without a parent.
+    reason: str = "no_parent"
+
+
 @dataclass(frozen=True)
 class Constraints:
     """What a warehouse table refuses. Rules are checked in the order of these fields."""
@@ -98,11 +109,32 @@ class Constraints:
     max_chars: Mapping[str, int] = field(default_factory=dict)
     # A value must be smaller than its bound, in absolute terms.
     below: Mapping[str, int | Decimal] = field(default_factory=dict)
+    references: tuple[ForeignKey, ...] = ()
     # Key columns may not be null, and a key is loaded only once.
     key: tuple[str, ...] = ()
+    further_keys: tuple[tuple[str, ...], ...] = ()
     # Among new rows that share a key, the one lowest in these columns is loaded.
     prefer_lowest: tuple[str, ...] = ()
 
+    def all_keys(self) -> list[tuple[str, ...]]:
+        return list({frozenset(key): key for key in (self.key, *self.further_keys) if key}.values())
+
+    def combined_with(self, other: "Constraints") -> "Constraints":
+        """Constraints that refuse whatever either of the two does."""
+
+        def tighter(mine: Mapping, theirs: Mapping) -> dict:
+            return {**theirs, **{name: min(limit, theirs.get(name, limit)) for name, limit in mine.items()}}
+
+        return Constraints(
+            not_null=self.not_null + other.not_null,
+            max_chars=tighter(self.max_chars, other.max_chars),
+            below=tighter(self.below, other.below),
+            references=self.references + other.references,
+            key=self.key,
+            further_keys=(*self.further_keys, *other.all_keys()),
+            prefer_lowest=self.prefer_lowest or other.prefer_lowest,
+        )
+
 
 @dataclass(frozen=True)
 class Target:
@@ -137,4 +169,4 @@ def keyed(target: Target) -> Target:
     """`target` with its natural key declared, so that a load can be run again without doubling any row."""
     own_id = ID_COLUMNS.get(target.source, DEFAULT_ID_COLUMN)
     key = target.schema.names if target.distinct else ["tenant_id", own_id]
-    return replace(target, constraints=Constraints(key=tuple(key)))
+    return replace(target, constraints=Constraints(key=tuple(key)).combined_with(target.constraints or Constraints()))

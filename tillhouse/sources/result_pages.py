@@ -38,6 +38,14 @@ def records(pages: DataFrame) -> DataFrame:
     )
 
 
+def pages_without_header(pages: DataFrame) -> DataFrame:
+    """The pages that `records` has to pass over, because their query's first page is missing or empty."""
+    filled = pages.where(F.col("body") != "")
+    headed = filled.where(F.col("page_no") == 0).select("query_id")
+    lost = checkpointed(pages.select("query_id").distinct().join(headed, "query_id", "left_anti"))
+    return filled.limit(0) if lost.isEmpty() else lookup(filled, lost, ["query_id"], "left_semi")
+
+
 def named_cells(pages: DataFrame) -> DataFrame:
     """One row per record and header column. Absent cells are null, and surplus cells are ignored."""
     position = ["query_id", "page_no", "row_no"]
@@ -53,12 +61,9 @@ def named_cells(pages: DataFrame) -> DataFrame:
     )
 
 
-def as_table(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Records as a table of text columns, each found by name in the record's own header."""
-    header = F.col("header")
-    return records.select(
-        *[F.get("cells", (F.array_position(header, name) - 1).cast("int")).alias(name) for name in columns]
-    )
+def named_record(columns: Sequence[str]) -> Column:
+    """One of `records` as a struct of text columns, each found by name in the record's own header."""
+    return F.struct(*[F.get("cells", (F.array_position("header", name) - 1).cast("int")).alias(name) for name in columns])
 
 
 def _cells(row: Column) -> Column:
