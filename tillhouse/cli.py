@@ -6,6 +6,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,17 +16,18 @@ from tillhouse.analytics import queries as analytics
 from tillhouse.baskets import queries as baskets
 from tillhouse.history import queries as history
 from tillhouse.models import queries as models
-from tillhouse.plans import ingest, load, refresh, view_queries, views
+from tillhouse.plans import compaction, ingest, load, refresh, view_queries, views
 from tillhouse.quality import queries as quality
 from tillhouse.session import build_session
 from tillhouse.sinks.jdbc import JdbcWarehouse
 from tillhouse.sinks.lake import DEFAULT_CHUNK_ROWS, Lake
+from tillhouse.sinks.named_chunks import NamedChunks
 from tillhouse.sinks.warehouse import CatalogWarehouse, Warehouse
 from tillhouse.sources import scan_pages
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.result_pages import read_result_file
 from tillhouse.streaming import feeds, summaries
-from tillhouse.streaming.ingest import PageIngest
+from tillhouse.streaming.ingest import CurrentSnapshots, PageIngest
 from tillhouse.streaming.job import read_arrivals
 
 # Credentials come from the environment, so that they do not show up in process listings.
@@ -43,6 +45,7 @@ DUMP_READERS = {"pages": scan_pages.read_page_files, "items": scan_pages.read_it
 # Each job, with the sources that it reads as streams and those that it reads as fixed tables.
 STREAMS = {
     "ingest": (PageIngest, ["pages"], []),
+    "current-snapshots": (CurrentSnapshots, ["pages"], []),
     "order-products": (feeds.OrderProducts, ["orders"], []),
     "invoice-matches": (feeds.InvoiceMatches, ["orders", "billing"], []),
     "price-alerts": (feeds.PriceAlerts, ["orders"], ["products"]),
@@ -63,10 +66,21 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    write = ingest.publish_newest if options.current else ingest.ingest_scans
+    write = partial(ingest.publish_newest, roll_back=options.roll_back) if options.current else ingest.ingest_scans
     write(_pages(spark, options), Lake(spark, options.lake, options.chunk_rows), time_formats=options.time_format)
 
 
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    findings = NamedChunks(spark, options.lake).repair(spark.read.parquet(options.pages))
+    findings.groupBy("finding").count().show()
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    catalog = Catalog(spark, options.database)
+    for source in schemas.SOURCES:
+        compaction.compact(catalog, schemas.catalog_name(source), options.folder, options.file_rows)
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse, targets = _warehouse(spark, options), _targets(options)
     if options.lake:
@@ -120,7 +134,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     paths = dict(zip(sources, options.inputs, strict=True))
     streams = [read_arrivals(spark, paths[source], STREAM_SCHEMAS[source]) for source in streamed]
     fixed = [spark.read.parquet(paths[source]) for source in unchanging]
-    job_type(spark, options.folder).start(*streams, *fixed, interval=options.every).awaitTermination()
+    settings = {"time_formats": options.time_format} if issubclass(job_type, PageIngest) else {}
+    job_type(spark, options.folder, **settings).start(*streams, *fixed, interval=options.every).awaitTermination()
 
 
 def _pages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -187,6 +202,16 @@ def _parser() -> argparse.ArgumentParser:
 
     added = command("ingest", _ingest, "Snapshot scans into the lake", scans)
     added.add_argument("--current", action="store_true", help="replace the current folders instead of archiving")
+    added.add_argument("--roll-back", action="store_true", help="with --current, allow a scan older than the current one")
+
+    added = command("repair", _repair, "Fill or mend a lake of one predictably named chunk per page")
+    added.add_argument("--pages", required=True, help="the Parquet table of saved scans")
+    added.add_argument("--lake", required=True, help="the chunks' root folder, as an absolute path or a URL")
+
+    added = command("compact", _compact, "Rewrite the registered lake tables as a few Parquet files")
+    added.add_argument("--database", required=True, help="where the tables are registered")
+    added.add_argument("--folder", required=True, help="where to put the Parquet files")
+    added.add_argument("--file-rows", type=int, default=compaction.DEFAULT_FILE_ROWS, help="rows in one file, roughly")
 
     origin = command("load", _load, "Load the six warehouse tables", target).add_mutually_exclusive_group(required=True)
     origin.add_argument("--database", help="from the nested tables in this database")
@@ -213,4 +238,5 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("inputs", nargs="+", help="the folders that files arrive in, then any fixed table")
     added.add_argument("--folder", required=True, help="where the job keeps its progress and its table")
     added.add_argument("--every", help="keep running, with this interval, instead of stopping when caught up")
+    added.add_argument("--time-format", action="append", default=[], help="for pages, another pattern for created_at")
     return parser
