@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import literal_table
 
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "ñ😀 a\xa0b c \x1c\x85", "\n\nline\n\nline\n"]
+ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "ñ😀 a\xa0b\u2003c \x1c\x85", "\n\nline\n\nline\n"]
 
 # Names that operators use along the way or in their results, and some that are awkward to quote.
 CLASHING_COLUMNS = [

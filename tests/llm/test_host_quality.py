@@ -37,7 +37,9 @@ def test_signals_of_odd_and_very_long_texts(spark, tmp_path):
 
 def test_a_host_is_rejected_only_on_enough_evidence(spark):
     hosts = {"spam": (30, 6), "unlucky": (2, 1), None: (9, 1)} | {f"good{number}": (1, 20) for number in range(8)}
-    texts = [(text, host) for host, (bad, good) in hosts.items() for text in ["### $$$"] * bad + [prose(host, 20)] * good]
+    texts = []
+    for host, (bad, good) in hosts.items():
+        texts += [("### $$$", host)] * bad + [(prose(host, 20), host)] * good
     docs = documents(spark, [(doc_id, *row) for doc_id, row in enumerate(texts)])
 
     kept = host_quality.keep_good(docs, F.col("source"))

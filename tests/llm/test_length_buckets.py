@@ -15,7 +15,8 @@ from tillhouse.llm.length_buckets import Batching, assign_batches, optimal_bound
 
 
 def padding(histogram, boundaries):
-    return sum(count * (min(end for end in boundaries if end >= length) - length) for length, count in histogram.items())
+    padded = {length: min(end for end in boundaries if end >= length) for length in histogram}
+    return sum(count * (padded[length] - length) for length, count in histogram.items())
 
 
 @settings(deadline=None, database=None, max_examples=300)

@@ -18,7 +18,8 @@ ROWS = [
     *[(number, prose(number, 1 + number % 40), "big") for number in range(300)],
     *[(300 + number, text, "Odd") for number, text in enumerate(ODD_TEXTS)],
     *[(400, prose(0, 30), "repeated")] * 50,
-    *[(None, prose(1, 900), None), (401, None, "silent"), (402, prose(2, 50_000), "￮"), (403, prose(3, 9000), "😀")],
+    *[(None, prose(1, 900), None), (401, None, "silent")],
+    *[(402, prose(2, 50_000), "\uffee"), (403, prose(3, 9000), "😀")],
 ]
 
 

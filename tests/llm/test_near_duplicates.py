@@ -50,7 +50,7 @@ def test_registers_estimate_the_similarity(similarity):
     shared, own = round(400 * similarity), round(200 * (1 - similarity))
     size, starts = shared + own, range(0, 200_000, 1000)
     left, right = (sketches(*[range(start + shift, start + shift + size) for start in starts]) for shift in (0, own))
-    estimates = [JointEstimate(one, size, other[None], np.array([size])) for one, other in zip(left, right, strict=True)]
+    estimates = [JointEstimate(left[pair], size, right[[pair]], np.array([size])) for pair in range(len(starts))]
     assert np.mean([estimate.similarity for estimate in estimates]) == pytest.approx(similarity, abs=0.01)
     assert (left == right).mean() == pytest.approx(similarity, abs=0.01)
     assert all(estimate.may_reach(0.8)[0] == (similarity >= 0.8) for estimate in estimates)
@@ -73,7 +73,7 @@ def test_odd_texts_exact_thresholds_and_chains(spark):
 def test_no_link_is_lost_when_a_crowd_is_split_over_many_cells(spark):
     random, texts = Random(2), []
     for number in range(150):
-        # Every text is close to all others, but most are linked only to the one that they were derived from, or to none.
+        # Every text is close to all others, but most are linked only to their original, or to none.
         edited = random.choice(texts).split() if number > 70 else prose(0, 150).split()
         for _ in range(random.randint(1, 4)):
             edited[random.randrange(150)] = f"edit{number}"

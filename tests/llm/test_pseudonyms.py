@@ -24,7 +24,7 @@ VALUES = {
     "date": ["2024-02-29", "29.02.2024", "02/29/2024", "1900-01-01", "2099-12-31"],
     "email": ["José.Doe_77@mail.example.com", "josé.doe_77@MAIL.example.com"],
 }
-LOOKALIKES = ["2023-02-29", "1850-01-01", "1.2.3.999", "1.2.3.4.5", "666-12-3456", "3.141592653589793238", "in 2024, 4.0"]
+LOOKALIKES = ["2023-02-29", "1850-01-01", "1.2.3.999", "1.2.3.4.5", "666-12-3456", "3.141592653589793238", "2024, 4.0"]
 TEXTS = [*(value for values in VALUES.values() for value in values), *LOOKALIKES, *ODD_TEXTS]
 
 

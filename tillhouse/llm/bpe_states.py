@@ -78,7 +78,7 @@ class TokenizerRules:
         return held, kind, openings, emitted
 
     def _extend(self, openings: tuple[Opening, ...], byte: bytes) -> tuple[tuple[Opening, ...], int]:
-        """Add a byte to a piece. Exactly one opening now yields a token that merging would leave beside its forerunner."""
+        """Add a byte to a piece. Just one opening now gives a token that can stand after its forerunner."""
         grown = [(since + byte, before, count) for since, before, count in openings]
         tokens = (opening for opening in grown if opening[0] in self._made_from)
         last, _, count = next((token for token in tokens if self._can_follow(token[1], token[0])), grown[-1])

@@ -83,7 +83,7 @@ class Encoder:
         return ids.view(np.uint32), np.diff(id_offsets[np.searchsorted(word_offsets, offsets)]) // 4
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        """Each distinct word's ids, packed. The words that came first stay remembered, since frequent ones come early."""
+        """Each distinct word's ids, packed. The earliest words stay remembered, as frequent ones come early."""
         spellings = words.to_numpy(zero_copy_only=False)
         found = np.fromiter(map(self._known.get, spellings), object, len(spellings))
         new = np.flatnonzero(np.equal(found, None))
@@ -96,10 +96,11 @@ class Encoder:
         return pa.array(found, pa.large_binary())
 
     def _ask_library(self, words: pa.Array) -> pa.Array:
-        """Calls are costly, so words are joined again wherever they could be cut, and their ids parted by byte count."""
+        """Calls are costly, so words are joined wherever they could be cut, and their ids parted by byte count."""
         data, offsets = bytes_of(words)
         starts = offsets[:-1]
-        joins = (np.diff(offsets) > 1) & (data[starts] == ord(" ")) & self._opens_word[data.take(starts + 1, mode="clip")]
+        first, second = data[starts], data.take(starts + 1, mode="clip")
+        joins = (np.diff(offsets) > 1) & (first == ord(" ")) & self._opens_word[second]
         joins[::_WORDS_PER_CALL] = False
         runs = binaries(data, np.append(starts[~joins], len(data))).view(pa.string()).to_pylist()
         encodings = (self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids for run in runs)

@@ -47,7 +47,8 @@ def keeping_columns(docs: DataFrame, used: Sequence[str], edit: Callable[[DataFr
     columns = {name: F.col(alias) for name, alias in aliases.items()}
     if "n_chars" in columns:
         recounted = F.length("text").cast(docs.schema["n_chars"].dataType)
-        columns["n_chars"] = F.when(F.octet_length("text") != F.col(size_before), recounted).otherwise(columns["n_chars"])
+        changed = F.octet_length("text") != F.col(size_before)
+        columns["n_chars"] = F.when(changed, recounted).otherwise(columns["n_chars"])
     return edited.select(*[column.alias(name) for name, column in columns.items()])
 
 

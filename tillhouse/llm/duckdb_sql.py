@@ -40,7 +40,9 @@ windows AS (
     SELECT doc_id, place, list(word) OVER ahead AS five
     FROM placed WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
 ),
-repeated AS (SELECT doc_id, place FROM windows WHERE len(five) = 5 QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1),
+repeated AS (
+    SELECT doc_id, place FROM windows WHERE len(five) = 5 QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1
+),
 covered AS (SELECT doc_id, count(DISTINCT place + step) AS total FROM repeated, range(5) AS steps(step) GROUP BY doc_id)
 SELECT
     doc_id,

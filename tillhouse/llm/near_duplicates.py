@@ -115,7 +115,8 @@ def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """A row for each distinct text in each bucket that it shares: `bucket`, `leader`, `node` and `weight`."""
     width = set_sketch.registers_per_band(similarity.threshold, similarity.miss_chance)
     size = width * REGISTER_TYPE.itemsize
-    bands = [F.xxhash64(F.lit(band), F.substring("registers", band * size + 1, size)) for band in range(REGISTERS // width)]
+    starts = range(1, REGISTERS // width * size, size)
+    bands = [F.xxhash64(F.lit(start), F.substring("registers", start, size)) for start in starts]
     members = (
         sketches.select("digest", F.struct("node", "weight", F.array(*bands).alias("buckets")).alias("copy"))
         .groupBy("digest")

@@ -228,4 +228,5 @@ def _rewritten(docs: DataFrame, key: str, kinds: Collection[str], inverse: bool)
         "replaced_kinds": found,
     }
     # Every format needs a digit or an at sign, and looking for those is much cheaper than trying all formats.
-    return with_computed(docs, **{name: F.when(F.col("text").rlike("[0-9@]"), rewritten)}).withColumns(results).drop(name)
+    worth_trying = F.col("text").rlike("[0-9@]")
+    return with_computed(docs, **{name: F.when(worth_trying, rewritten)}).withColumns(results).drop(name)

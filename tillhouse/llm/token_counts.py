@@ -69,7 +69,7 @@ class Transducer:
         if self._transitions > MAX_TRANSITIONS:
             self._forget()
         chunk_counts = np.array([len(text) // CHUNK_BYTES + 1 for text in texts])
-        padded = (text.ljust(count * CHUNK_BYTES, bytes([END])) for text, count in zip(texts, chunk_counts, strict=True))
+        padded = (text + bytes([END]) * (CHUNK_BYTES - len(text) % CHUNK_BYTES) for text in texts)
         chunks = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, CHUNK_BYTES)
         return compose(*self._state_maps(chunks))[starts_of(chunk_counts)]
 

@@ -72,7 +72,7 @@ class TokenStore:
         return self._read(wanted, "ids binary", lambda payload: payload)
 
     def checksums(self, wanted: DataFrame) -> DataFrame:
-        """Like `fetch`, with `ids_crc32` in place of the ids. It takes them as 32 bits each, whatever the store does."""
+        """Like `fetch`, with `ids_crc32` in place of the ids. For this they always count as 32 bits each."""
         return self._read(
             wanted, "ids_crc32 long", lambda payload: zlib.crc32(np.frombuffer(payload, self.id_type).astype("<u4"))
         )
