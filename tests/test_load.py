@@ -284,7 +284,9 @@ def test_rule_that_only_the_database_knows_costs_just_the_rows_that_break_it(spa
 
 
 @pytest.mark.parametrize(
-    "values", ["'same' AS kind, nullif('o-' || id, 'o-7') AS code", "if(id = 7, 1E15, id) AS amount"], ids=["text", "skewed"]
+    "values",
+    ["'same' AS kind, nullif('o-' || id, 'o-7') AS code", "if(id = 7, 1E15, id) AS amount"],
+    ids=["text", "skewed"],
 )
 def test_tables_are_read_back_in_even_parts(spark, jdbc_warehouse, values):
     rows = spark.sql(f"SELECT {values} FROM range(400)")

@@ -202,7 +202,7 @@ def _parser() -> argparse.ArgumentParser:
 
     added = command("ingest", _ingest, "Snapshot scans into the lake", scans)
     added.add_argument("--current", action="store_true", help="replace the current folders instead of archiving")
-    added.add_argument("--roll-back", action="store_true", help="with --current, allow a scan older than the current one")
+    added.add_argument("--roll-back", action="store_true", help="with --current, allow going back to an older scan")
 
     added = command("repair", _repair, "Fill or mend a lake of one predictably named chunk per page")
     added.add_argument("--pages", required=True, help="the Parquet table of saved scans")

@@ -85,7 +85,7 @@ def plain_json(value: Column) -> Column:
     # Spark hands over nested JSON with emoji escaped as surrogate pairs; a variant writes them plainly.
     text = _rewrite_if_contains(value, r"\uD", lambda text: F.coalesce(F.to_json(F.try_parse_json(text)), text))
     text = _rewrite_if_contains(text, '"NS"', lambda sets: F.regexp_replace(sets, _NUMBER_SET_MEMBER, "$1$2$3$4"))
-    return _without_wrappers(text, _NUMBER, untouched=STRING, fallback=value)
+    return _without_wrappers(text, _NUMBER, untouched=STRING)
 
 
 def loses_detail(value: Column) -> Column:
@@ -94,11 +94,11 @@ def loses_detail(value: Column) -> Column:
 
 
 def exact_json(value: Column) -> Column:
-    """Like `plain_json`, but binary values and sets keep their tags, and numbers are strings where spelling needs it."""
-    return _without_wrappers(value, _SELF_SPELLING_NUMBER, untouched=f"{STRING}|{_BINARY_OR_SET}", fallback=value)
+    """Like `plain_json`, but binary values and sets keep their tags, and oddly spelt numbers are strings."""
+    return _without_wrappers(value, _SELF_SPELLING_NUMBER, untouched=f"{STRING}|{_BINARY_OR_SET}")
 
 
-def _without_wrappers(value: Column, number: str, untouched: str, fallback: Column) -> Column:
+def _without_wrappers(value: Column, number: str, untouched: str) -> Column:
     """Wrappers are stripped from left to right, which needs no knowledge of how deep they go."""
     next_wrapper = (
         rf'\G((?:{untouched}|[^"{{}}\]]++)*+)(?:'
@@ -111,7 +111,7 @@ def _without_wrappers(value: Column, number: str, untouched: str, fallback: Colu
     # The list put around the value loses its closing brace only if the stripping got all the way through.
     return let(
         F.regexp_replace(text, next_wrapper, "$1$2$3$4$5$6"),
-        lambda listed: F.when(listed.endswith("]"), listed.substr(F.lit(2), F.length(listed) - 2)).otherwise(fallback),
+        lambda listed: F.when(listed.endswith("]"), listed.substr(F.lit(2), F.length(listed) - 2)).otherwise(value),
     )
 
 

@@ -42,4 +42,4 @@ def _fingerprint(rows: DataFrame) -> Row:
     Rows are hashed as JSON, since Spark's hash of a row would skip nulls and so confuse them with empty values.
     """
     as_text = F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timeZone": "UTC"})
-    return rows.select(F.count("*").alias("rows"), F.sum(F.xxhash64(as_text).cast("decimal(20,0)")).alias("sum")).first()
+    return rows.select(F.count("*").alias("rows"), F.sum(F.xxhash64(as_text).cast("decimal(20,0)"))).first()

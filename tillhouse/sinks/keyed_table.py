@@ -121,7 +121,7 @@ class KeyedTable:
         return rows.where(~F.col("_removed")).select(*self._empty.columns)
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        """After a commit that sums up earlier ones, those that even the previous version does not need are set aside."""
+        """A commit that sums up earlier ones sets aside those that even the previous version does not need."""
         outdated = set() if kind == _CHANGES else set(self._commits().values()) - set(self._folders())
         with self._storage.staging() as staged:
             (rows.orderBy("_hash") if self._ordered else rows).write.parquet(self._storage.url(staged))

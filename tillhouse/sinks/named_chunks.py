@@ -1,4 +1,4 @@
-"""A lake for consumers that address chunks by name: page `i` of a table's newest scan is `<table>/<table>-data-<i>.json`.
+"""Chunks with predictable names: page `i` of a table's newest scan is `<table>/<table>-data-<i>.json`.
 
 Since names and contents follow from the pages alone, the lake can be checked against them and mended chunk by chunk.
 Filling an empty lake is just the case in which every chunk is missing. All file work is done by tasks.
@@ -33,7 +33,8 @@ def expected_chunks(pages: DataFrame) -> DataFrame:
         .select("source_table", "page_id", F.concat_ws("", lines).cast("binary").alias("content"))
     )
     page = ["source_table", "page_id"]
-    numbers = with_running_sums(decoded.select(page), list(map(F.col, page)), number=RunningSum(within=("source_table",)))
+    per_table = RunningSum(within=("source_table",))
+    numbers = with_running_sums(decoded.select(page), list(map(F.col, page)), number=per_table)
     path = F.format_string("%1$s/%1$s-data-%2$d.json", _folder_name(), "chunk_no")
     return (
         decoded.join(numbers, page)
@@ -73,7 +74,7 @@ class NamedChunks:
         self._for_each(chunks.select("chunk_path", "content"), write_one, "chunk_path string").count()
 
     def with_contents(self, chunks: DataFrame) -> DataFrame:
-        """Add the `content` that is stored at each `chunk_path`, or null if nothing is. Spark would skip empty files."""
+        """Add the `content` stored at each `chunk_path`, or null. Spark's own readers would skip empty files."""
 
         def read_one(files: TaskFiles, chunk: dict) -> list[dict]:
             if not files.exists(chunk["chunk_path"]):
@@ -114,7 +115,7 @@ class NamedChunks:
         self._for_each(chunks.select("chunk_path"), move_one, "chunk_path string").count()
 
     def _for_each(self, rows: DataFrame, handle: Callable[[TaskFiles, dict], list[dict]], schema: str) -> DataFrame:
-        """The rows that `handle` gives for each row. They are handed over at once, so a task holds one file at a time."""
+        """The rows that `handle` gives for each row. Each is passed on at once, so tasks hold one file at most."""
         root, result = self._root, to_arrow_schema(StructType.fromDDL(schema))
 
         def handle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

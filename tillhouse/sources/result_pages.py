@@ -63,7 +63,8 @@ def named_cells(pages: DataFrame) -> DataFrame:
 
 def named_record(columns: Sequence[str]) -> Column:
     """One of `records` as a struct of text columns, each found by name in the record's own header."""
-    return F.struct(*[F.get("cells", (F.array_position("header", name) - 1).cast("int")).alias(name) for name in columns])
+    places = {name: (F.array_position("header", name) - 1).cast("int") for name in columns}
+    return F.struct(*[F.get("cells", place).alias(name) for name, place in places.items()])
 
 
 def _cells(row: Column) -> Column:

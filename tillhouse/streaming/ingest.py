@@ -41,11 +41,13 @@ class PageIngest(StreamJob):
 
     def writer(self, pages: DataFrame) -> DataStreamWriter:
         lines = pages.select("source_table", F.inline(self._lines_of_page())).where(F.col("part") != _LAST_PAGES)
-        return lines.writeStream.format("text").partitionBy("part", "source_table").option("path", f"{self.folder}/lake")
+        by_table = lines.writeStream.format("text").partitionBy("part", "source_table")
+        return by_table.option("path", f"{self.folder}/lake")
 
     def documents(self, schema: StructType) -> DataFrame:
         """The ingested documents, with the attributes in `schema` and the page and position that they came from."""
-        line = f"page_id bigint, item_no int, scan_no int, document struct<{stored_columns(schema)}>, source_table string"
+        document = f"struct<{stored_columns(schema)}>"
+        line = f"page_id bigint, item_no int, scan_no int, document {document}, source_table string"
         return with_declared_types(self._read(_DOCUMENTS, line).select(*_POSITION, "document.*"), schema, *_POSITION)
 
     def unreadable_pages(self) -> DataFrame:
@@ -60,7 +62,7 @@ class PageIngest(StreamJob):
         return lines.where(F.col("part") == part).drop("part")
 
     def _lines_of_page(self) -> Column:
-        """An array of (part, line): the page's documents, and a note on the page if it is unreadable or has no cursor."""
+        """An array of (part, line): the page's documents, and a note if it is unreadable or has no cursor."""
 
         def entry(part: str, line: Column) -> Column:
             return F.struct(F.lit(part).alias("part"), line.alias("line"))
@@ -119,7 +121,8 @@ class CurrentSnapshots(PageIngest):
             for scan_no, table, path in written(_UNREADABLE):
                 add(path, f"{_UNREADABLE}/{table}", scan_no)
             for scan_no, table, path in written(_DOCUMENTS):
-                add(path, f"current/{table}" if scan_no == served_scan(table) else f"waiting/{table}/{scan_no}", scan_no)
+                is_late = scan_no == served_scan(table)
+                add(path, f"current/{table}" if is_late else f"waiting/{table}/{scan_no}", scan_no)
             for scan_no, table, _ in written(_LAST_PAGES):
                 served = served_scan(table)
                 if served is None or served < scan_no:
@@ -130,4 +133,5 @@ class CurrentSnapshots(PageIngest):
         batches = [storage.url(folder) for folder in storage.published(f"{area}/*/batch=*")]
         if not batches:
             return literal_table(self.spark, [], columns)
-        return self.spark.read.load(batches, "json", f"{columns}, batch string", basePath=storage.url(area)).drop("batch")
+        lines = self.spark.read.load(batches, "json", f"{columns}, batch string", basePath=storage.url(area))
+        return lines.drop("batch")

@@ -15,7 +15,7 @@ _supplied = WeakSet()
 
 
 def supply_library(spark: SparkSession) -> None:
-    """Send a checkout of the library to the executors, once per context. One loaded from an archive is already there."""
+    """Send a checkout of the library to the executors, once per context. An archive is there already."""
     context = spark.sparkContext
     if context in _supplied or not _PACKAGE.is_dir():
         return
