@@ -1,29 +1,36 @@
 """Exact token counts without producing any tokens.
 
 The tokenizer is compiled into a deterministic transducer whose transitions carry the number of tokens that they
-emit. Texts are cut into chunks of equal length, and thousands of chunks step through the transition table side by
-side. Each gets a state map, from entry state to exit state and count, and a parallel scan composes the maps of each
-text. Documents are counted where they lie, without a shuffle.
+emit. Its effect on a stretch of text is a state map, from entry state to exit state and count, and such maps compose.
+That is used at two levels. Spark cuts texts into blocks, so that no task has to hold a long one, and composes their
+maps with a scan over each text. A task cuts its blocks into chunks, steps thousands of those through the transition
+table side by side, and composes their maps with a parallel scan. Only maps are shuffled, never texts.
 """
 
 import marshal
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import let
 from tillhouse.llm.arrays import starts_of, text_portions
 from tillhouse.llm.bpe_states import END, START, State, TokenizerRules
 from tillhouse.llm.byte_bpe import read_definition
-from tillhouse.llm.documents import text_or_empty
+from tillhouse.llm.documents import document_key, listed_rows, text_or_empty
+from tillhouse.operators.frames import union_all
 from tillhouse.workers import supply_library
+from tillhouse.workspace import checkpointed
 
 CHUNK_BYTES = 192
 # The state hardly ever depends on more bytes than this, so they predict a chunk's entry state.
 LOOK_BACK_BYTES = 24
+# A wrong prediction costs much more for a block, so that one looks further back.
+LEAD_IN_BYTES = 256
 
 # A worker starts its table afresh, between portions of text, once it has this many transitions.
 MAX_TRANSITIONS = 1_500_000
@@ -32,7 +39,7 @@ _SCATTER = 0x9E3779B1
 _FREE = 0xFFFFFFFF
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_file: str, block_chunks: int = 64) -> DataFrame:
     """One row per input row: `doc_id`, the text's `n_bytes` in UTF-8, and `n_tokens`.
 
     Counts are those of the `tokenizers` library without special tokens added; the string of an added token inside a
@@ -41,15 +48,63 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     supply_library(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
+    texts = docs.select(document_key().alias("key"), text_or_empty().cast("binary").alias("text"))
 
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    maps = checkpointed(_block_maps(_blocks(texts, block_chunks * CHUNK_BYTES), definition))
+    alone = (F.col("start") == 0) & F.col("is_last")
+    composed = checkpointed(_composed(maps.where(~alone)))
+    parts = [maps.where(alone), composed.where("linked")]
+    # In a long run of one pattern, the state depends on where the run began. Such a text is taken as a single block.
+    unlinked = composed.where(~F.col("linked"))
+    if not unlinked.isEmpty():
+        whole = listed_rows(texts, F.col("key"), unlinked).withColumns({"lead_in": F.lit(b""), "is_last": F.lit(True)})
+        parts.append(_block_maps(whole, definition))
+    return union_all(part.select("key.doc_id", "n_bytes", "n_tokens") for part in parts)
+
+
+def _blocks(texts: DataFrame, size: int) -> DataFrame:
+    """Each text's blocks: its `key` and `row`, their `start`, their `text`, the `lead_in` before it, and `is_last`."""
+
+    def cut(text: Column) -> Column:
+        def block(start: Column) -> Column:
+            lead = F.least(start, F.lit(LEAD_IN_BYTES))
+            return F.struct(
+                start.alias("start"),
+                F.substring(text, start + 1, size).alias("text"),
+                F.substring(text, start - lead + 1, lead).alias("lead_in"),
+                (F.length(text) - start <= size).alias("is_last"),
+            )
+
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.length(text) - 1, F.lit(0)), F.lit(size)), block)
+
+    numbered = texts.withColumn("row", F.monotonically_increasing_id())
+    return numbered.select("key", "row", F.inline(let(F.col("text"), cut)))
+
+
+def _block_maps(blocks: DataFrame, definition: Broadcast) -> DataFrame:
+    """Replace each block's bytes with its map, from the `entry` state after its lead-in to `exit` and `n_tokens`."""
+
+    def map_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_portions(batches):
-            counts = transducer_for(definition.value).count(batch["text"].cast(pa.large_binary()).to_pylist())
-            yield batch.drop_columns("text").append_column("n_tokens", pa.array(counts))
+            given = (batch[name].to_pylist() for name in ("text", "lead_in", "is_last"))
+            maps = transducer_for(definition.value).map_blocks(*given)
+            kept = batch.drop_columns(["text", "lead_in"])
+            yield pa.record_batch([*kept.columns, *map(pa.array, maps)], schema.names)
+
+    sized = blocks.withColumn("n_bytes", F.length("text").cast("long"))
+    schema = sized.drop("text", "lead_in").schema.add("entry", "binary").add("exit", "binary").add("n_tokens", "long")
+    return sized.mapInArrow(map_batches, schema)
 
-    text = text_or_empty()
-    texts = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
-    return texts.mapInArrow(count_batches, texts.drop("text").schema.add("n_tokens", "long"))
+
+def _composed(maps: DataFrame) -> DataFrame:
+    """Scan each text's maps in order. They are `linked` if each block was entered in the state the one before left."""
+    in_order = Window.partitionBy("row").orderBy("start")
+    totals = {name: F.sum(name).over(in_order) for name in ("n_bytes", "n_tokens")}
+    return (
+        maps.withColumn("linked", F.lag("exit").over(in_order) == F.col("entry"))
+        .withColumns({**totals, "linked": F.every("linked").over(in_order)})
+        .where("is_last")
+    )
 
 
 class Transducer:
@@ -64,39 +119,52 @@ class Transducer:
         self._first_slot_bits = slot_bits
         self._forget()
 
-    def count(self, texts: list[bytes]) -> np.ndarray:
-        """The number of tokens in each of some UTF-8 texts."""
+    def map_blocks(
+        self, blocks: Sequence[bytes], lead_ins: Sequence[bytes], is_last: Sequence[bool]
+    ) -> tuple[list[bytes], list[bytes], np.ndarray]:
+        """Each block's entry and exit state, packed alike in all workers, and the tokens that it emits.
+
+        A block that is not the last of its text has a whole number of chunks.
+        """
         if self._transitions > MAX_TRANSITIONS:
             self._forget()
-        chunk_counts = np.array([len(text) // CHUNK_BYTES + 1 for text in texts])
-        padded = (text + bytes([END]) * (CHUNK_BYTES - len(text) % CHUNK_BYTES) for text in texts)
+        padded = [
+            block + bytes([END]) * (CHUNK_BYTES - len(block) % CHUNK_BYTES) if last else block
+            for block, last in zip(blocks, is_last, strict=True)
+        ]
         chunks = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, CHUNK_BYTES)
-        return compose(*self._state_maps(chunks))[starts_of(chunk_counts)]
+        firsts = starts_of(np.array([len(block) // CHUNK_BYTES for block in padded]))
+        entries = [self._run(0, lead_in)[0] for lead_in in lead_ins]
+        exits, counts = compose(*self._state_maps(chunks, firsts, entries))
+        packed = self._states.__getitem__
+        return list(map(packed, entries)), list(map(packed, exits[firsts])), counts[firsts]
 
-    def _state_maps(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The entries of all chunks' maps: the tokens that each emits, and the next chunk's entry that it leads to.
+    def _state_maps(self, chunks: np.ndarray, firsts: np.ndarray, entries: list[int]) -> tuple[list[int], ...]:
+        """The rows of all chunks' maps: each one's exit state, its tokens, and the next chunk's row that it leads to.
 
-        Entry `i` is chunk `i` run from its predicted state. Further entries are added until every state in which a
-        chunk can end is one that the next chunk's map covers. A text's last chunk leads to -1.
+        Row `i` is chunk `i` run from its predicted state. Further rows are added until every state in which a chunk
+        can end is one that the next chunk's map covers. A block's last chunk leads to -1.
         """
         at_start = np.zeros(len(chunks), np.uint32)
         predicted = np.roll(self._run_side_by_side(at_start, chunks[:, -LOOK_BACK_BYTES:])[0], 1)
-        exits, emitted = self._run_side_by_side(predicted, chunks)
-        counts = emitted.tolist()
-        links = np.where(chunks[:, -1] == END, -1, np.arange(1, len(chunks) + 1)).tolist()
+        predicted[firsts] = entries
+        following = np.arange(1, len(chunks) + 1)
+        following[firsts - 1] = -1
+        reached, emitted = self._run_side_by_side(predicted, chunks)
+        exits, counts, links = reached.tolist(), emitted.tolist(), following.tolist()
 
         added: dict[tuple[int, int], int] = {}
-        for entry in np.flatnonzero(exits[:-1] != predicted[1:]).tolist():
-            chunk, state = entry + 1, int(exits[entry])
-            while links[entry] >= 0 and state != predicted[chunk]:
-                links[entry] = added.setdefault((chunk, state), len(links))
-                if links[entry] < len(links):
+        for row in np.flatnonzero((following >= 0) & (reached != predicted[following])).tolist():
+            while (chunk := links[row]) >= 0 and exits[row] != predicted[chunk]:
+                links[row] = added.setdefault((chunk, exits[row]), len(links))
+                if links[row] < len(links):
                     break
-                state, count = self._run(state, chunks[chunk].tobytes())
+                state, count = self._run(exits[row], chunks[chunk].tobytes())
+                row = len(links)
+                exits.append(state)
                 counts.append(count)
-                links.append(-1 if chunks[chunk, -1] == END else chunk + 1)
-                entry, chunk = len(links) - 1, chunk + 1
-        return np.array(counts), np.array(links)
+                links.append(int(following[chunk]))
+        return exits, counts, links
 
     def _run(self, state: int, chunk: bytes) -> tuple[int, int]:
         total = 0
@@ -159,15 +227,15 @@ class Transducer:
         self._lay_out(self._first_slot_bits, [])
 
 
-def compose(counts: np.ndarray, links: np.ndarray) -> np.ndarray:
-    """The tokens from each map entry to the end of its text.
+def compose(exits: Sequence[int], counts: Sequence[int], links: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of a map, the state and the tokens at the end of its block.
 
-    In every step, each entry is composed with the one that it leads to, and so comes to cover twice as many chunks.
+    In every step, each row is composed with the one that it leads to, and so comes to cover twice as many chunks.
     """
-    counts, links = np.append(counts, 0), np.append(links, -1)
+    exits, counts, links = np.append(exits, 0), np.append(counts, 0), np.append(links, -1)
     while links.max() >= 0:
-        counts, links = counts + counts[links], links[links]
-    return counts[:-1]
+        exits, counts, links = np.where(links >= 0, exits[links], exits), counts + counts[links], links[links]
+    return exits[:-1], counts[:-1]
 
 
 @lru_cache(maxsize=1)
