@@ -53,14 +53,14 @@ class NamedChunks:
     def repair(self, pages: DataFrame) -> DataFrame:
         """Bring the lake in line with `pages`, and give each `chunk_path` that was expected or found its `finding`.
 
-        Chunks that are `missing` or `damaged` are written anew, and `intact` ones are not touched. `stale` ones are
-        taken out of service into `_replaced`. The folders of tables without any pages are left alone.
+        Chunks that are `missing` or `damaged` are written anew, and `intact` ones are not touched. The files of
+        `damaged` and `stale` ones are kept under `_replaced`. The folders of tables without any pages are left alone.
         """
         expected = expected_chunks(pages)
         findings = checkpointed(self._findings(expected, pages.select("source_table").distinct()))
         finding = F.col("finding")
+        self._set_aside(findings.where(finding.isin("damaged", "stale")))
         self.write(expected.join(findings.where(finding.isin("missing", "damaged")), "chunk_path", "left_semi"))
-        self._set_aside(findings.where(finding == "stale"))
         return findings
 
     def write(self, chunks: DataFrame) -> None:
