@@ -12,7 +12,7 @@ import pytest
 from tests import brute_force as brute
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
-from tillhouse.llm import queries, set_sketch
+from tillhouse.llm import near_duplicates, queries, set_sketch
 from tillhouse.llm.arrays import mixed
 from tillhouse.llm.near_duplicates import Similarity, find_groups, keep_one_per_group
 from tillhouse.llm.set_sketch import JointEstimate
@@ -70,7 +70,10 @@ def test_odd_texts_exact_thresholds_and_chains(spark):
     assert_same_rows(find_groups(documents(spark, rows), Similarity(3, 0.85)), all_pairs_groups(rows, 3, "0.85"))
 
 
-def test_no_link_is_lost_when_a_crowd_is_split_over_many_cells(spark):
+@pytest.mark.parametrize("beyond_all_limits", [False, True])
+def test_no_link_is_lost_when_a_crowd_is_split_over_many_cells(spark, monkeypatch, beyond_all_limits):
+    for limit in ("MAX_MERGES_IN_A_TASK", "MAX_BROADCAST_BYTES") if beyond_all_limits else ():
+        monkeypatch.setattr(near_duplicates, limit, 0)
     random, texts = Random(2), []
     for number in range(150):
         # Every text is close to all others, but most are linked only to their original, or to none.

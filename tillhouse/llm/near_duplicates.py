@@ -23,16 +23,20 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import set_sketch
 from tillhouse.llm.arrays import binaries, bytes_of, ranges, starts_of, text_portions
-from tillhouse.llm.documents import document_key, listed_rows, text_or_empty, unlisted_rows
+from tillhouse.llm.documents import document_key, text_or_empty, unlisted_rows
 from tillhouse.llm.set_sketch import REGISTER_TYPE, REGISTERS, JointEstimate
 from tillhouse.llm.shingles import hashed_shingles, numbered_shingles
 from tillhouse.operators.graph import both_ways, connected_components
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, lookup
 from tillhouse.workers import supply_library
 from tillhouse.workspace import checkpointed
 
 # What a text weighs in a cell besides its own bytes. This bounds the number of texts in a cell too.
 _BYTES_PER_TEXT = 2048
+_BYTES_PER_KEY = 64
+
+# Merges between cells are followed up in a task if there are no more than this, and otherwise by graph contraction.
+MAX_MERGES_IN_A_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -130,13 +134,7 @@ def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
 def _labels(texts: DataFrame, sketches: DataFrame, buckets: DataFrame, similarity: Similarity) -> DataFrame:
     """A `label` for each `node` that shares a bucket. Nodes have the same label exactly if links connect them."""
     nodes = checkpointed(buckets.groupBy("node", "weight").agg(F.min("leader").alias("leader")))
-    involved = listed_rows(sketches, F.col("node"), nodes.select(F.col("node").alias("key")))
-    contents = checkpointed(
-        listed_rows(texts, F.col("key"), involved)
-        .dropDuplicates(["key"])
-        .join(involved, "key")
-        .select("node", "n_shingles", "registers", "text")
-    )
+    contents = checkpointed(_contents(nodes, sketches, texts))
 
     def merges_in(seats: DataFrame) -> DataFrame:
         cells = lookup(seats.select("cell", "node", "label"), contents, ["node"], "inner").groupBy("cell")
@@ -160,6 +158,15 @@ def _labels(texts: DataFrame, sketches: DataFrame, buckets: DataFrame, similarit
     return _relabelled(labels, _resolved(merges_in(seats)))
 
 
+def _contents(nodes: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """The sketch and the text of each of `nodes`. If they are few enough, no other text is shuffled."""
+    key_bytes = nodes.count() * _BYTES_PER_KEY
+    involved = sketches.join(broadcast_if_small(nodes.select("node"), key_bytes), "node", "left_semi")
+    if key_bytes <= MAX_BROADCAST_BYTES:
+        texts = texts.join(F.broadcast(involved.select("key")), "key", "left_semi")
+    return texts.dropDuplicates(["key"]).join(involved, "key").select("node", "n_shingles", "registers", "text")
+
+
 def _unsettled(buckets: DataFrame, labels: DataFrame) -> DataFrame:
     """The labelled members of the buckets that span more than one group."""
     labelled = buckets.join(labels, "node")
@@ -174,9 +181,23 @@ def _relabelled(labels: DataFrame, merges: DataFrame) -> DataFrame:
 def _resolved(merges: DataFrame) -> DataFrame:
     """Follow the merges of all cells to the end, so that each label has one final label."""
     edges = checkpointed(merges.toDF("node_a", "node_b").distinct())
+    if edges.count() <= MAX_MERGES_IN_A_TASK:
+        return edges.coalesce(1).mapInArrow(_final_labels, "label long, merged long")
     return connected_components(both_ways(edges).select("node").distinct(), edges).toDF("label", "merged")
 
 
+def _final_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find for all edges at once: hang each edge's higher root under its lower one, and flatten the trees."""
+    ends = np.hstack([np.empty((2, 0), np.int64), *[np.stack(batch.columns) for batch in batches]])
+    labels = np.unique(ends)
+    ends, roots = np.searchsorted(labels, ends), np.arange(len(labels))
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    yield pa.record_batch({"label": labels, "merged": labels[roots]})
+
+
 def _dealt_into_cells(followers: DataFrame, cell_bytes: int) -> DataFrame:
     """Give each follower of a leader a `cell`, one of as many `blocks` as their weight calls for."""
     counts = followers.groupBy("leader").agg(_blocks_for(F.col("weight"), cell_bytes).alias("blocks"))
