@@ -1,7 +1,6 @@
 """Jobs give the same tables and the same counts when every task dies halfway through its first attempt."""
 
 import pytest
-from pyspark import TaskContext
 
 from tests.comparison import assert_same_rows, rows_of
 from tillhouse import schemas
@@ -13,20 +12,6 @@ from tillhouse.sinks.warehouse import CatalogWarehouse
 from tillhouse.sources.tables import read_scan_pages, read_source
 
 
-@pytest.fixture
-def unreliable(configure):
-    """Wraps a table so that reading it fails, after some rows, in the first attempt of every task."""
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
-
-    def die_once(batches):
-        for number, batch in enumerate(batches):
-            if number == 3 and TaskContext.get().attemptNumber() == 0:
-                raise OSError("executor lost")
-            yield batch
-
-    return lambda rows: rows.mapInArrow(die_once, rows.schema)
-
-
 def test_ingest_writes_each_document_once(spark, odd_dir, tmp_path, unreliable):
     pages = read_scan_pages(spark, odd_dir)
     calm, troubled = Lake(spark, str(tmp_path / "calm")), Lake(spark, str(tmp_path / "troubled"))
