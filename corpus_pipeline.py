@@ -2,6 +2,10 @@
 
 Each stage takes what the one before it kept. Its result is written as Parquet to the shared folder and read back, so
 a lost executor never sends the work back by more than one stage.
+
+Every stage takes whole texts of any length, and turns an empty table into an empty one. All but the last return
+exactly the columns that they were given, whatever these are called. Null ids and sources pass through. Rows that are
+equal in id, text and source stay or go together, up to the mix, where each counts on its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +23,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of lines that came before in the corpus. A document goes if that takes its last word."""
+    """Cut out runs of lines that came before in the corpus, where lower ids come first.
+
+    A document goes if that takes its last word. Null and empty texts stay as they are.
+    """
 
     def cleaned(rows: DataFrame) -> DataFrame:
         untouched = F.col("n_chunks_removed") == 0
@@ -29,18 +36,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by sharing 80% of their five-word shingles, keep the one with the lowest id."""
+    """Of documents linked by sharing 80% of their five-word shingles, keep the one with the lowest id.
+
+    Null and empty texts are linked with nothing, and stay.
+    """
     return near_duplicates.keep_one_per_group(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out each source to its weight. A document appears once for each epoch that takes it."""
+    """Repeat or thin out each source to its weight. A document appears once for each epoch that takes it.
+
+    Texts without words are never taken. In each source, one text may be shortened to end on the exact budget.
+    """
     weights = source_weights(docs)
     return keeping_columns(docs, ["doc_id", "text", "source"], lambda rows: mixing.mix_documents(rows, weights))
 
 
 def form_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every row in a length-bucketed batch, giving one row per sequence."""
+    """Place every token of every row in a length-bucketed batch, giving one row per sequence.
+
+    Each text is followed by an end token, so a null or empty one becomes a sequence of length 1.
+    """
     return batched_by_tokens(docs)
 
 
