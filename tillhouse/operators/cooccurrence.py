@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import broadcast_if_small, lookup, size_in_bytes
+from tillhouse.operators.joins import broadcast_if_small, checkpointed_with_size, lookup
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.workspace import checkpointed
 
@@ -30,19 +30,18 @@ def frequent_pairs(memberships: DataFrame, min_baskets: int, block_size: int = B
     aside are then only asked whether they hold the proposed pairs. A giant basket thus costs lookups, not the
     square of its size.
     """
-    large = checkpointed(_basket_sizes(memberships).where(F.col("size") > block_size))
-    large_bytes = size_in_bytes(large)
+    large, large_bytes = checkpointed_with_size(_basket_sizes(memberships).where(F.col("size") > block_size))
     if not large_bytes:
         return _count_pairs(_pairs_of_small_baskets(memberships)).where(F.col("baskets") >= min_baskets)
 
     large = broadcast_if_small(large, large_bytes)
-    in_large = checkpointed(lookup(memberships, large, ["basket"], "inner"))
+    in_large, member_bytes = checkpointed_with_size(lookup(memberships, large, ["basket"], "inner"))
     largest_first = [F.desc("size"), F.asc("basket")]
     set_aside = top_per_group(in_large, ["item"], largest_first, min_baskets - 1, "place").select("basket", "item")
     proposed = _pairs_of_small_baskets(lookup(memberships, large, ["basket"], "left_anti")).union(
         _pairs_by_block(in_large.join(set_aside, ["basket", "item"], "left_anti").drop("size"), block_size)
     )
-    return _add_baskets_set_aside(_count_pairs(proposed), set_aside, in_large, min_baskets)
+    return _add_baskets_set_aside(_count_pairs(proposed), set_aside, in_large, member_bytes, min_baskets)
 
 
 def with_item_counts(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
@@ -105,9 +104,10 @@ def _pairs_by_block(memberships: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _add_baskets_set_aside(pairs: DataFrame, set_aside: DataFrame, in_large: DataFrame, min_baskets: int) -> DataFrame:
+def _add_baskets_set_aside(
+    pairs: DataFrame, set_aside: DataFrame, in_large: DataFrame, large_bytes: int, min_baskets: int
+) -> DataFrame:
     # What was set aside is a part of `in_large`, so one measurement bounds all three tables that are looked up.
-    large_bytes = size_in_bytes(in_large)
     held = broadcast_if_small(in_large.select("basket", "item", F.lit(True).alias("held")), large_bytes)
     for side in "ab":
         aside = set_aside.groupBy(F.col("item").alias(f"item_{side}")).agg(F.collect_list("basket").alias(side))

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import quoted
 from tillhouse.functions.times import period_no
 from tillhouse.operators.frames import union_all, with_computed
 from tillhouse.workspace import checkpointed
@@ -14,8 +15,19 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 def size_in_bytes(rows: DataFrame) -> int:
     """Roughly how much memory the rows take, measured by a Spark job. It is 0 only if there are none."""
-    as_text = F.struct("*").cast("string")
-    return rows.select(F.zeroifnull(F.sum(F.octet_length(as_text) + 16 * len(rows.columns)))).first()[0]
+    return rows.select(_total_bytes(rows)).first()[0]
+
+
+def checkpointed_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`checkpointed(rows)` and their `size_in_bytes`, from a single job."""
+    measured = Observation()
+    stored = checkpointed(rows.observe(measured, _total_bytes(rows).alias("bytes")))
+    return stored, measured.get["bytes"]
+
+
+def _total_bytes(rows: DataFrame) -> Column:
+    as_text = F.struct(*map(quoted, rows.columns)).cast("string")
+    return F.coalesce(F.sum(F.octet_length(as_text) + 16 * len(rows.columns)), F.lit(0))
 
 
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
@@ -25,8 +37,7 @@ def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
 
 def stored_for_lookup(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, and mark them for broadcast if they turn out small."""
-    stored = checkpointed(rows)
-    return broadcast_if_small(stored, size_in_bytes(stored))
+    return broadcast_if_small(*checkpointed_with_size(rows))
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -62,8 +73,8 @@ def as_of_join(
     """
     values = [name for name in readings.columns if name not in (*key, time)]
     stored = checkpointed(readings.dropna(subset=[*key, time]).select(*key, F.struct(time, *values).alias("_reading")))
-    busy = checkpointed(stored.groupBy(*key).count().where(F.col("count") > max_listed).select(*key))
-    busy_bytes = size_in_bytes(busy)
+    counts = stored.groupBy(*key).count()
+    busy, busy_bytes = checkpointed_with_size(counts.where(F.col("count") > max_listed).select(*key))
     if not busy_bytes:
         matched = _match_from_lists(events, stored, key, time)
     else:

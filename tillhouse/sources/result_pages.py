@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import broadcast_if_small, lookup, size_in_bytes
+from tillhouse.operators.joins import lookup, stored_for_lookup
 from tillhouse.workspace import checkpointed
 
 # `from_csv` takes one row with known columns. A page holds many rows, and its columns differ from query to query.
@@ -27,9 +27,9 @@ def records(pages: DataFrame) -> DataFrame:
     """
     is_first_page = F.col("page_no") == 0
     header = _cells(F.regexp_extract("body", _ROW, 1)).alias("header")
-    headers = checkpointed(pages.where(is_first_page & (F.col("body") != "")).select("query_id", header))
+    headers = stored_for_lookup(pages.where(is_first_page & (F.col("body") != "")).select("query_id", header))
     return (
-        lookup(pages, broadcast_if_small(headers, size_in_bytes(headers)), ["query_id"], "inner")
+        lookup(pages, headers, ["query_id"], "inner")
         .select("*", F.posexplode(F.regexp_extract_all("body", F.lit(_ROW))).alias("row_no", "row"))
         .withColumn("row_no", F.col("row_no") + F.when(is_first_page, 0).otherwise(1))
         .where(F.col("row_no") > 0)
