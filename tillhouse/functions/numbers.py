@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tillhouse.functions.columns import let
 from tillhouse.schemas import MONEY
 
 # A sign, digits, a fraction and an exponent, all but the digits optional, perhaps with spaces around.

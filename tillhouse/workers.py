@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from tillhouse.storage import Storage
 from tillhouse.workspace import run_folder
 
-_PACKAGE = Path(__file__).resolve().parents[1]
+_PACKAGE = Path(__file__).resolve().parent
 _supplied = WeakSet()
 
 
