@@ -12,7 +12,6 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import let
 from tillhouse.llm.documents import text_or_empty, with_facts
 from tillhouse.operators.frames import literal_table
 from tillhouse.operators.joins import MAX_BROADCAST_BYTES
