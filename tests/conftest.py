@@ -25,6 +25,9 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             # Hundreds of small queries share generated code, and compiling it again costs more than running them.
             "spark.sql.codegen.cache.maxEntries": "2000",
+            # Nor do they run long enough to repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "3g",
         },
     )
     session.sparkContext.setLogLevel("FATAL")

@@ -32,6 +32,15 @@ def test_exported_items_reach_the_views_and_the_warehouse(spark, run, warehouse,
         assert run("load", "--lake", lake, "--keyed", *load_options) == 0
     assert spark.table(f"{database}.low_inventory_products").count() == spark.table(f"{name}.Inventory").count() == 1
 
+    assert run("compact", "--database", database, "--folder", tmp_path / "compacted") == 0
+    low = spark.table(f"{database}.low_inventory_products")
+    assert low.count() == 1 and low.inputFiles()[0].endswith(".parquet")
+
+
+def test_repair_fills_an_empty_lake_and_reports_it(run, odd_dir, tmp_path, capsys):
+    assert run("repair", "--pages", f"{odd_dir}/scan_pages.parquet", "--lake", tmp_path) == 0
+    assert "missing" in capsys.readouterr().out and (tmp_path / "orders" / "orders-data-0.json").exists()
+
 
 def test_refresh_runs_the_whole_chain(spark, run, warehouse, odd_dir, tmp_path):
     name, load_options = warehouse
