@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import documents
 from tillhouse.llm import queries
-from tillhouse.llm.length_buckets import Batching, assign_batches, optimal_boundaries
+from tillhouse.llm.length_buckets import Batching, assign_batches, optimal_boundaries, padded_batches
+from tillhouse.operators.frames import literal_table
 
 
 def padding(histogram, boundaries):
@@ -69,6 +70,18 @@ def test_odd_rows_get_the_same_batches_however_they_are_partitioned(spark, confi
     assert_same_rows(assign_batches(docs.repartition(3), F.length("text"), batching), first)
 
 
+def test_padded_batches_are_rectangles_that_hold_every_token_once(spark):
+    rows = [(1, [1, 2, 3, 4, 5, 6]), (2, [7]), (None, [8, 9, 10]), (3, []), (4, None), (5, [11, 12, 13, 14])]
+    tokens = literal_table(spark, rows, "doc_id long, ids array<int>")
+    sequences = assign_batches(tokens, F.size("ids"), Batching(max_length=4, buckets=2, token_budget=8))
+    batches = rows_of(padded_batches(sequences, tokens, pad_id=0).orderBy("batch_id"))
+    assert [(width, len(ids)) for _, width, _, ids in batches] == [(2, 2), (4, 2), (4, 1)]
+    assert_same_rows(
+        [pair for *_, lengths, ids in batches for pair in zip(lengths, ids, strict=True)],
+        [(4, [1, 2, 3, 4]), (2, [5, 6]), (1, [7, 0]), (3, [8, 9, 10, 0]), (4, [11, 12, 13, 14])],
+    )
+
+
 def test_empty_table_and_impossible_settings(spark):
     assert assign_batches(documents(spark, []), F.length("text")).isEmpty()
     with pytest.raises(ValueError, match="must fit a batch"):

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import literal_table
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import RunningSum, with_running_sums
 from tillhouse.workspace import checkpointed
 
@@ -66,6 +67,23 @@ def assign_batches(docs: DataFrame, length: Column, batching: Batching = Batchin
     return batched.unionByName(sequences.where(F.col("length") == 0).drop("draw"), allowMissingColumns=True)
 
 
+def padded_batches(sequences: DataFrame, tokens: DataFrame, pad_id: int) -> DataFrame:
+    """The batches themselves: `batch_id`, `bucket_length`, and by slot the true `lengths` and the padded `input_ids`.
+
+    `sequences` comes from `assign_batches`, and `tokens` has one array of `ids` for each `doc_id`. A row is never
+    larger than the token budget.
+    """
+    own = F.slice("ids", F.col("start").cast("int") + 1, F.col("length").cast("int"))
+    padded = F.concat(own, F.array_repeat(F.lit(pad_id), F.col("padding").cast("int")))
+    placed = sequences.where(F.col("batch_id").isNotNull()).withColumn("document", F.struct("doc_id"))
+    return (
+        lookup(placed, tokens.select(F.struct("doc_id").alias("document"), "ids"), ["document"], "inner")
+        .groupBy("batch_id", "bucket_length")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "length", padded.alias("ids")))).alias("slots"))
+        .selectExpr("batch_id", "bucket_length", "slots.length AS lengths", "slots.ids AS input_ids")
+    )
+
+
 def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     """The at most `buckets` lengths, in rising order, that pad the counted sequences least."""
     lengths = [0, *sorted(histogram)]
