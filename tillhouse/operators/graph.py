@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import broadcast_if_small, checkpointed_with_size, lookup
 from tillhouse.workspace import checkpointed
 
 ITERATIONS_PER_CHECKPOINT = 5
@@ -65,7 +65,9 @@ def _renamed(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """PageRank along edges with a `weight`: each `node` that has an edge, with its `degree` and its `score`."""
     links = checkpointed(both_ways(edges.select("node_a", "node_b", "weight")))
-    nodes = checkpointed(links.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")))
+    nodes, node_bytes = checkpointed_with_size(
+        links.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
+    )
     even_share = 1 / max(nodes.count(), 1)
 
     # Every edge runs both ways, so a node's incoming links give back its degree and strength without a join.
@@ -73,7 +75,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     scores = nodes.withColumn("score", F.lit(even_share))
     for iteration in range(1, iterations + 1):
         scores = (
-            lookup(links, scores, ["node"], "inner")
+            lookup(links, broadcast_if_small(scores, node_bytes), ["node"], "inner")
             .groupBy(F.col("neighbour").alias("node"))
             .agg(
                 F.count("*").alias("degree"),
