@@ -5,6 +5,7 @@ little. Failure rates are therefore shrunk towards a beta prior that is fitted t
 are used, and no text is shuffled to reach a verdict.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -137,7 +138,7 @@ def _signals(text: Column) -> Column:
             "n_capital_runs": F.regexp_count(text, F.lit(CAPITALS)),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": let(_windows(words), _words_in_repeated_windows),
+            "n_repeat_words": _words_in_repeated_windows(words),
         }
         return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
 
@@ -145,26 +146,49 @@ def _signals(text: Column) -> Column:
     return let(words_of(text), lambda words: let(worded_lines, lambda lines: measure(words, lines)))
 
 
-def _windows(words: Column) -> Column:
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0)))
-    return F.transform(
-        first_words, lambda first, at: F.concat_ws(" ", first, *[words[at + step] for step in range(1, WINDOW_WORDS)])
-    )
-
+def _words_in_repeated_windows(words: Column) -> Column:
+    """Hashes show cheaply that most texts, and most windows of the others, repeat nothing. The rest are spelt out."""
 
-def _words_in_repeated_windows(windows: Column) -> Column:
-    """Sorting puts equal windows side by side. Most texts repeat none, which a hash set shows more cheaply."""
-
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
+    def spelt_out(start: Column) -> Column:
+        window = F.concat_ws(" ", *[words[start + step] for step in range(WINDOW_WORDS)])
+        return F.struct(window.alias("window"), start.alias("start"))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def repeated_starts(hashes: Column) -> Column:
+        # Half a hash and a position share one number, because plain numbers sort much faster than structs.
+        packed = F.transform(hashes, lambda value, start: F.shiftleft(value, 32).bitwiseOR(start))
+        suspects = _with_twins(packed, lambda entry: F.shiftright(entry, 32))
+        windows = F.transform(suspects, lambda entry: spelt_out(entry.bitwiseAND(2**32 - 1).cast("int")))
+        return F.sort_array(_with_twins(windows, lambda entry: entry["window"])["start"])
 
     def covered(starts: Column) -> Column:
         own_words = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(WINDOW_WORDS)))
         return F.aggregate(own_words, F.lit(0), lambda total, count: total + count)
 
-    entries = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
-    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(let(let(F.sort_array(entries), repeated_starts), covered))
+    def count(hashes: Column) -> Column:
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(repeated_starts(hashes), covered))
+
+    return let(let(F.transform(words, lambda word: F.xxhash64(word)), _window_hashes), count)
+
+
+def _window_hashes(singles: Column) -> Column:
+    """From the hashes of single words, those of every two, four and then five consecutive ones."""
+
+    def followed_by(heads: Column, length: int, tails: Column) -> Column:
+        behind = F.slice(tails, length + 1, F.size(tails))
+        return F.zip_with(heads, behind, lambda head, tail: head.bitwiseXOR(F.shiftleft(tail, length)))
+
+    fours = let(followed_by(singles, 1, singles), lambda twos: followed_by(twos, 2, twos))
+    return F.slice(followed_by(fours, 4, singles), 1, F.greatest(F.size(singles) - (WINDOW_WORDS - 1), F.lit(0)))
+
+
+def _with_twins(entries: Column, value_of: Callable[[Column], Column]) -> Column:
+    """The entries whose value another one has too. Sorting them must put equal values side by side."""
+
+    def having_twins(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            return value_of(entry).isin(value_of(F.get(ordered, at - 1)), value_of(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), having_twins)
