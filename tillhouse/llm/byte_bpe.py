@@ -51,8 +51,8 @@ def read_definition(path: str) -> str:
 class Encoder:
     """Gives the same ids as the library does for whole texts, while asking it about each distinct word only once.
 
-    The split pattern always starts a new piece at a space that is followed by something other than white space, so
-    texts can be cut there. They are not cut where an added token might follow, or if one contains a space.
+    The split pattern always starts a new piece at a space that is followed by something other than white space, and
+    where letters end. Texts can be cut at such places, unless an added token might start or continue there.
     """
 
     def __init__(self, definition: str):
@@ -64,6 +64,11 @@ class Encoder:
         added = [token.content.encode() for token in added_tokens.values()]
         self._opens_word = np.full(256, not any(b" " in token for token in added))
         self._opens_word[[*_WHITE_SPACE_LEADS, *(token[0] for token in added)]] = False
+        ascii_bytes = np.arange(256) < 0x80
+        letters = np.array([bytes([byte]).isalpha() for byte in range(256)])
+        self._ends_letters = np.outer(letters, ascii_bytes & ~letters)
+        for token in added:
+            self._ends_letters[list(token[:-1]), list(token[1:])] = False
         widths = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
         widths |= dict(zip(added_tokens, map(len, added), strict=True))
         self._token_bytes = np.array([widths.get(number, 0) for number in range(max(widths) + 1)])
@@ -75,6 +80,7 @@ class Encoder:
         spaces = np.flatnonzero(data[:-1] == ord(" "))
         cuts[spaces] = self._opens_word[data[spaces + 1]]
         cuts[offsets - 1] = False
+        cuts[1:-1] |= self._ends_letters.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         cuts[offsets] = True
         word_offsets = np.flatnonzero(cuts)
 
