@@ -27,7 +27,7 @@ from tillhouse.llm.documents import document_key, text_or_empty, unlisted_rows
 from tillhouse.llm.set_sketch import REGISTER_TYPE, REGISTERS, JointEstimate
 from tillhouse.llm.shingles import hashed_shingles, numbered_shingles
 from tillhouse.operators.graph import both_ways, connected_components
-from tillhouse.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, lookup
+from tillhouse.operators.joins import MAX_BROADCAST_BYTES, lookup
 from tillhouse.workers import supply_library
 from tillhouse.workspace import checkpointed
 
@@ -134,44 +134,91 @@ def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
 def _labels(texts: DataFrame, sketches: DataFrame, buckets: DataFrame, similarity: Similarity) -> DataFrame:
     """A `label` for each `node` that shares a bucket. Nodes have the same label exactly if links connect them."""
     nodes = checkpointed(buckets.groupBy("node", "weight").agg(F.min("leader").alias("leader")))
-    contents = checkpointed(_contents(nodes, sketches, texts))
-
-    def merges_in(seats: DataFrame) -> DataFrame:
-        cells = lookup(seats.select("cell", "node", "label"), contents, ["node"], "inner").groupBy("cell")
-        return cells.applyInArrow(lambda cell: _merges(cell, similarity), "label long, merged long")
+    cells = _Cells(nodes, sketches, texts, similarity)
 
     # Each node has one seat in the first pass, so its merges need no further resolving.
     unmerged = nodes.withColumn("label", F.col("node"))
-    labels = _relabelled(unmerged, merges_in(_dealt_into_cells(unmerged, similarity.cell_bytes)))
+    labels = _relabelled(unmerged, cells.merges(cells.dealt(unmerged)))
 
-    buckets = checkpointed(_unsettled(buckets, labels))
+    buckets = checkpointed(cells.unsettled(buckets, labels))
     if buckets.isEmpty():
         return labels
-    seats = checkpointed(_dealt_into_cells(buckets.drop("bucket").distinct(), similarity.cell_bytes))
-    labels = _relabelled(labels, _resolved(merges_in(seats)))
+    seats = checkpointed(cells.dealt(buckets.drop("bucket").distinct()))
+    labels = _relabelled(labels, _resolved(cells.merges(seats)))
 
-    split = seats.where(F.col("blocks") > 1).select("leader").distinct()
-    buckets = checkpointed(_unsettled(lookup(buckets.drop("label"), split, ["leader"], "left_semi"), labels))
+    buckets = checkpointed(cells.unsettled(cells.of_split_leaders(buckets.drop("label"), seats), labels))
     if buckets.isEmpty():
         return labels
-    seats = _strays_with_everyone(buckets.drop("bucket").distinct(), similarity.cell_bytes)
-    return _relabelled(labels, _resolved(merges_in(seats)))
+    seats = cells.strays_with_everyone(buckets.drop("bucket").distinct())
+    return _relabelled(labels, _resolved(cells.merges(seats)))
 
 
-def _contents(nodes: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """The sketch and the text of each of `nodes`. If they are few enough, no other text is shuffled."""
-    key_bytes = nodes.count() * _BYTES_PER_KEY
-    involved = sketches.join(broadcast_if_small(nodes.select("node"), key_bytes), "node", "left_semi")
-    if key_bytes <= MAX_BROADCAST_BYTES:
-        texts = texts.join(F.broadcast(involved.select("key")), "key", "left_semi")
-    return texts.dropDuplicates(["key"]).join(involved, "key").select("node", "n_shingles", "registers", "text")
+class _Cells:
+    """Seats the given nodes in cells, and compares them there.
+
+    No table that is looked up along the way has more rows than there are nodes. So counting those once decides
+    whether such tables are broadcast, which also spares all other texts a shuffle.
+    """
 
+    def __init__(self, nodes: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity):
+        self._similarity = similarity
+        self._few_nodes = nodes.count() * _BYTES_PER_KEY <= MAX_BROADCAST_BYTES
+        involved = self._lookup(sketches, nodes.select("node"), "node", "left_semi")
+        if self._few_nodes:
+            texts = self._lookup(texts, involved.select("key"), "key", "left_semi")
+        self._contents = checkpointed(
+            texts.dropDuplicates(["key"]).join(involved, "key").select("node", "n_shingles", "registers", "text")
+        )
+
+    def merges(self, seats: DataFrame) -> DataFrame:
+        """Each `label` that gets `merged` into another in some `cell`."""
+        similarity = self._similarity
+        cells = lookup(seats.select("cell", "node", "label"), self._contents, ["node"], "inner").groupBy("cell")
+        return cells.applyInArrow(lambda cell: _merges(cell, similarity), "label long, merged long")
 
-def _unsettled(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labelled members of the buckets that span more than one group."""
-    labelled = buckets.join(labels, "node")
-    mixed = labelled.groupBy("bucket").agg((F.min("label") < F.max("label")).alias("mixed")).where("mixed")
-    return lookup(labelled, mixed, ["bucket"], "left_semi")
+    def unsettled(self, buckets: DataFrame, labels: DataFrame) -> DataFrame:
+        """The labelled members of the buckets that span more than one group."""
+        labelled = self._lookup(buckets, labels, "node")
+        mixed = labelled.groupBy("bucket").agg((F.min("label") < F.max("label")).alias("mixed")).where("mixed")
+        return lookup(labelled, mixed, ["bucket"], "left_semi")
+
+    def dealt(self, followers: DataFrame) -> DataFrame:
+        """Give each follower of a leader a `cell`, one of as many `blocks` as their weight calls for."""
+        counts = followers.groupBy("leader").agg(self._blocks_for(F.col("weight")).alias("blocks"))
+        cell = F.struct("leader", _block_among(F.col("blocks")).alias("block"))
+        return self._lookup(followers, counts, "leader").withColumn("cell", cell)
+
+    def of_split_leaders(self, buckets: DataFrame, seats: DataFrame) -> DataFrame:
+        """The buckets whose members were not all dealt into one cell."""
+        split = seats.where((F.col("node") == F.col("leader")) & (F.col("blocks") > 1)).select("leader")
+        return self._lookup(buckets, split, "leader", "left_semi")
+
+    def strays_with_everyone(self, followers: DataFrame) -> DataFrame:
+        """Cells in which every two followers of a leader meet, unless both are in its largest group.
+
+        Strays fill the first blocks and that group the rest. A cell pairs a block of strays with itself or a later one.
+        """
+        groups = followers.groupBy("leader", "label").count()
+        largest = groups.groupBy("leader").agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
+        marked = checkpointed(self._lookup(followers, largest, "leader"))
+        is_stray, stray_blocks, other_blocks = F.col("label") != F.col("largest"), F.col("strays"), F.col("others")
+        counts = marked.groupBy("leader").agg(
+            self._blocks_for(F.when(is_stray, F.col("weight"))).alias("strays"),
+            self._blocks_for(F.when(~is_stray, F.col("weight"))).alias("others"),
+        )
+        own = F.when(is_stray, _block_among(stray_blocks)).otherwise(stray_blocks + _block_among(other_blocks))
+        partners = F.sequence(F.lit(0), stray_blocks + F.when(is_stray, other_blocks).otherwise(0) - 1)
+        return (
+            self._lookup(marked, counts, "leader")
+            .withColumn("partner", F.explode(partners))
+            .withColumn("cell", F.struct("leader", F.least(own, "partner"), F.greatest(own, "partner")))
+        )
+
+    def _blocks_for(self, weight: Column) -> Column:
+        return F.least(F.ceil(F.sum(weight) / self._similarity.cell_bytes), F.count(weight))
+
+    def _lookup(self, rows: DataFrame, per_node: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        return lookup(rows, F.broadcast(per_node) if self._few_nodes else per_node, [key], how)
 
 
 def _relabelled(labels: DataFrame, merges: DataFrame) -> DataFrame:
@@ -198,39 +245,6 @@ def _final_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.record_batch({"label": labels, "merged": labels[roots]})
 
 
-def _dealt_into_cells(followers: DataFrame, cell_bytes: int) -> DataFrame:
-    """Give each follower of a leader a `cell`, one of as many `blocks` as their weight calls for."""
-    counts = followers.groupBy("leader").agg(_blocks_for(F.col("weight"), cell_bytes).alias("blocks"))
-    seated = lookup(followers, counts, ["leader"], "inner")
-    return seated.withColumn("cell", F.struct("leader", _block_among(F.col("blocks")).alias("block")))
-
-
-def _strays_with_everyone(followers: DataFrame, cell_bytes: int) -> DataFrame:
-    """Cells in which every two followers of a leader meet, unless both are in its largest group.
-
-    The strays fill the first blocks and that group the rest. A cell pairs a block of strays with itself or a later one.
-    """
-    largest = followers.groupBy("leader", "label").count().groupBy("leader")
-    largest = largest.agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
-    marked = checkpointed(lookup(followers, largest, ["leader"], "inner"))
-    stray, stray_blocks, other_blocks = F.col("label") != F.col("largest"), F.col("stray_blocks"), F.col("other_blocks")
-    counts = marked.groupBy("leader").agg(
-        _blocks_for(F.when(stray, F.col("weight")), cell_bytes).alias("stray_blocks"),
-        _blocks_for(F.when(~stray, F.col("weight")), cell_bytes).alias("other_blocks"),
-    )
-    own = F.when(stray, _block_among(stray_blocks)).otherwise(stray_blocks + _block_among(other_blocks))
-    partners = F.sequence(F.lit(0), stray_blocks + F.when(stray, other_blocks).otherwise(0) - 1)
-    return (
-        lookup(marked, counts, ["leader"], "inner")
-        .withColumn("partner", F.explode(partners))
-        .withColumn("cell", F.struct("leader", F.least(own, "partner"), F.greatest(own, "partner")))
-    )
-
-
-def _blocks_for(weight: Column, cell_bytes: int) -> Column:
-    return F.least(F.ceil(F.sum(weight) / cell_bytes), F.count(weight))
-
-
 def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("leader", "node"), blocks)
 
