@@ -1,10 +1,13 @@
 """Where chunks are cut, and which of them are removed, against a plain pass over the corpus."""
 
+from collections import Counter
+from itertools import accumulate, pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force as brute
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_of
 from tests.inputs import evaluate
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words
 from tillhouse.functions.columns import let
@@ -24,17 +27,41 @@ def chunks_of(spark, texts, chunking=Chunking()):
     return {text: [tuple(lines[text][span["start"] : span["end"]]) for span in spans[text]] for text in spans}
 
 
+def content_of(lines, span):
+    content = "\n".join(lines[span.start : span.stop])
+    whole = len(span) > 1 and span.start >= 0 and span.stop <= len(lines)
+    return content if whole and len(content.encode()) >= 40 and words(content) else None
+
+
+def surroundings(chunks):
+    """The line numbers of each chunk, the first and last two lines included, with those of its neighbourhood."""
+    cuts = [0, *accumulate(map(len, chunks))]
+    found = {range(2): range(cuts[1]), range(cuts[-1] - 2, cuts[-1]): range(cuts[-2], cuts[-1])}
+    for at, (start, end) in enumerate(pairwise(cuts)):
+        found[range(start, end)] = range(cuts[max(at - 1, 0)], cuts[min(at + 2, len(chunks))])
+    return found
+
+
 def one_by_one(spark, rows):
-    chunks, seen, results = chunks_of(spark, [text for _, text in rows]), set(), {}
-    for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is not None, row[0])):
-        kept, removed = [], []
-        for chunk in chunks.get(text, []):
-            content = "\n".join(chunk)
-            repeat = chunk in seen and len(chunk) > 1 and len(content.encode()) >= 40 and words(content)
-            (removed if repeat else kept).append(chunk)
-            seen.add(chunk)
-        results[doc_id, text] = text and "\n".join(map("\n".join, kept)), len(removed), sum(map(len, removed))
-    return [(row[0], *results[row]) for row in rows]
+    around = {text: surroundings(chunks) for text, chunks in chunks_of(spark, [text for _, text in rows]).items()}
+    lines = {text: text.split("\n") for text in around}
+    counts = Counter(content_of(lines[text], span) for _, text in rows for span in around.get(text, ()))
+    del counts[None]
+    seen, results = set(), {}
+    for doc_id, text in sorted({row for row in rows if row[1]}, key=lambda row: (row[0] is not None, row[0])):
+        shared = {span for span in around[text] if counts[content_of(lines[text], span)] > 1}
+        beside = set().union(*map(around[text].get, shared)).difference(*shared)
+        outer = [span for span in shared if {span.start - 1, span.stop} & beside]
+        edges = {range(start, start + 2) for line in beside.union(*outer) for start in (line - 1, line)}
+        removed = []
+        for span in sorted(shared | edges, key=lambda span: (span.start, span.stop)):
+            content = content_of(lines[text], span)
+            removed += [span] if content and content in seen else []
+            seen.add(content)
+        gone = set().union(*removed)
+        kept = [line for at, line in enumerate(lines[text]) if at not in gone]
+        results[doc_id, text] = "\n".join(kept), len(removed), len(gone)
+    return [(doc_id, *results.get((doc_id, text), (text, 0, 0))) for doc_id, text in rows]
 
 
 @pytest.mark.parametrize("chunking", [Chunking(), Chunking(min_lines=4, window=5)])
@@ -49,7 +76,18 @@ def test_chunks_cover_the_text_and_survive_a_shift(spark, chunking):
 
 def test_sample_documents(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in brute.table(sample_dir, "documents")]
-    assert_same_rows(queries.texts_without_repeated_chunks(spark, sample_dir), one_by_one(spark, rows))
+    cleaned = rows_of(queries.texts_without_repeated_chunks(spark, sample_dir))
+    assert_same_rows(cleaned, one_by_one(spark, rows))
+    before, after = ({line for row in table for line in row[1].split("\n") if line} for table in (rows, cleaned))
+    assert before == after
+
+
+def test_passages_go_up_to_their_edges_and_so_do_short_headers_and_footers(spark):
+    header, passage, footer = page("h1", "h2"), page(*range(15)), page("f1", "f2", "f3")
+    own = [[page(*[(doc, half, line) for line in range(1 + doc % 7)]) for half in "ab"] for doc in range(60)]
+    texts = ["\n".join([header, before, passage, after, footer]) for before, after in own]
+    cleaned = remove_repeated_chunks(documents(spark, enumerate(texts)))
+    assert_same_rows(cleaned.select("doc_id", "text"), list(enumerate([texts[0], *map("\n".join, own[1:])])))
 
 
 def test_odd_rows_copies_and_a_passage_inside_a_very_long_text(spark):

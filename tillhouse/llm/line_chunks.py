@@ -3,6 +3,10 @@
 Texts are cut into chunks of lines wherever a rolling hash of the lines' hashes has a local minimum. A cut depends
 only on the few lines around it, so a passage is cut alike wherever it stands, and an inserted line disturbs only its
 own neighbourhood. Hashes merely nominate chunks; their bytes decide. Only built-in functions are used.
+
+A passage seldom starts or ends on a cut, so its outer lines share a chunk with other text. As in bimodal chunking
+(Kruus, Ungureanu and Dubnicki, 2010), the two chunks that meet where a nominated stretch ends are therefore cut again,
+into the shortest chunks allowed. A text's own start and end anchor a chunk too, which finds short headers and footers.
 """
 
 from dataclasses import dataclass
@@ -42,6 +46,15 @@ class Chunking:
             lambda cuts: F.zip_with(F.array_prepend(cuts, 0), F.array_append(cuts, F.size(lines)), _span),
         )
 
+    def content(self, lines: Column, span: Column) -> Column:
+        """A chunk's text, or null if it always stays: if it is too short, has no word, or runs past the last line."""
+
+        def if_telling(text: Column) -> Column:
+            return F.when((F.octet_length(text) >= self.min_bytes) & text.rlike(WORD), text)
+
+        complete = (_length(span) >= self.min_lines) & (span["end"] <= F.size(lines))
+        return F.when(complete, let(_joined(lines, _numbers_in(span)), if_telling))
+
     def _rolling_hashes(self, hashes: Column) -> Column:
         """A cyclic polynomial hash of each line together with those just before it."""
 
@@ -64,38 +77,61 @@ class Chunking:
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Every row, with repeated chunks cut from its `text`, plus `n_chunks_removed` and `n_lines_removed`.
 
-    Of equal chunks the first stays: the one in the lowest `doc_id` (null first), and there the earliest. A copy of
-    a whole text therefore ends up empty. Null, empty and one-line texts are unchanged. Rows equal in `doc_id` and
-    `text` are one document, and all get the same result. Other columns pass through, except that the two counts
-    replace columns of the same names. An empty table gives an empty result.
+    A chunk goes if an equal one comes before it: in a lower `doc_id` (null first), or earlier in its own text. So the
+    first occurrence of every line stays, and a copy of a whole text ends up empty. The short chunks at a passage's
+    edges overlap, and each counts. Null, empty and one-line texts are unchanged. Rows equal in `doc_id` and `text` are
+    one document, and all get the same result. Other columns pass through, except that the two counts replace columns
+    of the same names. An empty table gives an empty result.
     """
     texts = docs.select("doc_id", "text")
-    suspects = checkpointed(_chunks_sharing_a_hash(texts, chunking))
-    repeats = suspects.join(_first_of_equal_bytes(texts, suspects), ["key", "span"], "left_anti")
+    suspects = checkpointed(_with_edges(_chunks_sharing_a_hash(texts, chunking), chunking.min_lines))
+    repeats = (
+        suspects.select("key", F.explode("spans").alias("span"))
+        .join(_chunks_that_stay(texts, suspects, chunking), ["key", "span"], "left_anti")
+        .groupBy("key")
+        .agg(F.collect_list("span").alias("spans"))
+    )
 
     def cut_out(found: Column) -> dict[str, Column]:
         spans = F.coalesce(found["spans"], F.array().cast(_SPANS))
         return {
             "text": F.when(found.isNull(), F.col("text")).otherwise(_text_without(spans)),
             "n_chunks_removed": F.size(spans).cast("long"),
-            "n_lines_removed": F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + _length(span)),
+            "n_lines_removed": F.size(F.array_distinct(_numbers_in_all(spans))).cast("long"),
         }
 
-    return with_facts(docs, document_key(), _by_document(repeats), cut_out)
+    return with_facts(docs, document_key(), repeats, cut_out)
 
 
 def _chunks_sharing_a_hash(texts: DataFrame, chunking: Chunking) -> DataFrame:
-    chunks = let(F.split("text", "\n"), lambda lines: _with_content(lines, chunking.spans(lines)))
-    content = F.col("content")
+    def chunks_of(lines: Column) -> Column:
+        placed = let(chunking.spans(lines), lambda spans: _with_surroundings(spans, chunking.min_lines))
+        return F.transform(placed, lambda chunk: chunk.withField("content", chunking.content(lines, chunk["span"])))
+
     hashed = checkpointed(
         texts.select(document_key().alias("key"), "text")
-        .select("key", F.inline(chunks))
-        .where((_length(F.col("span")) >= chunking.min_lines) & (F.octet_length(content) >= chunking.min_bytes))
-        .where(content.rlike(WORD))
-        .select("key", "span", _chunk_hash(content).alias("hash"))
+        .select("key", F.inline(let(F.split("text", "\n"), chunks_of)))
+        .where(F.col("content").isNotNull())
+        .select("key", "span", "around", _chunk_hash(F.col("content")).alias("hash"))
     )
     shared = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    return lookup(hashed, shared, ["hash"], "left_semi").select("key", "span")
+    return lookup(hashed, shared, ["hash"], "left_semi").drop("hash")
+
+
+def _with_surroundings(spans: Column, min_lines: int) -> Column:
+    """Each chunk's `span`, and the lines `around` it up to the next cuts. The first and last lines are chunks too."""
+
+    def placed(span: Column, around: Column) -> Column:
+        return F.struct(span.alias("span"), around.alias("around"))
+
+    def between_neighbours(span: Column, at: Column) -> Column:
+        before, after = (F.coalesce(F.get(spans, at + step), span) for step in (-1, 1))
+        return placed(span, _span(before["start"], after["end"]))
+
+    first, last = F.element_at(spans, 1), F.element_at(spans, -1)
+    header = F.when(_length(first) > min_lines, placed(_span(F.lit(0), F.lit(min_lines)), first))
+    footer = F.when(_length(last) > min_lines, placed(_span(last["end"] - min_lines, last["end"]), last))
+    return F.concat(F.transform(spans, between_neighbours), F.array_compact(F.array(header, footer)))
 
 
 def _chunk_hash(content: Column) -> Column:
@@ -103,38 +139,73 @@ def _chunk_hash(content: Column) -> Column:
     return F.xxhash64(content)
 
 
-def _first_of_equal_bytes(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+def _with_edges(chunks: DataFrame, min_lines: int) -> DataFrame:
+    """Per document, the `spans` of its given chunks, and of every shortest chunk that holds a line of their edges."""
+
+    def starts_holding(line: Column) -> Column:
+        return F.sequence(F.greatest(line - min_lines + 1, F.lit(0)), line)
+
+    spans = F.col("chunks.span")
+    starts = F.flatten(F.transform(_numbers_in_all(_edges(F.col("chunks"))), starts_holding))
+    new_starts = F.array_except(starts, F.filter(spans, lambda span: _length(span) == min_lines)["start"])
+    shortest = F.transform(new_starts, lambda start: _span(start, start + min_lines))
+    return (
+        chunks.groupBy("key")
+        .agg(F.sort_array(F.collect_set(F.struct("span", "around"))).alias("chunks"))
+        .select("key", F.concat(spans, shortest).alias("spans"))
+    )
+
+
+def _edges(chunks: Column) -> Column:
+    """Each of the sorted chunks that has a gap beside it, widened to the next cut in that gap."""
+
+    def edge(chunk: Column, at: Column) -> Column:
+        span, around = chunk["span"], chunk["around"]
+        gap_before = F.coalesce(F.get(chunks, at - 1)["span"]["end"], around["start"]) < span["start"]
+        gap_after = F.coalesce(F.get(chunks, at + 1)["span"]["start"], around["end"]) > span["end"]
+        opening, closing = (F.when(gap, around).otherwise(span) for gap in (gap_before, gap_after))
+        return F.when(gap_before | gap_after, _span(opening["start"], closing["end"]))
+
+    return F.array_compact(F.transform(chunks, edge))
+
+
+def _chunks_that_stay(texts: DataFrame, suspects: DataFrame, chunking: Chunking) -> DataFrame:
     """Group the suspects by their content itself. Tasks combine first, so a very common chunk is no hot key."""
-    chunks = let(F.split("text", "\n"), lambda lines: _with_content(lines, F.col("found.spans")))
+
+    def chunks_of(lines: Column) -> Column:
+        return F.transform(
+            "found.spans", lambda span: F.struct(span.alias("span"), chunking.content(lines, span).alias("content"))
+        )
+
+    place = F.struct("key", "span")
+    group_of_its_own = F.when(F.col("content").isNull(), place)
     return (
-        with_facts(texts, document_key(), _by_document(suspects), lambda found: {"found": found})
+        with_facts(texts, document_key(), suspects, lambda found: {"found": found})
         .where(F.col("found").isNotNull())
-        .select("found.key", F.inline(chunks))
-        .groupBy("content")
-        .agg(F.min(F.struct("key", "span")).alias("first"))
+        .select("found.key", F.inline(let(F.split("text", "\n"), chunks_of)))
+        .groupBy("content", group_of_its_own)
+        .agg(F.min(place).alias("first"))
         .select("first.*")
     )
 
 
-def _by_document(chunks: DataFrame) -> DataFrame:
-    return chunks.groupBy("key").agg(F.sort_array(F.collect_set("span")).alias("spans"))
+def _text_without(spans: Column) -> Column:
+    def other_lines(lines: Column) -> Column:
+        return _joined(lines, F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), _numbers_in_all(spans)))
 
+    return let(F.split("text", "\n"), other_lines)
 
-def _text_without(spans: Column) -> Column:
-    def between_spans(lines: Column) -> Column:
-        gaps = F.zip_with(F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(lines)), _span)
-        kept = F.transform(F.filter(gaps, lambda gap: _length(gap) > 0), lambda gap: _content(lines, gap))
-        return F.concat_ws("\n", kept)
 
-    return let(F.split("text", "\n"), between_spans)
+def _joined(lines: Column, numbers: Column) -> Column:
+    return F.concat_ws("\n", F.transform(numbers, lambda at: lines[at]))
 
 
-def _with_content(lines: Column, spans: Column) -> Column:
-    return F.transform(spans, lambda span: F.struct(span.alias("span"), _content(lines, span).alias("content")))
+def _numbers_in(span: Column) -> Column:
+    return F.sequence(span["start"], span["end"] - 1)
 
 
-def _content(lines: Column, span: Column) -> Column:
-    return F.concat_ws("\n", F.transform(F.sequence(span["start"], span["end"] - 1), lambda at: lines[at]))
+def _numbers_in_all(spans: Column) -> Column:
+    return F.flatten(F.transform(spans, _numbers_in))
 
 
 def _span(start: Column, end: Column) -> Column:
