@@ -15,6 +15,7 @@ from tillhouse.llm import queries
 from tillhouse.llm.pseudonyms import feistel, pseudonymise, restore
 from tillhouse.operators.frames import literal_table
 
+WRITTEN_DATES = {"2024/02/29": "%Y/%m/%d", "February 29, 2024": "%B %d, %Y", "29 February 2024": "%d %B %Y"}
 VALUES = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
     "account": ["4111111111111112"],
@@ -22,10 +23,12 @@ VALUES = {
     "ssn": ["123-45-6789", "667-01-0001"],
     "ip": ["192.0.2.1"],
     "date": ["2024-02-29", "29.02.2024", "02/29/2024", "1900-01-01", "2099-12-31"],
+    "iban": ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO9386011117947"],
     "email": ["José.Doe_77@mail.example.com", "josé.doe_77@MAIL.example.com"],
 }
 LOOKALIKES = ["2023-02-29", "1850-01-01", "1.2.3.999", "1.2.3.4.5", "666-12-3456", "3.141592653589793238", "2024, 4.0"]
-TEXTS = [*(value for values in VALUES.values() for value in values), *LOOKALIKES, *ODD_TEXTS]
+LOOKALIKES += ["February 30, 2024", "45 May 2024", "May 2024", "DE88370400440532013000", "AB12 SOME LOUD TEXT"]
+TEXTS = [*(value for values in VALUES.values() for value in values), *WRITTEN_DATES, *LOOKALIKES, *ODD_TEXTS]
 
 
 def digits(text):
@@ -36,6 +39,10 @@ def passes_luhn(text):
     return sum(sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(digits(text)[::-1])) % 10 == 0
 
 
+def iban_remainder(text):
+    return int("".join(str(int(character, 36)) for character in (text[4:] + text[:4]).replace(" ", ""))) % 97
+
+
 @pytest.fixture(scope="module")
 def results(spark):
     found = by_id(pseudonymise(documents(spark, enumerate(TEXTS)), "key"))
@@ -58,6 +65,7 @@ def test_valid_values_change_within_their_layout_and_others_stay(results):
 
 def test_pseudonyms_are_valid_values(new):
     assert all(map(passes_luhn, new["card"])) and not passes_luhn(new["account"][0])
+    assert {iban_remainder(iban) for iban in new["iban"]} == {1} and re.match(r"GB\d\d WEST ", new["iban"][2])
     assert ipaddress.ip_address(new["ip"][0]).version == 4
     assert new["phone"][0].startswith("+1 (") and new["phone"][2].startswith("+44 ")
     assert re.fullmatch(r"[A-Z][a-z]{2}[à-þ]\.[A-Z][a-z]{2}_\d\d@mail\.example\.com", new["email"][0])
@@ -70,6 +78,20 @@ def test_spellings_of_one_value_stay_linked(new):
     iso, dotted, slashed = new["date"][:3]
     assert date.fromisoformat(iso) == datetime.strptime(dotted, "%d.%m.%Y").date()
     assert date.fromisoformat(iso) == datetime.strptime(slashed, "%m/%d/%Y").date()
+    assert new["iban"][0] == new["iban"][1].replace(" ", "")
+
+
+@pytest.mark.parametrize(("text", "layout"), WRITTEN_DATES.items())
+def test_a_day_gets_the_same_pseudonym_however_it_is_written(results, new, text, layout):
+    assert datetime.strptime(results[text]["text"], layout) == datetime.fromisoformat(new["date"][0])
+    assert results[text]["replaced_kinds"] == ["date"]
+
+
+def test_values_inside_or_beside_an_iban_are_not_left_behind(spark):
+    texts = ["XY12 4111 1111 1111 1111", "BE68 5390 0754 7034 123-45-6789", "BE68 5390 0754 7034 BANK"]
+    hidden = pseudonymise(documents(spark, enumerate(texts)), "key").checkpoint()
+    assert not any(re.search("4111 1111|5390 0754|45-6789", row["text"]) for row in by_id(hidden).values())
+    assert_same_rows(restore(hidden, "key").select("doc_id", "text"), list(enumerate(texts)))
 
 
 def test_feistel_network_is_a_permutation_that_depends_on_key_and_tweak(spark):

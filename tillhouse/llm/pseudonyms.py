@@ -34,6 +34,19 @@ _MAILBOX = r"[A-Za-z0-9À-ÖØ-öø-ÿ._%+-]"
 _NUMBER_START = r"(?<![A-Za-z0-9])(?<![0-9]\.)"
 _NUMBER_END = r"(?![A-Za-z0-9]|\.[0-9])"
 _GROUPED_DIGITS = r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
+_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_COUNTRY_AND_CHECK = r"[A-Z]{2}(?!0[01]|99)\d\d"
+_IBAN_GROUPS = r" [A-Z0-9]{4}(?: (?![A-Z]{4})[A-Z0-9]{4}){2,6}(?: \d{1,3}(?![-/]))?"
+
+# What each layout of a date looks like.
+DATE_LAYOUTS = {
+    "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
+    "yyyy/MM/dd": r"\d{4}/\d\d/\d\d",
+    "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
+    "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
+    "MMMM d, yyyy": rf"{_MONTH} [1-9]\d?, \d{{4}}",
+    "d MMMM yyyy": rf"[1-9]\d? {_MONTH} \d{{4}}",
+}
 
 # Takes a tweak, an array of digits and an array of their bases, and gives the permuted digits.
 Permutation = Callable[[Column, Column, Column], Column]
@@ -84,8 +97,8 @@ def _email(value: Column, permute: Permutation) -> Column:
 
 
 def _date(value: Column, permute: Permutation) -> Column:
-    """Any real day from 1900 to 2099 becomes another, the same one in all three layouts."""
-    layout = F.when(value.contains("-"), "yyyy-MM-dd").when(value.contains("."), "dd.MM.yyyy").otherwise("MM/dd/yyyy")
+    """Any real day from 1900 to 2099 becomes another, the same one in all layouts."""
+    layout = F.coalesce(*[F.when(value.rlike(shape), name) for name, shape in DATE_LAYOUTS.items()])
 
     def other_day(day: Column) -> Column:
         number, base = F.datediff(day, F.lit(FIRST_DAY)), DAY_BASES[1]
@@ -128,6 +141,32 @@ def _long_number(value: Column, permute: Permutation, passes_luhn: bool) -> Colu
     return let(_digits_of(value), replace)
 
 
+def _iban(value: Column, permute: Permutation) -> Column:
+    """Letters stay, and the check digits are chosen so that the remainder does: a valid IBAN gives a valid one.
+
+    One that is printed in groups is replaced even if it is mistyped, because its groups could hide a card number.
+    """
+
+    def completed(digits: Column) -> Column:
+        unchecked = _with_digits(value, F.concat(F.lit([0, 0]), F.slice(digits, 3, F.size(digits))))
+        check = F.pmod(_iban_remainder(value) - _iban_remainder(unchecked) - 2, 97) + 2
+        return F.overlay(unchecked, F.format_string("%02d", check), 3)
+
+    moved = _permuted_after(_digits_of(value), F.lit(2), "iban", permute)
+    return F.when(value.contains(" ") | (_iban_remainder(value) == 1), let(moved, completed))
+
+
+def _iban_remainder(value: Column) -> Column:
+    """Modulo 97, with the first four characters moved to the end, and the letters read as 10 to 35."""
+
+    def appended(remainder: Column, character: Column) -> Column:
+        number = F.conv(character, 36, 10).cast("int")
+        return (remainder * F.when(number < 10, 10).otherwise(100) + number) % 97
+
+    rotated = F.regexp_replace(F.replace(value, F.lit(" ")), "^(.{4})(.*)", "$2$1")
+    return F.aggregate(F.split(rotated, ""), F.lit(0), appended)
+
+
 def _phone_number(value: Column, permute: Permutation) -> Column:
     """The country code stays: one digit in zones 1 and 7, and at most three elsewhere."""
     kept = F.when(~value.startswith("+"), 0).when(value.rlike(r"^\+[17]"), 1).otherwise(3)
@@ -170,9 +209,10 @@ FORMATS = {
     "email": Format(
         rf"{_MAILBOX}{{1,64}}+@(?:[A-Za-z0-9-]{{1,63}}+\.){{1,8}}[A-Za-z]{{2,24}}", _email, f"(?<!{_MAILBOX})", ""
     ),
-    "date": Format(r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}", _date, after=r"(?!\.?\d)"),
+    "date": Format("|".join(DATE_LAYOUTS.values()), _date, after=r"(?!\.?\d)"),
     "ip": Format(r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     "ssn": Format(r"\d{3}-\d\d-\d{4}", _social_security_number),
+    "iban": Format(rf"{_COUNTRY_AND_CHECK}(?:[A-Z0-9]{{11,30}}|{_IBAN_GROUPS})", _iban),
     "card": Format(rf"\d{{13,19}}|{_GROUPED_DIGITS}", partial(_long_number, passes_luhn=True)),
     # Account numbers and mistyped cards identify people as well as valid cards do.
     "account": Format(rf"\d{{15,19}}|{_GROUPED_DIGITS}", partial(_long_number, passes_luhn=False)),
