@@ -2,7 +2,7 @@
 
 import ipaddress
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import product
 
 import pytest
@@ -16,6 +16,7 @@ from tillhouse.llm.pseudonyms import feistel, pseudonymise, restore
 from tillhouse.operators.frames import literal_table
 
 WRITTEN_DATES = {"2024/02/29": "%Y/%m/%d", "February 29, 2024": "%B %d, %Y", "29 February 2024": "%d %B %Y"}
+WRITTEN_DATES |= {"29/02/2024": "%d/%m/%Y"}
 VALUES = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
     "account": ["4111111111111112"],
@@ -28,6 +29,7 @@ VALUES = {
 }
 LOOKALIKES = ["2023-02-29", "1850-01-01", "1.2.3.999", "1.2.3.4.5", "666-12-3456", "3.141592653589793238", "2024, 4.0"]
 LOOKALIKES += ["February 30, 2024", "45 May 2024", "May 2024", "DE88370400440532013000", "AB12 SOME LOUD TEXT"]
+LOOKALIKES += ["31/04/2024", "13/13/2024", "0/5/2024", "1.13.2024", "1.2.2024.7"]
 TEXTS = [*(value for values in VALUES.values() for value in values), *WRITTEN_DATES, *LOOKALIKES, *ODD_TEXTS]
 
 
@@ -87,6 +89,25 @@ def test_a_day_gets_the_same_pseudonym_however_it_is_written(results, new, text,
     assert results[text]["replaced_kinds"] == ["date"]
 
 
+def test_days_stay_apart_and_stay_on_their_side_of_the_twelfth(spark):
+    def spellings(day, like):
+        """With and without leading zeros. A date with two digits in both places counts as having them."""
+        slashed = f"{day:%d/%m/%Y}" if day.day > 12 else f"{day:%m/%d/%Y}"
+        padded = f"{day:%d.%m.%Y} {slashed}"
+        return " ".join([str(day), padded, padded if min(like.day, like.month) > 9 else re.sub(r"\b0", "", padded)])
+
+    def days_in(found):
+        return [date.fromisoformat(found[doc_id]["text"][:10]) for doc_id in range(len(days))]
+
+    days = [date(2024, 1, 1) + timedelta(number) for number in range(366)]
+    hidden = pseudonymise(documents(spark, enumerate(map(spellings, days, days))), "key", ["date"]).checkpoint()
+    moved = days_in(by_id(hidden))
+    assert_same_rows(hidden.select("doc_id", "text"), list(enumerate(map(spellings, moved, days))))
+    assert len(set(moved)) == len(days) and len(set(moved) & set(days)) < 10
+    assert [day.day > 12 for day in moved] == [day.day > 12 for day in days]
+    assert days_in(by_id(restore(hidden, "key", ["date"]))) == days
+
+
 def test_values_inside_or_beside_an_iban_are_not_left_behind(spark):
     texts = ["XY12 4111 1111 1111 1111", "BE68 5390 0754 7034 123-45-6789", "BE68 5390 0754 7034 BANK"]
     hidden = pseudonymise(documents(spark, enumerate(texts)), "key").checkpoint()

@@ -29,21 +29,28 @@ ALPHABETS = ("abcdefghijklmnopqrstuvwxyz", "0123456789", "àáâãäåæçèéê
 
 # The years 1900 to 2099 have exactly 17 * 4297 days.
 FIRST_DAY, LAST_DAY, DAY_BASES = date(1900, 1, 1), date(2099, 12, 31), (17, 4297)
+# Two in five days could be taken for a month, so fewer than one walk in 10**27 would need more steps than this.
+_LONGEST_WALK = 128
 
 _MAILBOX = r"[A-Za-z0-9À-ÖØ-öø-ÿ._%+-]"
 _NUMBER_START = r"(?<![A-Za-z0-9])(?<![0-9]\.)"
 _NUMBER_END = r"(?![A-Za-z0-9]|\.[0-9])"
 _GROUPED_DIGITS = r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_ABOVE_TWELVE = r"(?:1[3-9]|[23]\d)"
 _COUNTRY_AND_CHECK = r"[A-Z]{2}(?!0[01]|99)\d\d"
 _IBAN_GROUPS = r" [A-Z0-9]{4}(?: (?![A-Z]{4})[A-Z0-9]{4}){2,6}(?: \d{1,3}(?![-/]))?"
 
-# What each layout of a date looks like.
+# What each layout of a date looks like. The first that fits counts, so with slashes the month leads wherever it can.
 DATE_LAYOUTS = {
     "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
     "yyyy/MM/dd": r"\d{4}/\d\d/\d\d",
     "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
+    "d.M.yyyy": r"\d\d?\.\d\d?\.\d{4}",
+    "dd/MM/yyyy": rf"{_ABOVE_TWELVE}/\d\d/\d{{4}}",
+    "d/M/yyyy": rf"{_ABOVE_TWELVE}/\d/\d{{4}}",
     "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
+    "M/d/yyyy": r"\d\d?/\d\d?/\d{4}",
     "MMMM d, yyyy": rf"{_MONTH} [1-9]\d?, \d{{4}}",
     "d MMMM yyyy": rf"[1-9]\d? {_MONTH} \d{{4}}",
 }
@@ -97,13 +104,24 @@ def _email(value: Column, permute: Permutation) -> Column:
 
 
 def _date(value: Column, permute: Permutation) -> Column:
-    """Any real day from 1900 to 2099 becomes another, the same one in all layouts."""
-    layout = F.coalesce(*[F.when(value.rlike(shape), name) for name, shape in DATE_LAYOUTS.items()])
+    """Any real day from 1900 to 2099 becomes another, the same one in all layouts.
 
-    def other_day(day: Column) -> Column:
+    The network is applied again until the day of the month is above 12 exactly if the original's is (cycle walking:
+    Black and Rogaway, 2002). A pseudonym thus shows which number is the day, or can be read both ways, as it did.
+    """
+    layout = F.coalesce(*[F.when(value.rlike(rf"\A{shape}\z"), name) for name, shape in DATE_LAYOUTS.items()])
+
+    def permuted(day: Column) -> Column:
         number, base = F.datediff(day, F.lit(FIRST_DAY)), DAY_BASES[1]
         moved = permute(F.lit("date"), F.array(F.floor(number / base), number % base), F.lit(list(DAY_BASES)))
-        new_day = F.date_add(F.lit(FIRST_DAY), let(moved, lambda digits: digits[0] * base + digits[1]).cast("int"))
+        return F.date_add(F.lit(FIRST_DAY), let(moved, lambda digits: digits[0] * base + digits[1]).cast("int"))
+
+    def other_day(day: Column) -> Column:
+        def step(reached: Column, _number: Column) -> Column:
+            arrived = (F.dayofmonth(reached) > 12) == (F.dayofmonth(day) > 12)
+            return F.when(arrived, reached).otherwise(permuted(F.coalesce(reached, day)))
+
+        new_day = F.aggregate(F.sequence(F.lit(1), F.lit(_LONGEST_WALK)), F.lit(None).cast("date"), step)
         return F.when(day.between(FIRST_DAY, LAST_DAY), F.to_char(new_day.cast("timestamp_ntz"), layout))
 
     return let(F.call_function("try_to_date", value, layout), other_day)
@@ -234,7 +252,7 @@ def pseudonymise(docs: DataFrame, key: str, kinds: Collection[str] = tuple(FORMA
 
 
 def restore(docs: DataFrame, key: str, kinds: Collection[str] = tuple(FORMATS)) -> DataFrame:
-    """Undo `pseudonymise`, given the same key and kinds. Only zeros that padded an IP address are not brought back."""
+    """Undo `pseudonymise`, given the same key and kinds. Only leading zeros in dates and IP addresses can differ."""
     return _rewritten(docs, key, kinds, inverse=True)
 
 
