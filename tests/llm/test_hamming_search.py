@@ -2,11 +2,12 @@
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
-from tillhouse.llm import queries
+from tillhouse.llm import hamming_search, queries
 from tillhouse.llm.duckdb_sql import NEAREST_EMBEDDINGS
 from tillhouse.llm.hamming_search import nearest_codes, sign_code
 from tillhouse.operators.frames import literal_table
@@ -42,6 +43,23 @@ def test_ties_common_codes_and_odd_rows_over_several_shards_and_blocks(spark):
     assert_same_rows(found, by_every_distance(codes, asked, 7))
 
 
+def test_a_task_keeps_the_best_finds_however_its_candidates_are_portioned(monkeypatch):
+    monkeypatch.setattr(hamming_search, "_CANDIDATES_AT_ONCE", 9)
+    random = Random(2)
+    codes = [(number, random.randbytes(1)) for number in range(600)]
+    shard = pa.table(list(zip(*codes, strict=True)), ["id", "code"])
+    block = pa.table({"query": [bytes([value]) for value in range(256)], "bound": [3] * 256})
+
+    def nearest(query):
+        """The five best within the bound, of the codes that differ by one bit in either half."""
+        differences = [(query ^ code[0], number, code) for number, code in codes]
+        seen = [find for find in differences if 1 in ((find[0] >> 4).bit_count(), (find[0] & 15).bit_count())]
+        return sorted((bits.bit_count(), *neighbour) for bits, *neighbour in seen if bits.bit_count() <= 3)[:5]
+
+    found = hamming_search._Search(k=5, code_bytes=1, segment_bits=4).probe(shard, block, radius=1)
+    assert rows_of(found) == [(bytes([query]), *find) for query in range(256) for find in nearest(query)]
+
+
 @pytest.mark.parametrize("codes", [[], [(1, b"\0" * 40), (2, b"\xff" * 40)]], ids=["empty", "far apart"])
 def test_fewer_codes_than_asked_for(spark, codes):
     asked = [(9, b"\xff" * 40)]

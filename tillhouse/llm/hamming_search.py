@@ -6,7 +6,8 @@ nearer codes have been seen. The radius grows by one in each round, and a query
 distance is below that bound.
 
 Codes are spread over shards of bounded size, and each block of queries visits each shard. The shards' finds are
-merged after every round, so a query stops at the radius that the whole table calls for, not one shard of it.
+merged after every round, so a query stops at the radius that the whole table calls for, not one shard of it. A shard
+is shuffled once for each block, so blocks are as large as a task has room for.
 """
 
 import math
@@ -26,6 +27,12 @@ from tillhouse.workers import supply_library
 from tillhouse.workspace import checkpointed
 
 _CANDIDATES_AT_ONCE = 2**19
+# What the finds of one task may take, and what each takes besides its query and its code.
+_FOUND_BYTES_PER_TASK, _BYTES_PER_FIND = 128 * 2**20, 48
+
+# Inside a task a find is `distance * _ROWS + row`, which sorts as neighbours do.
+_ROWS = 2**32
+_NO_FIND = np.iinfo(np.int64).max
 
 
 def sign_code(vector: Column) -> Column:
@@ -41,14 +48,14 @@ def sign_code(vector: Column) -> Column:
 
 
 def nearest_codes(
-    codes: DataFrame, queries: DataFrame, k: int, shard_rows: int = 2**20, block_queries: int = 2**14
+    codes: DataFrame, queries: DataFrame, k: int, shard_rows: int = 2**20, block_queries: int = 2**18
 ) -> DataFrame:
     """The `k` rows of `codes` nearest to each query: `query_id`, `rank` from 1, `neighbour_id` and `distance`.
 
     Both tables have an integer `id` and a binary `code`. Ties go to the lower id, and a query that is also among the
     codes finds itself. Shorter codes are filled up with zeros. Rows with a null id or code take no part, and repeated
     rows count once. With fewer than `k` codes a query gets them all, so an empty table gives an empty result. Other
-    columns are ignored.
+    columns are ignored. A block has fewer than `block_queries` queries if their neighbours would not fit in a task.
     """
     if min(k, shard_rows, block_queries) < 1:
         raise ValueError("k, shard_rows and block_queries must be positive")
@@ -68,6 +75,7 @@ def nearest_codes(
     segment_bits = min(max(round(math.log2(code_count / shards + 1)), 4), 22)
     k = min(k, max(code_count, 1))
     search = _Search(k, width, segment_bits)
+    block_queries = min(block_queries, max(_FOUND_BYTES_PER_TASK // (k * (2 * width + _BYTES_PER_FIND)), 1))
     # Of equal codes only the k lowest ids can ever be chosen, which keeps a very common code from crowding its buckets.
     eligible = top_per_group(codes, ["code"], [F.col("id")], k, "rank")
     sharded = checkpointed(eligible.select(F.pmod(F.xxhash64("code"), shards).alias("shard"), "id", "code"))
@@ -137,28 +145,35 @@ class _Search:
     def probe(self, shard: pa.Table, block: pa.Table, radius: int) -> pa.Table:
         """Per query, the best `k` codes within its bound that differ from it by just `radius` bits in some segment."""
         shard = shard.sort_by([("id", "ascending"), ("code", "ascending")])
-        best = np.empty((3, 0), np.int64)
-        for finds in self._verified(shard, block, radius) if len(shard) and len(block) else ():
-            best = self._best(np.hstack([best, finds]))
-        asking, distances, rows = best
+        best = np.full((len(block), self.k), _NO_FIND)
+        for asking, finds in self._verified(shard, block, radius) if len(shard) and len(block) else ():
+            _keep_best(best, asking, finds)
+        asking, places = np.nonzero(best != _NO_FIND)
+        distances, rows = np.divmod(best[asking, places], _ROWS)
         found = {"query": block["query"].take(asking), "distance": distances.astype(np.int32)}
         return pa.table(found | {name: shard[name].take(rows) for name in ("id", "code")})
 
-    def _verified(self, shard: pa.Table, block: pa.Table, radius: int) -> Iterator[np.ndarray]:
-        """Columns of (query, distance, row) for the candidates whose full distance is within their query's bound."""
+    def _verified(self, shard: pa.Table, block: pa.Table, radius: int) -> Iterator[tuple]:
+        """Positions of queries, and their finds, for the candidates whose full distance is within the query's bound."""
         codes = bytes_of(shard["code"])[0].reshape(-1, self.code_bytes)
         queries = bytes_of(block["query"])[0].reshape(-1, self.code_bytes)
         bounds = block["bound"].to_numpy()
         for bits in np.array_split(np.arange(8 * self.code_bytes), self.segments):
             for asking, rows in _candidates(_segment(codes, bits), _segment(queries, bits), len(bits), radius):
                 distances = np.bitwise_count(codes[rows] ^ queries[asking]).sum(axis=1, dtype=np.int64)
-                yield np.stack([asking, distances, rows])[:, distances <= bounds[asking]]
-
-    def _best(self, finds: np.ndarray) -> np.ndarray:
-        """Of columns (query, distance, row), the first `k` distinct ones of each query."""
-        finds = finds[:, np.lexsort(finds[::-1])]
-        finds = finds[:, np.diff(finds, axis=1, prepend=-1).any(axis=0)]
-        return finds[:, np.arange(finds.shape[1]) - np.searchsorted(finds[0], finds[0]) < self.k]
+                within = distances <= bounds[asking]
+                yield asking[within], distances[within] * _ROWS + rows[within]
+
+
+def _keep_best(best: np.ndarray, asking: np.ndarray, finds: np.ndarray) -> None:
+    """Merge finds into the sorted rows of `best`. Only the queries that gain something cost any work."""
+    gains = np.stack([asking, finds])[:, finds < best[asking, -1]]
+    gaining, k = np.unique(gains[0]), best.shape[1]
+    merged = np.hstack([gains, np.stack([np.repeat(gaining, k), best[gaining].reshape(-1)])])
+    merged = merged[:, np.lexsort(merged[::-1])]
+    asking, finds = merged[:, np.diff(merged, axis=1, prepend=-1).any(axis=0)]
+    places = np.arange(len(asking)) - np.searchsorted(asking, asking)
+    best[asking[places < k], places[places < k]] = finds[places < k]
 
 
 def _segment(codes: np.ndarray, bits: np.ndarray) -> np.ndarray:
