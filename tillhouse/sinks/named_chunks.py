@@ -22,25 +22,31 @@ from tillhouse.task_files import TaskFiles
 from tillhouse.workers import supply_library
 from tillhouse.workspace import checkpointed, unique_name
 
+_PAGE = ["source_table", "page_id"]
+
 
 def expected_chunks(pages: DataFrame) -> DataFrame:
     """`source_table`, `chunk_no`, `chunk_path` and `content` for each readable page of each table's newest scan."""
+    contents = _contents(pages)
+    return contents.join(_listing(contents), _PAGE).select("source_table", "chunk_no", "chunk_path", "content")
+
+
+def _contents(pages: DataFrame) -> DataFrame:
     newest = lookup(pages, stored_for_lookup(newest_scans(pages)), SNAPSHOT_KEY, "left_semi")
     lines = F.transform("items", lambda document: F.concat(standalone_line(document), F.lit("\n")))
-    decoded = checkpointed(
+    return checkpointed(
         with_computed(newest, items=parsed_page()["Items"])
         .where(F.col("items").isNotNull())
-        .select("source_table", "page_id", F.concat_ws("", lines).cast("binary").alias("content"))
+        .select(*_PAGE, F.concat_ws("", lines).cast("binary").alias("content"))
     )
-    page = ["source_table", "page_id"]
-    per_table = RunningSum(within=("source_table",))
-    numbers = with_running_sums(decoded.select(page), list(map(F.col, page)), number=per_table)
+
+
+def _listing(contents: DataFrame) -> DataFrame:
+    """Each page's `chunk_no`, its `chunk_path` and the digest `wanted` there. The contents are not shuffled for it."""
+    digests = checkpointed(contents.select(*_PAGE, _digest().alias("wanted")))
+    numbered = with_running_sums(digests, list(map(F.col, _PAGE)), number=RunningSum(within=("source_table",)))
     path = F.format_string("%1$s/%1$s-data-%2$d.json", _folder_name(), "chunk_no")
-    return (
-        decoded.join(numbers, page)
-        .withColumn("chunk_no", F.col("number") - 1)
-        .select("source_table", "chunk_no", path.alias("chunk_path"), "content")
-    )
+    return numbered.withColumn("chunk_no", F.col("number") - 1).withColumn("chunk_path", path).drop("number")
 
 
 class NamedChunks:
@@ -56,12 +62,12 @@ class NamedChunks:
         Chunks that are `missing` or `damaged` are written anew, and `intact` ones are not touched. The files of
         `damaged` and `stale` ones are kept under `_replaced`. The folders of tables without any pages are left alone.
         """
-        expected = expected_chunks(pages)
-        findings = checkpointed(self._findings(expected, pages.select("source_table").distinct()))
+        contents = _contents(pages)
+        findings = checkpointed(self._findings(_listing(contents), pages.select("source_table").distinct()))
         finding = F.col("finding")
         self._set_aside(findings.where(finding.isin("damaged", "stale")))
-        self.write(expected.join(findings.where(finding.isin("missing", "damaged")), "chunk_path", "left_semi"))
-        return findings
+        self.write(contents.join(stored_for_lookup(findings.where(finding.isin("missing", "damaged"))), _PAGE))
+        return findings.drop("page_id")
 
     def write(self, chunks: DataFrame) -> None:
         """Put each `content` at its `chunk_path`. A write that fails makes the job fail."""
@@ -92,16 +98,15 @@ class NamedChunks:
         listed = self._for_each(folders, list_folder, "source_table string, chunk_path string")
         # A path is few bytes but much work, so the number of tasks is fixed instead of being fitted to the bytes.
         tasks = int(tables.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        chunk, digest = ["source_table", "chunk_path"], F.sha2("content", 256)
-        stored = self.with_contents(listed.repartition(tasks, "chunk_path")).select(*chunk, digest.alias("stored"))
+        chunk = ["source_table", "chunk_path"]
+        stored = self.with_contents(listed.repartition(tasks, "chunk_path")).select(*chunk, _digest().alias("stored"))
         finding = (
             F.when(F.col("wanted").isNull(), "stale")
             .when(F.col("stored").isNull(), "missing")
             .when(F.col("stored") != F.col("wanted"), "damaged")
             .otherwise("intact")
         )
-        wanted = expected.select(*chunk, digest.alias("wanted"))
-        return wanted.join(stored, chunk, "full").select(*chunk, finding.alias("finding"))
+        return expected.join(stored, chunk, "full").select(*chunk, "page_id", finding.alias("finding"))
 
     def _set_aside(self, chunks: DataFrame) -> None:
         shelf = f"{REPLACED_AREA}/{unique_name('repair')}"
@@ -127,6 +132,10 @@ class NamedChunks:
         return rows.mapInArrow(handle_batches, schema)
 
 
+def _digest() -> Column:
+    return F.sha2("content", 256)
+
+
 def _folder_name() -> Column:
     """The table's name, escaped so that it cannot lead out of the lake, into a reserved folder or to a hidden file."""
     return F.regexp_replace(F.regexp_replace(F.url_encode("source_table"), r"^\.", "%2E"), "^_", "%5F")
