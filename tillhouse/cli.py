@@ -6,6 +6,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from tillhouse.analytics import listings
 from tillhouse.analytics import queries as analytics
 from tillhouse.baskets import queries as baskets
 from tillhouse.history import queries as history
+from tillhouse.history.retention import purge_inactive_customers
 from tillhouse.models import queries as models
 from tillhouse.plans import compaction, ingest, load, refresh, view_queries, views
 from tillhouse.quality import queries as quality
@@ -22,6 +24,7 @@ from tillhouse.session import build_session
 from tillhouse.sinks.jdbc import JdbcWarehouse
 from tillhouse.sinks.lake import DEFAULT_CHUNK_ROWS, Lake
 from tillhouse.sinks.named_chunks import NamedChunks
+from tillhouse.sinks.versioned_tables import VersionedTables
 from tillhouse.sinks.warehouse import CatalogWarehouse, Warehouse
 from tillhouse.sources import scan_pages
 from tillhouse.sources.catalog import Catalog
@@ -58,7 +61,7 @@ STREAM_SCHEMAS = {**schemas.SOURCES, "pages": schemas.SCAN_PAGES}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit status, which is 1 if a table failed to load."""
+    """Run one command and return its exit status, which is 1 if a table failed to load or a purge left files."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
@@ -81,6 +84,13 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
         compaction.compact(catalog, schemas.catalog_name(source), options.folder, options.file_rows)
 
 
+def _purge(spark: SparkSession, options: argparse.Namespace) -> int:
+    leftovers = purge_inactive_customers(VersionedTables(spark, options.folder), options.cutoff)
+    for folder in leftovers:
+        print(folder)
+    return int(bool(leftovers))
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse, targets = _warehouse(spark, options), _targets(options)
     if options.lake:
@@ -213,6 +223,10 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--folder", required=True, help="where to put the Parquet files")
     added.add_argument("--file-rows", type=int, default=compaction.DEFAULT_FILE_ROWS, help="rows in one file, roughly")
 
+    added = command("purge", _purge, "Erase inactive customers, and print the old folders that are left to delete")
+    added.add_argument("--folder", required=True, help="where the tables orders, billing and bridge are stored")
+    added.add_argument("--cutoff", required=True, type=date.fromisoformat, help="whoever ordered since this day stays")
+
     origin = command("load", _load, "Load the six warehouse tables", target).add_mutually_exclusive_group(required=True)
     origin.add_argument("--database", help="from the nested tables in this database")
     origin.add_argument("--lake", help="from the current folders of this lake")

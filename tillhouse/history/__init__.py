@@ -1 +1 @@
-"""Jobs that follow records over time: change feeds, merges, upserts and backfills."""
+"""Jobs that follow records over time: change feeds, merges, upserts, backfills and purges."""

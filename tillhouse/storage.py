@@ -6,7 +6,7 @@ writes to a staging folder, which then takes the old folder's place. The old fol
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -43,6 +43,7 @@ class Storage:
         root_path = self._hadoop_path(root)
         self._files = root_path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.root = self._files.makeQualified(root_path).toString()
+        self._own_folders = set()
 
     def url(self, path: str) -> str:
         """The full address of `path`, for Spark's readers and writers."""
@@ -87,6 +88,17 @@ class Storage:
         """Put `staged` in the place of `folder`, and mark it as complete. If that fails, `folder` stays as it was."""
         self.move_all(self.steps_to_publish(staged, folder, manifest))
 
+    def publish_as_own(self, staged: str, label: str) -> None:
+        """Publish `staged` under a new name that starts with `label`. Only such a folder can be discarded later."""
+        folder = unique_name(label)
+        self.publish(staged, folder)
+        self._own_folders.add(folder)
+
+    def discard_own(self, folders: Iterable[str]) -> None:
+        """Remove those of `folders` that this very object made. What any other run made is left alone."""
+        for folder in self._own_folders.intersection(folders):
+            self._files.delete(self._path(folder), True)
+
     def set_aside(self, folder: str) -> None:
         """Take `folder` out of service, keeping its files so that it can be put back."""
         self.move_all(self.steps_to_set_aside(folder))
