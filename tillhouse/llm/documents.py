@@ -16,6 +16,8 @@ from tillhouse.workspace import unique_name
 # Only ASCII white space separates words: in Java this is `[^\x20\x09-\x0D]+`.
 WORD = r"\S+"
 
+REPEATS_AT_ONCE = 4096
+
 
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
@@ -34,6 +36,20 @@ def document_key(*also: Column) -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text", *also).alias("content"))
 
 
+def repeated(rows: DataFrame, times: Column, number: str) -> DataFrame:
+    """Each row one or more `times`, with a `number` from 0. Very many repeats of one row are made by many tasks."""
+    first, end = unique_name("first"), unique_name("end")
+    # A row is few bytes but may be much work, so the number of tasks is fixed instead of being fitted to the bytes.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.withColumn(end, times)
+        .withColumn(first, F.explode(F.sequence(F.lit(0), F.col(end) - 1, F.lit(REPEATS_AT_ONCE))))
+        .repartition(tasks)
+        .withColumn(number, F.explode(F.sequence(first, F.least(F.col(first) + REPEATS_AT_ONCE, end) - 1)))
+        .drop(first, end)
+    )
+
+
 def keeping_columns(docs: DataFrame, used: Sequence[str], edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Let `edit` work on the `used` columns, and give its rows exactly the columns of `docs` again.
 

@@ -4,9 +4,10 @@
     index-00000.mph   the pilots of a minimal perfect hash, then one `RECORD` per key in slot order
     manifest.json     the id type, where each shard starts, and how many keys each index part has; written last
 
-The shards, read in turn, hold all documents in `doc_id` order. The index stores no keys: a key's hash leads to one
-record, and the fingerprint there tells whether it is really that key's. Tasks write and read the files themselves, so
-the folder must be one that `pyarrow.fs` can open on every executor.
+The shards, read in turn, hold all documents in `doc_id` order. A document's key is its id and its `repeat`: how many
+rows with that id come before it. The index stores no keys: a key's hash leads to one record, and the fingerprint there
+tells whether it is really that key's. Tasks write and read the files themselves, so the folder must be one that
+`pyarrow.fs` can open on every executor.
 """
 
 import json
@@ -19,22 +20,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillhouse.llm import perfect_hash
 from tillhouse.llm.arrays import portions, starts_of, text_portions
 from tillhouse.llm.byte_bpe import encoder_for, read_definition
-from tillhouse.llm.documents import text_or_empty
+from tillhouse.llm.documents import listed_rows, repeated, text_or_empty
 from tillhouse.llm.perfect_hash import PILOT
+from tillhouse.operators.ordering import RunningSum, with_running_sums
 from tillhouse.task_files import TaskFiles
 from tillhouse.workers import supply_library
 from tillhouse.workspace import checkpointed
 
 MANIFEST = "manifest.json"
-# Offsets and lengths count ids, and offsets start again in each shard.
-RECORD = np.dtype([("fingerprint", "<u8"), ("shard", "<i4"), ("offset", "<i8"), ("length", "<i8")])
+# Offsets and lengths count ids, and offsets start again in each shard. An id's first row tells how many more it has.
+RECORD = np.dtype([("fingerprint", "<u8"), ("shard", "<i4"), ("offset", "<i8"), ("length", "<i8"), ("repeats", "<i8")])
+_RECORD_COLUMNS = "shard int, offset long, length long, repeats long"
 
 # The manifest has a number for each shard and index part. These limits keep it to a few megabytes.
 MAX_SHARDS = MAX_INDEX_PARTS = 100_000
@@ -55,9 +58,9 @@ class TokenStore:
         with TaskFiles(folder).reading(MANIFEST) as manifest:
             return cls(**{**json.loads(manifest.read()), "folder": folder})
 
-    def get(self, doc_id: int | str | None) -> np.ndarray | None:
+    def get(self, doc_id: int | str | None, repeat: int = 0) -> np.ndarray | None:
         """One document's ids with its end id, or None if it is not stored. For data loaders: it needs no Spark."""
-        place, fingerprint = _hashes([None if doc_id is None else str(doc_id)])
+        place, fingerprint = _hashes([None if doc_id is None else str(doc_id)], [repeat])
         record = self._records(int(place[0] % len(self.part_sizes)), place, fingerprint)[0]
         if not record["length"]:
             return None
@@ -65,7 +68,7 @@ class TokenStore:
             return _read_items(shard, np.dtype(self.id_type), record["offset"], record["length"])
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        """One row for each distinct `doc_id` in `wanted` that is stored: `doc_id`, `start`, `n_tokens` and `ids`.
+        """Each stored document whose id is in `wanted`, once: `doc_id`, `start`, `n_tokens` and `ids`.
 
         `start` counts the ids before it in all shards, and `ids` holds raw bytes of `id_type`.
         """
@@ -80,15 +83,22 @@ class TokenStore:
     def _read(self, wanted: DataFrame, column: str, convert: Callable[[bytes], bytes | int]) -> DataFrame:
         """Requests are sorted by index part and then by position, so that each task opens few files."""
         supply_library(wanted.sparkSession)
-        keys = wanted.select("doc_id").distinct()
-        doc_id = f"doc_id {keys.dtypes[0][1]}"
-        located = checkpointed(
-            keys.withColumn("key", F.col("doc_id").cast("string"))
-            .mapInArrow(_with_hashes, f"{doc_id}, place long, fingerprint long")
-            .withColumn("part", F.col("place") % len(self.part_sizes))
-            .orderBy("part", "place")
-            .mapInArrow(self._locate, f"{doc_id}, shard int, offset long, length long")
-        )
+        ids = wanted.select("doc_id").distinct()
+        doc_id = f"doc_id {ids.dtypes[0][1]}"
+
+        def locate(keys: DataFrame, repeat: Column) -> DataFrame:
+            return checkpointed(
+                keys.select("doc_id", F.col("doc_id").cast("string").alias("key"), repeat.alias("repeat"))
+                .mapInArrow(_with_hashes, f"{doc_id}, place long, fingerprint long")
+                .withColumn("part", F.col("place") % len(self.part_sizes))
+                .orderBy("part", "place")
+                .mapInArrow(self._locate, f"{doc_id}, {_RECORD_COLUMNS}")
+            )
+
+        located = locate(ids, F.lit(0))
+        with_more = located.where(F.col("repeats") > 0)
+        if not with_more.isEmpty():
+            located = located.union(locate(repeated(with_more, F.col("repeats"), "number"), F.col("number") + 1))
         return located.orderBy("shard", "offset").mapInArrow(
             lambda batches: self._load(batches, convert), f"{doc_id}, start long, n_tokens long, {column}"
         )
@@ -108,7 +118,7 @@ class TokenStore:
     def _locate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, keys in _runs(batches, "part"):
             records = self._records(part, _unsigned(keys["place"]), _unsigned(keys["fingerprint"]))
-            found = {name: records[name].copy() for name in ("shard", "offset", "length")}
+            found = {name: records[name].copy() for name in RECORD.names[1:]}
             yield pa.record_batch({"doc_id": keys["doc_id"], **found}).filter(records["length"] > 0)
 
     def _load(self, batches: Iterator[pa.RecordBatch], convert: Callable) -> Iterator[pa.RecordBatch]:
@@ -129,8 +139,8 @@ def write_token_store(
     """Encode all documents into a new store, with `end_id` after each. A finished store is never overwritten.
 
     There is one shard per shuffle partition. A null or empty text is stored as the end id alone. Rows that share a
-    `doc_id` are all stored, side by side, and that key gives them as one run. The null id is a key too, and sorts
-    first. Other columns are ignored, and an empty table gives an empty store.
+    `doc_id` are each a document, stored side by side in the order of their texts' hashes. The null id is a key too,
+    and sorts first. Other columns are ignored, and an empty table gives an empty store.
     """
     if TaskFiles(folder).exists(MANIFEST):
         raise FileExistsError(f"{folder} already holds a token store")
@@ -169,7 +179,7 @@ def _write_shards(docs: DataFrame, folder: str, definition: str, end_id: int, id
                 ids, counts = encoder_for(shared_definition.value).encode(batch["text"])
                 shard.write(np.insert(ids.astype(id_type), np.cumsum(counts), end_id))
                 entries = {"shard": batch["shard"], "offset": written + starts_of(counts + 1), "length": counts + 1}
-                yield from _with_hashes([pa.record_batch({**entries, "key": batch["key"]})])
+                yield pa.record_batch({**entries, "key": batch["key"]})
                 written += len(ids) + len(counts)
 
     # The hash and the source partition let the rows of a very frequent id spread over several shards.
@@ -181,8 +191,20 @@ def _write_shards(docs: DataFrame, folder: str, definition: str, end_id: int, id
         .repartitionByRange(*fixed_count, *order)
         .sortWithinPartitions(*order)
         .select(F.col("doc_id").cast("string").alias("key"), "text", F.spark_partition_id().alias("shard"))
-        .mapInArrow(write_shard, "shard int, offset long, length long, place long, fingerprint long")
+        .mapInArrow(write_shard, "shard int, offset long, length long, key string")
+    )
+
+
+def _with_repeats(entries: DataFrame) -> DataFrame:
+    """Give each entry its `repeat`, and the first of each id the number of `repeats`. Only repeated ids are sorted."""
+    position, group = ["shard", "offset", "length"], F.struct("key")
+    firsts = checkpointed(
+        entries.groupBy("key").agg(F.min(F.struct(position)).alias("first"), (F.count("*") - 1).alias("repeats"))
     )
+    shared = listed_rows(entries, group, firsts.where(F.col("repeats") > 0).select(group.alias("key")))
+    numbered = with_running_sums(shared, list(map(F.col, ["key", *position])), number=RunningSum(within=("key",)))
+    later = numbered.where(F.col("number") > 1).select("key", F.col("number") - 1, *position, F.lit(0))
+    return firsts.select("key", F.lit(0).alias("repeat"), "first.*", "repeats").union(later)
 
 
 def _write_index(entries: DataFrame, folder: str, parts: int) -> list[int]:
@@ -200,9 +222,9 @@ def _write_index(entries: DataFrame, folder: str, parts: int) -> list[int]:
         return pa.table({"part": keys["part"][:1], "keys": [len(keys)]})
 
     sizes = dict(
-        entries.groupBy("place", "fingerprint")
-        .agg(F.min(F.struct("shard", "offset")).alias("first"), F.sum("length").alias("length"))
-        .select("place", "fingerprint", "first.*", "length", (F.col("place") % parts).alias("part"))
+        _with_repeats(entries)
+        .mapInArrow(_with_hashes, f"{_RECORD_COLUMNS}, place long, fingerprint long")
+        .withColumn("part", F.col("place") % parts)
         .groupBy("part")
         .applyInArrow(write_part, "part long, keys long")
         .collect()
@@ -210,17 +232,19 @@ def _write_index(entries: DataFrame, folder: str, parts: int) -> list[int]:
     return [sizes.get(part, 0) for part in range(parts)]
 
 
-def _hashes(keys: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def _hashes(ids: list[str | None], repeats: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Each key's place, which has 63 bits so that Spark sees no sign, and its 64-bit fingerprint."""
-    digests = b"".join(xxhash.xxh3_128_digest(b"\xff" if key is None else key.encode()) for key in keys)
-    halves = np.frombuffer(digests, "<u8")
+    spellings = (b"\xff" if doc_id is None else doc_id.encode() for doc_id in ids)
+    halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, spellings, repeats)), "<u8")
     return halves[0::2] >> 1, halves[1::2].copy()
 
 
 def _with_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        place, fingerprint = (pa.array(half.view(np.int64)) for half in _hashes(batch["key"].to_pylist()))
-        yield batch.drop_columns("key").append_column("place", place).append_column("fingerprint", fingerprint)
+        halves = _hashes(batch["key"].to_pylist(), batch["repeat"].to_pylist())
+        place, fingerprint = (pa.array(half.view(np.int64)) for half in halves)
+        rest = batch.drop_columns(["key", "repeat"])
+        yield rest.append_column("place", place).append_column("fingerprint", fingerprint)
 
 
 def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
