@@ -87,3 +87,10 @@ def test_own_sizes_and_a_budget_beyond_what_the_weighted_sources_hold(spark):
 def test_empty_table(spark):
     docs = documents(spark, [])
     assert mix_documents(docs, queries.source_weights(docs)).isEmpty()
+
+
+def test_very_many_equal_rows_on_the_cut_come_from_several_tasks(spark):
+    docs = documents(spark, [(1, "two words", "hot")] * 40_001)
+    mix = mix_documents(docs, queries.source_weights(docs), Recipe(share=0.5)).checkpoint()
+    assert dict(mix.groupBy("text").count().collect()) == {"two words": 20_000, "two": 1}
+    assert max(row["count"] for row in mix.groupBy(F.spark_partition_id()).count().collect()) < 5000

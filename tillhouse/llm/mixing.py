@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import WORD, text_or_empty, with_facts, word_count
+from tillhouse.llm.documents import WORD, repeated, text_or_empty, with_facts, word_count
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import RunningSum, with_running_sums
 from tillhouse.workspace import checkpointed, unique_name
@@ -67,7 +67,7 @@ def mix_documents(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
     Other columns pass through, except one named `epoch`. Documents are compared with one cut per source, so they
     are not shuffled unless there are very many sources.
     """
-    cut, copy = unique_name("cut"), unique_name("copy")
+    cut = unique_name("cut")
     worded = docs.where(F.col("text").rlike(WORD))
     marked = with_facts(worded, F.struct("source"), _cuts(plan_mix(docs, weights, recipe)), lambda found: {cut: found})
     full_epochs, last = F.col(cut)["full_epochs"], F.col(cut)["last"]
@@ -76,15 +76,20 @@ def mix_documents(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
     whole = marked.where(copies > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), copies - 1)))
 
     # Only repeated rows can tie on the cut. One of them stands for all, as often as the budget allows.
-    words_left = F.sequence(last["words"], F.lit(1), -last["size"])
-    text = F.when(F.col(copy) < last["size"], _first_words(F.col(copy))).otherwise(F.col("text"))
-    on_the_cut = (
-        marked.where(recipe.draw() == last["draw"])
-        .dropDuplicates(["source"])
-        .withColumn(copy, F.explode(words_left))
-        .withColumns({"text": text, "epoch": full_epochs})
+    tied = marked.where(recipe.draw() == last["draw"]).dropDuplicates(["source"]).withColumn("epoch", full_epochs)
+    return whole.union(_repeated_to_fill(tied, last["words"], last["size"])).drop(cut)
+
+
+def _repeated_to_fill(docs: DataFrame, words: Column, size: Column) -> DataFrame:
+    """Each row of `size` words as often as makes exactly so many `words`, the last time perhaps shortened."""
+    wanted, each, before = map(unique_name, ("wanted", "each", "before"))
+    times = F.call_function("div", F.col(wanted) - 1, F.col(each)) + 1
+    left = F.col(wanted) - F.col(before) * F.col(each)
+    return (
+        repeated(docs.withColumns({wanted: words, each: size}), times, before)
+        .withColumn("text", F.when(left < F.col(each), _first_words(left)).otherwise(F.col("text")))
+        .drop(wanted, each, before)
     )
-    return whole.union(on_the_cut.drop(copy)).drop(cut)
 
 
 def _group() -> Column:
