@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import text_or_empty, with_facts
-from tillhouse.operators.frames import literal_table
 from tillhouse.operators.joins import MAX_BROADCAST_BYTES
 from tillhouse.storage import Storage
 from tillhouse.workspace import checkpointed, unique_name
@@ -111,7 +110,9 @@ class SecretLedger:
 
     def _entries(self) -> DataFrame:
         scans = [self._storage.url(folder) for folder in self._storage.published("scan_*")]
-        return self._spark.read.schema(_ENTRIES).parquet(*scans) if scans else literal_table(self._spark, [], _ENTRIES)
+        if not scans:
+            return self._spark.range(0).select(F.inline(F.array().cast(f"array<struct<{_ENTRIES}>>"))).limit(0)
+        return self._spark.read.schema(_ENTRIES).parquet(*scans)
 
     def _scanned(self, pending: DataFrame) -> DataFrame:
         """Spark reports no match positions, so they are summed up from the lengths of matches and gaps."""
