@@ -1,13 +1,18 @@
-"""Operators give the same rows when tasks die halfway, and when nothing is small enough to be broadcast."""
+"""Operators give the same rows when tasks die halfway or nothing can be broadcast, and keep their workers small."""
 
+import weakref
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, physical_plan, rows_of
 from tillhouse.llm import host_quality, line_chunks, queries, secret_ledger
 from tillhouse.llm.__main__ import main
+from tillhouse.llm.arrays import TEXT_BYTES_AT_ONCE
 from tillhouse.llm.byte_bpe import tokenizer_path
 from tillhouse.llm.token_store import write_token_store
+from tillhouse.llm.worker_memory import checkpointed_in_small_batches, resident
 from tillhouse.operators import joins
 from tillhouse.workspace import run_folder
 
@@ -37,6 +42,22 @@ def test_result_survives_lost_tasks_and_needs_no_broadcast(spark, sample_dir, co
     assert_same_rows(troubled.checkpoint(), calm)
 
 
+def test_workers_are_sent_one_portion_of_text_at_a_time(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(5000, numPartitions=1).select(F.rpad(F.col("id").cast("string"), 2000, "x"))
+    received = [size for (size,) in rows_of(checkpointed_in_small_batches(texts.mapInArrow(sizes, "size long")))]
+    assert max(received) <= TEXT_BYTES_AT_ONCE and sum(received) >= 5000 * 2000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
+def test_resident_object_is_reused_and_goes_before_another_is_built():
+    kept = weakref.ref(resident(set, "one"))
+    assert resident(set, "one") is kept()
+    assert resident(lambda _definition: kept() is None, "other")
+
+
 def test_command_line_writes_a_result(spark, sample_dir, tmp_path):
     main(["quality", "--data", sample_dir, "--out", str(tmp_path / "out")], spark)
     assert spark.read.parquet(str(tmp_path / "out")).count() == queries.read_documents(spark, sample_dir).count()

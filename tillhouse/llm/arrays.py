@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Working arrays take some tens of bytes for each byte of text, so tasks take their texts in portions of this size.
-TEXT_BYTES_AT_ONCE = 4 * 2**20
+TEXT_BYTES_AT_ONCE = 2**20
 
 # 2**64 divided by the golden ratio. Its multiples make good seeds.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -39,10 +39,10 @@ def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = end
 
 
-def text_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_portions(batches: Iterable[pa.RecordBatch], limit: int = TEXT_BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose `text`, which is never null, has a bounded size."""
     for batch in batches:
-        for rows in portions(pc.binary_length(batch["text"]).to_numpy(), TEXT_BYTES_AT_ONCE):
+        for rows in portions(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
 
 

@@ -2,7 +2,6 @@
 
 import json
 import os
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -112,9 +111,3 @@ class Encoder:
         encodings = (self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids for run in runs)
         ids = np.fromiter(chain.from_iterable(encodings), np.uint32)
         return binaries(ids, 4 * np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, "right"))
-
-
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """One encoder per worker process, so that its words carry over from task to task."""
-    return Encoder(definition)

@@ -26,6 +26,7 @@ from tillhouse.llm.arrays import binaries, bytes_of, ranges, starts_of, text_por
 from tillhouse.llm.documents import document_key, text_or_empty, unlisted_rows
 from tillhouse.llm.set_sketch import REGISTER_TYPE, REGISTERS, JointEstimate
 from tillhouse.llm.shingles import hashed_shingles, numbered_shingles
+from tillhouse.llm.worker_memory import checkpointed_in_small_batches, make_room
 from tillhouse.operators.graph import both_ways, connected_components
 from tillhouse.operators.joins import MAX_BROADCAST_BYTES, lookup
 from tillhouse.workers import supply_library
@@ -77,7 +78,8 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     supply_library(docs.sparkSession)
     texts = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
     # The numbers depend on the partitioning. The checkpoint fixes them, and no result shows them.
-    sketches = checkpointed(_sketched(texts, similarity).withColumn("node", F.monotonically_increasing_id()))
+    numbered = _sketched(texts, similarity).withColumn("node", F.monotonically_increasing_id())
+    sketches = checkpointed_in_small_batches(numbered)
     worded = sketches.where(F.col("n_shingles") > 0)
     labels = _labels(texts, sketches, checkpointed(_shared_buckets(worded, similarity)), similarity)
 
@@ -101,6 +103,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room()
         for batch in text_portions(batches):
             sets = hashed_shingles(batch["text"], similarity.shingle_words)
             registers = set_sketch.sketch(sets.members, sets.sizes)

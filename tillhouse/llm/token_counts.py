@@ -9,7 +9,6 @@ table side by side, and composes their maps with a parallel scan. Only maps are
 
 import marshal
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from tillhouse.llm.arrays import starts_of, text_portions
 from tillhouse.llm.bpe_states import END, START, State, TokenizerRules
 from tillhouse.llm.byte_bpe import read_definition
 from tillhouse.llm.documents import document_key, listed_rows, text_or_empty
+from tillhouse.llm.worker_memory import checkpointed_in_small_batches, resident
 from tillhouse.operators.frames import union_all
 from tillhouse.workers import supply_library
 from tillhouse.workspace import checkpointed
@@ -50,7 +50,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, block_chunks: int = 64) -
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
     texts = docs.select(document_key().alias("key"), text_or_empty().cast("binary").alias("text"))
 
-    maps = checkpointed(_block_maps(_blocks(texts, block_chunks * CHUNK_BYTES), definition))
+    maps = checkpointed_in_small_batches(_block_maps(_blocks(texts, block_chunks * CHUNK_BYTES), definition))
     alone = (F.col("start") == 0) & F.col("is_last")
     composed = checkpointed(_composed(maps.where(~alone)))
     parts = [maps.where(alone), composed.where("linked")]
@@ -87,7 +87,7 @@ def _block_maps(blocks: DataFrame, definition: Broadcast) -> DataFrame:
     def map_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_portions(batches):
             given = (batch[name].to_pylist() for name in ("text", "lead_in", "is_last"))
-            maps = transducer_for(definition.value).map_blocks(*given)
+            maps = resident(Transducer, definition.value).map_blocks(*given)
             kept = batch.drop_columns(["text", "lead_in"])
             yield pa.record_batch([*kept.columns, *map(pa.array, maps)], schema.names)
 
@@ -236,9 +236,3 @@ def compose(exits: Sequence[int], counts: Sequence[int], links: Sequence[int]) -
     while links.max() >= 0:
         exits, counts, links = np.where(links >= 0, exits[links], exits), counts + counts[links], links[links]
     return exits[:-1], counts[:-1]
-
-
-@lru_cache(maxsize=1)
-def transducer_for(definition: str) -> Transducer:
-    """One transducer per worker process, so that what it has compiled carries over from task to task."""
-    return Transducer(definition)

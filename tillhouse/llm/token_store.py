@@ -26,9 +26,10 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm import perfect_hash
 from tillhouse.llm.arrays import portions, starts_of, text_portions
-from tillhouse.llm.byte_bpe import encoder_for, read_definition
+from tillhouse.llm.byte_bpe import Encoder, read_definition
 from tillhouse.llm.documents import listed_rows, repeated, text_or_empty
 from tillhouse.llm.perfect_hash import PILOT
+from tillhouse.llm.worker_memory import resident
 from tillhouse.operators.ordering import RunningSum, with_running_sums
 from tillhouse.task_files import TaskFiles
 from tillhouse.workers import supply_library
@@ -42,6 +43,8 @@ _RECORD_COLUMNS = "shard int, offset long, length long, repeats long"
 # The manifest has a number for each shard and index part. These limits keep it to a few megabytes.
 MAX_SHARDS = MAX_INDEX_PARTS = 100_000
 _IDS_AT_ONCE = 4 * 2**20
+# The encoder looks up each distinct word once per portion, so larger portions save it work.
+_BYTES_ENCODED_AT_ONCE = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -170,13 +173,13 @@ def _write_shards(docs: DataFrame, folder: str, definition: str, end_id: int, id
     shared_definition = spark.sparkContext.broadcast(definition)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches, written = text_portions(batches), 0
+        batches, written = text_portions(batches, _BYTES_ENCODED_AT_ONCE), 0
         first = next(batches, None)
         if first is None:
             return
         with TaskFiles(folder).writing(_shard_name(first["shard"][0].as_py())) as shard:
             for batch in chain([first], batches):
-                ids, counts = encoder_for(shared_definition.value).encode(batch["text"])
+                ids, counts = resident(Encoder, shared_definition.value).encode(batch["text"])
                 shard.write(np.insert(ids.astype(id_type), np.cumsum(counts), end_id))
                 entries = {"shard": batch["shard"], "offset": written + starts_of(counts + 1), "length": counts + 1}
                 yield pa.record_batch({**entries, "key": batch["key"]})
