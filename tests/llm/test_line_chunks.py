@@ -1,7 +1,7 @@
 """Where chunks are cut, and which of them are removed, against a plain pass over the corpus."""
 
-from collections import Counter
-from itertools import accumulate, pairwise
+from itertools import accumulate, combinations, pairwise
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,37 +33,49 @@ def content_of(lines, span):
     return content if whole and len(content.encode()) >= 40 and words(content) else None
 
 
-def surroundings(chunks):
-    """The line numbers of each chunk, the first and last two lines included, with those of its neighbourhood."""
-    cuts = [0, *accumulate(map(len, chunks))]
-    found = {range(2): range(cuts[1]), range(cuts[-1] - 2, cuts[-1]): range(cuts[-2], cuts[-1])}
-    for at, (start, end) in enumerate(pairwise(cuts)):
-        found[range(start, end)] = range(cuts[max(at - 1, 0)], cuts[min(at + 2, len(chunks))])
-    return found
+def shortest_passages(lines):
+    """The line numbers of the shortest passages of two lines and 40 bytes that start or end at each line."""
+    for at in range(len(lines)):
+        forwards = (range(at, end) for end in range(at + 2, len(lines) + 1))
+        backwards = (range(start, at + 1) for start in reversed(range(at)))
+        for spans in (forwards, backwards):
+            for span in spans:
+                if len("\n".join(lines[span.start : span.stop]).encode()) >= 40:
+                    yield span
+                    break
 
 
 def one_by_one(spark, rows):
-    around = {text: surroundings(chunks) for text, chunks in chunks_of(spark, [text for _, text in rows]).items()}
-    lines = {text: text.split("\n") for text in around}
-    counts = Counter(content_of(lines[text], span) for _, text in rows for span in around.get(text, ()))
-    del counts[None]
+    chunks = chunks_of(spark, [text for _, text in rows])
     seen, results = set(), {}
     for doc_id, text in sorted({row for row in rows if row[1]}, key=lambda row: (row[0] is not None, row[0])):
-        shared = {span for span in around[text] if counts[content_of(lines[text], span)] > 1}
-        beside = set().union(*map(around[text].get, shared)).difference(*shared)
-        outer = [span for span in shared if {span.start - 1, span.stop} & beside]
-        edges = {range(start, start + 2) for line in beside.union(*outer) for start in (line - 1, line)}
+        lines = text.split("\n")
+        between_cuts = {range(*cuts) for cuts in pairwise([0, *accumulate(map(len, chunks[text]))])}
         removed = []
-        for span in sorted(shared | edges, key=lambda span: (span.start, span.stop)):
-            content = content_of(lines[text], span)
+        for span in sorted(between_cuts.union(shortest_passages(lines)), key=lambda span: (span.start, span.stop)):
+            content = content_of(lines, span)
             removed += [span] if content and content in seen else []
             seen.add(content)
-        gone = set().union(*removed)
-        kept = [line for at, line in enumerate(lines[text]) if at not in gone]
-        results[doc_id, text] = "\n".join(kept), len(removed), len(gone)
+        gone, whole = set().union(*removed), between_cuts.intersection(removed)
+        rest = gone.difference(*whole)
+        kept = [line for at, line in enumerate(lines) if at not in gone]
+        results[doc_id, text] = "\n".join(kept), len(whole) + sum(at - 1 not in rest for at in rest), len(gone)
     return [(doc_id, *results.get((doc_id, text), (text, 0, 0))) for doc_id, text in rows]
 
 
+def without_any_repeat(texts, chunking):
+    """Tries every passage of every length, and knows nothing of cuts."""
+    seen = set()
+    for text in texts:
+        lines, gone = text.split("\n"), set()
+        for start, end in combinations(range(len(lines) + 1), 2):
+            passage = "\n".join(lines[start:end])
+            if end - start >= chunking.min_lines and len(passage.encode()) >= chunking.min_bytes and words(passage):
+                gone.update(range(start, end) if passage in seen else ())
+                seen.add(passage)
+        yield "\n".join(line for at, line in enumerate(lines) if at not in gone)
+
+
 @pytest.mark.parametrize("chunking", [Chunking(), Chunking(min_lines=4, window=5)])
 def test_chunks_cover_the_text_and_survive_a_shift(spark, chunking):
     plain, shifted = page(*range(600)), page("new", *range(300), "inserted", *range(300, 600))
@@ -90,6 +102,25 @@ def test_passages_go_up_to_their_edges_and_so_do_short_headers_and_footers(spark
     assert_same_rows(cleaned.select("doc_id", "text"), list(enumerate([texts[0], *map("\n".join, own[1:])])))
 
 
+def test_short_passages_go_from_the_middle_of_one_other_text(spark):
+    rows, expected = [], []
+    for pair in range(50):
+        passage = page(*[(pair, line) for line in range(2 + pair % 5)])
+        for doc in (2 * pair, 2 * pair + 1):
+            before, after = (page(*[(doc, half, line) for line in range(5)]) for half in "ab")
+            rows.append((doc, f"{before}\n{passage}\n{after}"))
+            expected.append((doc, f"{before}\n{after}") if doc % 2 else rows[-1])
+    assert_same_rows(remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(min_lines=4, window=5)])
+def test_no_repeated_passage_is_missed_however_short_its_lines(spark, chunking):
+    random, lines = Random(1), ["", "ñandú", prose(1, 1), prose(2, 2), prose(3, 3), prose(4, 7)]
+    texts = ["\n".join(random.choices(lines, k=random.randint(1, 25))) for _ in range(200)]
+    cleaned = remove_repeated_chunks(documents(spark, enumerate(texts)), chunking)
+    assert_same_rows(cleaned.select("doc_id", "text"), list(enumerate(without_any_repeat(texts, chunking))))
+
+
 def test_odd_rows_copies_and_a_passage_inside_a_very_long_text(spark):
     footer = page(*range(40))
     rows = [(None, footer), (1, footer), (2, page("a", "b", "c")), (2, page("a", "b", "c")), (3, page(*"xyzw" * 10))]

@@ -4,9 +4,8 @@ Texts are cut into chunks of lines wherever a rolling hash of the lines' hashes
 only on the few lines around it, so a passage is cut alike wherever it stands, and an inserted line disturbs only its
 own neighbourhood. Hashes merely nominate chunks; their bytes decide. Only built-in functions are used.
 
-A passage seldom starts or ends on a cut, so its outer lines share a chunk with other text. As in bimodal chunking
-(Kruus, Ungureanu and Dubnicki, 2010), the two chunks that meet where a nominated stretch ends are therefore cut again,
-into the shortest chunks allowed. A text's own start and end anchor a chunk too, which finds short headers and footers.
+A passage seldom starts or ends on a cut, and a short one may hold no whole chunk at all. So the shortest passages that
+start and that end at each line are compared as well. Those within a repeated passage cover it, wherever the cuts fall.
 """
 
 from dataclasses import dataclass
@@ -20,7 +19,7 @@ from tillhouse.llm.documents import WORD, document_key, with_facts
 from tillhouse.operators.joins import lookup
 from tillhouse.workspace import checkpointed
 
-_SPANS = "array<struct<start:int,end:int>>"
+_SPANS = "array<struct<start:int,end:int,is_chunk:boolean>>"
 
 
 @dataclass(frozen=True)
@@ -46,14 +45,44 @@ class Chunking:
             lambda cuts: F.zip_with(F.array_prepend(cuts, 0), F.array_append(cuts, F.size(lines)), _span),
         )
 
+    def shortest_spans(self, lines: Column) -> Column:
+        """The shortest passages of `min_lines` and `min_bytes` that start at each line, and those that end at each."""
+
+        def both_ways(sizes: Column) -> Column:
+            backwards, count = let(F.reverse(sizes), self._shortest_from_each_line), F.size(sizes)
+            mirrored = F.transform(backwards, lambda span: _span(count - span["end"], count - span["start"]))
+            return F.concat(self._shortest_from_each_line(sizes), mirrored)
+
+        return let(F.transform(lines, lambda line: F.octet_length(line)), both_ways)
+
     def content(self, lines: Column, span: Column) -> Column:
-        """A chunk's text, or null if it always stays: if it is too short, has no word, or runs past the last line."""
+        """A span's text, or null if it always stays: if it is too short or has no word."""
 
         def if_telling(text: Column) -> Column:
             return F.when((F.octet_length(text) >= self.min_bytes) & text.rlike(WORD), text)
 
-        complete = (_length(span) >= self.min_lines) & (span["end"] <= F.size(lines))
-        return F.when(complete, let(_joined(lines, _numbers_in(span)), if_telling))
+        return F.when(_length(span) >= self.min_lines, let(_joined(lines, _numbers_in(span)), if_telling))
+
+    def _shortest_from_each_line(self, sizes: Column) -> Column:
+        """Every further line brings at least its line feed, so a passage lacks no more lines than it lacks bytes."""
+
+        def passage(end: Column, lacking: Column) -> Column:
+            return F.struct(end.alias("end"), lacking.alias("lacking"))
+
+        def grown(so_far: Column, _step: Column) -> Column:
+            longer = passage(so_far["end"] + 1, so_far["lacking"] - 1 - F.get(sizes, so_far["end"]))
+            return F.when(so_far["lacking"] > 0, longer).otherwise(so_far)
+
+        def shortest(size: Column, start: Column) -> Column:
+            lacking = self.min_bytes - sum((1 + F.get(sizes, start + step) for step in range(1, self.min_lines)), size)
+            return F.aggregate(
+                F.array_repeat(F.lit(0), lacking),
+                passage(start + self.min_lines, lacking),
+                grown,
+                lambda found: F.when(found["lacking"] <= 0, _span(start, found["end"])),
+            )
+
+        return F.array_compact(F.transform(sizes, shortest))
 
     def _rolling_hashes(self, hashes: Column) -> Column:
         """A cyclic polynomial hash of each line together with those just before it."""
@@ -75,63 +104,72 @@ class Chunking:
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Every row, with repeated chunks cut from its `text`, plus `n_chunks_removed` and `n_lines_removed`.
-
-    A chunk goes if an equal one comes before it: in a lower `doc_id` (null first), or earlier in its own text. So the
-    first occurrence of every line stays, and a copy of a whole text ends up empty. The short chunks at a passage's
-    edges overlap, and each counts. Null, empty and one-line texts are unchanged. Rows equal in `doc_id` and `text` are
-    one document, and all get the same result. Other columns pass through, except that the two counts replace columns
-    of the same names. An empty table gives an empty result.
+    """Every row, with repeated passages cut from its `text`, plus `n_chunks_removed` and `n_lines_removed`.
+
+    A passage of at least `min_lines` and `min_bytes` goes if an equal one starts before it: in a lower `doc_id` (null
+    first), or earlier in its own text. So the first occurrence of every line stays, and a copy of a whole text loses
+    all its words. Blank lines amid `min_bytes` or more of white space may stay. Each whole chunk that goes counts as
+    one, and so does each stretch of other lines. Null, empty and one-line texts are unchanged. Rows equal in `doc_id`
+    and `text` are one document, and all get the same result. Other columns pass through, except that the two counts
+    replace columns of the same names. An empty table gives an empty result.
     """
     texts = docs.select("doc_id", "text")
-    suspects = checkpointed(_with_edges(_chunks_sharing_a_hash(texts, chunking), chunking.min_lines))
+    suspects = checkpointed(_spans_sharing_a_hash(texts, chunking))
     repeats = (
         suspects.select("key", F.explode("spans").alias("span"))
-        .join(_chunks_that_stay(texts, suspects, chunking), ["key", "span"], "left_anti")
+        .join(_spans_that_stay(texts, suspects, chunking), ["key", "span"], "left_anti")
         .groupBy("key")
         .agg(F.collect_list("span").alias("spans"))
     )
 
     def cut_out(found: Column) -> dict[str, Column]:
         spans = F.coalesce(found["spans"], F.array().cast(_SPANS))
+        gone = F.array_distinct(_numbers_in_all(spans))
+        chunks = F.filter(spans, lambda span: span["is_chunk"])
+        other_stretches = let(F.array_except(gone, _numbers_in_all(chunks)), _count_stretches)
         return {
             "text": F.when(found.isNull(), F.col("text")).otherwise(_text_without(spans)),
-            "n_chunks_removed": F.size(spans).cast("long"),
-            "n_lines_removed": F.size(F.array_distinct(_numbers_in_all(spans))).cast("long"),
+            "n_chunks_removed": (F.size(chunks) + other_stretches).cast("long"),
+            "n_lines_removed": F.size(gone).cast("long"),
         }
 
     return with_facts(docs, document_key(), repeats, cut_out)
 
 
-def _chunks_sharing_a_hash(texts: DataFrame, chunking: Chunking) -> DataFrame:
-    def chunks_of(lines: Column) -> Column:
-        placed = let(chunking.spans(lines), lambda spans: _with_surroundings(spans, chunking.min_lines))
-        return F.transform(placed, lambda chunk: chunk.withField("content", chunking.content(lines, chunk["span"])))
+def _spans_sharing_a_hash(texts: DataFrame, chunking: Chunking) -> DataFrame:
+    """Per document, the `spans` of those chunks and shortest passages whose hash occurs more than once."""
+
+    def hashes_of(lines: Column) -> Column:
+        def with_hash(span: Column) -> Column:
+            value = let(chunking.content(lines, span), lambda text: F.when(text.isNotNull(), _chunk_hash(text)))
+            return F.struct(span.alias("span"), value.alias("hash"))
+
+        spans = let(chunking.spans(lines), lambda chunks: _each_once(chunks, chunking.shortest_spans(lines)))
+        return F.transform(spans, with_hash)
 
     hashed = checkpointed(
         texts.select(document_key().alias("key"), "text")
-        .select("key", F.inline(let(F.split("text", "\n"), chunks_of)))
-        .where(F.col("content").isNotNull())
-        .select("key", "span", "around", _chunk_hash(F.col("content")).alias("hash"))
+        .select("key", F.inline(let(F.split("text", "\n"), hashes_of)))
+        .where(F.col("hash").isNotNull())
     )
     shared = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    return lookup(hashed, shared, ["hash"], "left_semi").drop("hash")
+    return lookup(hashed, shared, ["hash"], "left_semi").groupBy("key").agg(F.collect_set("span").alias("spans"))
 
 
-def _with_surroundings(spans: Column, min_lines: int) -> Column:
-    """Each chunk's `span`, and the lines `around` it up to the next cuts. The first and last lines are chunks too."""
+def _each_once(chunks: Column, passages: Column) -> Column:
+    """The distinct spans, marked by `is_chunk`. They are compared as numbers, as Spark would try all struct pairs."""
 
-    def placed(span: Column, around: Column) -> Column:
-        return F.struct(span.alias("span"), around.alias("around"))
+    def packed(span: Column) -> Column:
+        return F.shiftleft(span["start"].cast("long"), 32) + span["end"]
 
-    def between_neighbours(span: Column, at: Column) -> Column:
-        before, after = (F.coalesce(F.get(spans, at + step), span) for step in (-1, 1))
-        return placed(span, _span(before["start"], after["end"]))
+    def unpacked(number: Column) -> Column:
+        return _span(F.shiftright(number, 32).cast("int"), number.bitwiseAND(2**32 - 1).cast("int"))
 
-    first, last = F.element_at(spans, 1), F.element_at(spans, -1)
-    header = F.when(_length(first) > min_lines, placed(_span(F.lit(0), F.lit(min_lines)), first))
-    footer = F.when(_length(last) > min_lines, placed(_span(last["end"] - min_lines, last["end"]), last))
-    return F.concat(F.transform(spans, between_neighbours), F.array_compact(F.array(header, footer)))
+    others = F.array_except(F.transform(passages, packed), F.transform(chunks, packed))
+    return F.concat(
+        F.transform(chunks, lambda span: span.withField("is_chunk", F.lit(True))),
+        F.transform(others, lambda number: unpacked(number).withField("is_chunk", F.lit(False))),
+    )
 
 
 def _chunk_hash(content: Column) -> Column:
@@ -139,37 +177,7 @@ def _chunk_hash(content: Column) -> Column:
     return F.xxhash64(content)
 
 
-def _with_edges(chunks: DataFrame, min_lines: int) -> DataFrame:
-    """Per document, the `spans` of its given chunks, and of every shortest chunk that holds a line of their edges."""
-
-    def starts_holding(line: Column) -> Column:
-        return F.sequence(F.greatest(line - min_lines + 1, F.lit(0)), line)
-
-    spans = F.col("chunks.span")
-    starts = F.flatten(F.transform(_numbers_in_all(_edges(F.col("chunks"))), starts_holding))
-    new_starts = F.array_except(starts, F.filter(spans, lambda span: _length(span) == min_lines)["start"])
-    shortest = F.transform(new_starts, lambda start: _span(start, start + min_lines))
-    return (
-        chunks.groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("span", "around"))).alias("chunks"))
-        .select("key", F.concat(spans, shortest).alias("spans"))
-    )
-
-
-def _edges(chunks: Column) -> Column:
-    """Each of the sorted chunks that has a gap beside it, widened to the next cut in that gap."""
-
-    def edge(chunk: Column, at: Column) -> Column:
-        span, around = chunk["span"], chunk["around"]
-        gap_before = F.coalesce(F.get(chunks, at - 1)["span"]["end"], around["start"]) < span["start"]
-        gap_after = F.coalesce(F.get(chunks, at + 1)["span"]["start"], around["end"]) > span["end"]
-        opening, closing = (F.when(gap, around).otherwise(span) for gap in (gap_before, gap_after))
-        return F.when(gap_before | gap_after, _span(opening["start"], closing["end"]))
-
-    return F.array_compact(F.transform(chunks, edge))
-
-
-def _chunks_that_stay(texts: DataFrame, suspects: DataFrame, chunking: Chunking) -> DataFrame:
+def _spans_that_stay(texts: DataFrame, suspects: DataFrame, chunking: Chunking) -> DataFrame:
     """Group the suspects by their content itself. Tasks combine first, so a very common chunk is no hot key."""
 
     def chunks_of(lines: Column) -> Column:
@@ -178,12 +186,11 @@ def _chunks_that_stay(texts: DataFrame, suspects: DataFrame, chunking: Chunking)
         )
 
     place = F.struct("key", "span")
-    group_of_its_own = F.when(F.col("content").isNull(), place)
     return (
         with_facts(texts, document_key(), suspects, lambda found: {"found": found})
         .where(F.col("found").isNotNull())
         .select("found.key", F.inline(let(F.split("text", "\n"), chunks_of)))
-        .groupBy("content", group_of_its_own)
+        .groupBy("content")
         .agg(F.min(place).alias("first"))
         .select("first.*")
     )
@@ -196,6 +203,10 @@ def _text_without(spans: Column) -> Column:
     return let(F.split("text", "\n"), other_lines)
 
 
+def _count_stretches(numbers: Column) -> Column:
+    return F.size(F.array_except(numbers, F.transform(numbers, lambda at: at + 1)))
+
+
 def _joined(lines: Column, numbers: Column) -> Column:
     return F.concat_ws("\n", F.transform(numbers, lambda at: lines[at]))
 
