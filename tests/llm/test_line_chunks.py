@@ -121,6 +121,24 @@ def test_no_repeated_passage_is_missed_however_short_its_lines(spark, chunking):
     assert_same_rows(cleaned.select("doc_id", "text"), list(enumerate(without_any_repeat(texts, chunking))))
 
 
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(min_lines=4, window=5)])
+def test_run_of_one_line_is_cut_into_the_shortest_chunks(spark, chunking):
+    texts = [page(*range(doc), *[("run", doc)] * 100, *range(50, 50 + doc)) for doc in range(20)]
+    for text, chunks in chunks_of(spark, texts, chunking).items():
+        lengths = [len(chunk) for chunk in chunks]
+        assert "\n".join(line for chunk in chunks for line in chunk) == text
+        assert min(lengths) == chunking.min_lines
+        assert lengths.count(chunking.min_lines) >= 100 // chunking.min_lines - 3
+
+
+def test_run_of_one_line_goes_within_a_text_and_across_two(spark):
+    gap = page("g") + "\n" * 200 + page("h")
+    texts = [page("a", *["own"] * 100, "b"), page("c", *["shared"] * 100, "d"), page("e", *["shared"] * 100, "f")]
+    expected = [page("a", "own", "b"), page("c", "shared", "d"), page("e", "f"), gap, ""]
+    cleaned = remove_repeated_chunks(documents(spark, enumerate([*texts, gap, gap])))
+    assert_same_rows(cleaned.select("doc_id", "text"), list(enumerate(expected)))
+
+
 def test_odd_rows_copies_and_a_passage_inside_a_very_long_text(spark):
     footer = page(*range(40))
     rows = [(None, footer), (1, footer), (2, page("a", "b", "c")), (2, page("a", "b", "c")), (3, page(*"xyzw" * 10))]

@@ -2,7 +2,8 @@
 
 Texts are cut into chunks of lines wherever a rolling hash of the lines' hashes has a local minimum. A cut depends
 only on the few lines around it, so a passage is cut alike wherever it stands, and an inserted line disturbs only its
-own neighbourhood. Hashes merely nominate chunks; their bytes decide. Only built-in functions are used.
+own neighbourhood. A run of one line has no minimum, and is cut at even steps from its start instead. Hashes merely
+nominate chunks; their bytes decide. Only built-in functions are used.
 
 A passage seldom starts or ends on a cut, and a short one may hold no whole chunk at all. So the shortest passages that
 start and that end at each line are compared as well. Those within a repeated passage cover it, wherever the cuts fall.
@@ -40,10 +41,8 @@ class Chunking:
     def spans(self, lines: Column) -> Column:
         """The chunks of an array of lines, as `start` and `end` line numbers from 0 with the end left out."""
         rolling = let(F.transform(lines, lambda line: F.xxhash64(line)), self._rolling_hashes)
-        return let(
-            let(rolling, self._cuts),
-            lambda cuts: F.zip_with(F.array_prepend(cuts, 0), F.array_append(cuts, F.size(lines)), _span),
-        )
+        cuts = let(rolling, lambda hashes: F.concat(self._cuts(hashes), self._cuts_in_runs(lines, hashes)))
+        return _spans_between(F.sort_array(cuts), F.size(lines))
 
     def shortest_spans(self, lines: Column) -> Column:
         """The shortest passages of `min_lines` and `min_bytes` that start at each line, and those that end at each."""
@@ -102,6 +101,21 @@ class Chunking:
 
         return F.array_compact(F.transform(rolling, cut))
 
+    def _cuts_in_runs(self, lines: Column, rolling: Column) -> Column:
+        """Every `min_lines`-th line of a run of equal hashes, no nearer than that to its ends and so to other cuts.
+
+        Blank runs are left uncut, because they can go only in a chunk that has a word.
+        """
+
+        def cuttable(run: Column) -> Column:
+            return (_length(run) >= 2 * self.min_lines) & lines[run["start"]].rlike(WORD)
+
+        def cuts(run: Column) -> Column:
+            return F.sequence(run["start"] + self.min_lines, run["end"] - self.min_lines, F.lit(self.min_lines))
+
+        changes = F.array_compact(F.transform(rolling, lambda value, at: F.when(value != F.get(rolling, at - 1), at)))
+        return F.flatten(F.transform(F.filter(_spans_between(changes, F.size(lines)), cuttable), cuts))
+
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Every row, with repeated passages cut from its `text`, plus `n_chunks_removed` and `n_lines_removed`.
@@ -219,6 +233,10 @@ def _numbers_in_all(spans: Column) -> Column:
     return F.flatten(F.transform(spans, _numbers_in))
 
 
+def _spans_between(cuts: Column, end: Column) -> Column:
+    return let(cuts, lambda inner: F.zip_with(F.array_prepend(inner, 0), F.array_append(inner, end), _span))
+
+
 def _span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 
