@@ -1,7 +1,9 @@
 """Mending a lake of named chunks, and compacting a table. The damage is made up for the tests."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.inputs import scan_pages, tagged
@@ -60,3 +62,21 @@ def test_compaction_switches_the_name_once_and_only_after_checking(spark, tmp_pa
     assert_same_rows(catalog.table("totals"), [(12, 15)])
     assert not compaction.compact(catalog, "stock", folder)
     assert sorted(catalog.table("totals").inputFiles()) == sorted(files)
+
+
+def test_compaction_into_one_file_parses_the_chunks_in_many_tasks(spark, tmp_path, monkeypatch, configure):
+    configure({"spark.sql.files.minPartitionNum": "6"})
+    (tmp_path / "chunks").mkdir()
+    for number in range(6):
+        (tmp_path / "chunks" / f"{number}.json").write_text(f'{{"units": {number}}}\n')
+    catalog = Catalog.for_run(spark, "shop")
+    catalog.register_lake_folder("stock", str(tmp_path / "chunks"), schemas.struct(units=schemas.COUNT))
+    marked = catalog.table("stock").withColumn("task", F.udf(lambda: TaskContext.get().partitionId(), "int")())
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Catalog, "table", lambda _catalog, _name: marked)
+        patch.setattr(compaction, "_fingerprint", lambda rows: Row(rows=rows.count()))
+        assert compaction.compact(catalog, "stock", str(tmp_path / "compacted"))
+    compacted = catalog.table("stock")
+    assert len(compacted.inputFiles()) == 1 and compacted.select("task").distinct().count() == 6
+    assert_same_rows(compacted.select("units"), [(number,) for number in range(6)])

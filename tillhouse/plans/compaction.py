@@ -27,7 +27,8 @@ def compact(catalog: Catalog, name: str, folder: str, file_rows: int = DEFAULT_F
     before = _fingerprint(chunks)
     storage, version = Storage(catalog.spark, folder), unique_name(escape_name(name))
     with storage.staging() as staged:
-        chunks.coalesce(max(math.ceil(before.rows / file_rows), 1)).write.parquet(storage.url(staged))
+        # The shuffle lets all executors parse the chunks, however few files are written.
+        chunks.repartition(max(math.ceil(before.rows / file_rows), 1)).write.parquet(storage.url(staged))
         if _fingerprint(catalog.spark.read.parquet(storage.url(staged))) != before:
             raise RuntimeError(f"The compacted files of {name} differ from its chunks; the table is unchanged")
         storage.publish(staged, version, {"rows": before.rows})
