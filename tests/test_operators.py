@@ -1,5 +1,6 @@
 """The general operators against plain Python, on inputs with hot keys, ties and giant groups."""
 
+import re
 from collections import Counter
 from datetime import timedelta
 from itertools import accumulate, combinations
@@ -143,6 +144,15 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert_same_rows(connected_components(nodes.where("node = 0"), edges.limit(0)), [(0, 0)])
 
 
+def test_size_estimates_do_not_compound_over_the_passes_of_components(spark, capsys):
+    edges = spark.range(100).selectExpr("id AS node_a", "id + 1 AS node_b")
+    found = connected_components(spark.range(101).toDF("node"), edges)
+    found.explain("cost")
+    estimates = re.findall(r"sizeInBytes=([\d.E+]+)", capsys.readouterr().out)
+    assert max(map(float, estimates)) < 1e40
+    assert [size for _, size in rows_of(found.groupBy("component").count())] == [101]
+
+
 def test_page_rank_follows_the_weights(spark):
     edges = literal_table(spark, [("a", "b", 3), ("a", "c", 1)], "node_a string, node_b string, weight int")
     expected = [("a", 2, 0.05 + 0.85 * 2 / 3), ("b", 1, 0.05 + 0.85 / 4), ("c", 1, 0.05 + 0.85 / 12)]

@@ -1,10 +1,13 @@
 """Iterative algorithms on an undirected graph, given as one row per edge between `node_a` and `node_b`."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import broadcast_if_small, checkpointed_with_size, lookup
-from tillhouse.workspace import checkpointed
+from tillhouse.storage import Storage
+from tillhouse.workspace import checkpointed, shared_folder, unique_name
 
 ITERATIONS_PER_CHECKPOINT = 5
 
@@ -24,13 +27,32 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     By randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the neighbour that draws the
     lowest hash, and edges within the new groups vanish. Each pass shrinks the graph by a constant factor on
     average, so even one long chain takes only a logarithmic number of passes.
+
+    Passes are stored as Parquet, which Spark sizes by its files. A checkpoint would keep the size that was estimated
+    for its joins, a product whose digits triple with every pass, until planning takes far longer than the work.
     """
+    spark = edges.sparkSession
+    storage = Storage(spark, shared_folder(spark))
+    labelled = nodes.select("node", F.col("node").alias("component"))
+    with storage.staging() as folder:
+
+        def store(rows: DataFrame) -> DataFrame:
+            url = storage.url(f"{folder}/{unique_name('pass')}")
+            rows.write.parquet(url)
+            return spark.read.schema(rows.schema).parquet(url)
+
+        groups = _final_groups(edges, store)
+        return labelled if groups is None else _renamed(labelled, "component", checkpointed(groups))
+
+
+def _final_groups(edges: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """The `group` in which each `node` of an edge ends up, or None if there are no edges."""
     merges = []
-    edges = checkpointed(edges.select("node_a", "node_b"))
+    edges = store(edges.select("node_a", "node_b"))
     while not edges.isEmpty():
-        merges.append(checkpointed(_lowest_draws(edges, seed=len(merges))))
+        merges.append(store(_lowest_draws(edges, seed=len(merges))))
         merged = _renamed(_renamed(edges, "node_a", merges[-1]), "node_b", merges[-1])
-        edges = checkpointed(
+        edges = store(
             merged.where(F.col("node_a") != F.col("node_b"))
             .select(F.least("node_a", "node_b").alias("node_a"), F.greatest("node_a", "node_b").alias("node_b"))
             .distinct()
@@ -41,9 +63,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     for done, merge in enumerate(reversed(merges), start=1):
         final = merge if final is None else _renamed(merge, "group", final)
         if done % ITERATIONS_PER_CHECKPOINT == 0:
-            final = checkpointed(final)
-    labelled = nodes.select("node", F.col("node").alias("component"))
-    return labelled if final is None else _renamed(labelled, "component", final)
+            final = store(final)
+    return final
 
 
 def _lowest_draws(edges: DataFrame, seed: int) -> DataFrame:
