@@ -1,6 +1,7 @@
 """Models against held-out data and direct solutions, and estimates against exact answers."""
 
 import math
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -14,13 +15,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force as brute
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, physical_plan, rows_of
 from tests.inputs import items, source_table, utc
 from tillhouse.analytics import estimates
 from tillhouse.analytics import queries as analytics
 from tillhouse.baskets import queries as baskets
 from tillhouse.models import anomalies, forecasts, payment_risk, recommendations, segments
 from tillhouse.models import queries as models
+from tillhouse.operators import frames
 from tillhouse.sources.tables import read_source
 
 
@@ -80,6 +82,22 @@ def test_giant_orders_are_not_paired_but_still_count_as_evidence(spark):
     assert_same_rows(found.where("user_id = 'one'").select("rec_rank", "product_id"), [(1, "p19998"), (2, "p00000")])
 
 
+def test_candidates_are_scored_in_as_many_tasks_as_their_number_needs(spark, monkeypatch):
+    def order(user, numbers):
+        bought = items(*[(f"p{number}", 1) for number in numbers])
+        return {"tenant_id": "t", "user_id": user, "order_id": user, "created_at": utc(2024, 1, 1), "items": bought}
+
+    # Each customer lacks one of six products, and each of the 3,000 purchases suggests the other five.
+    orders = source_table(spark, "orders", [order(str(user), set(range(6)) - {user % 6}) for user in range(600)])
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 500, raising=False)
+    monkeypatch.setattr(recommendations, "_BAND_PLACES", 2, raising=False)
+    found = recommendations.recommend(orders, date(2025, 1, 1))
+    tasks = re.findall(r"hashpartitioning\(tenant_id#\d+, user_id#[^)]*, (\d+)\)", physical_plan(found))
+    assert max(map(int, tasks)) >= 3000 * 5 / 500
+    score = 5 * round(400 / 510, 6) + 5 / 6
+    assert_same_rows(found, [("t", str(user), 1, f"p{user % 6}", score) for user in range(600)])
+
+
 def test_every_later_settled_invoice_gets_a_probability(spark, odd_dir):
     scored = rows_of(models.invoice_failure_scores(spark, odd_dir))
     expected = [

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.items import is_present
 from tillhouse.functions.times import midnight
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import spread, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import RunningSum, top_per_group, with_running_sums
 from tillhouse.operators.unnest import units_sold
@@ -29,6 +29,8 @@ FULL_COMPANIONS = 5
 
 _PLACE_KEY = ["tenant_id", "place"]
 _SHORT_RANGE = 20
+# A customer's candidates are ranked in bands of this many places, so that no task gets a whole large catalog.
+_BAND_PLACES = 50_000
 
 
 def recommend(orders: DataFrame, train_before: date, count: int = 5) -> DataFrame:
@@ -36,47 +38,58 @@ def recommend(orders: DataFrame, train_before: date, count: int = 5) -> DataFram
 
     Customers are never paired with the whole catalog. A product that no rule suggests scores by popularity
     alone, so the best ones are certain to be among the suggested and the most popular unbought products.
+
+    There are many times more candidates than purchases. They are counted beforehand, and added up only after a
+    shuffle that gives each task a bounded number of them.
     """
     training = orders.where(F.col("created_at") < midnight(train_before)).dropna(subset=CUSTOMER_KEY)
     units = units_sold(training, *CUSTOMER_KEY, "order_id").where(is_present(F.col("product_id")))
     bought = checkpointed(units.select(*CUSTOMER_KEY, "product_id").distinct())
-    customers = bought.groupBy(*CUSTOMER_KEY).agg(F.count("*").alias("products"))
+    customers = checkpointed(bought.groupBy(*CUSTOMER_KEY).agg(F.count("*").alias("products")))
     popularity = checkpointed(_popularity(bought, customers))
 
-    # From here on a product is known by its place in its tenant's popularity list.
-    purchases = checkpointed(_by_place(bought, popularity, "product_id", "place"))
-    rules = _by_place(_by_place(_rules(units), popularity, "product_id", "place"), popularity, "suggested", "next")
-    suggested = lookup(purchases, rules, _PLACE_KEY, "inner").select(
-        *CUSTOMER_KEY, F.col("next").alias("place"), "confidence"
+    # From here on a product is looked up by its place in its tenant's popularity list.
+    purchases = checkpointed(_by_place(bought, popularity))
+    offers = popularity.select(*_PLACE_KEY, "product_id", "buyer_share")
+    rules = _by_place(_rules(units), popularity, "buyers").select(
+        *_PLACE_KEY, "buyers", F.col("suggested").alias("product_id"), "confidence"
     )
-    popular = _popular_places(purchases, customers, count)
-    candidates = (
-        union_all([suggested, popular, purchases.withColumn("bought", F.lit(True))])
-        .groupBy(*CUSTOMER_KEY, "place")
-        .agg(F.zeroifnull(F.sum("confidence")).alias("affinity"), F.count("bought").alias("bought"))
-        .where(F.col("bought") == 0)
+    rules = checkpointed(lookup(rules, offers.withColumnRenamed("place", "next"), PRODUCT_KEY, "inner"))
+    suggested = lookup(purchases.drop("product_id"), rules, _PLACE_KEY, "inner").select(
+        *CUSTOMER_KEY, F.col("next").alias("place"), "product_id", "buyer_share", "confidence"
     )
-    scored = lookup(candidates, popularity, _PLACE_KEY, "inner").select(
-        *CUSTOMER_KEY, "product_id", (F.col("affinity") + F.col("buyer_share")).alias("score")
+    bought_or_popular = _total(customers, 2 * F.col("products") + count)
+    popular_places = _popular_places(purchases, spread(customers, bought_or_popular, *CUSTOMER_KEY), count)
+    popular = lookup(popular_places, offers, _PLACE_KEY, "inner")
+    candidates = union_all([suggested, popular, purchases.withColumn("bought", F.lit(True))])
+    banded = candidates.withColumn("band", F.floor(F.col("place") / _BAND_PLACES))
+    scored = (
+        spread(banded, _total(rules, F.col("buyers")) + bought_or_popular, *CUSTOMER_KEY, "band")
+        .groupBy(*CUSTOMER_KEY, "band", "product_id")
+        .agg((F.zeroifnull(F.sum("confidence")) + F.max("buyer_share")).alias("score"), F.max("bought").alias("bought"))
+        .where(F.col("bought").isNull())
     )
     best = top_per_group(scored, CUSTOMER_KEY, [F.desc("score"), F.asc("product_id")], count, "rec_rank")
     return best.select(*CUSTOMER_KEY, "rec_rank", "product_id", "score")
 
 
 def _popularity(bought: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each product's `buyer_share`, and its `place` by that share within its tenant."""
+    """Each product's `buyers` and `buyer_share`, and its `place` by that share within its tenant."""
     buyers = bought.groupBy(*PRODUCT_KEY).agg(F.count("*").alias("buyers"))
     order = [F.asc("tenant_id"), F.desc("buyers"), F.asc("product_id")]
     placed = with_running_sums(buyers, order, place=RunningSum(within=("tenant_id",)))
     return lookup(placed, customers.groupBy("tenant_id").count(), ["tenant_id"]).select(
-        *PRODUCT_KEY, "place", (F.col("buyers") / F.col("count")).alias("buyer_share")
+        *PRODUCT_KEY, "place", "buyers", (F.col("buyers") / F.col("count")).alias("buyer_share")
     )
 
 
-def _by_place(rows: DataFrame, popularity: DataFrame, product: str, place: str) -> DataFrame:
-    """Replace the product ids in the column `product` with their places, in the column `place`."""
-    places = popularity.select(*PRODUCT_KEY, "place").toDF("tenant_id", product, place)
-    return lookup(rows, places, ["tenant_id", product], "inner").drop(product)
+def _total(rows: DataFrame, amount: Column) -> int:
+    return rows.select(F.sum(amount)).first()[0] or 0
+
+
+def _by_place(rows: DataFrame, popularity: DataFrame, *figures: str) -> DataFrame:
+    """Add each product's `place`, and any other `figures` of its popularity."""
+    return lookup(rows, popularity.select(*PRODUCT_KEY, "place", *figures), PRODUCT_KEY, "inner")
 
 
 def _popular_places(purchases: DataFrame, customers: DataFrame, count: int) -> DataFrame:
@@ -144,11 +157,16 @@ def _evidence(order_size: Column) -> Column:
 
 def _pairs(held: DataFrame) -> DataFrame:
     """Every two products of an order, both ways round, with their `orders` and `evidence`. Equal orders merge first."""
-    return (
+    baskets = checkpointed(
         held.groupBy(*ORDER_KEY, "evidence")
         .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
+        .where(F.size("products") > 1)
         .groupBy("tenant_id", "products")
         .agg(F.count("*").alias("orders"), F.sum("evidence").alias("evidence"))
+    )
+    size = F.size("products")
+    return (
+        spread(baskets, _total(baskets, size * (size - 1)), "tenant_id", "products")
         .withColumn("product_id", F.explode("products"))
         .select(*PRODUCT_KEY, F.explode("products").alias("suggested"), "orders", "evidence")
         .where(F.col("product_id") != F.col("suggested"))
