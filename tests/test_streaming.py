@@ -104,6 +104,28 @@ def test_orders_and_invoices_match_in_either_order_within_a_week(deliver):
     assert_same_rows(matches.select("invoice_id", "delay_seconds"), expected)
 
 
+def test_matching_keeps_one_row_of_state_for_each_order_and_invoice(spark, tmp_path):
+    at, streams = utc(2024, 3, 6), []
+    for source, rows in {"orders": [order("o", at=at)] * 2, "billing": [invoice(name, at=at) for name in "ab"]}.items():
+        source_table(spark, source, rows).write.parquet(str(tmp_path / source))
+        streams.append(read_arrivals(spark, str(tmp_path / source), SCHEMAS[source]))
+    job = feeds.InvoiceMatches(spark, str(tmp_path / "job"))
+    query = job.start(*streams)
+    query.awaitTermination()
+    assert sum(state.numRowsUpdated for batch in query.recentProgress for state in batch.stateOperators) == 3
+    assert_same_rows(job.result().select("invoice_id"), [("a",), ("b",)])
+
+
+def test_batches_too_large_to_broadcast_append_only_their_own_matches(deliver, monkeypatch):
+    monkeypatch.setattr(feeds, "MAX_BROADCAST_BYTES", 0)
+    at, day = utc(2024, 3, 6), timedelta(days=1)
+    first = {"orders": [order("o", at=at)], "billing": [invoice("a", at=at + day)]}
+    deliver(feeds.InvoiceMatches, **first)
+    deliver(feeds.InvoiceMatches, **first)
+    matches = deliver(feeds.InvoiceMatches, orders=[order("o", at=at - day)], billing=[invoice("b", at=at + 7 * day)])
+    assert_same_rows(matches.select("invoice_id", "delay_seconds"), [("a", 86_400), ("a", 172_800), ("b", 604_800)])
+
+
 def test_price_alerts_name_every_item_off_the_list(spark, deliver):
     prices = [("a", Decimal(4)), ("a", Decimal(5)), ("b", None)]
     catalog = [{"tenant_id": "t", "product_id": product_id, "price": price} for product_id, price in prices]

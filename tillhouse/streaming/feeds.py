@@ -2,18 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.analytics.products import list_prices
 from tillhouse.functions.items import item_problem
 from tillhouse.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, period_no
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.frames import spread, union_all
+from tillhouse.operators.joins import MAX_BROADCAST_BYTES, lookup, size_in_bytes, stored_for_lookup
 from tillhouse.operators.unnest import order_lines, valid_pairs
 from tillhouse.schemas import ORDER_KEY, PRODUCT_KEY
 from tillhouse.storage import Storage
-from tillhouse.streaming.job import AppendJob, first_occurrences
+from tillhouse.streaming.job import AppendJob, StreamJob, first_occurrences
 from tillhouse.workspace import checkpointed
 
 MAX_BILLING_DELAY_SECONDS = 7 * SECONDS_PER_DAY
+# An order with more invoices than this is matched in several tasks.
+BUSY_ORDER_INVOICES = 1000
+
+_MAX_DELAY_MICROS = MAX_BILLING_DELAY_SECONDS * MICROS_PER_SECOND
+# An invoice, or an order if invoice_id is null.
+_ARRIVAL = "tenant_id string, order_id string, micros bigint, invoice_id string"
 
 
 class OrderProducts(AppendJob):
@@ -25,11 +33,14 @@ class OrderProducts(AppendJob):
         return first_occurrences(valid_pairs(orders))
 
 
-class InvoiceMatches(AppendJob):
+class InvoiceMatches(StreamJob):
     """Orders with the invoices that followed within seven days. Either side may arrive first.
 
-    An order's invoices are spread over `salts` tasks, each of which keeps a copy of the order. The stored state
-    depends on that number, so a job goes on with the one that it first started with.
+    The stream drops repeats. Each batch stores what is new as Parquet and joins it with the earlier arrivals in bulk,
+    where a join of two streams would read and write its state several times for every row.
+
+    A busy order's invoices are spread over `salts` tasks, each of which gets a copy of the order. A job goes on with
+    the number that it first started with.
     """
 
     schema = (
@@ -39,35 +50,82 @@ class InvoiceMatches(AppendJob):
 
     def __init__(self, spark: SparkSession, folder: str, salts: int = 4):
         super().__init__(spark, folder)
-        storage = Storage(spark, folder)
+        storage = self._storage = Storage(spark, folder)
         if not storage.published("settings"):
             with storage.staging() as staged:
                 storage.publish(staged, "settings", {"salts": salts})
         self._salts = storage.manifest("settings")["salts"]
 
-    def new_rows(self, orders: DataFrame, billing: DataFrame) -> DataFrame:
+    def writer(self, orders: DataFrame, billing: DataFrame) -> DataStreamWriter:
+        micros = F.unix_micros("created_at").alias("micros")
+        sides = [orders.select(*ORDER_KEY, micros).dropna(), billing.select(*ORDER_KEY, micros, "invoice_id").dropna()]
         # Repeats are dropped before the join, where they would multiply each other.
-        ordered = first_occurrences(orders.selectExpr(*ORDER_KEY, "created_at AS ordered_at").dropna())
-        invoiced = first_occurrences(billing.selectExpr(*ORDER_KEY, "invoice_id", "created_at AS invoiced_at").dropna())
+        return first_occurrences(union_all(sides)).writeStream.foreachBatch(self._append_matches)
+
+    def result(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*map(self._storage.url, self._storage.published("table/*")))
+
+    def _append_matches(self, arrived: DataFrame, batch_no: int) -> None:
+        """A match belongs to the batch that brought the later of its two rows, so it is appended exactly once."""
+        if self._storage.published(f"table/{batch_no}"):
+            # The batch was stored just before a crash. It still has to run, or Spark would not save its state.
+            arrived.write.format("noop").mode("append").save()
+        else:
+            self._publish(arrived, f"arrivals/batch_no={batch_no}")
+            self._publish(self._matches(self._within_reach(batch_no), batch_no), f"table/{batch_no}")
+
+    def _publish(self, rows: DataFrame, folder: str) -> None:
+        with self._storage.staging() as staged:
+            rows.write.parquet(self._storage.url(staged))
+            self._storage.publish(staged, folder)
+
+    def _within_reach(self, batch_no: int) -> DataFrame:
+        """A batch's arrivals and the earlier ones that might match them. A small batch shuffles only its own orders."""
+        arrivals = self.spark.read.schema(f"{_ARRIVAL}, batch_no bigint").parquet(self._storage.url("arrivals"))
+        new = arrivals.where(F.col("batch_no") == batch_no)
+        first, last = new.select(F.min("micros"), F.max("micros")).first()
+        if first is None:
+            return new
+        near = arrivals.where(F.col("micros").between(first - _MAX_DELAY_MICROS, last + _MAX_DELAY_MICROS))
+        touched = new.select(*ORDER_KEY)
+        if size_in_bytes(touched) > MAX_BROADCAST_BYTES:
+            return near
+        return near.join(F.broadcast(touched), ORDER_KEY, "left_semi")
+
+    def _matches(self, arrivals: DataFrame, batch_no: int) -> DataFrame:
+        is_invoice = F.col("invoice_id").isNotNull()
+        busy = arrivals.where(is_invoice).groupBy(*ORDER_KEY).count().where(F.col("count") > BUSY_ORDER_INVOICES)
+        salted = lookup(arrivals, stored_for_lookup(busy), ORDER_KEY)
+        salts = F.when(F.col("count").isNull(), 1).otherwise(self._salts)
 
         # An order falls in its invoice's week or the one before. With the week in the key, an order id that is used
         # over and over spreads across tasks, and only rows that are close in time are compared.
-        invoice_week = period_no(F.col("invoiced_at"), MAX_BILLING_DELAY_SECONDS)
-        invoiced = invoiced.select(
-            "*",
-            F.explode(F.array(invoice_week - 1, invoice_week)).alias("week"),
-            F.pmod(F.hash("invoice_id", "invoiced_at"), self._salts).alias("salt"),
+        at = F.timestamp_micros("micros")
+        week = period_no(at, MAX_BILLING_DELAY_SECONDS)
+        invoiced = salted.where(is_invoice).select(
+            *ORDER_KEY,
+            "invoice_id",
+            at.alias("invoiced_at"),
+            F.col("batch_no").alias("invoice_batch"),
+            F.explode(F.array(week - 1, week)).alias("week"),
+            F.pmod(F.hash("invoice_id", at), salts).alias("salt"),
         )
-        ordered = ordered.select(
-            "*",
-            period_no(F.col("ordered_at"), MAX_BILLING_DELAY_SECONDS).alias("week"),
-            F.explode(F.lit(list(range(self._salts)))).alias("salt"),
+        ordered = salted.where(~is_invoice).select(
+            *ORDER_KEY,
+            at.alias("ordered_at"),
+            F.col("batch_no").alias("order_batch"),
+            week.alias("week"),
+            F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"),
         )
 
+        key, work_rows = [*ORDER_KEY, "week", "salt"], 2 * arrivals.count()
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        ordered, invoiced = (spread(side, work_rows, *key, min_tasks=tasks) for side in (ordered, invoiced))
         delay = F.unix_micros("invoiced_at") - F.unix_micros("ordered_at")
         return (
-            ordered.join(invoiced, [*ORDER_KEY, "week", "salt"])
-            .where(delay.between(0, MAX_BILLING_DELAY_SECONDS * MICROS_PER_SECOND))
+            ordered.hint("shuffle_hash")
+            .join(invoiced, key)
+            .where(delay.between(0, _MAX_DELAY_MICROS) & (F.greatest("order_batch", "invoice_batch") == batch_no))
             .withColumn("delay_seconds", F.floor(delay / MICROS_PER_SECOND))
             .select(*ORDER_KEY, "invoice_id", "ordered_at", "invoiced_at", "delay_seconds")
         )
