@@ -80,3 +80,23 @@ def test_compaction_into_one_file_parses_the_chunks_in_many_tasks(spark, tmp_pat
     compacted = catalog.table("stock")
     assert len(compacted.inputFiles()) == 1 and compacted.select("task").distinct().count() == 6
     assert_same_rows(compacted.select("units"), [(number,) for number in range(6)])
+
+
+def test_compaction_parses_each_row_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "chunks").mkdir()
+    for number in range(6):
+        (tmp_path / "chunks" / f"{number}.json").write_text(f'{{"units": {number}}}\n')
+    catalog, parsed = Catalog.for_run(spark, "shop"), spark.sparkContext.accumulator(0)
+    catalog.register_lake_folder("stock", str(tmp_path / "chunks"), schemas.struct(units=schemas.COUNT))
+
+    @F.udf("bigint")
+    def tallied(units):
+        parsed.add(1)
+        return units
+
+    counted = catalog.table("stock").withColumn("units", tallied("units"))
+    with monkeypatch.context() as patch:
+        patch.setattr(Catalog, "table", lambda _catalog, _name: counted)
+        assert compaction.compact(catalog, "stock", str(tmp_path / "compacted"))
+    assert parsed.value == 6
+    assert_same_rows(catalog.table("stock"), [(number,) for number in range(6)])

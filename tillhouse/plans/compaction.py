@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.catalog import Catalog
 from tillhouse.storage import Storage, escape_name
-from tillhouse.workspace import unique_name
+from tillhouse.workspace import checkpointed, unique_name
 
 DEFAULT_FILE_ROWS = 5_000_000
+# Readers can divide a file only between its row groups, so smaller ones keep all cores busy on few files.
+ROW_GROUP_BYTES = 16 * 2**20
 
 _COMPACTED = "compacted"
 
@@ -24,11 +26,16 @@ def compact(catalog: Catalog, name: str, folder: str, file_rows: int = DEFAULT_F
     chunks = catalog.table(name)
     if catalog.spark.catalog.getTable(catalog.identifier(name)).description == _COMPACTED:
         return False
-    before = _fingerprint(chunks)
+    # Parsing is the costly part. All executors share it, however few files are written, and it is done only once.
+    parsed = checkpointed(chunks)
+    before = _fingerprint(parsed)
+    files = max(math.ceil(before.rows / file_rows), 1)
+    # A checkpoint's order is fixed, so its rows can be dealt out in turn without the sort that `repartition` adds.
+    turn = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), files).cast("int")
     storage, version = Storage(catalog.spark, folder), unique_name(escape_name(name))
     with storage.staging() as staged:
-        # The shuffle lets all executors parse the chunks, however few files are written.
-        chunks.repartition(max(math.ceil(before.rows / file_rows), 1)).write.parquet(storage.url(staged))
+        writer = parsed.repartitionById(files, turn).write.option("parquet.block.size", ROW_GROUP_BYTES)
+        writer.parquet(storage.url(staged))
         if _fingerprint(catalog.spark.read.parquet(storage.url(staged))) != before:
             raise RuntimeError(f"The compacted files of {name} differ from its chunks; the table is unchanged")
         storage.publish(staged, version, {"rows": before.rows})
