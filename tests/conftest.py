@@ -5,6 +5,7 @@ from pyspark import TaskContext
 
 from tests import odd_tables
 from tillhouse.session import build_session
+from tillhouse.workspace import unique_name
 
 
 @pytest.fixture(scope="session")
@@ -74,6 +75,25 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def stages_of(spark):
+    """Runs a function, and gives the number of tasks in each stage that Spark ran for it."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def run(job):
+        group = unique_name("stages")
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            job()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
+        return [info.numTasks for info in map(tracker.getStageInfo, sorted(stages)) if info and info.numCompletedTasks]
+
+    return run
+
+
 @pytest.fixture
 def unreliable(configure):
     """Wraps a table so that reading it fails, after some rows, in the first attempt of every task."""

@@ -5,7 +5,7 @@ from pyspark import TaskContext
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_of
 from tests.inputs import scan_pages, tagged
 from tillhouse import schemas
 from tillhouse.plans import compaction
@@ -100,3 +100,57 @@ def test_compaction_parses_each_row_once(spark, tmp_path, monkeypatch):
         assert compaction.compact(catalog, "stock", str(tmp_path / "compacted"))
     assert parsed.value == 6
     assert_same_rows(catalog.table("stock"), [(number,) for number in range(6)])
+
+
+def chunked_table(spark, folder, schema, chunks):
+    """A catalog whose table `chunked` has one file for each list of lines."""
+    folder.mkdir()
+    for number, lines in enumerate(chunks):
+        (folder / f"{number}.json").write_text("".join(f"{line}\n" for line in lines))
+    catalog = Catalog.for_run(spark, "shop")
+    catalog.register_lake_folder("chunked", str(folder), schema)
+    return catalog
+
+
+def chunked_units(spark, folder, sizes):
+    chunks = [[f'{{"units": {units}}}' for units in range(size)] for size in sizes]
+    return chunked_table(spark, folder, schemas.struct(units=schemas.COUNT), chunks)
+
+
+@pytest.mark.parametrize("file_rows", [60, 20])
+def test_only_the_writers_read_what_a_compaction_has_parsed(spark, tmp_path, configure, stages_of, file_rows):
+    configure({"spark.sql.files.minPartitionNum": "6"})
+    catalog = chunked_units(spark, tmp_path / "chunks", [10] * 6)
+    tasks = stages_of(lambda: compaction.compact(catalog, "chunked", str(tmp_path / "compacted"), file_rows))
+    assert tasks[:2] == [6, 60 // file_rows] and 6 not in tasks[2:]
+
+
+@pytest.mark.parametrize("sizes", [[10] * 6, [60], [45, 3, 3, 3, 3, 3]], ids=["even", "one", "uneven"])
+def test_compacted_files_have_the_chosen_size_whatever_the_chunks_hold(spark, tmp_path, configure, sizes):
+    configure({"spark.sql.files.minPartitionNum": "64"})
+    catalog = chunked_units(spark, tmp_path / "chunks", sizes)
+    compaction.compact(catalog, "chunked", str(tmp_path / "compacted"), file_rows=20)
+    assert [count for _, count in rows_of(catalog.table("chunked").groupBy(F.input_file_name()).count())] == [20] * 3
+
+
+@pytest.mark.parametrize(
+    "lines",
+    [[], ["{}", '{"order_id": ""}', '{"items": []}', '{"items": [null]}', '{"items": [{}]}', '{"order_id": "cut']],
+    ids=["empty", "odd"],
+)
+def test_compaction_keeps_nulls_repeats_and_empty_tables(spark, tmp_path, lines):
+    catalog = chunked_table(spark, tmp_path / "chunks", schemas.SOURCES["orders"], [lines] * 2)
+    columns, rows = catalog.table("chunked").dtypes, catalog.table("chunked").collect()
+    assert compaction.compact(catalog, "chunked", str(tmp_path / "compacted"))
+    compacted = catalog.table("chunked")
+    assert compacted.dtypes == columns and len(compacted.inputFiles()) == 1
+    assert sorted(map(repr, compacted.collect())) == sorted(map(repr, rows)) and len(rows) == 2 * len(lines)
+
+
+@pytest.mark.parametrize("file_rows", [4, 1], ids=["merged", "shuffled"])
+def test_compaction_notices_a_changed_value(spark, tmp_path, monkeypatch, file_rows):
+    catalog, checkpointed = chunked_units(spark, tmp_path / "chunks", [2, 2]), compaction.checkpointed
+    monkeypatch.setattr(compaction, "checkpointed", lambda rows: checkpointed(rows).replace(0, None))
+    with pytest.raises(RuntimeError, match="table is unchanged"):
+        compaction.compact(catalog, "chunked", str(tmp_path / "compacted"), file_rows)
+    assert_same_rows(catalog.table("chunked"), [(0,), (1,)] * 2)

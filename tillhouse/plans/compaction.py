@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from tillhouse.sources.catalog import Catalog
@@ -12,8 +12,14 @@ from tillhouse.workspace import checkpointed, unique_name
 DEFAULT_FILE_ROWS = 5_000_000
 # Readers can divide a file only between its row groups, so smaller ones keep all cores busy on few files.
 ROW_GROUP_BYTES = 16 * 2**20
+# A file may get this many times its even share of the rows, if that saves shuffling them.
+MAX_FILE_SKEW = 1.2
 
 _COMPACTED = "compacted"
+# Working columns, named so that they cannot replace one of a table's own.
+_HASH, _PLACE = unique_name("hash"), unique_name("place")
+# `monotonically_increasing_id` counts up from a multiple of this in each partition.
+_IDS_PER_PARTITION = 2**33
 
 
 def compact(catalog: Catalog, name: str, folder: str, file_rows: int = DEFAULT_FILE_ROWS) -> bool:
@@ -27,27 +33,59 @@ def compact(catalog: Catalog, name: str, folder: str, file_rows: int = DEFAULT_F
     if catalog.spark.catalog.getTable(catalog.identifier(name)).description == _COMPACTED:
         return False
     # Parsing is the costly part. All executors share it, however few files are written, and it is done only once.
-    parsed = checkpointed(chunks)
-    before = _fingerprint(parsed)
-    files = max(math.ceil(before.rows / file_rows), 1)
-    # A checkpoint's order is fixed, so its rows can be dealt out in turn without the sort that `repartition` adds.
-    turn = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), files).cast("int")
+    parsed, rows, largest_part = _checkpointed_with_counts(_with_hash(chunks))
+    files, parts = max(math.ceil(rows / file_rows), 1), parsed.rdd.getNumPartitions()
+    merges_evenly = parts >= files and math.ceil(parts / files) * largest_part <= MAX_FILE_SKEW * rows / files
+    write = _write_merged if files == 1 or merges_evenly else _write_shuffled
     storage, version = Storage(catalog.spark, folder), unique_name(escape_name(name))
     with storage.staging() as staged:
-        writer = parsed.repartitionById(files, turn).write.option("parquet.block.size", ROW_GROUP_BYTES)
-        writer.parquet(storage.url(staged))
-        if _fingerprint(catalog.spark.read.parquet(storage.url(staged))) != before:
+        before = write(parsed, files, storage.url(staged))
+        written = catalog.spark.read.parquet(storage.url(staged))
+        if any(value != before[figure] for figure, value in _fingerprint(written).asDict().items()):
             raise RuntimeError(f"The compacted files of {name} differ from its chunks; the table is unchanged")
-        storage.publish(staged, version, {"rows": before.rows})
-    catalog.register(version, storage.url(version))
+        storage.publish(staged, version, {"rows": rows})
+    catalog.register(version, storage.url(version), columns=written.schema.toDDL())
     catalog.create_view(name, f"SELECT * FROM {catalog.identifier(version)}", comment=_COMPACTED)
     return True
 
 
+def _checkpointed_with_counts(rows: DataFrame) -> tuple[DataFrame, int, int]:
+    """`checkpointed(rows)`, their number and the most that one partition holds, from a single job."""
+    counts = Observation()
+    placed = rows.withColumn(_PLACE, F.monotonically_increasing_id() % _IDS_PER_PARTITION + 1)
+    stored = checkpointed(placed.observe(counts, F.count("*").alias("all"), F.max(_PLACE).alias("most")).drop(_PLACE))
+    return stored, counts.get["all"], counts.get["most"] or 0
+
+
+def _write_merged(parsed: DataFrame, files: int, url: str) -> Row:
+    """Write whole partitions of a checkpoint into each file. Returns its fingerprint, taken in the same pass."""
+    seen = Observation()
+    _write(parsed.coalesce(files).observe(seen, *_totals()), url)
+    return Row(**seen.get)
+
+
+def _write_shuffled(parsed: DataFrame, files: int, url: str) -> Row:
+    """Like `_write_merged`, for partitions that are too few or too uneven. It takes a shuffle and a second pass."""
+    # A checkpoint's order is fixed, so its rows can be dealt out in turn without the sort that `repartition` adds.
+    turn = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), files).cast("int")
+    _write(parsed.repartitionById(files, turn), url)
+    return parsed.select(*_totals()).first()
+
+
+def _write(parsed: DataFrame, url: str) -> None:
+    parsed.drop(_HASH).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(url)
+
+
 def _fingerprint(rows: DataFrame) -> Row:
-    """The number of rows and the sum of their hashes, which needs no shuffle and does not depend on their order.
+    """The number of rows and the sum of their hashes, which needs no shuffle and does not depend on their order."""
+    return _with_hash(rows).select(*_totals()).first()
 
-    Rows are hashed as JSON, since Spark's hash of a row would skip nulls and so confuse them with empty values.
-    """
+
+def _with_hash(rows: DataFrame) -> DataFrame:
+    """Rows are hashed as JSON, since Spark's hash of a row would skip nulls and so confuse them with empty values."""
     as_text = F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timeZone": "UTC"})
-    return rows.select(F.count("*").alias("rows"), F.sum(F.xxhash64(as_text).cast("decimal(20,0)"))).first()
+    return rows.withColumn(_HASH, F.xxhash64(as_text))
+
+
+def _totals() -> list[Column]:
+    return [F.count("*").alias("rows"), F.sum(F.col(_HASH).cast("decimal(20,0)")).alias("hashes")]
