@@ -218,6 +218,59 @@ def test_keyed_table_takes_each_key_once_across_runs(spark, warehouse):
     assert_same_rows(reasons, [("duplicate_key", 5), ("null_value", 1), ("too_long", 1)])
 
 
+def test_keyed_load_reads_each_source_row_once(spark):
+    target, read = schemas.keyed(schemas.ORDERS), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def tallied(order_id):
+        read.add(1)
+        return order_id
+
+    orders = source_table(spark, "orders", [{"tenant_id": "t", "order_id": key} for key in "aab"])
+    warehouse = CatalogWarehouse.for_run(spark, [target])
+    result = load_target(orders.withColumn("order_id", tallied("order_id")), target, warehouse)
+    assert (result.rows_loaded, result.rows_refused, warehouse.issues(target.name).count()) == (2, 1, 3)
+    assert read.value == 3
+
+
+def test_restarted_load_accounts_for_nulls_repeats_and_empty_rows(spark):
+    def order(order_id, bought):
+        return {"tenant_id": "t", "order_id": order_id, "items": bought}
+
+    targets = [schemas.keyed(schemas.ORDERS), schemas.keyed(schemas.ORDER_PRODUCTS)]
+    warehouse = CatalogWarehouse.for_run(spark, targets)
+
+    def run(rows):
+        results = load_warehouse({"orders": source_table(spark, "orders", rows)}.get, warehouse, targets)
+        raise_on_failure(results)
+        return [(result.rows_read, result.rows_loaded, result.rows_rejected, result.rows_refused) for result in results]
+
+    first = [order("a", items(("p", 1), ("p", 2), ("", 1))), order(None, items(("p", 1)))] * 2
+    second = [*first, order("a", items(("q", 1))), order("", []), {}]
+    assert run([]) == [(0, 0, 0, 0)] * 2
+    assert run(first) == [(4, 1, 0, 3), (8, 1, 2, 1)]
+    assert run(second) == [(7, 1, 0, 6), (9, 1, 2, 2)]
+    assert run(second) == [(7, 0, 0, 7), (9, 0, 2, 3)]
+
+    assert_same_rows(warehouse.read("Orders"), [("a", "t", None, None), ("", "t", None, None)])
+    assert_same_rows(warehouse.read("OrderProductos"), [("a", "p"), ("a", "q")])
+    refused = [(None, "p", "null_value")] * 3 + [("a", product_id, "duplicate_key") for product_id in "ppq"]
+    assert_same_rows(warehouse.refused("OrderProductos"), refused)
+    assert warehouse.refused("Orders").columns == [*schemas.ORDERS.schema.names, "reason"]
+    issues = [(row.outcome, row.reason, json.loads(row.record)) for row in warehouse.issues("Orders").collect()]
+    assert issues == [("flagged", "items: missing", dict.fromkeys(schemas.SOURCES["orders"].names))] * 2
+
+
+def test_rejected_row_does_not_take_the_key_of_a_good_one(spark):
+    columns = "product_id string, tenant_id string, name string, description string, price string"
+    products = literal_table(spark, [("p", "t", None, None, price) for price in ("n/a", "2")], columns)
+    target = schemas.keyed(schemas.PRODUCTS)
+    warehouse = CatalogWarehouse.for_run(spark, [target])
+    result = load_target(products, target, warehouse)
+    assert (result.rows_loaded, result.rows_rejected, result.rows_refused) == (1, 1, 0)
+    assert rows_of(warehouse.read(target.name).select("price")) == [(2,)]
+
+
 def test_rows_that_the_database_would_refuse_are_kept_out_and_the_rest_load(spark, jdbc_warehouse):
     jdbc_warehouse.execute(
         "CREATE TABLE Productos (tenant_id VARCHAR(9), product_id VARCHAR(9), name VARCHAR(4) NOT NULL,"

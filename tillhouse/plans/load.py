etl_restart: prepare a keyed load in the pass that stores its rows

Symptom: A keyed load scanned its source twice although it stores a copy anyway, and searched the bridge's distinct pairs for repeats.
Evidence: At 10 x sf0.1, the two runs scanned the sources 12 times. The bridge's pairs were shuffled up to three times in a run, 327 of 465 MB in all.
Fix: The pass that stores the rows now gathers what later steps need. Keyed tables count rows and note their issues there. Distinct rows whose key is the whole row are looked up in the table there, on the shuffle that made them distinct.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1145 -> 931 s, shuffle 5.43 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.40 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 621 -> 604 MB; at 6 GB of input CPU 4701 -> 3760 s, shuffle 35.48 -> 22.03 GB, spill 0.00 -> 0.00 GB, read 18.45 -> 14.39 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1013 -> 964 s, shuffle 5.39 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.39 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 621 -> 604 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
+from tillhouse.operators.constraints import stored_for_checking
 from tillhouse.operators.frames import literal_table, union_all
 from tillhouse.plans.flatten import flatten, with_restored
 from tillhouse.schemas import TARGETS, Target
@@ -111,29 +112,33 @@ def _failure(target: Target, error: Exception) -> LoadResult:
 def load_target(source: DataFrame, target: Target, warehouse: Warehouse) -> LoadResult:
     """Load one table.
 
-    The source is scanned twice instead of being cached: once to count its rows and log their issues, and once,
-    for the target's columns only, to append. A source that is costly to parse should go through `parsed_once`.
+    Checking a key takes a stored copy of the rows, so a keyed target scans its source once and works from that copy.
+    The others, and those that store only their distinct rows, scan it twice instead of caching it: once to count its
+    rows and log their issues, and once, for the target's columns only, to append. A source that is costly to parse
+    should go through `parsed_once`.
     """
-    rows = flatten(source, target)
-    rejected = F.col("rejection").isNotNull()
+    rejected, reason = F.col("rejection").isNotNull(), F.coalesce("rejection", "warning")
+    record = F.to_json("record", {"ignoreNullFields": "false", "timeZone": "UTC"})
+    rows = flatten(source, target).withColumn("record", F.when(reason.isNotNull(), record))
 
     tally = Observation()
     counted = rows.observe(
         tally, F.count("*").alias("read"), F.count("rejection").alias("rejected"), F.count("warning").alias("flagged")
     )
-    issues = counted.where(rejected | F.col("warning").isNotNull()).select(
-        F.when(rejected, "rejected").otherwise("flagged").alias("outcome"),
-        F.coalesce("rejection", "warning").alias("reason"),
-        F.to_json("record", {"ignoreNullFields": "false", "timeZone": "UTC"}).alias("record"),
+    if target.constraints and target.constraints.all_keys() and not target.distinct:
+        rows = counted = stored_for_checking(counted)
+    issues = counted.where(reason.isNotNull()).select(
+        F.when(rejected, "rejected").otherwise("flagged").alias("outcome"), reason.alias("reason"), "record"
     )
     warehouse.log_issues(target.name, issues)
     counts = tally.get
     if target.strict and counts["rejected"]:
         raise ValueError(f"{counts['rejected']} rows were rejected, and {target.name} takes all rows or none")
 
-    offered = rows.where(~rejected).select(*target.schema.names)
+    valid = rows.where(~rejected).drop("rejection", "warning", "record")
+    offered = valid.distinct() if target.distinct else valid
     is_empty = counts["read"] == counts["rejected"]
-    loaded, refused = warehouse.load(target, offered.distinct() if target.distinct else offered, is_empty)
+    loaded, refused = warehouse.load(target, offered, is_empty, is_distinct=target.distinct)
     return LoadResult(
         target=target.name,
         status="loaded" if loaded else "skipped",
