@@ -8,6 +8,7 @@ from functools import partial
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -126,6 +127,48 @@ def test_batches_too_large_to_broadcast_append_only_their_own_matches(deliver, m
     assert_same_rows(matches.select("invoice_id", "delay_seconds"), [("a", 86_400), ("a", 172_800), ("b", 604_800)])
 
 
+def test_small_batch_searches_the_earlier_arrivals_once(spark, deliver, monkeypatch):
+    at, read_parquet, searched = utc(2024, 3, 6), DataFrameReader.parquet, spark.sparkContext.accumulator(0)
+    deliver(feeds.InvoiceMatches, orders=[order("o", at=at), order("other", at=at)], billing=[])
+
+    def tallied(batches):
+        for batch in batches:
+            searched.add(batch["order_id"].to_pylist().count("other"))
+            yield batch
+
+    def read_tallied(reader, *paths):
+        rows = read_parquet(reader, *paths)
+        if "batch_no" not in rows.columns:
+            return rows
+        earlier = rows.where("batch_no = 0").mapInArrow(tallied, rows.schema).withColumn("batch_no", F.lit(0))
+        return earlier.union(rows.where("batch_no > 0"))
+
+    monkeypatch.setattr(DataFrameReader, "parquet", read_tallied)
+    matches = deliver(feeds.InvoiceMatches, orders=[], billing=[invoice("a", at=at)])
+    assert_same_rows(matches.select("order_id", "invoice_id"), [("o", "a")])
+    assert searched.value == 1
+
+
+def test_matching_is_sized_by_both_sides_and_outlasts_batches_without_usable_rows(deliver, monkeypatch):
+    at, spread, sizes = utc(2024, 3, 6), feeds.spread, []
+
+    def noted_spread(rows, work_rows, *key, **options):
+        sizes.append(work_rows)
+        return spread(rows, work_rows, *key, **options)
+
+    monkeypatch.setattr(feeds, "spread", noted_spread)
+    keyless = [{"tenant_id": None}, {"order_id": None}, {"created_at": None}]
+    ordered, invoiced = order("o", at=at), invoice("", at=at)
+    for orders, billing in [
+        ([ordered | gap for gap in keyless], [invoiced | gap for gap in keyless] + [invoice(None, at=at), {}]),
+        ([ordered] * 2, []),
+        ([ordered], []),
+    ]:
+        assert deliver(feeds.InvoiceMatches, orders=orders, billing=billing).isEmpty()
+    assert_same_rows(deliver(feeds.InvoiceMatches, orders=[], billing=[invoiced] * 2), [("t", "o", "", at, at, 0)])
+    assert sizes[::2] == [0, 2, 0, 4]
+
+
 def test_price_alerts_name_every_item_off_the_list(spark, deliver):
     prices = [("a", Decimal(4)), ("a", Decimal(5)), ("b", None)]
     catalog = [{"tenant_id": "t", "product_id": product_id, "price": price} for product_id, price in prices]

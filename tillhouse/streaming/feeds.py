@@ -1,6 +1,6 @@
 """Tables that only grow as orders and invoices arrive: the bridge, billing matches and price alerts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -80,21 +80,30 @@ class InvoiceMatches(StreamJob):
             self._storage.publish(staged, folder)
 
     def _within_reach(self, batch_no: int) -> DataFrame:
-        """A batch's arrivals and the earlier ones that might match them. A small batch shuffles only its own orders."""
+        """A batch's arrivals and the earlier ones that might match them.
+
+        A small batch picks out the rows of its own orders once, and goes on with only those.
+        """
         arrivals = self.spark.read.schema(f"{_ARRIVAL}, batch_no bigint").parquet(self._storage.url("arrivals"))
-        new = arrivals.where(F.col("batch_no") == batch_no)
-        first, last = new.select(F.min("micros"), F.max("micros")).first()
-        if first is None:
+        new, span = arrivals.where(F.col("batch_no") == batch_no), Observation()
+        if batch_no == 0:
+            return new
+        timed = new.observe(span, F.min("micros").alias("first"), F.max("micros").alias("last"))
+        key_bytes = size_in_bytes(timed.select(*ORDER_KEY))
+        if not key_bytes:
             return new
+        first, last = span.get["first"], span.get["last"]
         near = arrivals.where(F.col("micros").between(first - _MAX_DELAY_MICROS, last + _MAX_DELAY_MICROS))
-        touched = new.select(*ORDER_KEY)
-        if size_in_bytes(touched) > MAX_BROADCAST_BYTES:
+        if key_bytes > MAX_BROADCAST_BYTES:
             return near
-        return near.join(F.broadcast(touched), ORDER_KEY, "left_semi")
+        return checkpointed(near.join(F.broadcast(new.select(*ORDER_KEY)), ORDER_KEY, "left_semi"))
 
     def _matches(self, arrivals: DataFrame, batch_no: int) -> DataFrame:
         is_invoice = F.col("invoice_id").isNotNull()
-        busy = arrivals.where(is_invoice).groupBy(*ORDER_KEY).count().where(F.col("count") > BUSY_ORDER_INVOICES)
+        # The pass that counts each order's invoices also sizes the join. For that, all orders form one keyless group.
+        billed, total = [F.when(is_invoice, F.col(name)).alias(name) for name in ORDER_KEY], Observation()
+        counts = arrivals.groupBy(*billed).count().observe(total, F.sum("count").alias("rows"))
+        busy = counts.dropna().where(F.col("count") > BUSY_ORDER_INVOICES)
         salted = lookup(arrivals, stored_for_lookup(busy), ORDER_KEY)
         salts = F.when(F.col("count").isNull(), 1).otherwise(self._salts)
 
@@ -118,7 +127,7 @@ class InvoiceMatches(StreamJob):
             F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"),
         )
 
-        key, work_rows = [*ORDER_KEY, "week", "salt"], 2 * arrivals.count()
+        key, work_rows = [*ORDER_KEY, "week", "salt"], 2 * (total.get["rows"] or 0)
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         ordered, invoiced = (spread(side, work_rows, *key, min_tasks=tasks) for side in (ordered, invoiced))
         delay = F.unix_micros("invoiced_at") - F.unix_micros("ordered_at")
